@@ -1,0 +1,49 @@
+"""Restoring archived downloads to a folder, so that the jobs that watch one can replay them."""
+
+from urllib.parse import quote, urlsplit
+
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cropstar.storage import make_folder
+
+# A name that a file system would reject or Spark would hide is stored URL-encoded behind this prefix.
+_ESCAPED = "escaped~"
+_SAFE_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_.-]*\z(?<!\._COPYING_)"
+
+# Hadoop's names for the file systems that Arrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def _stored_name(name: Column) -> Column:
+    encoded = F.replace(F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A")), F.lit("_"), F.lit("%5F"))
+    return F.when(name.rlike(_SAFE_NAME), name).otherwise(F.concat(F.lit(_ESCAPED), encoded))
+
+
+def file_name(uri: Column) -> Column:
+    """The name under which the file at a URI was downloaded."""
+    stored = F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+    unescaped = F.try_url_decode(F.substr(stored, F.lit(len(_ESCAPED) + 1)))
+    return F.coalesce(F.when(stored.startswith(_ESCAPED), unescaped), stored)
+
+
+def unpack_archive(archive: DataFrame, folder: str) -> None:
+    """Write each row's ``body`` to a file called ``src_file`` in a folder that all executors can reach.
+
+    Spark's writers choose their own file names, so the tasks write through Arrow. A retried task writes
+    the same bytes again. Read the folder only after this has returned.
+    """
+    target = urlsplit(quote(make_folder(archive.sparkSession, folder), safe="/:@"))
+    uri = f"{_ARROW_SCHEMES.get(target.scheme, target.scheme)}://{target.netloc}{target.path}"
+
+    def write(batches):
+        file_system, path = FileSystem.from_uri(uri)
+        for batch in batches:
+            for name, body in zip(batch["name"], batch["body"]):
+                with file_system.open_output_stream(f"{path}/{name.as_py()}", compression=None) as file:
+                    file.write(body.as_buffer())
+            yield batch.select(["name"])
+
+    files = archive.select(_stored_name(F.col("src_file")).alias("name"), "body")
+    files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
