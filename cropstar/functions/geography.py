@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cropstar.functions.text import look_up
+
 # The official two-digit codes of the Brazilian states, by region.
 STATES_BY_REGION = {
     "N": {11: "RO", 12: "AC", 13: "AM", 14: "RR", 15: "PA", 16: "AP", 17: "TO"},
@@ -12,6 +14,7 @@ STATES_BY_REGION = {
     "CO": {50: "MS", 51: "MT", 52: "GO", 53: "DF"},
 }
 STATES = {code: state for states in STATES_BY_REGION.values() for code, state in states.items()}
+REGIONS = {state: region for region, states in STATES_BY_REGION.items() for state in states.values()}
 
 # A municipality code is its state's code followed by five digits.
 CODES_PER_STATE = 100_000
@@ -24,12 +27,9 @@ def state_code(municipality_code: Column) -> Column:
 
 def derive_state(municipality_code: Column) -> Column:
     """The two-letter state of a municipality code, or null."""
-    states = F.map_from_arrays(F.lit(list(STATES)), F.lit(list(STATES.values())))
-    return F.try_element_at(states, state_code(municipality_code))
+    return look_up(state_code(municipality_code), STATES, "bigint")
 
 
 def derive_region(state: Column) -> Column:
     """The region of a two-letter state, or null."""
-    return F.coalesce(
-        *(F.when(state.isin(*states.values()), region) for region, states in STATES_BY_REGION.items())
-    )
+    return look_up(state, REGIONS)

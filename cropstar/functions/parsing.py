@@ -6,7 +6,7 @@ Extracts are read leniently (any white space, exponents, ``2020.0``); staged del
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cropstar.functions.text import strip
+from cropstar.functions.text import look_up, strip
 from cropstar.schema import AMOUNT
 
 # What the source writes in place of a number, and why the value is missing.
@@ -56,8 +56,7 @@ def parse_whole_number(text: Column, integer_type: str) -> Column:
 
 def missing_reason(text: Column) -> Column:
     """Why a value that is no number is unknown: the meaning of its marker, or ``junk``."""
-    meanings = F.map_from_arrays(F.lit(list(MARKERS)), F.lit(list(MARKERS.values())))
-    return F.coalesce(F.try_element_at(meanings, F.coalesce(strip(text), F.lit(""))), F.lit("junk"))
+    return F.coalesce(look_up(F.coalesce(strip(text), F.lit("")), MARKERS), F.lit("junk"))
 
 
 def staged_integer(text: Column, integer_type: str = "bigint") -> Column:

@@ -37,14 +37,20 @@ def strip_state_suffix(name: Column) -> Column:
     )
 
 
+def look_up(key: Column, entries: dict, key_type: str = "string") -> Column:
+    """The text that a small dictionary has for a key, or null. No entry may contain ``,`` or ``:``."""
+    table = F.str_to_map(F.lit(",".join(f"{name}:{text}" for name, text in entries.items())))
+    return F.try_element_at(table.cast(f"map<{key_type},string>"), key)
+
+
 def map_by_prefix(label: Column, names: dict[str, str]) -> Column:
     """The entry of ``names`` whose key begins the stripped label, or null. Case and accents count."""
 
-    def look_up(text: Column) -> Column:
+    def match(text: Column) -> Column:
         return F.coalesce(*(F.when(text.startswith(prefix), name) for prefix, name in names.items()))
 
     # Nearly all labels match as they are, which spares them the costlier strip.
-    return F.coalesce(look_up(label), look_up(strip(label)))
+    return F.coalesce(match(label), match(strip(label)))
 
 
 def comparable_name(name: Column) -> Column:

@@ -19,6 +19,7 @@ from cropstar.storage import materialize
 
 _SEED_SAMPLE = 5_000
 _SEED_ATTEMPTS = 16
+_ATTEMPT_DDL = "cost double, attempt int, centres array<array<double>>"
 _MAX_PASSES = 20
 _CONVERGED = 1e-3
 
@@ -78,7 +79,7 @@ def _starting_centres(mixes: DataFrame, k: int, seed: int) -> list[list[float]]:
         .limit(_SEED_SAMPLE)
         .select("cod_municipio", "mix", F.explode(F.lit(list(range(_SEED_ATTEMPTS)))).alias("attempt"))
         .groupBy("attempt")
-        .applyInPandas(lambda sample: fit_centres(sample, k, seed), "cost double, attempt int, centres array<array<double>>")
+        .applyInPandas(lambda sample: fit_centres(sample, k, seed), _ATTEMPT_DDL)
         .orderBy("cost", "attempt")
         .first()
     )
@@ -114,12 +115,10 @@ def cluster_crop_mixes(flat: DataFrame, k: int = 6, seed: int = 42) -> Profiles:
         gain = sum(row.n * np.sum(np.subtract(row.mean, centres[row.cluster]) ** 2) for row in clusters)
         if gain <= _CONVERGED * sum(row.cost for row in clusters) + 1e-12:
             break
-    own_mean = F.get(_vectors(means), "cluster")
+    distance = F.sqrt(_squared_distance(F.col("mix"), F.get(_vectors(means), "cluster")))
     shares = F.map_from_arrays(F.lit(crops).cast("array<string>"), "mean")
     return Profiles(
-        members=assigned.select(
-            "cod_municipio", "plantada_ha", "cluster", F.sqrt(_squared_distance(F.col("mix"), own_mean)).alias("distance")
-        ),
+        members=assigned.select("cod_municipio", "plantada_ha", "cluster", distance.alias("distance")),
         mean_mixes=summary.select("cluster", F.explode(shares).alias("produto", "share")),
     )
 

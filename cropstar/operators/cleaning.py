@@ -1,6 +1,7 @@
 """From untyped long records to one typed record per figure."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,26 +25,43 @@ CLEAN_COLUMNS = (*FIGURE_KEY, "valor", "uf", "municipio", *RECORD_KEY)
 NOTHING_USABLE = f"No record has a code, a year, a crop and one of the variables {', '.join(VARIABLES)}."
 
 
+# These expressions take a thousand calls into the JVM to build, and a stream needs them for every batch.
+@cache
+def _numeric_keys() -> dict[str, Column]:
+    return {
+        "cod_local": parse_whole_number(F.col("cod_local"), "bigint"),
+        "ano": parse_whole_number(F.col("ano"), "int"),
+    }
+
+
+@cache
+def _typed_values() -> dict[str, Column]:
+    return {
+        "valor": parse_amount(F.col("v")),
+        "uf": derive_state(F.col("cod_local")),
+        "municipio": strip_state_suffix(F.col("nome_local")),
+    }
+
+
+def _with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Like ``withColumns``, but through a generator of one row, which the optimizer doesn't look into.
+
+    Otherwise every filter on these columns would be pushed down with its own copy of their parsing, and the
+    generated method would grow so long that the JVM refuses to compile it.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))
+
+
 def type_records(records: DataFrame, variables: dict[str, str] = VARIABLES) -> DataFrame:
     """Type code, year and crop in place, and add ``campo``, ``valor``, ``uf`` and ``municipio``.
 
     No row is dropped: what cannot be read is null. Other columns pass through.
     """
-    key = F.struct(
-        parse_whole_number(F.col("cod_local"), "bigint").alias("cod_local"),
-        parse_whole_number(F.col("ano"), "int").alias("ano"),
-        strip_if_padded(F.col("produto")).alias("produto"),
-    )
-    others = [name for name in records.columns if name not in FIGURE_KEY]
-    # A filter on a projected key would be pushed down with a copy of its parsing; a generator stops that.
-    return records.select(F.inline(F.array(key)), *others).withColumns(
-        {
-            "campo": map_by_prefix(F.col("variavel"), variables),
-            "valor": parse_amount(F.col("v")),
-            "uf": derive_state(F.col("cod_local")),
-            "municipio": strip_state_suffix(F.col("nome_local")),
-        }
+    labelled = _with_evaluated(
+        records, campo=map_by_prefix(F.col("variavel"), variables), produto=strip_if_padded(F.col("produto"))
     )
+    return _with_evaluated(labelled, **_numeric_keys()).withColumns(_typed_values())
 
 
 def has_cell_key() -> Column:

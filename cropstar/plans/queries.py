@@ -4,6 +4,7 @@ Each runs its job for real, against files and a warehouse in scratch space, and
 So a job can be tried on production data without touching production tables.
 """
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,11 @@ from cropstar.functions.dates import utc_month
 from cropstar.operators.cells import cells_of
 from cropstar.plans import ingest, revise, slices
 from cropstar.plans.findings import write_findings
+from cropstar.plans.incremental import load_new_extracts
 from cropstar.plans.load import load_with_quarantine
 from cropstar.plans.rebuild import Rebuild
 from cropstar.schema import FACT_KEY, FACT_VALUES, FACTS, PLACES, TONNES
-from cropstar.sources.archive import unpack_archive
+from cropstar.sources.downloads import write_files
 from cropstar.sources.extracts import parse_extracts
 from cropstar.sources.keyed_table import KeyedTable
 from cropstar.sources.queries import restore_downloads
@@ -32,7 +34,6 @@ from cropstar.sources.tables import (
 )
 from cropstar.sources.warehouse import Warehouse
 from cropstar.storage import scratch_folder
-from cropstar.streaming.extracts import IncrementalLoad
 
 _DESCRIPTION = ("cod_municipio", "municipio", "uf", "regiao", "produto", "ano")
 
@@ -106,11 +107,11 @@ def replace_crop_year_slices(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_extract_load(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the archive month by month through the incremental load, and report each run."""
     archive, month = read_table(spark, folder, "raw_extracts"), utc_month(F.col("fetched_at"))
-    load = IncrementalLoad(spark, scratch_folder(spark, "downloads"), scratch_folder(spark, "incremental"))
+    inbox, store = scratch_folder(spark, "downloads"), scratch_folder(spark, "records")
 
-    def run(first_day) -> DataFrame:
-        unpack_archive(archive.where(month == first_day), load.inbox)
-        return load.run().select(F.lit(first_day).cast("date").alias("run_month"), "*")
+    def run(first_day: date | None) -> DataFrame:
+        write_files(archive.where(month == first_day), inbox)
+        return load_new_extracts(spark, inbox, store).select(F.lit(first_day).cast("date").alias("run_month"), "*")
 
     months = sorted(first_day for (first_day,) in archive.select(month).distinct().collect())
     return reduce(DataFrame.unionByName, map(run, months)) if months else run(None).limit(0)

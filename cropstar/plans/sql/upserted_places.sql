@@ -5,7 +5,8 @@ WITH incoming AS (
 )
 SELECT coalesce(i.cod_municipio, s.cod_municipio) AS cod_municipio, s.sk_municipio AS prior_sk,
        coalesce(s.sk_municipio,
-                greatest(0, (SELECT max(sk_municipio) FROM dim_municipio), (SELECT max(sk_municipio) FROM fato_producao))
+                greatest(0, (SELECT max(sk_municipio) FROM dim_municipio),
+                         (SELECT max(sk_municipio) FROM fato_producao))
                 + row_number() OVER (PARTITION BY s.sk_municipio ORDER BY i.cod_municipio)) AS sk_municipio,
        coalesce(i.municipio, s.municipio) AS municipio, coalesce(i.uf, s.uf) AS uf,
        coalesce(i.regiao, s.regiao) AS regiao,

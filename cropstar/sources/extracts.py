@@ -7,17 +7,15 @@ by their labels. The source limits an extract to 50,000 records, so a file fits
 """
 
 import logging
-from collections import Counter
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropstar.errors import BadExtractError, NoDataError
 from cropstar.schema import RECORD_FIELDS, RECORD_KEY
-from cropstar.sources.archive import file_name
+from cropstar.sources.downloads import read_files
 from cropstar.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -34,9 +32,13 @@ ROLES = {
 VALUE_KEY = "V"
 
 AUDIT_COLUMNS = ("src_file", "status", "records", "missing_roles")
-UNREADABLE = ("malformed", "unresolved")
 
-_WRAPPER_SCHEMA = "documents array<array<map<string,string>>>, reached_end boolean, broken string"
+_PROBLEMS = {
+    "empty": "has a header but no records",
+    "malformed": "is not one JSON array of objects",
+    "unresolved": "has no label for {missing_roles}",
+}
+_WRAPPER_DDL = "documents array<array<map<string,string>>>, reached_end boolean, broken string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -48,40 +50,44 @@ def _key_of(labels: Column, letter: str, words: list[str]) -> Column:
     """The first ``D`` key, in written order, that ends in ``letter`` and whose label has one of the words."""
 
     def first_with(word: str) -> Column:
-        def fits(entry: Column) -> Column:
-            return entry.key.startswith("D") & entry.key.endswith(letter) & F.lower(entry.value).contains(word)
-
-        return F.get(F.filter(labels, fits), 0).key
+        fitting = F.filter(labels, lambda entry: entry.key.like(f"D%{letter}") & F.lower(entry.value).contains(word))
+        return F.get(fitting, 0).key
 
     return F.coalesce(*map(first_with, words))
 
 
-def _parse(files: DataFrame) -> DataFrame:
-    """One row per file with the audit columns, its ``elements`` and the ``keys`` of its roles."""
+@cache
+def _parsing_steps() -> dict[str, Column]:
+    """The columns that lead from a file's text to its audit, each building on those before it."""
     # On its own, from_json accepts a lone object and ignores whatever follows the array. Inside a wrapper
     # it has to read the whole text.
     wrapped = F.concat(F.lit('{"documents":['), F.try_validate_utf8("body"), F.lit('],"reached_end":true}'))
     is_json = F.col("src_file").endswith(".json")
-    parsed, elements = F.col("parsed"), F.col("elements")
+    parsed, elements, keys, status = map(F.col, ("parsed", "elements", "keys", "status"))
     is_one_array = parsed.reached_end & parsed.broken.isNull() & (F.size(parsed.documents) == 1)
     labels = F.map_entries(F.get(elements, 0))
-    missing = F.concat_ws(",", *(F.when(F.col("keys")[role].isNull(), role) for role in ROLES))
-    status = (
-        F.when(~is_json, "ignored")
-        .when(elements.isNull() | (F.size(elements) == 0) | F.exists(elements, F.isnull), "malformed")
-        .when(F.size(elements) == 1, "empty")
-        .when(missing != "", "unresolved")
-        .otherwise("ok")
-    )
-    return (
-        files.withColumn("parsed", F.from_json(F.when(is_json, wrapped), _WRAPPER_SCHEMA, _STRICT_JSON))
-        .select("src_file", F.when(is_one_array, F.get(parsed.documents, 0)).alias("elements"))
-        .withColumn("keys", F.struct(*(_key_of(labels, *rule).alias(role) for role, rule in ROLES.items())))
-        .withColumn("status", status)
-        .withColumn("records", F.when(~F.col("status").isin("ignored", "malformed"), F.size(elements) - 1))
-        .withColumn("records", F.col("records").cast("bigint"))
-        .withColumn("missing_roles", F.when(F.col("status") == "unresolved", missing))
-    )
+    missing = F.concat_ws(",", *(F.when(keys[role].isNull(), role) for role in ROLES))
+    return {
+        "parsed": F.from_json(F.when(is_json, wrapped), _WRAPPER_DDL, _STRICT_JSON),
+        "elements": F.when(is_one_array, F.get(parsed.documents, 0)),
+        "keys": F.struct(*(_key_of(labels, *rule).alias(role) for role, rule in ROLES.items())),
+        "status": (
+            F.when(~is_json, "ignored")
+            .when(elements.isNull() | (F.size(elements) == 0) | F.exists(elements, F.isnull), "malformed")
+            .when(F.size(elements) == 1, "empty")
+            .when(missing != "", "unresolved")
+            .otherwise("ok")
+        ),
+        "records": F.when(~status.isin("ignored", "malformed"), F.size(elements) - 1).cast("bigint"),
+        "missing_roles": F.when(status == "unresolved", missing),
+    }
+
+
+def _parse(files: DataFrame) -> DataFrame:
+    """Add the parsing steps. Don't filter on them: a pushed-down filter would parse each file again."""
+    for name, step in _parsing_steps().items():
+        files = files.withColumn(name, step)
+    return files
 
 
 def audit_files(files: DataFrame) -> DataFrame:
@@ -108,9 +114,7 @@ class Extracts:
 
 def parse_extracts(files: DataFrame) -> Extracts:
     """Parse files (``src_file``, ``body``) once, for both their audit and their records."""
-    record = F.col("record")
-    fields = {role: F.try_element_at(record, F.col("keys")[role]) for role in ROLES}
-    fields["v"] = F.try_element_at(record, F.lit(VALUE_KEY))
+    keys = {role: F.col(f"keys.{role}") for role in ROLES} | {"v": F.lit(VALUE_KEY)}
     elements = F.posexplode_outer(F.when(F.col("status") == "ok", F.col("elements")))
     lines = (
         _parse(files)
@@ -118,7 +122,7 @@ def parse_extracts(files: DataFrame) -> Extracts:
         .select(
             *AUDIT_COLUMNS,
             F.coalesce("position", F.lit(0)).cast("bigint").alias("src_pos"),
-            *(fields[name].alias(name) for name in RECORD_FIELDS),
+            *(F.try_element_at("record", keys[name]).alias(name) for name in RECORD_FIELDS),
         )
     )
     lines = materialize(lines, "extracts")
@@ -129,53 +133,22 @@ def parse_extracts(files: DataFrame) -> Extracts:
     )
 
 
-def as_files(scan: DataFrame) -> DataFrame:
-    """Turn a batch or streaming scan in Spark's ``binaryFile`` format into ``src_file`` and ``body``."""
-    name = file_name(F.col("_metadata.file_path"))
-    return scan.select(name.alias("src_file"), F.col("content").cast("string").alias("body"))
-
-
-def zero_byte_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's files of zero bytes, with an empty ``body``.
-
-    Spark's scans list such files but give no row for them, yet they are failed downloads to be reported.
-    """
-    scan = spark.read.format("binaryFile").load(folder)
-    paths = pa.table({"path": pa.array(scan.inputFiles(), pa.string())})
-    listed = spark.createDataFrame(paths).select(file_name(F.col("path")).alias("src_file"))
-    return listed.join(as_files(scan), "src_file", "left_anti").withColumn("body", F.lit(""))
-
-
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file of a folder. As everywhere in Spark, names starting with ``_`` or ``.`` are hidden."""
-    return as_files(spark.read.format("binaryFile").load(folder)).unionByName(zero_byte_files(spark, folder))
-
-
-def report_files(audit: DataFrame, strict: bool = False) -> Counter:
-    """Warn of each .json file that gives no records, and count them by status.
-
-    In strict mode, stop at the first malformed or unresolved one.
-    """
-    counts = Counter()
-    for file in audit.where(F.col("status").isin("empty", *UNREADABLE)).orderBy("src_file").toLocalIterator():
-        problem = {
-            "empty": "has a header but no records",
-            "malformed": "is not one JSON array of objects",
-            "unresolved": f"has no label for {file.missing_roles}",
-        }[file.status]
-        if strict and file.status in UNREADABLE:
+def report_files(audit: DataFrame, strict: bool = False) -> None:
+    """Warn of each .json file that gives no records. In strict mode, stop at one that cannot be read."""
+    skipped = audit.where(F.col("status").isin(*_PROBLEMS))
+    for file in skipped.hint("rebalance").toLocalIterator():
+        problem = _PROBLEMS[file.status].format(missing_roles=file.missing_roles)
+        if strict and file.status != "empty":
             raise BadExtractError(f"{file.src_file} {problem}.")
         log.warning("Skipping %s, which %s.", file.src_file, problem)
-        counts[file.status] += 1
-    return counts
 
 
 def read_extract_folder(spark: SparkSession, folder: str, strict: bool = False) -> Extracts:
     """Read a folder of UTF-8 extracts, reporting those that give no records. Fails if none gives any."""
     extracts = parse_extracts(read_files(spark, folder))
-    skipped = report_files(extracts.audit, strict)
+    report_files(extracts.audit, strict)
     if extracts.records.isEmpty():
-        raise NoDataError(f"No .json file in {folder} has records; {skipped.total()} were skipped.")
+        raise NoDataError(f"No .json file in {folder} has records.")
     return extracts
 
 

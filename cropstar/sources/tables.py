@@ -5,11 +5,13 @@ Schemas are fixed here, so opening a table starts no Spark job.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cropstar.operators.star import Star
-from cropstar.schema import RECORD_KEY, STAR_TABLES
+from cropstar.schema import STAR_TABLES
 from cropstar.session import in_parallel
+from cropstar.sources.downloads import ANY_FILE_AGE
 
 SCHEMAS = {
     "raw_extracts": "src_file string, fetched_at timestamp, body string",
@@ -23,16 +25,13 @@ SCHEMAS = {
     **{f"stg_{table.name}": table.text_ddl for table in STAR_TABLES},
 }
 
-# By default a stream ignores files that are a week older than its newest, but late files must count.
-ANY_FILE_AGE = "36500d"
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the tables in ``SCHEMAS``."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def _on_all_cores(scan: DataFrame, *spread_by: str) -> DataFrame:
+def _on_all_cores(scan: DataFrame, *spread_by: Column | str) -> DataFrame:
     """Spread text that compresses into so few splits that most cores would sit out its parsing.
 
     A large table has enough splits and is left alone.
@@ -43,7 +42,8 @@ def _on_all_cores(scan: DataFrame, *spread_by: str) -> DataFrame:
 
 def read_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Untyped long records, with the time at which each was fetched."""
-    return _on_all_cores(read_table(spark, folder, "observations"), *RECORD_KEY)
+    # Neighbouring records mostly belong to one harvest; kept together, they combine on the map side.
+    return _on_all_cores(read_table(spark, folder, "observations"), "src_file", F.shiftright("src_pos", 8))
 
 
 def stream_observations(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:

@@ -36,14 +36,6 @@ class _Load:
         return F.create_map(*entries).cast("map<bigint,string>")
 
 
-def _latest(column: str) -> str:
-    return f"(SELECT max_by({column}, sequence) FROM {{loads}})"
-
-
-_CURRENT_DIMENSIONS = _latest("dimensions")
-_CURRENT_FACTS = f"coalesce(try_element_at({_latest('revised_years')}, sk_tempo), {_latest('facts')})"
-
-
 class Warehouse:
     """A star that is replaced or revised atomically, and that SQL users read as ``<namespace>.<table>``."""
 
@@ -109,13 +101,18 @@ class Warehouse:
         view = f"{self.namespace}.{table.name}"
         if self.spark.catalog.tableExists(view):
             return
-        partitions, holder = ("load_id, sk_tempo", _CURRENT_FACTS) if table == FACTS else ("load_id", _CURRENT_DIMENSIONS)
+
+        def latest(column: str) -> str:
+            return f"(SELECT max_by({column}, sequence) FROM {self._loads})"
+
+        partitions, holder = "load_id", latest("dimensions")
+        if table == FACTS:
+            partitions = "load_id, sk_tempo"
+            holder = f"coalesce(try_element_at({latest('revised_years')}, sk_tempo), {latest('facts')})"
         self._create_table(f"{table.name}_by_load", f"{table.ddl}, load_id string", f"PARTITIONED BY ({partitions})")
         self.spark.catalog.recoverPartitions(self._stored(table))
-        self.spark.sql(
-            f"CREATE VIEW {view} AS SELECT {', '.join(table.columns)} FROM {self._stored(table)} "
-            f"WHERE load_id = {holder.format(loads=self._loads)}"
-        )
+        columns = ", ".join(table.columns)
+        self.spark.sql(f"CREATE VIEW {view} AS SELECT {columns} FROM {self._stored(table)} WHERE load_id = {holder}")
 
     def _current_load(self) -> _Load:
         latest = self.spark.table(self._loads).orderBy(F.desc("sequence")).first()
@@ -128,8 +125,8 @@ class Warehouse:
         def insert(table: Table) -> None:
             # Rebalancing splits a large year over many tasks and gathers a small one into a single file.
             rows = star[table].hint("rebalance", "sk_tempo") if table == FACTS else star[table]
-            target = self._stored(table)
-            rows.withColumn("load_id", F.lit(load_id)).select(*self.spark.table(target).columns).write.insertInto(target)
+            stored_order = self.spark.table(self._stored(table)).columns
+            rows.withColumn("load_id", F.lit(load_id)).select(*stored_order).write.insertInto(self._stored(table))
 
         in_parallel(self.spark, (partial(insert, table) for table in STAR_TABLES))
         return load_id

@@ -72,11 +72,17 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def full_name(spark: SparkSession, path: str) -> str:
+    """A path as Spark resolves it: absolute, and with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
-    """Create a folder if it is missing, and return its full name, file system included."""
+    """Create a folder if it is missing, and return its full name."""
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
-    return file_system.makeQualified(location).toString()
+    return full_name(spark, folder)
 
 
 def finished_outputs(spark: SparkSession, folder: str) -> list[str]:

@@ -1,100 +1,29 @@
-"""Tables that follow a download folder. Files must appear there whole, by a rename or an atomic upload."""
-
-from collections.abc import Callable
-from functools import partial
+"""The table of cells that follows a download folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from cropstar.operators.cells import draft_cells, is_cell, pivot_measures
-from cropstar.operators.cleaning import clean_records
-from cropstar.schema import AMOUNT, CELL_KEY, FIGURE_KEY, RECORD_KEY
-from cropstar.session import in_parallel
-from cropstar.sources.extracts import as_files, parse_extracts, report_files, zero_byte_files
+from cropstar.plans.incremental import RecordStore
+from cropstar.schema import CELL_KEY
+from cropstar.sources.downloads import stream_files, zero_byte_files
 from cropstar.sources.keyed_table import KeyedTable
-from cropstar.sources.tables import ANY_FILE_AGE
-from cropstar.storage import materialize
 from cropstar.streaming.live_table import LiveTable, start
 
-_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
-_LEDGER_DDL = "src_file string, status string, records bigint, missing_roles string"
-_CLEAN_DDL = (
-    f"cod_local bigint, ano int, produto string, campo string, valor {AMOUNT}, uf string, municipio string, "
-    "src_file string, src_pos bigint, displaced boolean"
-)
-
 
-class IncrementalLoad:
-    """Keeps ``records`` equal to the clean records of all extracts in ``inbox``, reading each file once.
+def keep_cells(
+    spark: SparkSession, inbox: str, folder: str, every: str | None = None, files_per_batch: int = 100_000
+) -> LiveTable:
+    """The cells of all extracts in ``inbox``, where files must appear whole, by a rename or atomic upload.
 
-    ``ledger`` has the audit of every file read so far. Both tables and the stream's checkpoint lie under
-    ``folder``. A stored record's ``displaced`` says that it replaced one from a file with a later name.
+    Only cells with a changed record are worked out again. Bad files are reported in the log and in the
+    ledger, and don't stop the stream.
     """
+    store = RecordStore(spark, folder)
+    table = KeyedTable(spark, f"{folder}/table", CELL_KEY, pivot_measures(store.records.changes()).schema)
 
-    def __init__(self, spark: SparkSession, inbox: str, folder: str, files_per_batch: int = 100_000):
-        self.spark = spark
-        self.inbox = inbox
-        self.folder = folder
-        self.files_per_batch = files_per_batch
-        self.ledger = KeyedTable(spark, f"{folder}/ledger", ["src_file"], _LEDGER_DDL)
-        self.records = KeyedTable(spark, f"{folder}/records", FIGURE_KEY, _CLEAN_DDL)
-
-    def run(self) -> DataFrame:
-        """Load the files that arrived since the last run, and return one row that counts what changed."""
-        first = self.ledger.next_version()
-        self.follow().awaitTermination()
-        end = self.ledger.next_version()
-        readable = F.when(F.col("status") == "ok", F.col("records"))
-        counts = (
-            self.ledger.changes(*range(first, end)).agg(
-                F.count("*").alias("new_files"), F.sum(readable).alias("new_records")
-            ),
-            self.records.changes(*range(first, end)).agg(
-                F.count_if(~F.col("displaced")).alias("inserted"), F.count_if("displaced").alias("displaced")
-            ),
-            self.records.read(before=end).agg(F.count("*").alias("stored_rows")),
-        )
-        stacked = counts[0].unionByName(counts[1], True).unionByName(counts[2], True)
-        return stacked.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in stacked.columns))
-
-    def follow(self, every: str | None = None, then: Callable[[int], None] | None = None) -> StreamingQuery:
-        """Start loading new files in batches. ``then`` is called with the version of each."""
-        scan = (
-            self.spark.readStream.format("binaryFile")
-            .schema(_FILE_DDL)
-            .options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=ANY_FILE_AGE)
-            .load(self.inbox)
-        )
-
-        def apply(version: int, files: DataFrame) -> None:
-            self._load(version, files)
-            if then:
-                then(version)
-
-        return start(as_files(scan), self.folder, apply, every)
-
-    def _load(self, version: int, files: DataFrame) -> None:
-        unseen = zero_byte_files(self.spark, self.inbox).join(self.ledger.read(before=version), "src_file", "left_anti")
-        extracts = parse_extracts(unseen.unionByName(files))
-        in_parallel(self.spark, [partial(report_files, extracts.audit), partial(self._merge, version, extracts.records)])
-        self.ledger.upsert(version, extracts.audit)
-
-    def _merge(self, version: int, records: DataFrame) -> None:
-        incoming = materialize(clean_records(records), "incoming-records")
-        stored = self.records.read(before=version, matching=incoming.select(*FIGURE_KEY))
-        origin, rival = F.struct(*RECORD_KEY), F.col("rival")
-        contested = incoming.join(stored.select(*FIGURE_KEY, origin.alias("rival")), list(FIGURE_KEY), "left")
-        winners = contested.where(rival.isNull() | (origin < rival))
-        self.records.upsert(version, winners.withColumn("displaced", rival.isNotNull()))
-
-
-def keep_cells(load: IncrementalLoad, every: str | None = None) -> LiveTable:
-    """The cells of all extracts so far. Only those with a changed record are worked out again."""
-    table = KeyedTable(load.spark, f"{load.folder}/table", CELL_KEY, pivot_measures(load.records.changes()).schema)
-
-    def update(version: int) -> None:
-        touched = load.records.changes(version).select(*CELL_KEY)
-        table.upsert(version, draft_cells(load.records.read(matching=touched)), delete_where=~is_cell())
+    def apply(version: int, files: DataFrame) -> None:
+        store.add(version, store.unseen(version, zero_byte_files(spark, inbox)).unionByName(files))
+        touched = store.records.changes(version).select(*CELL_KEY)
+        table.upsert(version, draft_cells(store.records.read(matching=touched)), delete_where=~is_cell())
 
-    return LiveTable(load.follow(every, then=update), table)
+    return LiveTable(start(stream_files(spark, inbox, files_per_batch), folder, apply, every), table)

@@ -67,7 +67,7 @@ def keep_totals(
     are all null don't count. ``derived`` columns are computed from the totals and stored with them.
     """
     spark = aggregate.sparkSession
-    contributions = aggregate.select(*dict.fromkeys([*key, *by]), *(value.alias(name) for name, value in amounts.items()))
+    contributions = aggregate.withColumns(amounts).select(*dict.fromkeys([*key, *by, *amounts]))
     counters = {"_rows": F.lit(1)} | {f"_known_{name}": F.isnotnull(name).cast("int") for name in amounts}
     additive = [*amounts, *counters]
 

@@ -11,8 +11,8 @@ from cropstar.streaming import alerts, extracts, records
 
 def stream_extracts_to_cells(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of the downloads, from a stream of their files."""
-    load = extracts.IncrementalLoad(spark, restore_downloads(spark, folder), scratch_folder(spark, "stream"))
-    return extracts.keep_cells(load).finish()
+    live = extracts.keep_cells(spark, restore_downloads(spark, folder), scratch_folder(spark, "stream"))
+    return live.finish()
 
 
 def stream_latest_values(spark: SparkSession, folder: str) -> DataFrame:
