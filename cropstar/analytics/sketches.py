@@ -8,11 +8,12 @@ from cropstar.functions.arithmetic import ratio
 from cropstar.functions.parsing import parse_whole_number
 from cropstar.operators.star import Star
 from cropstar.schema import CROPS, FACT_KEY, HARVESTED, TONNES, YEARS
+from cropstar.storage import materialize
 
 # 2^15 registers give a standard error of about 0.6%.
 _HLL_PRECISION = 15
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
-# The sketches of all map tasks are merged in this many groups before one task merges those.
+# The map tasks' sketches are merged in this many groups, whose estimates, and errors, then add up.
 _MERGE_GROUPS = 256
 
 
@@ -50,25 +51,21 @@ def most_fetched_places(records: DataFrame, share: float = 0.002) -> DataFrame:
     A frequent-items sketch replaces a shuffle of all codes. One that tracks m items is off by at most 3.5 / m
     of all rows, in any order of rows, and m is chosen to keep that below an eighth of ``share``.
     """
-    tracked, reported = F.lit(int(28 / share)), F.lit(int(2 / share))
-    sketches = (
+    tracked = F.lit(int(28 / share))
+    summaries = (
         records.select(parse_whole_number(F.col("cod_local"), "bigint").alias("code"))
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .where(F.col("code").isNotNull())
         .groupBy("merge_group")
-        .agg(
-            F.count("*").alias("n"),
-            F.call_function("approx_top_k_accumulate", F.col("code"), tracked).alias("sketch"),
-        )
-    )
-    merged = sketches.agg(
-        F.sum("n").alias("total_rows"),
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
+        .agg(F.count("*").alias("n"), F.call_function("approx_top_k", F.col("code"), tracked, tracked).alias("items"))
     )
+    summaries = materialize(summaries, "frequent-codes")
     return (
-        merged.select("total_rows", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), reported)))
-        .where(F.col("count") >= F.col("total_rows") * (0.75 * share))
-        .select(F.col("item").alias("cod_local"), F.col("count").alias("est_rows"), "total_rows")
+        summaries.select(F.inline("items"))
+        .groupBy(F.col("item").alias("cod_local"))
+        .agg(F.sum("count").alias("est_rows"))
+        .withColumn("total_rows", summaries.agg(F.sum("n")).scalar())
+        .where(F.col("est_rows") >= F.col("total_rows") * (0.75 * share))
     )
 
 

@@ -73,10 +73,10 @@ def _assign(mixes: DataFrame, centres: list[list[float]]) -> DataFrame:
 
 
 def _starting_centres(mixes: DataFrame, k: int, seed: int) -> list[list[float]]:
-    """The best centres of several k-means runs on a sample of fixed size."""
+    """The best centres of several k-means runs on a sample whose size doesn't grow with the data."""
+    ticket = F.pmod(F.xxhash64(F.lit(seed), "cod_municipio"), F.lit(max(mixes.count(), 1)))
     best = (
-        mixes.orderBy(F.xxhash64(F.lit(seed), "cod_municipio"))
-        .limit(_SEED_SAMPLE)
+        mixes.where(ticket < _SEED_SAMPLE)
         .select("cod_municipio", "mix", F.explode(F.lit(list(range(_SEED_ATTEMPTS)))).alias("attempt"))
         .groupBy("attempt")
         .applyInPandas(lambda sample: fit_centres(sample, k, seed), _ATTEMPT_DDL)

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropstar.errors import NoDataError
 from cropstar.functions.geography import derive_region
 from cropstar.operators.ordering import number_rows, whole_summary
 from cropstar.schema import FACT_KEY, FACTS
+from cropstar.storage import materialize
 
 CROP_GROUP = "Grãos"
 
@@ -49,6 +51,14 @@ def crop_dimension(cells: DataFrame, group: str = CROP_GROUP) -> DataFrame:
     return _number_short_list(describe_crops(cells, group), "produto", "sk_produto")
 
 
+def checked_crop_dimension(cells: DataFrame, group: str = CROP_GROUP) -> DataFrame:
+    """The stored ``crop_dimension``. Fails if there is no crop."""
+    crops = materialize(crop_dimension(cells, group), "crops")
+    if crops.isEmpty():
+        raise NoDataError("No crop has a cell with a known measure.")
+    return crops
+
+
 def year_dimension(cells: DataFrame) -> DataFrame:
     """``dim_tempo``, keyed 1 to n by year."""
     return _number_short_list(describe_years(cells), "ano", "sk_tempo")

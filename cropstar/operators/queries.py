@@ -3,16 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cropstar.operators import access, cleaning, constraints, modelling, staging
-from cropstar.operators.cells import checked_cells
+from cropstar.operators.cells import cells_of, checked_cells
 from cropstar.schema import FACT_KEY, FACTS, MEASURES
 from cropstar.sources.tables import read_observations, read_staged_star, read_star, read_table, write_star
 from cropstar.storage import scratch_folder
 
 
-def _cells(spark: SparkSession, folder: str) -> DataFrame:
-    return checked_cells(read_observations(spark, folder)).rows
-
-
 def typed_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Every record as ingestion reads it, before any is dropped."""
     return cleaning.type_records(read_observations(spark, folder)).select(*cleaning.CLEAN_COLUMNS)
@@ -25,22 +21,22 @@ def clean_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 def pivot_measures(spark: SparkSession, folder: str) -> DataFrame:
     """One row per municipality, crop and year, with its four measures."""
-    return _cells(spark, folder)
+    return checked_cells(read_observations(spark, folder)).rows
 
 
 def build_dim_municipality(spark: SparkSession, folder: str) -> DataFrame:
     """The place dimension of the observations."""
-    return modelling.place_dimension(_cells(spark, folder))
+    return modelling.place_dimension(cells_of(read_observations(spark, folder)))
 
 
 def build_dim_product(spark: SparkSession, folder: str) -> DataFrame:
     """The crop dimension of the observations."""
-    return modelling.crop_dimension(_cells(spark, folder))
+    return modelling.checked_crop_dimension(cells_of(read_observations(spark, folder)))
 
 
 def build_dim_time(spark: SparkSession, folder: str) -> DataFrame:
     """The year dimension of the observations."""
-    return modelling.year_dimension(_cells(spark, folder))
+    return modelling.year_dimension(cells_of(read_observations(spark, folder)))
 
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,8 @@ from cropstar.storage import scratch_scope
 
 log = logging.getLogger(__name__)
 
+REJECTED_ROWS = "rejected_rows.parquet"
+
 
 @dataclass(frozen=True)
 class RefreshReport:
@@ -69,7 +71,7 @@ def load_with_quarantine(staged: Star, warehouse: Warehouse, quarantine_folder:
             [
                 accepted.row_counts().collect,
                 rejected.groupBy("tabela").count().collect,
-                partial(rejected.write.parquet, quarantine_folder, mode="overwrite"),
+                partial(rejected.write.parquet, f"{quarantine_folder}/{REJECTED_ROWS}", mode="overwrite"),
             ],
         )
         warehouse.replace(accepted)

@@ -23,7 +23,7 @@ from cropstar.sources.downloads import write_files
 from cropstar.sources.extracts import parse_extracts
 from cropstar.sources.keyed_table import KeyedTable
 from cropstar.sources.queries import restore_downloads
-from cropstar.sources.star_csv import read_star_csv, write_star_csv
+from cropstar.sources.star_csv import read_flat_csv, read_star_csv, write_star_csv
 from cropstar.sources.tables import (
     read_archive,
     read_flat,
@@ -42,9 +42,7 @@ def ingest_extracts_to_star(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the downloads, and return the written facts with their places, crops and years."""
     output = scratch_folder(spark, "star-csv")
     ingest.ingest_extracts(spark, restore_downloads(spark, folder), output)
-    # Ingestion writes no null name, so an empty field here was an empty name.
-    written = read_star_csv(spark, output).flat().fillna("", ["municipio", "produto"])
-    return written.select(*FACT_KEY, *_DESCRIPTION, *FACT_VALUES)
+    return read_flat_csv(spark, output).select(*FACT_KEY, *_DESCRIPTION, *FACT_VALUES)
 
 
 def ingest_observations_to_star(spark: SparkSession, folder: str) -> DataFrame:

@@ -123,10 +123,10 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 
 def quarantine_records(records: DataFrame, folder: str) -> DataFrame:
-    """Overwrite a Parquet table with the ``rejected_records``, so that nothing vanishes unseen."""
-    rejected = rejected_records(records)
-    rejected.write.parquet(folder, mode="overwrite")
-    return records.sparkSession.read.schema(rejected.schema).parquet(folder)
+    """Write the table ``rejected_records.parquet`` into a folder, so that nothing vanishes unseen."""
+    rejected, table = rejected_records(records), f"{folder}/rejected_records.parquet"
+    rejected.write.parquet(table, mode="overwrite")
+    return records.sparkSession.read.schema(rejected.schema).parquet(table)
 
 
 def marker_census(records: DataFrame) -> DataFrame:

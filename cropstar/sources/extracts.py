@@ -64,16 +64,18 @@ def _parsing_steps() -> dict[str, Column]:
     wrapped = F.concat(F.lit('{"documents":['), F.try_validate_utf8("body"), F.lit('],"reached_end":true}'))
     is_json = F.col("src_file").endswith(".json")
     parsed, elements, keys, status = map(F.col, ("parsed", "elements", "keys", "status"))
+    document = F.get(parsed.documents, 0)
     is_one_array = parsed.reached_end & parsed.broken.isNull() & (F.size(parsed.documents) == 1)
+    holds_objects = (F.size(document) > 0) & F.forall(document, F.isnotnull)
     labels = F.map_entries(F.get(elements, 0))
     missing = F.concat_ws(",", *(F.when(keys[role].isNull(), role) for role in ROLES))
     return {
         "parsed": F.from_json(F.when(is_json, wrapped), _WRAPPER_DDL, _STRICT_JSON),
-        "elements": F.when(is_one_array, F.get(parsed.documents, 0)),
+        "elements": F.when(is_one_array & holds_objects, document),
         "keys": F.struct(*(_key_of(labels, *rule).alias(role) for role, rule in ROLES.items())),
         "status": (
             F.when(~is_json, "ignored")
-            .when(elements.isNull() | (F.size(elements) == 0) | F.exists(elements, F.isnull), "malformed")
+            .when(elements.isNull(), "malformed")
             .when(F.size(elements) == 1, "empty")
             .when(missing != "", "unresolved")
             .otherwise("ok")

@@ -52,6 +52,11 @@ def read_star_csv(spark: SparkSession, folder: str) -> Star:
     return Star.of(lambda table: read_csv(spark, folder, table.name, table.ddl))
 
 
+def read_flat_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat table of a sound star. Its names are never null, so an empty field was an empty name."""
+    return read_star_csv(spark, folder).flat().fillna("", ["municipio", "uf", "produto"])
+
+
 def read_staging_csv(spark: SparkSession, folder: str) -> Star:
     """The star as text, for files that are not trusted yet. Fields missing from a line are null."""
     return Star.of(lambda table: read_csv(spark, folder, table.name, table.text_ddl, "PERMISSIVE"))

@@ -31,33 +31,41 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def _on_all_cores(scan: DataFrame, *spread_by: Column | str) -> DataFrame:
-    """Spread text that compresses into so few splits that most cores would sit out its parsing.
+def _on_all_cores(rows: DataFrame, scan: DataFrame, *spread_by: Column | str) -> DataFrame:
+    """Spread the rows of a scan that has so few splits that most cores would sit out their parsing.
 
     A large table has enough splits and is left alone.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *spread_by) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return rows.repartition(cores, *spread_by) if 2 * scan.rdd.getNumPartitions() < cores else rows
+
+
+def _runs_of_records() -> tuple[str, Column]:
+    """Neighbouring records mostly belong to one harvest; kept together, they combine on the map side."""
+    return "src_file", F.shiftright("src_pos", 8)
 
 
 def read_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Untyped long records, with the time at which each was fetched."""
-    # Neighbouring records mostly belong to one harvest; kept together, they combine on the map side.
-    return _on_all_cores(read_table(spark, folder, "observations"), "src_file", F.shiftright("src_pos", 8))
+    scan = read_table(spark, folder, "observations")
+    return _on_all_cores(scan, scan, *_runs_of_records())
 
 
 def stream_observations(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """The long records as a stream that takes in each new file of the table."""
-    reader = spark.readStream.schema(SCHEMAS["observations"]).options(
-        maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE
+    stream = (
+        spark.readStream.schema(SCHEMAS["observations"])
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+        # As a pattern, the path may name a single file as well as a folder.
+        .parquet(f"{folder}/{{observations.parquet}}")
     )
-    # As a pattern, the path may name a single file as well as a folder.
-    return reader.parquet(f"{folder}/{{observations.parquet}}")
+    return _on_all_cores(stream, read_table(spark, folder, "observations"), *_runs_of_records())
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The archive of downloads: one row per file, with its name, time and text."""
-    return _on_all_cores(read_table(spark, folder, "raw_extracts"), "src_file")
+    scan = read_table(spark, folder, "raw_extracts")
+    return _on_all_cores(scan, scan, "src_file")
 
 
 def read_star(spark: SparkSession, folder: str) -> Star:

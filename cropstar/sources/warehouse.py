@@ -9,6 +9,7 @@ stay in place for readers that are still running. One job may write at a time.
 from collections.abc import Collection
 from dataclasses import dataclass, field, replace
 from functools import partial
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,7 +51,7 @@ class Warehouse:
         self.namespace = namespace
         self._loads = f"{namespace}.loads"
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} {self._location_clause(location)}")
-        self.location = spark.catalog.getDatabase(namespace).locationUri
+        self.location = unquote(spark.catalog.getDatabase(namespace).locationUri)
         self._create_table("loads", _LOADS_DDL)
         for table in STAR_TABLES:
             self._create_star_table(table)
@@ -77,6 +78,10 @@ class Warehouse:
         load_id = self._write(star)
         self._commit(_Load(self._current_load().sequence + 1, load_id, load_id))
 
+    def clear(self) -> None:
+        """Empty all four tables."""
+        self._commit(_Load(self._current_load().sequence + 1))
+
     def revise(self, star: Star, year_keys: Collection[int]) -> None:
         """Replace the dimensions and the facts with the given ``sk_tempo``. Other years are not rewritten."""
         load_id = self._write(replace(star, facts=star.facts.where(F.col("sk_tempo").isin(list(year_keys)))))

@@ -13,7 +13,7 @@ from cropstar.operators.constraints import count_violations
 from cropstar.plans import rebuild, slices
 from cropstar.plans.findings import render, write_findings
 from cropstar.plans.incremental import RecordStore, load_new_extracts
-from cropstar.plans.load import full_refresh, load_with_quarantine
+from cropstar.plans.load import REJECTED_ROWS, full_refresh, load_with_quarantine
 from cropstar.plans.revise import merge_revisions, upsert_places
 from cropstar.schema import FACTS, PLACES
 from cropstar.sources.keyed_table import KeyedTable
@@ -67,7 +67,7 @@ def test_a_quarantine_accounts_for_every_staged_row(spark, small_tables, tmp_pat
     report = load_with_quarantine(staged, warehouse, str(tmp_path))
     assert {name: n + report.rejected[name] for name, n in report.loaded.items()} == dict(staged.row_counts().collect())
     assert count_violations(warehouse.star()).where("violations > 0").isEmpty()
-    quarantine = spark.read.parquet(str(tmp_path))
+    quarantine = spark.read.parquet(str(tmp_path / REJECTED_ROWS))
     assert dict(quarantine.groupBy("tabela").count().collect()) == report.rejected
     row = quarantine.where("staged_row LIKE '%\"900003\"%'").first()
     assert (row.tabela, row.reasons, json.loads(row.staged_row)["uf"]) == ("dim_municipio", "not_null:uf", "")
@@ -163,7 +163,7 @@ def test_a_rebuild_goes_on_from_the_first_unfinished_stage(spark, tmp_path, monk
     ]
     assert {path.name for path in (output / "reports").iterdir()} == {*rebuild.WAREHOUSE_REPORTS, rebuild.COMPARISON}
     assert rows_of(spark.read.parquet(f"{output}/reports/top_soy_municipalities"), "municipio") == [("Gama",)]
-    assert spark.read.parquet(f"{output}/quarantine").count() == 2
+    assert spark.read.parquet(f"{output}/quarantine/{REJECTED_ROWS}").count() == 2
     assert (output / "findings.md").read_text(encoding="utf-8").startswith("## Findings")
 
     monkeypatch.setattr(rebuild, stages[0], stop)

@@ -95,6 +95,8 @@ def test_the_warehouse_changes_all_at_once_or_not_at_all(spark):
     assert visible_rows(warehouse) == [rows_of(star[table]) for table in STAR_TABLES]
     warehouse.replace(other)
     assert visible_rows(warehouse) == [rows_of(other[table]) for table in STAR_TABLES]
+    warehouse.clear()
+    assert visible_rows(warehouse) == [[], [], [], []]
     assert rows_of(pinned[PLACES]) == rows_of(star.places)
 
 
