@@ -46,18 +46,15 @@ def percent_change(new: Column | str, old: Column | str) -> Column:
 
 
 def roundable_ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    """A decimal quotient that rounds to 4 decimals or fewer exactly as the true quotient would.
+    """A decimal quotient that rounds to 3 decimals or fewer exactly as the true quotient would.
 
-    It is cut off after five decimals, and a 1 in the sixth records that something was cut. So it is a tie
-    only if the true quotient is, and it keeps its sign however small it is.
+    It has four decimals, and a fifth that nudges it towards the true value. So it is a tie only if the true
+    quotient is, and it keeps its sign however small it is.
     """
     numerator, denominator = _column(numerator), _column(denominator)
-    dividend = F.abs(numerator).cast("decimal(32,2)") * 100_000
-    divisor = F.abs(denominator).cast("decimal(32,2)")
-    remainder = F.try_mod(dividend, divisor)
-    sixth_decimal = (remainder > 0).cast("int") * Decimal("0.1")
-    sign = (F.signum(numerator) * F.signum(denominator)).cast("int")
-    return (F.try_divide(dividend - remainder, divisor) + sixth_decimal) / 100_000 * sign
+    quotient = F.try_divide(numerator.cast("decimal(32,2)"), denominator).cast("decimal(32,4)")
+    direction = F.signum(numerator - quotient * denominator) * F.signum(denominator)
+    return quotient + direction.cast("int") * Decimal("0.00001")
 
 
 def excess_over_share(amount: Column, share: float, whole: Column) -> Column:

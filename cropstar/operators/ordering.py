@@ -4,6 +4,7 @@ A window puts each of its groups into one task. That suits a municipality's twen
 municipalities of a year. These operators cut the sort order into ranges instead.
 """
 
+import operator
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 
@@ -28,7 +29,7 @@ def running_totals(
     order: Sequence[Column | str],
     values: dict[str, Column],
     combine: Callable[[Column | str], Column] = F.sum,
-    add: Callable[[Column, Column], Column] = lambda left, right: left + right,
+    add: Callable[[Column, Column], Column] = operator.add,
 ) -> DataFrame:
     """For each entry of ``values`` add ``running_<name>``, up to the row, and ``total_<name>``.
 
@@ -53,14 +54,16 @@ def running_totals(
             *(combine(f"_part_{name}").over(group).alias(f"total_{name}") for name in values),
         )
     )
+    so_far = Window.partitionBy(*part).orderBy(*order)
+    within = ranged.withColumns({f"_within_{name}": combine(value).over(so_far) for name, value in values.items()})
 
     def running(name: str) -> Column:
-        before = F.col(f"_before_{name}")
-        within = combine(values[name]).over(Window.partitionBy(*part).orderBy(*order))
-        return F.coalesce(add(before, within), before, within).alias(f"running_{name}")
+        before, inside = F.col(f"_before_{name}"), F.col(f"_within_{name}")
+        return F.coalesce(add(before, inside), before, inside).alias(f"running_{name}")
 
-    totals = [f"total_{name}" for name in values]
-    return ranged.join(offsets, part).select(*df.columns, *map(running, values), *totals)
+    # The window has already partitioned and sorted the rows as a merge join needs them.
+    joined = within.join(offsets.hint("merge"), part)
+    return joined.select(*df.columns, *map(running, values), *(f"total_{name}" for name in values))
 
 
 def number_rows(df: DataFrame, order: str, name: str, after: int = 0) -> DataFrame:

@@ -22,4 +22,4 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by
     """
     salted = with_salt(rows, spread_by)
     copies = salted.select(*on, SALT).distinct().join(lookup, list(on))
-    return salted.join(copies, [*on, SALT]).drop(SALT)
+    return salted.join(copies.hint("merge"), [*on, SALT]).drop(SALT)

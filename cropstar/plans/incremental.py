@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cropstar.operators.cleaning import clean_records
 from cropstar.schema import AMOUNT, FIGURE_KEY, RECORD_KEY
 from cropstar.session import in_parallel
-from cropstar.sources.downloads import list_files, read_listed_files
+from cropstar.sources.downloads import deal_out, list_files, read_listed_files
 from cropstar.sources.extracts import parse_extracts, report_files
 from cropstar.sources.keyed_table import KeyedTable
 from cropstar.storage import materialize, scratch_scope
@@ -19,8 +19,6 @@ _RECORDS_DDL = (
     "src_file string, src_pos bigint, displaced boolean"
 )
 _RUNS_DDL = "run int, new_files bigint, new_records bigint, inserted bigint, displaced bigint, stored_rows bigint"
-_BYTES_PER_TASK = 128 * 1024 * 1024
-_FILES_PER_TASK = 32
 
 
 class RecordStore:
@@ -84,7 +82,6 @@ def load_new_extracts(spark: SparkSession, inbox: str, folder: str) -> DataFrame
         n_files, n_bytes = new.agg(F.count("*"), F.sum("size")).first()
         if not n_files:
             return _count_changes(store, [], runs.read())
-        tasks = 1 + max(n_files // _FILES_PER_TASK, n_bytes // _BYTES_PER_TASK)
-        store.add(version, read_listed_files(new.repartition(tasks, "src_file"), inbox))
+        store.add(version, read_listed_files(deal_out(new, n_bytes), inbox))
     runs.upsert(version, _count_changes(store, [version], runs.read()).withColumn("run", F.lit(version)))
     return runs.changes(version).drop("run")

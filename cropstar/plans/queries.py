@@ -22,7 +22,6 @@ from cropstar.schema import FACT_KEY, FACT_VALUES, FACTS, PLACES, TONNES
 from cropstar.sources.downloads import write_files
 from cropstar.sources.extracts import parse_extracts
 from cropstar.sources.keyed_table import KeyedTable
-from cropstar.sources.queries import restore_downloads
 from cropstar.sources.star_csv import read_flat_csv, read_star_csv, write_star_csv
 from cropstar.sources.tables import (
     read_archive,
@@ -31,6 +30,7 @@ from cropstar.sources.tables import (
     read_staged_star,
     read_star,
     read_table,
+    restore_downloads,
 )
 from cropstar.sources.warehouse import Warehouse
 from cropstar.storage import scratch_folder

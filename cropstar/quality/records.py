@@ -107,7 +107,7 @@ def rejected_records(records: DataFrame) -> DataFrame:
         .where(kept.isNotNull())
         .select("kept.src_file", "kept.src_pos", F.lit(True).alias("won"), kept_reason.alias("kept_reason"))
     )
-    distinct = records.select(*RECORD_KEY, *RECORD_FIELDS).distinct()
+    distinct = records.select(*RECORD_KEY, *RECORD_FIELDS).dropDuplicates(list(RECORD_KEY))
     reason = (
         F.when(F.col("won"), F.col("kept_reason"))
         .when(F.col("campo").isNull(), "unknown_variable")

@@ -8,7 +8,7 @@ names that start with ``_`` or ``.`` are hidden, so a download can be completed
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +18,8 @@ from cropstar.storage import full_name, make_folder
 ANY_FILE_AGE = "36500d"
 
 _BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
+_BYTES_PER_TASK = 128 * 1024 * 1024
+_SMALL_FILE_BYTES = 256 * 1024
 
 # A name that a file system would reject or Spark would hide is stored URL-encoded behind this prefix.
 _ESCAPED = "escaped~"
@@ -43,26 +45,43 @@ def _as_files(scan: DataFrame) -> DataFrame:
     return scan.select(_source_name(stored), F.col("content").cast("string").alias("body"))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per visible file, with its ``src_file``, ``stored_name`` and ``size``."""
+def _visible_files(spark: SparkSession, folder: str) -> list[FileInfo]:
     file_system, path = FileSystem.from_uri(_arrow_uri(spark, folder))
     entries = file_system.get_file_info(FileSelector(path))
-    files = [entry for entry in entries if entry.is_file and not entry.base_name.startswith(("_", "."))]
-    listing = {
+    return [entry for entry in entries if entry.is_file and not entry.base_name.startswith(("_", "."))]
+
+
+def _as_listing(spark: SparkSession, files: list[FileInfo]) -> DataFrame:
+    columns = {
         "stored_name": pa.array([file.base_name for file in files], pa.string()),
         "size": pa.array([file.size for file in files], pa.int64()),
     }
-    return spark.createDataFrame(pa.table(listing)).select(_source_name(F.col("stored_name")), "*")
+    return spark.createDataFrame(pa.table(columns)).select(_source_name(F.col("stored_name")), "*")
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per visible file, with its ``src_file``, ``stored_name`` and ``size``."""
+    return _as_listing(spark, _visible_files(spark, folder))
 
 
 def zero_byte_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files for which Spark's scans give no row, although they are failed downloads to be reported."""
-    return list_files(spark, folder).where(F.col("size") == 0).select("src_file", F.lit("").alias("body"))
+    empty = [file for file in _visible_files(spark, folder) if file.size == 0]
+    return _as_listing(spark, empty).select("src_file", F.lit("").alias("body"))
+
+
+def deal_out(files: DataFrame, total_bytes: int) -> DataFrame:
+    """Deal rows that stand for files out to enough tasks for their size, and at least one per core."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(max(cores, total_bytes // _BYTES_PER_TASK), "src_file")
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """All files of a folder."""
-    return _as_files(spark.read.format("binaryFile").load(folder)).unionByName(zero_byte_files(spark, folder))
+    files = _as_files(spark.read.format("binaryFile").load(folder)).unionByName(zero_byte_files(spark, folder))
+    sizes = [file.size for file in _visible_files(spark, folder)]
+    # A scan gives a task a few dozen files however small they are, which would make just as small outputs.
+    return deal_out(files, sum(sizes)) if sum(sizes) < len(sizes) * _SMALL_FILE_BYTES else files
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:

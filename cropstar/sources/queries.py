@@ -5,19 +5,11 @@ from pyspark.sql import functions as F
 
 from cropstar.schema import PLACES
 from cropstar.sources import extracts, sample
-from cropstar.sources.downloads import write_files
 from cropstar.sources.star_csv import read_star_csv, write_star_csv
-from cropstar.sources.tables import read_archive, read_star, read_table
+from cropstar.sources.tables import read_archive, read_star, read_table, restore_downloads
 from cropstar.storage import scratch_folder
 
 
-def restore_downloads(spark: SparkSession, folder: str) -> str:
-    """Unpack the archived downloads into a new scratch folder, and return its path."""
-    downloads = scratch_folder(spark, "downloads")
-    write_files(read_archive(spark, folder), downloads)
-    return downloads
-
-
 def extract_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Which archived downloads can be read, and why the others cannot."""
     return extracts.audit_files(read_archive(spark, folder))

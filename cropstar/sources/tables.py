@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from cropstar.operators.star import Star
 from cropstar.schema import STAR_TABLES
 from cropstar.session import in_parallel
-from cropstar.sources.downloads import ANY_FILE_AGE
+from cropstar.sources.downloads import ANY_FILE_AGE, write_files
+from cropstar.storage import scratch_folder
 
 SCHEMAS = {
     "raw_extracts": "src_file string, fetched_at timestamp, body string",
@@ -68,6 +69,13 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     return _on_all_cores(scan, scan, "src_file")
 
 
+def restore_downloads(spark: SparkSession, folder: str) -> str:
+    """Unpack the archived downloads into a new scratch folder, and return its path."""
+    downloads = scratch_folder(spark, "downloads")
+    write_files(read_archive(spark, folder), downloads)
+    return downloads
+
+
 def read_star(spark: SparkSession, folder: str) -> Star:
     """The typed star."""
     return Star.of(lambda table: read_table(spark, folder, table.name))

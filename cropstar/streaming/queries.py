@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cropstar.schema import TOTAL_NAMES
-from cropstar.sources.queries import restore_downloads
-from cropstar.sources.tables import read_flat, stream_observations
+from cropstar.sources.tables import read_flat, restore_downloads, stream_observations
 from cropstar.storage import scratch_folder
 from cropstar.streaming import alerts, extracts, records
 
