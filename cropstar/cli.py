@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from cropstar.catalog import named_queries
 from cropstar.errors import CropstarError
 from cropstar.operators.cells import cells_of
 from cropstar.plans.findings import write_findings
@@ -78,11 +79,24 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     keep_cells(spark, args.extracts, args.output, args.every).query.awaitTermination()
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a query on a folder of Parquet tables; --help lists them."""
+    result = named_queries()[args.name](spark, args.tables)
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(_SHOWN_ROWS, truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cropstar", description=__doc__)
     parser.add_argument("--master", help="Spark master, if it isn't configured elsewhere")
     commands = parser.add_subparsers(required=True, metavar="command")
+    queries = named_queries()
     options = {
+        "name": {"choices": list(queries), "metavar": "name", "help": "one of the queries below"},
+        "tables": {"help": "folder of Parquet tables"},
+        "--save": {"metavar": "FOLDER", "help": "write the whole result to a new Parquet folder"},
         "extracts": {"help": "folder of JSON extracts"},
         "star": {"help": "folder of the star's CSV files"},
         "output": {"help": "where to write the result"},
@@ -96,8 +110,14 @@ def _parser() -> argparse.ArgumentParser:
         "--seed": {"type": int, "default": 42, "help": "seed of the random draws"},
     }
 
-    def command(job: Callable, *names: str) -> None:
-        subparser = commands.add_parser(job.__name__.lstrip("_"), help=job.__doc__, description=job.__doc__)
+    def command(job: Callable, *names: str, epilog: str | None = None) -> None:
+        subparser = commands.add_parser(
+            job.__name__.lstrip("_"),
+            help=job.__doc__,
+            description=job.__doc__,
+            epilog=epilog,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         subparser.set_defaults(job=job)
         for name in names:
             subparser.add_argument(name, **options[name])
@@ -110,6 +130,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_merge, "extracts", "namespace", "--location", "--strict")
     command(_update, "extracts", "output")
     command(_watch, "extracts", "output", "--every")
+    purposes = "\n".join(f"{name:34}{query.__doc__}" for name, query in queries.items())
+    command(_query, "name", "tables", "--save", epilog=purposes)
     return parser
 
 

@@ -14,7 +14,7 @@ from cropstar.functions.arithmetic import excess_over_share, ratio, total, total
 from cropstar.models.kernels import fit_centres
 from cropstar.models.neighbours import NeighbourSearch
 from cropstar.operators.skew import salted_join
-from cropstar.schema import PLANTED
+from cropstar.schema import PLANTED, SERIES_KEY
 from cropstar.storage import materialize
 
 _SEED_SAMPLE = 5_000
@@ -43,7 +43,8 @@ def crop_combinations(flat: DataFrame, min_support: float = 0.05) -> DataFrame:
 
 def crop_mixes(flat: DataFrame) -> tuple[DataFrame, list[str]]:
     """Each code's ``plantada_ha`` and ``mix``, stored, and the crops in the order in which mixes list them."""
-    planted = flat.where(F.col(PLANTED) > 0)
+    planted = flat.where(F.col(PLANTED) > 0).groupBy(*SERIES_KEY).agg(total(PLANTED).alias(PLANTED))
+    planted = materialize(planted, "pooled-areas")
     crops = sorted(row.produto for row in planted.select("produto").distinct().collect())
     areas = F.array(*(total_or_zero(F.when(F.col("produto") == crop, F.col(PLANTED))) for crop in crops))
     mixes = (

@@ -10,13 +10,15 @@ from dataclasses import dataclass
 from functools import partial
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cropstar.models.kernels import nearest_members, route_to_pivots
 from cropstar.storage import materialize
 
 _NEIGHBOUR_DDL = "id bigint, neighbour bigint, distance double"
+_MOST_LEVELS = 32
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ class NeighbourSearch:
         """The points with their ``cell``, and the pivots of each level of cuts."""
         members = points.select("id", "mix", F.lit(0).cast("bigint").alias("cell"), F.lit(0.0).alias("radius"))
         levels = []
-        while True:
+        while len(levels) < _MOST_LEVELS:
             size = F.col("count")
             crowded = materialize(members.groupBy("cell").count().where(size > self.largest_cell), "crowded")
             if crowded.isEmpty():
@@ -64,18 +66,19 @@ class NeighbourSearch:
             drawn = F.pmod(F.xxhash64(F.lit(len(levels)), "id"), size) < wanted
             levels.append(materialize(members.join(crowded, "cell").where(drawn), "pivots"))
             members = self._descend(members, levels[-1])
+        raise ValueError("A cell cannot be cut, so its points are not distinct.")
 
     def _descend(self, points: DataFrame, pivots: DataFrame) -> DataFrame:
         """Move the points in cells that have pivots on to the cells of those pivots."""
         moved = self._per_cell(points, pivots, partial(route_to_pivots, k=self.k, reach=self.reach), points.schema)
         return materialize(moved.unionByName(points.join(pivots, "cell", "left_anti")), "points")
 
-    def _per_cell(self, points: DataFrame, others: DataFrame, kernel: Callable, schema) -> DataFrame:
+    def _per_cell(self, points: DataFrame, others: DataFrame, kernel: Callable, schema: StructType | str) -> DataFrame:
         """Run ``kernel(points, others)`` for each shard of each cell that has both."""
         shards = points.groupBy("cell").agg(F.ceil(F.count("*") / self.shard).alias("shards"))
         shards = materialize(shards.join(others, "cell", "left_semi"), "shards")
 
-        def sharded(rows: DataFrame, shard):
+        def sharded(rows: DataFrame, shard: Column) -> GroupedData:
             rows = rows.join(shards, "cell").withColumn("shard", shard).drop("shards")
             # Both sides may come from one table; fresh columns let Spark tell them apart.
             return rows.toDF(*rows.columns).groupBy("cell", "shard")

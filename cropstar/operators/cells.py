@@ -33,16 +33,11 @@ def draft_cells(typed: DataFrame, campos: Sequence[str] = MEASURES) -> DataFrame
         )
     )
     records = {measure: kept_record(measure) for measure in MEASURES}
-    planted, harvested = F.col(PLANTED), F.col(HARVESTED)
-    return kept.withColumns(
-        {
-            "municipio": F.greatest(*(record.municipio for record in records.values())),
-            "uf": derive_state(F.col("cod_local")),
-            **{name: F.when(record.municipio.isNotNull(), record.valor) for name, record in records.items()},
-        }
-    ).withColumns(
-        {LOST_AREA: F.bround(planted - harvested, 1).try_cast(AMOUNT), AREA_FLAG: harvested > planted}
-    )
+    values = {measure: F.when(record.municipio.isNotNull(), record.valor) for measure, record in records.items()}
+    name = F.greatest(*(record.municipio for record in records.values()))
+    drafts = kept.withColumns({"municipio": name, "uf": derive_state(F.col("cod_local")), **values})
+    lost = F.col(PLANTED) - F.col(HARVESTED)
+    return drafts.withColumns({LOST_AREA: F.bround(lost, 1).try_cast(AMOUNT), AREA_FLAG: lost < 0})
 
 
 def is_cell() -> Column:

@@ -1,7 +1,6 @@
 """From untyped long records to one typed record per figure."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from cropstar.functions.geography import derive_state
 from cropstar.functions.parsing import parse_amount, parse_whole_number
 from cropstar.functions.text import map_by_prefix, strip_if_padded, strip_state_suffix
 from cropstar.schema import FIGURE_KEY, HARVESTED, PLANTED, RECORD_KEY, TONNES, VALUE
+from cropstar.session import once_per_application
 
 # How the source's variable labels begin, and the measure that each stands for.
 VARIABLES = {
@@ -25,8 +25,7 @@ CLEAN_COLUMNS = (*FIGURE_KEY, "valor", "uf", "municipio", *RECORD_KEY)
 NOTHING_USABLE = f"No record has a code, a year, a crop and one of the variables {', '.join(VARIABLES)}."
 
 
-# These expressions take a thousand calls into the JVM to build, and a stream needs them for every batch.
-@cache
+@once_per_application
 def _numeric_keys() -> dict[str, Column]:
     return {
         "cod_local": parse_whole_number(F.col("cod_local"), "bigint"),
@@ -34,7 +33,7 @@ def _numeric_keys() -> dict[str, Column]:
     }
 
 
-@cache
+@once_per_application
 def _typed_values() -> dict[str, Column]:
     return {
         "valor": parse_amount(F.col("v")),

@@ -4,6 +4,7 @@ Every guard fires before the first output is touched, so a failed run leaves the
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,13 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cropstar.errors import IntegrityError
 from cropstar.operators.cells import checked_cells
-from cropstar.operators.modelling import (
-    build_facts,
-    crop_dimension,
-    place_dimension,
-    unresolved_keys,
-    year_dimension,
-)
+from cropstar.operators.modelling import build_facts, crop_dimension, place_dimension, unresolved_keys, year_dimension
 from cropstar.operators.star import Star
 from cropstar.quality.records import null_profile
 from cropstar.session import in_parallel
@@ -44,12 +39,12 @@ class IngestReport:
 def model_star(cells: DataFrame) -> Star:
     """Build the dimensions of stored cells, and one fact per cell. Fails if any fact lacks a key."""
 
-    def stored(dimension) -> DataFrame:
+    def stored(dimension: Callable[[DataFrame], DataFrame]) -> DataFrame:
         return materialize(dimension(cells), "dimension")
 
     builds = (partial(stored, dimension) for dimension in (place_dimension, crop_dimension, year_dimension))
     dimensions = in_parallel(cells.sparkSession, builds)
-    facts = build_facts(cells, *dimensions)
+    facts = materialize(build_facts(cells, *dimensions), "facts")
     keyless = unresolved_keys(facts).first().n
     if keyless:
         raise IntegrityError(f"{keyless} facts lack the key of a dimension.")

@@ -29,6 +29,11 @@ def upsert_places(dimension: KeyedTable, facts: DataFrame, cells: DataFrame) ->
     return dimension.read().join(actions, "sk_municipio", "left").fillna({"action": "kept"})
 
 
+def _year_keys(rows: DataFrame) -> list[int]:
+    """The few distinct ``sk_tempo`` of the rows. As literals, they prune the partitions of the facts."""
+    return [row.sk_tempo for row in rows.select("sk_tempo").distinct().collect()]
+
+
 def merge_revisions(warehouse: Warehouse, cells: DataFrame) -> DataFrame:
     """Insert the new harvests among the cells into the warehouse and update the revised ones.
 
@@ -40,9 +45,11 @@ def merge_revisions(warehouse: Warehouse, cells: DataFrame) -> DataFrame:
     stored = warehouse.star()
     last_key = greatest_key(*(stored[table] for table in STAR_TABLES))
     extended = extend_dimensions(stored, cells, last_key)
-    incoming = materialize(fact_changes(extended, cells), "incoming-facts")
+    downloaded_years = _year_keys(extended.years.join(cells.select("ano").distinct(), "ano"))
+    comparable = replace(extended, facts=stored.facts.where(F.col("sk_tempo").isin(downloaded_years)))
+    incoming = materialize(fact_changes(comparable, cells), "incoming-facts")
     changed = incoming.where(F.col("action") != "unchanged").drop("action")
-    year_keys = [row.sk_tempo for row in changed.select("sk_tempo").distinct().collect()]
+    year_keys = _year_keys(changed)
     if year_keys:
         facts = stored.facts.join(changed, list(FACT_KEY), "left_anti").unionByName(changed)
         warehouse.revise(replace(extended, facts=facts), year_keys)

@@ -1,6 +1,6 @@
 """Following a municipality through changes of its name and its code."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropstar.functions.geography import CODES_PER_STATE, state_code
@@ -10,6 +10,7 @@ from cropstar.operators.skew import salted_join
 from cropstar.storage import materialize
 
 _BLOCK = ["block", "name_key"]
+_ALIAS = ["cod_municipio", "name_key"]
 
 
 def name_history(cells: DataFrame) -> DataFrame:
@@ -43,113 +44,105 @@ def _spells(records: DataFrame, flat: DataFrame) -> DataFrame:
             F.count("*").alias("n_rows"),
             F.max("stored").alias("stored"),
         )
+        .withColumn("name_key", comparable_name(F.col("municipio")))
     )
 
 
-def _lives(spells: DataFrame) -> DataFrame:
-    """One row per code, under the name it bore last."""
-    return spells.groupBy("cod_municipio").agg(
-        F.max(F.struct("last_year", "n_rows", "municipio")).municipio.alias("place_name"),
-        F.min("first_year").alias("first_year"),
-        F.max("last_year").alias("last_year"),
-        F.sum("n_rows").alias("n_rows"),
-        F.max("stored").alias("stored"),
-    )
+def _span() -> list[Column]:
+    """Aggregates: the years that several spells cover together."""
+    return [F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year")]
 
 
-def _blocks(spells: DataFrame, lives: DataFrame) -> DataFrame:
-    """Codes by the blocks in which they may match: a name, and the state or the local part of the code."""
+def _in_blocks(aliases: DataFrame) -> DataFrame:
+    """Put each named code into the two blocks in which it may match: its state, and its last five digits."""
     code = F.col("cod_municipio")
-    names = spells.select(code, comparable_name(F.col("municipio")).alias("name_key")).distinct()
-    # A state is written as its lowest code, which no local part can equal.
+    # A state is written as its lowest code, which no five digits can equal.
     halves = F.array(state_code(code) * CODES_PER_STATE, code % CODES_PER_STATE)
-    return names.where(F.col("name_key") != "").join(lives, "cod_municipio").withColumn("block", F.explode(halves))
+    return aliases.where(F.col("name_key") != "").withColumn("block", F.explode(halves))
 
 
-def _unambiguous(links: DataFrame, kind: str) -> DataFrame:
-    """The links of those codes for which all evidence points to one target."""
-    targets = links.groupBy("cod_municipio").agg(F.min("target").alias("target"), F.max("target").alias("other"))
-    return targets.where(F.col("target") == F.col("other")).select("cod_municipio", "target", F.lit(kind).alias("link"))
+def _unambiguous(links: DataFrame, key: list[str], name: str) -> DataFrame:
+    """Per key for which all evidence points to one ``target``, that target under the given name."""
+    targets = links.groupBy(*key).agg(F.min("target").alias(name), F.max("target").alias("other"))
+    return targets.where(F.col(name) == F.col("other")).drop("other")
 
 
-def _mistyped(members: DataFrame, dominance: float) -> DataFrame:
-    """Link rare codes that the warehouse doesn't know to the code that dominates their block in those years."""
+def _mistyped(spells: DataFrame, dominance: float) -> DataFrame:
+    """For names under codes that the warehouse lacks, the stored code that was ``meant``, if one dominates."""
+    aliases = spells.groupBy(*_ALIAS).agg(*_span(), F.sum("n_rows").alias("n_rows"), F.max("stored").alias("stored"))
+    members = materialize(_in_blocks(aliases), "blocks")
     leader = F.col("leader")
     leaders = (
         members.groupBy(*_BLOCK)
         .agg(
-            F.max(F.struct("n_rows", "cod_municipio", "first_year", "last_year")).alias("leader"),
+            F.max(F.struct("n_rows", "cod_municipio", "first_year", "last_year", "stored")).alias("leader"),
             F.sum("n_rows").alias("block_rows"),
         )
-        .where((leader.n_rows >= F.col("block_rows") * dominance) & (leader.n_rows < F.col("block_rows")))
+        .where(leader.stored & (leader.n_rows >= F.col("block_rows") * dominance))
     )
-    strays = salted_join(members.where(~F.col("stored")), leaders, _BLOCK, ["cod_municipio"]).where(
-        (F.col("n_rows") < leader.n_rows)
-        & (F.col("first_year") >= leader.first_year)
-        & (F.col("last_year") <= leader.last_year)
+    unknown = members.join(spells.where("stored"), "cod_municipio", "left_anti")
+    strays = salted_join(unknown, leaders, _BLOCK, ["cod_municipio"]).where(
+        (F.col("first_year") >= leader.first_year) & (F.col("last_year") <= leader.last_year)
     )
-    return _unambiguous(strays.withColumn("target", leader.cod_municipio), "mistyped")
+    return _unambiguous(strays.withColumn("target", leader.cod_municipio), _ALIAS, "meant")
 
 
 def _recoded(members: DataFrame) -> DataFrame:
-    """Link the only code of a block that ends in some year to the only one that begins in the next."""
+    """For the only code of a block that ends in some year, the only ``successor`` that begins in the next."""
 
-    def only_one(handover_year, name: str) -> DataFrame:
-        counted = members.groupBy(*_BLOCK, handover_year.alias("handover")).agg(
-            F.min("cod_municipio").alias(name), F.count("*").alias("codes")
-        )
-        return counted.where(F.col("codes") == 1).drop("codes")
+    def only_one(handover_year: Column, name: str) -> DataFrame:
+        codes = members.select(*_BLOCK, handover_year.alias("handover"), F.col("cod_municipio").alias("target"))
+        return _unambiguous(codes, [*_BLOCK, "handover"], name)
 
     ending, beginning = only_one(F.col("last_year") + 1, "cod_municipio"), only_one(F.col("first_year"), "target")
-    return _unambiguous(ending.join(beginning, [*_BLOCK, "handover"]), "recoded")
+    return _unambiguous(ending.join(beginning, [*_BLOCK, "handover"]), ["cod_municipio"], "successor")
 
 
-def _follow_chains(links: DataFrame) -> DataFrame:
-    """Point every link at the end of its chain. Each pass doubles the distance covered.
+def _last_successors(links: DataFrame) -> DataFrame:
+    """Point every code at the end of its chain of successors. Each pass doubles the distance covered.
 
-    Links lead to codes with more rows or later years, so they form no cycle.
+    A successor begins after its predecessor has ended, so the chains have no cycles.
     """
     while True:
-        links = materialize(links, "links")
-        onward = links.select(F.col("cod_municipio").alias("target"), F.col("target").alias("onward"))
-        hops = links.join(onward, "target", "left")
+        links = materialize(links, "successors")
+        onward = links.select(F.col("cod_municipio").alias("successor"), F.col("successor").alias("onward"))
+        hops = links.join(onward, "successor", "left")
         if hops.where(F.col("onward").isNotNull()).isEmpty():
             return links
-        links = hops.select("cod_municipio", F.coalesce("onward", "target").alias("target"), "link")
+        links = hops.select("cod_municipio", F.coalesce("onward", "successor").alias("successor"))
 
 
 def link_municipalities(records: DataFrame, flat: DataFrame, dominance: float = 0.9) -> DataFrame:
     """Give every code and name in the downloads or the warehouse the place that it belongs to today.
 
-    Joining on ``cod_municipio`` and grouping by ``place_code`` gives each place one unbroken history.
-    ``link`` says how the row got there:
+    Joining on ``cod_municipio`` and ``municipio``, then grouping by ``place_code``, gives each place one
+    unbroken history. ``link`` says how the row got there:
 
     - ``current``: it is the place's present code and name.
     - ``renamed``: it is another name of the present code.
     - ``recoded``: its code ended in the year before a code of the same name began.
-    - ``mistyped``: its code is not in the warehouse, and a namesake has ``dominance`` of their rows.
+    - ``mistyped``: its code is not in the warehouse, and a namesake that is has ``dominance`` of their rows.
 
     Codes match only within a state, or across states if their last five digits agree. Namesakes that live
     side by side stay apart, as do ambiguous matches. Blocks are compared by aggregates, never pair by pair.
     """
     spells = materialize(_spells(records, flat), "spells")
-    lives = _lives(spells)
-    members = materialize(_blocks(spells, lives), "blocks")
-    mistyped = materialize(_mistyped(members, dominance), "mistyped")
-    links = _follow_chains(mistyped.union(_recoded(members.join(mistyped, "cod_municipio", "left_anti"))))
-    own_link = F.when(F.col("municipio") == F.col("place_name"), "current").otherwise("renamed")
+    spells = materialize(spells.join(_mistyped(spells, dominance), _ALIAS, "left"), "judged-spells")
+    genuine = spells.where(F.col("meant").isNull())
+    last_name = F.max(F.struct("last_year", "n_rows", "municipio")).municipio
+    lives = genuine.groupBy("cod_municipio").agg(*_span(), last_name.alias("place_name"))
+    successors = _last_successors(_recoded(_in_blocks(genuine.select(*_ALIAS).join(lives, "cod_municipio"))))
+    link = (
+        F.when(F.col("meant").isNotNull(), "mistyped")
+        .when(F.col("successor").isNotNull(), "recoded")
+        .when(F.col("municipio") == F.col("place_name"), "current")
+        .otherwise("renamed")
+    )
     return (
-        spells.join(links, "cod_municipio", "left")
-        .withColumn("place_code", F.coalesce("target", "cod_municipio"))
+        spells.withColumn("true_code", F.coalesce("meant", "cod_municipio"))
+        .join(successors.withColumnRenamed("cod_municipio", "true_code"), "true_code", "left")
+        .withColumn("place_code", F.coalesce("successor", "true_code"))
         .join(lives.select(F.col("cod_municipio").alias("place_code"), "place_name"), "place_code")
-        .select(
-            "cod_municipio",
-            "municipio",
-            "first_year",
-            "last_year",
-            "n_rows",
-            "place_code",
-            "place_name",
-            F.coalesce("link", own_link).alias("link"),
-        )
+        .withColumn("link", link)
+        .select("cod_municipio", "municipio", "first_year", "last_year", "n_rows", "place_code", "place_name", "link")
     )

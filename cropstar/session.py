@@ -3,9 +3,10 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import lru_cache, wraps
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -32,6 +33,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def once_per_application(build: Callable[[], T]) -> Callable[[], T]:
+    """Reuse large column expressions, which take a thousand calls into the JVM to build for every batch."""
+    built_for = lru_cache(maxsize=1)(lambda context: build())
+    return wraps(build)(lambda: built_for(SparkContext.getOrCreate()))
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that small tables don't queue behind large ones.
 

@@ -8,13 +8,14 @@ by their labels. The source limits an extract to 50,000 records, so a file fits
 
 import logging
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropstar.errors import BadExtractError, NoDataError
 from cropstar.schema import RECORD_FIELDS, RECORD_KEY
+from cropstar.session import once_per_application
 from cropstar.sources.downloads import read_files
 from cropstar.storage import materialize
 
@@ -56,7 +57,7 @@ def _key_of(labels: Column, letter: str, words: list[str]) -> Column:
     return F.coalesce(*map(first_with, words))
 
 
-@cache
+@once_per_application
 def _parsing_steps() -> dict[str, Column]:
     """The columns that lead from a file's text to its audit, each building on those before it."""
     # On its own, from_json accepts a lone object and ignores whatever follows the array. Inside a wrapper

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cropstar.operators.star import Star
 from cropstar.schema import FACTS, STAR_TABLES, Table
 from cropstar.session import in_parallel
-from cropstar.storage import make_folder, scratch_folder
+from cropstar.storage import make_folder, read_text, scratch_folder, write_text
 
 _LOADS_DDL = "sequence bigint, dimensions string, facts string, revised_years map<bigint,string>"
 
@@ -40,10 +40,13 @@ class _Load:
 class Warehouse:
     """A star that is replaced or revised atomically, and that SQL users read as ``<namespace>.<table>``."""
 
-    def __init__(self, spark: SparkSession, namespace: str, location: str | None = None):
+    def __init__(self, spark: SparkSession, namespace: str, location: str | None = None, buckets: int = 0):
         """Open a warehouse, first setting up whatever is missing of its namespace and empty typed tables.
 
         Without a lasting metastore, pass the same ``location`` again to find the loads of earlier sessions.
+
+        With ``buckets``, a new warehouse clusters places and facts by ``sk_municipio``. Once the places are too
+        many to broadcast, that spares every report the shuffle of the facts. An existing one keeps its layout.
         """
         if not namespace.isidentifier():
             raise ValueError(f"{namespace!r} is not a valid namespace.")
@@ -52,6 +55,7 @@ class Warehouse:
         self._loads = f"{namespace}.loads"
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} {self._location_clause(location)}")
         self.location = unquote(spark.catalog.getDatabase(namespace).locationUri)
+        self.buckets = self._settle_buckets(buckets)
         self._create_table("loads", _LOADS_DDL)
         for table in STAR_TABLES:
             self._create_star_table(table)
@@ -92,6 +96,16 @@ class Warehouse:
     def _stored(self, table: Table) -> str:
         return f"{self.namespace}.{table.name}_by_load"
 
+    def _settle_buckets(self, wanted: int) -> int:
+        """The bucket count is kept beside the data, since a new catalog must declare the very same."""
+        path = f"{self.location}/buckets"
+        if not read_text(self.spark, path):
+            write_text(self.spark, path, str(wanted))
+        return int(read_text(self.spark, path))
+
+    def _is_bucketed(self, table: Table) -> bool:
+        return self.buckets > 0 and "sk_municipio" in table.columns
+
     def _location_clause(self, folder: str | None) -> str:
         if folder is None:
             return ""
@@ -114,12 +128,16 @@ class Warehouse:
         if table == FACTS:
             partitions = "load_id, sk_tempo"
             holder = f"coalesce(try_element_at({latest('revised_years')}, sk_tempo), {latest('facts')})"
-        self._create_table(f"{table.name}_by_load", f"{table.ddl}, load_id string", f"PARTITIONED BY ({partitions})")
+        layout = f"PARTITIONED BY ({partitions})"
+        if self._is_bucketed(table):
+            layout += f" CLUSTERED BY (sk_municipio) INTO {self.buckets} BUCKETS"
+        self._create_table(f"{table.name}_by_load", f"{table.ddl}, load_id string", layout)
         self.spark.catalog.recoverPartitions(self._stored(table))
         columns = ", ".join(table.columns)
         self.spark.sql(f"CREATE VIEW {view} AS SELECT {columns} FROM {self._stored(table)} WHERE load_id = {holder}")
 
     def _current_load(self) -> _Load:
+        self.spark.catalog.refreshTable(self._loads)
         latest = self.spark.table(self._loads).orderBy(F.desc("sequence")).first()
         return _Load(**latest.asDict()) if latest else _Load()
 
@@ -128,8 +146,12 @@ class Warehouse:
         load_id = f"load-{uuid4().hex}"
 
         def insert(table: Table) -> None:
-            # Rebalancing splits a large year over many tasks and gathers a small one into a single file.
-            rows = star[table].hint("rebalance", "sk_tempo") if table == FACTS else star[table]
+            rows = star[table]
+            if self._is_bucketed(table):
+                rows = rows.repartition(self.buckets, "sk_municipio")
+            elif table == FACTS:
+                # Rebalancing splits a large year over many tasks and gathers a small one into a single file.
+                rows = rows.hint("rebalance", "sk_tempo")
             stored_order = self.spark.table(self._stored(table)).columns
             rows.withColumn("load_id", F.lit(load_id)).select(*stored_order).write.insertInto(self._stored(table))
 

@@ -20,9 +20,9 @@ NEW_MONTH = datetime(2025, 9, 1, 0, 30, tzinfo=UTC)
 EARLIER = datetime(2025, 4, 2, 12, tzinfo=UTC)
 
 RECORDS = [
-    ("5100001", "　Alfa\xa0 - MT", PLANTED, "2020", SOY, "10.25"),
+    ("5100001", "\u3000Alfa\xa0 - MT", PLANTED, "2020", SOY, "10.25"),
     ("5100001.00", "Alfa (MT", HARVESTED, "2.02e3", SOY, "10"),
-    ("+5100001", "Alfa -\tMT)", TONNES, "02020", SOY, "1.005"),
+    ("+5100001", "Alfa\u2009-\tMT)", TONNES, "02020", SOY, "1.005"),
     ("5100001", "Alfa - MT", "Rendimento médio", "2020", SOY, "102"),
     ("5100001", "Zeta - MT - PR", VALUE, "2020", SOY, "X"),
     ("5100001", "\U00010400 - MT", PLANTED, "2021", "\U00010400", "5."),

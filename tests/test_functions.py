@@ -34,6 +34,7 @@ def exact_number(value: str) -> Decimal | None:
     return Decimal(value) if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", value) else None
 
 
+name_like = st.from_regex(r"[ \xa0aÁ-]{0,4}[ \t]?[-(]?[ \u2009]?[MTé]{0,3}\)?[ \n\xa0]?", fullmatch=True)
 number_like = st.from_regex(r"[ \xa0]?[+-]?[0159]{0,12}[.,]?[045]{0,4}([eE][+-]?[0-2]?[0-9])?[\t x]?", fullmatch=True)
 
 
@@ -84,7 +85,7 @@ def test_staged_text_is_parsed_strictly(evaluate, parser, expected):
 
 
 @few_large_batches
-@given(st.lists(st.from_regex(r"[ \xa0aÁ-]{0,4}[ \t]?[-(]?[  ]?[MTé]{0,3}\)?[ \n\xa0]?", fullmatch=True), min_size=150))
+@given(st.lists(name_like, min_size=150))
 def test_shortcuts_for_names_equal_the_general_rule(evaluate, names):
     stripped = {name: name.strip(text.WHITE_SPACE) for name in [*names, "Á\xa0 - MT", " (MT)", "ééé", "a-b (MT)"]}
     assert evaluate(text.strip_if_padded, stripped) == stripped
@@ -93,7 +94,7 @@ def test_shortcuts_for_names_equal_the_general_rule(evaluate, names):
 
 
 def test_spellings_of_a_name_compare_equal(evaluate):
-    spellings = ["São João d'Oeste", "SAO JOAO D OESTE", "São João-d'Oeste"]
+    spellings = ["São João d'Oeste", "SAO JOAO D OESTE", "Sa\u0303o Joa\u0303o-d'Oeste"]
     assert set(evaluate(text.comparable_name, spellings).values()) == {"saojoaodoeste"}
 
 

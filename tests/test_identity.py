@@ -24,6 +24,8 @@ HISTORIES = [
     (2300050, "Typo", range(2000, 2020), True, 2300050, "current"),
     (2300051, "Typo", range(2003, 2004), False, 2300050, "mistyped"),
     (9900050, "Typo", range(2004, 2005), False, 2300050, "mistyped"),
+    (2600050, "Same digits", range(2000, 2020), True, 2600050, "current"),
+    (9900050, "Same digits", range(2004, 2005), False, 2600050, "mistyped"),
 ]
 
 
@@ -38,8 +40,8 @@ def test_planted_histories_are_recovered_and_namesakes_stay_apart(spark):
     assert set(rows_of(links.where("place_code = 5100004"), "place_name")) == {("Joanópolis",)}
 
 
-def test_every_code_has_one_place_and_every_place_one_current_row(spark, tables):
+def test_every_genuine_code_has_one_place_and_every_place_one_current_row(spark, tables):
     links = link_recoded_municipalities(spark, tables).toPandas()
-    assert (links.groupby("cod_municipio").place_code.nunique() == 1).all()
+    assert (links[links.link != "mistyped"].groupby("cod_municipio").place_code.nunique() == 1).all()
     assert ((links.link == "current").groupby(links.place_code).sum() == 1).all()
     assert {"renamed", "mistyped"} <= set(links.link)

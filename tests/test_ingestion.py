@@ -101,7 +101,7 @@ def test_keys_are_found_by_label_in_each_file(spark, tmp_path):
 
 
 def test_only_one_whole_json_array_of_objects_is_well_formed(spark):
-    bodies = ["", "[]", "{}", "null", "<v/>", ONE[:-1], ONE + "x", ONE + "]", f"{ONE},{ONE}", "﻿" + ONE]
+    bodies = ["", "[]", "{}", "null", "<v/>", ONE[:-1], ONE + "x", ONE + "]", f"{ONE},{ONE}", "\ufeff" + ONE]
     bodies += [ONE[:-1] + tail for tail in (",]", ",5]", ',""]', ",[]]", ',{"V":NaN}]', ",{'V':1}]", ',{"V":01}]')]
     files = frame(spark, "src_file string, body string", [(f"{n}.json", body) for n, body in enumerate(bodies)])
     assert set(rows_of(audit_files(files), "status", "records")) == {("malformed", None)}

@@ -190,3 +190,8 @@ def test_the_command_line_runs_from_sample_to_warehouse(spark, tmp_path, capsys)
     assert "fato_producao" in capsys.readouterr().out
     assert spark.table("sampled.dim_municipio").count() == 12
     assert cli.main(["ingest", write_folder(tmp_path / "empty", {}), star]) == 1
+
+
+def test_the_command_line_runs_a_query_by_name(spark, small_tables, tmp_path):
+    assert cli.main(["query", "orphan_counts", small_tables, "--save", f"{tmp_path}/result"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/result").count() == 3

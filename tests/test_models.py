@@ -67,7 +67,8 @@ def test_effects_equal_least_squares_on_a_disconnected_panel(spark, tmp_path):
     cells = [(1, 2000, 2), (1, 2001, 3), (2, 2000, 5), (2, 2001, 4), (2, 2002, 9), (3, 2010, 1), (3, 2011, 7)]
     cells += [(4, 2020, 6), (5, 2002, 8)]
     panel = [(5100000 + place, "A", "Soja", year, 1, 1, tonnes, 1) for place, year, tonnes in cells]
-    effects = trends.fit_place_and_year_effects(star_of(spark, [*panel, (5100001, "A", "Trigo", 2001, 1, 1, 3, 1)]).flat())
+    panel += [(5100001, "A", "Trigo", 2001, 1, 1, 3, 1)]
+    effects = trends.fit_place_and_year_effects(star_of(spark, panel).flat())
     design = pd.get_dummies(pd.DataFrame(cells).iloc[:, :2].astype(str)).to_numpy(float)
     expected = np.exp(design @ np.linalg.lstsq(design, np.log([tonnes for *_, tonnes in cells]))[0])
     assert [row[-1] for row in rows_of(effects.fitted)] == approx([*expected, 3])
@@ -135,8 +136,8 @@ def test_many_equal_mixes_find_each_other_and_share_a_cluster(spark):
 def test_the_forecast_beats_the_crop_average_without_seeing_the_test_year(spark, tables):
     result = queries.yield_forecast(spark, tables)
     rows = result.toPandas()
-    model, baseline = (np.abs(np.log(rows[name] / rows.actual_t_ha)).mean() for name in ("predicted_t_ha", "baseline_t_ha"))
-    assert model < 0.7 * baseline
+    errors = np.log(rows[["predicted_t_ha", "baseline_t_ha"]].div(rows.actual_t_ha, axis=0)).abs().mean()
+    assert errors.predicted_t_ha < 0.7 * errors.baseline_t_ha
     altered = F.when((F.col("ano") == int(rows.ano[0])) & (F.col(TONNES) > 0), 7).otherwise(F.col(TONNES))
     blind = forecast.yield_forecast(read_flat(spark, tables).withColumn(TONNES, altered))
     assert_same_rows(blind.drop("actual_t_ha").toArrow(), result.drop("actual_t_ha").toArrow())

@@ -23,13 +23,6 @@ def skewed(spark):
     )
 
 
-@pytest.fixture
-def without_broadcasts(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def largest_task_share(df) -> float:
     sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)

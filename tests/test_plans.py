@@ -9,10 +9,11 @@ from cropstar.analytics import queries as analytics
 from cropstar.analytics.production import top_municipalities
 from cropstar.operators import queries as operators
 from cropstar.operators.cells import cells_of
+from cropstar.schema import PLACES
 from cropstar.sources.extracts import audit_files
 from cropstar.sources.tables import read_star, read_table
 from cropstar.sources.warehouse import Warehouse
-from tests.support import plan_of
+from tests.support import assert_same_rows, plan_of
 
 # The JVM interprets longer methods instead of compiling them.
 LONGEST_COMPILED_METHOD = 8000
@@ -57,6 +58,14 @@ def test_the_latest_year_prunes_the_warehouse_partitions(spark, tables):
     assert "dynamicpruning" in plan_of(top_municipalities(warehouse.star()))
 
 
+def test_a_bucketed_warehouse_joins_places_without_a_shuffle(spark, small_tables, tmp_path, without_broadcasts):
+    star = read_star(spark, small_tables)
+    Warehouse(spark, "bucketed", str(tmp_path), buckets=3).replace(star)
+    joined = Warehouse(spark, "reopened", str(tmp_path)).star().flat(PLACES)
+    assert "Exchange" not in plan_of(joined)
+    assert_same_rows(joined.toArrow(), star.flat(PLACES).toArrow())
+
+
 @pytest.mark.parametrize("query", [analytics.top_producers_per_state, analytics.audit_sample])
 def test_the_top_of_each_group_is_cut_before_the_shuffle(spark, tables, query):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(query(spark, tables)))

@@ -31,7 +31,8 @@ def test_the_sample_depends_on_the_seed_and_not_on_the_partitioning(spark):
     places = sample.sample_places(spark, 7)
     assert rows_of(places)[-3:] == [(5100001, "Município 01"), (5100002, "Município 07"), (5200001, "Município 04")]
     records = rows_of(sample.sample_records(places))
-    assert records == rows_of(sample.sample_records(places.repartition(3))) != rows_of(sample.sample_records(places, seed=1))
+    assert records == rows_of(sample.sample_records(places.repartition(3)))
+    assert records != rows_of(sample.sample_records(places, seed=1))
     with pytest.raises(ValueError):
         sample.sample_places(spark, 600_000)
 

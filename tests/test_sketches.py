@@ -54,7 +54,8 @@ def test_the_most_fetched_places_include_every_heavy_code_and_no_light_one(spark
 
 
 def test_a_heavy_code_stands_out_among_more_codes_than_the_sketch_tracks(spark):
-    code = F.when(F.col("id") % 500 == 0, " 7.0").when(F.col("id") % 1100 == 1, "8").otherwise(F.format_string("1%d", "id"))
+    row = F.col("id")
+    code = F.when(row % 500 == 0, " 7.0").when(row % 1100 == 1, "8").otherwise(F.format_string("1%d", row))
     found = sketches.most_fetched_places(spark.range(400_000, numPartitions=6).select(code.alias("cod_local")))
     assert rows_of(found) == [(7, approx(800, abs=100), 400_000)]
 
@@ -69,4 +70,5 @@ def test_the_audit_sample_is_whole_uniform_and_repeatable(spark, tables, duck):
     expected = np.minimum(5 / facts["size"], 1).groupby(facts.ano).sum()
     assert ((drawn.groupby("ano").size() - expected).abs() <= 4 * np.sqrt(expected)).all()
     reordered = read_flat(spark, tables).repartition(7)
-    assert rows_of(sample) == rows_of(sketches.audit_sample(reordered)) != rows_of(sketches.audit_sample(reordered, seed=1))
+    assert rows_of(sample) == rows_of(sketches.audit_sample(reordered))
+    assert rows_of(sample) != rows_of(sketches.audit_sample(reordered, seed=1))

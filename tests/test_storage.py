@@ -38,7 +38,7 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 @pytest.mark.parametrize("split_above", [0, star_csv.SPLIT_ABOVE_BYTES])
 def test_any_text_survives_csv(spark, tmp_path, monkeypatch, split_above):
     monkeypatch.setattr(star_csv, "SPLIT_ABOVE_BYTES", split_above)
-    texts = ["a\rb", "a\r\nb", "\n", " a ", "\\", 'a\\"b', '"', '""', "#x", "a,b", "null", "﻿a", "é", None]
+    texts = ["a\rb", "a\r\nb", "\n", " a ", "\\", 'a\\"b', '"', '""', "#x", "a,b", "null", "\ufeffa", "e\u0301", None]
     ddl, rows = "a string, n int, b string", [(text, n, text) for n, text in enumerate(texts)]
     star_csv.write_csv(frame(spark, ddl, rows), str(tmp_path), "t")
     assert set(rows_of(star_csv.read_csv(spark, str(tmp_path), "t", ddl))) == set(rows)

@@ -11,11 +11,11 @@ from pyspark.errors import StreamingQueryException
 from cropstar.crosscheck import statement
 from cropstar.plans.incremental import RecordStore
 from cropstar.sources.keyed_table import KeyedTable
-from cropstar.sources.tables import read_flat, stream_observations
+from cropstar.sources.tables import SCHEMAS, read_flat, stream_observations
 from cropstar.streaming import alerts, records
 from cropstar.streaming.extracts import keep_cells
 from tests.odd_rows import EARLIER, HARVESTED, NEW_MONTH, PLANTED, TONNES
-from tests.support import RECORDS_DDL, Stop, assert_same_rows, connect, extract, frame, rows_of, write_folder
+from tests.support import Stop, assert_same_rows, connect, extract, frame, rows_of, write_folder
 
 
 def stop_after_writing(patch, version: int) -> None:
@@ -70,13 +70,14 @@ def test_order_batches_and_a_stop_do_not_matter(spark, small_tables, shuffled, t
 def deliver(spark, folder: Path, *rows):
     """Append (file, variable, value, time) of one harvest to the observations, and stream them."""
     typed = [(file, 1, "5100001", "Alfa", variable, "2020", "Soja", value, at) for file, variable, value, at in rows]
-    frame(spark, f"{RECORDS_DDL}, fetched_at timestamp", typed).write.parquet(f"{folder}/observations.parquet", "append")
+    frame(spark, SCHEMAS["observations"], typed).write.parquet(f"{folder}/observations.parquet", "append")
     return stream_observations(spark, str(folder))
 
 
 def test_a_late_planting_withdraws_an_alert(spark, tmp_path):
     stream = deliver(spark, tmp_path, ("b", PLANTED, "5", EARLIER), ("c", HARVESTED, "8", NEW_MONTH))
-    assert rows_of(alerts.keep_area_alerts(stream, f"{tmp_path}/live").finish(), "colhida_ha", "plantada_ha") == [(8, 5)]
+    raised = alerts.keep_area_alerts(stream, f"{tmp_path}/live").finish()
+    assert rows_of(raised, "colhida_ha", "plantada_ha") == [(8, 5)]
     stream = deliver(spark, tmp_path, ("a", PLANTED, "9", EARLIER))
     assert alerts.keep_area_alerts(stream, f"{tmp_path}/live").finish().isEmpty()
 
