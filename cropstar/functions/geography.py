@@ -27,7 +27,7 @@ def state_code(municipality_code: Column) -> Column:
 
 def derive_state(municipality_code: Column) -> Column:
     """The two-letter state of a municipality code, or null."""
-    return look_up(state_code(municipality_code), STATES, "bigint")
+    return look_up(state_code(municipality_code), STATES)
 
 
 def derive_region(state: Column) -> Column:

@@ -37,10 +37,10 @@ def strip_state_suffix(name: Column) -> Column:
     )
 
 
-def look_up(key: Column, entries: dict, key_type: str = "string") -> Column:
+def look_up(key: Column, entries: dict) -> Column:
     """The text that a small dictionary has for a key, or null. No entry may contain ``,`` or ``:``."""
     table = F.str_to_map(F.lit(",".join(f"{name}:{text}" for name, text in entries.items())))
-    return F.try_element_at(table.cast(f"map<{key_type},string>"), key)
+    return F.try_element_at(table, key.cast("string"))
 
 
 def map_by_prefix(label: Column, names: dict[str, str]) -> Column:

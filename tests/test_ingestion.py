@@ -67,6 +67,15 @@ def test_order_repeats_and_later_duplicates_change_nothing(spark):
     assert rows_of(cells_of(revised.union(records).union(records).repartition(5))) == rows_of(cells_of(records))
 
 
+def test_cleaning_does_not_depend_on_ansi_mode(spark):
+    expected = rows_of(cells_of(records_of(spark, RECORDS)))
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert rows_of(cells_of(records_of(spark, RECORDS))) == expected
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+
+
 @pytest.mark.parametrize(
     "rows, message", [([], "No record"), (RECORDS[4:5], "No record"), (RECORDS[7:9], "None of the 2 clean")]
 )
