@@ -9,10 +9,31 @@ from pytest import approx
 from cropstar.analytics import queries, sketches
 from cropstar.crosscheck import statement
 from cropstar.sources.tables import read_flat
-from tests.support import rows_of
+from tests.support import frame, rows_of, star_of
 
 FLAT = f"({statement('operators/flat')})"
 
+# A renamed place with two dimension rows, and unknown, zero and negative measures.
+ODD_PANEL = [
+    (5100001, "Old name", "Soja", 2020, 1, 1, 2, 1),
+    (5100001, "New name", "Soja", 2020, 1, 1, 4, 1),
+    (5100002, "Beta", "Soja", 2020, 1, 1, 0, 1),
+    (5100003, "Gama", "Soja", 2020, 1, 0, 5, 1),
+    (5100004, "Delta", "Soja", 2020, 1, 1, -1, 1),
+    (4100001, "Épsilon", "Trigo", 2021, None, None, None, None),
+]
+
+
+def test_on_a_few_odd_rows_the_estimates_are_exact(spark):
+    star = star_of(spark, ODD_PANEL)
+    growers = sketches.estimate_growers(sketches.grower_sketches(star.flat()))
+    assert rows_of(growers) == [(year, crop, 3, 2) for year in (None, 2020) for crop in (None, "Soja")]
+    assert rows_of(sketches.yield_quantiles(star)) == [("Soja", 2020, 4, -1, 0, 4)]
+    drawn = rows_of(sketches.audit_sample(star.flat()), "sk_municipio", "stratum_rows", "quantidade_t")
+    assert drawn == [(1, 5, 2), (2, 5, 4), (3, 5, 0), (4, 5, 5), (5, 5, -1), (6, 1, None)]
+    codes = frame(spark, "cod_local string", [("7",), ("7.0",), ("\t7",), ("8",), ("8.5",), ("",), (None,)])
+    assert rows_of(sketches.most_fetched_places(codes)) == [(7, 3, 4), (8, 1, 4)]
+
 
 def test_growers_are_estimated_at_every_level(spark, tables, duck):
     exact = duck.sql(
