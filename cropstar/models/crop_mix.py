@@ -3,6 +3,7 @@
 A place's *mix* is the vector of each crop's share of its planted area, all years pooled.
 """
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,7 +57,7 @@ def crop_mixes(flat: DataFrame) -> tuple[DataFrame, list[str]]:
 
 
 def _vectors(rows: list[list[float]]) -> Column:
-    return F.from_json(F.lit(str(rows)), "array<array<double>>")
+    return F.from_json(F.lit(json.dumps(rows)), "array<array<double>>")
 
 
 def _squared_distance(left: Column, right: Column) -> Column:

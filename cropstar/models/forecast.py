@@ -41,8 +41,10 @@ def yield_forecast(flat: DataFrame) -> DataFrame:
         ratio(F.sum("producao_t"), F.sum("colhida_ha")).alias("baseline_t_ha"),
     )
     trends = materialize(trends, "trends")
-    drift = F.col("slope") * (F.col("ano") - F.col("mean_year"))
-    trend = F.coalesce(F.col("mean") + F.tanh(drift), F.lit(trends.agg(F.avg("mean")).first()[0]))
+    # tanh leaves a small drift almost as it is, and keeps the forecast for a far-off year finite.
+    drift = F.tanh(F.col("slope") * (F.col("ano") - F.col("mean_year")))
+    for_new_crops = trends.agg(F.avg("mean")).first()[0]
+    trend = F.coalesce(F.col("mean") + drift, F.lit(for_new_crops))
     test = F.struct("ano", F.col("rendimento_t_ha").alias("actual_t_ha"), "baseline_t_ha", trend.alias("trend"))
     series = harvests.join(trends, "produto", "left").groupBy(*SERIES_KEY).agg(
         F.max("uf").alias("uf"),

@@ -21,6 +21,11 @@ _NEIGHBOUR_DDL = "id bigint, neighbour bigint, distance double"
 _MOST_LEVELS = 32
 
 
+def _in_root_cell(points: DataFrame) -> DataFrame:
+    """Put all points into one cell. Stored, it stays a join key rather than being folded as a constant."""
+    return materialize(points.withColumn("cell", F.lit(0).cast("bigint")), "points")
+
+
 @dataclass(frozen=True)
 class NeighbourSearch:
     """Finds each point's ``k`` nearest points, itself included.
@@ -45,8 +50,8 @@ class NeighbourSearch:
             return found
         found = materialize(found, "own-cell")
         bound = F.when(F.count("*") == self.k, F.max("distance")).otherwise(float("inf"))
-        visitors = members.select("id", "mix", F.col("cell").alias("home"), F.lit(0).cast("bigint").alias("cell"))
-        visitors = visitors.join(found.groupBy("id").agg(bound.alias("radius")), "id")
+        bounds = found.groupBy("id").agg(bound.alias("radius"))
+        visitors = _in_root_cell(members.select("id", "mix", F.col("cell").alias("home")).join(bounds, "id"))
         for pivots in levels:
             visitors = self._descend(visitors, pivots)
         abroad = self._per_cell(visitors.where(F.col("cell") != F.col("home")), members, search, _NEIGHBOUR_DDL)
@@ -55,7 +60,7 @@ class NeighbourSearch:
 
     def _cut_into_cells(self, points: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         """The points with their ``cell``, and the pivots of each level of cuts."""
-        members = points.select("id", "mix", F.lit(0).cast("bigint").alias("cell"), F.lit(0.0).alias("radius"))
+        members = _in_root_cell(points.select("id", "mix", F.lit(0.0).alias("radius")))
         levels = []
         while len(levels) < _MOST_LEVELS:
             size = F.col("count")

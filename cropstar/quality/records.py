@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cropstar.functions.arithmetic import ratio, roundable_ratio
+from cropstar.functions.arithmetic import ratio, roundable_ratio, total
 from cropstar.functions.dates import utc_month
 from cropstar.functions.parsing import missing_reason
 from cropstar.operators.cells import draft_cells, is_cell, kept_record
@@ -19,17 +19,7 @@ from cropstar.operators.cleaning import (
     usable_records,
 )
 from cropstar.operators.ordering import whole_summary
-from cropstar.schema import (
-    AREA_FLAG,
-    CELL_KEY,
-    FIGURE_KEY,
-    HARVESTED,
-    MEASURES,
-    RECORD_FIELDS,
-    RECORD_KEY,
-    TONNES,
-    TOTAL,
-)
+from cropstar.schema import AREA_FLAG, CELL_KEY, FIGURE_KEY, HARVESTED, MEASURES, RECORD_FIELDS, RECORD_KEY, TONNES
 from cropstar.storage import materialize
 
 PROFILED_COLUMNS = ("cod_local", "municipio", "uf", "ano", "produto", *MEASURES, AREA_FLAG)
@@ -186,7 +176,7 @@ def production_vintages(records: DataFrame) -> DataFrame:
         .groupBy("vintage", "produto", "ano")
         .agg(
             F.sum("places").alias("n_places"),
-            F.when(F.sum("known") > 0, F.sum("tonnes")).cast(TOTAL).alias("producao_t"),
+            F.when(F.sum("known") > 0, total("tonnes")).alias("producao_t"),
         )
     )
 

@@ -18,6 +18,7 @@ from cropstar.storage import full_name, make_folder
 ANY_FILE_AGE = "36500d"
 
 _BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BYTES_PER_TASK = 128 * 1024 * 1024
 _SMALL_FILE_BYTES = 256 * 1024
 
@@ -76,16 +77,29 @@ def deal_out(files: DataFrame, total_bytes: int) -> DataFrame:
     return files.repartition(max(cores, total_bytes // _BYTES_PER_TASK), "src_file")
 
 
+def gather_small_files(files: DataFrame, folder: str) -> DataFrame:
+    """Deal the scanned files of a folder out anew if they are small on average.
+
+    A scan gives each task a few dozen files however small they are, which would make just as small outputs.
+    """
+    sizes = [file.size for file in _visible_files(files.sparkSession, folder)]
+    return deal_out(files, sum(sizes)) if sum(sizes) < len(sizes) * _SMALL_FILE_BYTES else files
+
+
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """All files of a folder."""
-    files = _as_files(spark.read.format("binaryFile").load(folder)).unionByName(zero_byte_files(spark, folder))
-    sizes = [file.size for file in _visible_files(spark, folder)]
-    # A scan gives a task a few dozen files however small they are, which would make just as small outputs.
-    return deal_out(files, sum(sizes)) if sum(sizes) < len(sizes) * _SMALL_FILE_BYTES else files
+    scan = _as_files(spark.read.format("binaryFile").load(folder))
+    return gather_small_files(scan.unionByName(zero_byte_files(spark, folder)), folder)
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The files of a folder as they appear, except for the ``zero_byte_files``."""
+    """The files of a folder as they appear, except for the ``zero_byte_files``.
+
+    Spark looks up a batch's files with a task for each, which takes longer than reading them. So unless the
+    session has its own limit on listing tasks, this sets one of two per core.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_DDL)
     return _as_files(reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).load(folder))
 

@@ -8,6 +8,8 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from cropstar.storage import finished_outputs
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class KeyedTable:
     """Each upsert writes its rows to a numbered subfolder, and a read takes the latest row of every key.
@@ -66,7 +68,8 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str, deleted: Column) -> None:
         stamps = (F.lit(version).cast("bigint").alias("_version"), deleted.alias("_deleted"))
-        rows.select(*self.schema.names, *stamps).write.parquet(self._path(version, kind), mode="overwrite")
+        writer = rows.select(*self.schema.names, *stamps).write.option(_MARK_SUCCESS, True)
+        writer.parquet(self._path(version, kind), mode="overwrite")
 
     def _scan(self, parts: list[tuple[int, str]]) -> DataFrame:
         stamps = [StructField("_version", LongType()), StructField("_deleted", BooleanType())]

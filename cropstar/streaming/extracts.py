@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cropstar.operators.cells import draft_cells, is_cell, pivot_measures
 from cropstar.plans.incremental import RecordStore
 from cropstar.schema import CELL_KEY
-from cropstar.sources.downloads import stream_files, zero_byte_files
+from cropstar.sources.downloads import gather_small_files, stream_files, zero_byte_files
 from cropstar.sources.keyed_table import KeyedTable
 from cropstar.streaming.live_table import LiveTable, start
 
@@ -22,7 +22,8 @@ def keep_cells(
     table = KeyedTable(spark, f"{folder}/table", CELL_KEY, pivot_measures(store.records.changes()).schema)
 
     def apply(version: int, files: DataFrame) -> None:
-        store.add(version, store.unseen(version, zero_byte_files(spark, inbox)).unionByName(files))
+        arrived = store.unseen(version, zero_byte_files(spark, inbox)).unionByName(files)
+        store.add(version, gather_small_files(arrived, inbox))
         touched = store.records.changes(version).select(*CELL_KEY)
         table.upsert(version, draft_cells(store.records.read(matching=touched)), delete_where=~is_cell())
 

@@ -13,7 +13,8 @@ from cropstar.functions.dates import utc_day
 from cropstar.operators.cells import draft_cells
 from cropstar.operators.cleaning import is_usable, last_fetched, type_records, usable_records
 from cropstar.schema import CELL_KEY, FIGURE_KEY, MEASURES, RECORD_KEY, TOTAL_NAMES
-from cropstar.streaming.live_table import LiveTable, keep_rows, keep_totals
+from cropstar.streaming.live_table import LiveTable, keep_rows
+from cropstar.streaming.totals import ROW_COUNT, Sums, keep_totals
 
 
 def keep_latest_values(records: DataFrame, folder: str, every: str | None = None) -> LiveTable:
@@ -41,15 +42,9 @@ def keep_cell_completion(records: DataFrame, folder: str, every: str | None = No
 def keep_state_totals(records: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Totals per state, crop and year over the cells that batch ingestion would make of the records so far."""
     cells = draft_cells(usable_records(records).where(F.col("uf").isNotNull()))
-    return keep_totals(
-        cells,
-        key=CELL_KEY,
-        by=["uf", "produto", "ano"],
-        amounts={name: F.col(measure) for measure, name in TOTAL_NAMES.items()},
-        derived={"n_cells": F.col("_rows"), "rendimento_t_ha": ratio("producao_t", "colhida_ha")},
-        folder=folder,
-        every=every,
-    )
+    derived = {"n_cells": F.col(ROW_COUNT), "rendimento_t_ha": ratio("producao_t", "colhida_ha")}
+    sums = Sums(["uf", "produto", "ano"], list(TOTAL_NAMES.values()), derived)
+    return keep_totals(cells.withColumnsRenamed(TOTAL_NAMES), CELL_KEY, sums, folder, every)
 
 
 def keep_daily_quality(records: DataFrame, folder: str, every: str | None = None) -> LiveTable:
@@ -71,4 +66,4 @@ def keep_daily_quality(records: DataFrame, folder: str, every: str | None = None
         .groupBy(*key)
         .agg(*(count_positions(F.when(belongs, position)).alias(name) for name, belongs in classes.items()))
     )
-    return keep_totals(words, key, ["fetch_day"], {name: F.col(name) for name in classes}, folder, every)
+    return keep_totals(words, key, Sums(["fetch_day"], list(classes)), folder, every)
