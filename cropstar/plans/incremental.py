@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropstar.operators.cleaning import clean_records
-from cropstar.schema import AMOUNT, FIGURE_KEY, RECORD_KEY
+from cropstar.schema import AMOUNT, FIGURE_KEY, RECORD_KEY, SLICE_KEY
 from cropstar.session import in_parallel
 from cropstar.sources.downloads import deal_out, list_files, read_listed_files
 from cropstar.sources.extracts import parse_extracts, report_files
@@ -30,7 +30,7 @@ class RecordStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.ledger = KeyedTable(spark, f"{folder}/ledger", ["src_file"], _LEDGER_DDL)
-        self.records = KeyedTable(spark, f"{folder}/records", FIGURE_KEY, _RECORDS_DDL)
+        self.records = KeyedTable(spark, f"{folder}/records", FIGURE_KEY, _RECORDS_DDL, SLICE_KEY)
 
     def unseen(self, version: int, files: DataFrame) -> DataFrame:
         """The files that no version before the given one has added."""

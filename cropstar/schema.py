@@ -29,7 +29,8 @@ TOTAL_NAMES = {
 
 RECORD_KEY = ("src_file", "src_pos")
 RECORD_FIELDS = ("cod_local", "nome_local", "variavel", "ano", "produto", "v")
-CELL_KEY = ("cod_local", "ano", "produto")
+SLICE_KEY = ("ano", "produto")
+CELL_KEY = ("cod_local", *SLICE_KEY)
 FIGURE_KEY = (*CELL_KEY, "campo")
 FACT_KEY = ("sk_municipio", "sk_produto", "sk_tempo")
 SERIES_KEY = ("cod_municipio", "produto")

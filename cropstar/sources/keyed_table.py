@@ -1,6 +1,7 @@
 """A Parquet table that takes upserts at the cost of the rows that change."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,75 +12,102 @@ from cropstar.storage import finished_outputs
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
+class _Part(NamedTuple):
+    """One subfolder: the ``changes`` of a version, or a ``snapshot`` of the whole table after it."""
+
+    version: int
+    kind: str = "changes"
+
+
 class KeyedTable:
     """Each upsert writes its rows to a numbered subfolder, and a read takes the latest row of every key.
 
     A version counts once its write has finished, and writing it again replaces it. With a micro-batch's id
     as the version, a batch that is replayed after a stop is therefore neither lost nor doubled.
 
+    ``sliced_by`` names key columns with few values, such as year and crop. Files are sorted by them, so that
+    looking up the keys of a batch reads only the slices that it touches.
+
     Every ``snapshot_every`` versions the whole table is written as a snapshot, which bounds the work of a
     read. Subfolders numbered below the second newest snapshot are no longer read and may be expired.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str], schema: StructType | str, snapshot_every: int = 24
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        schema: StructType | str,
+        sliced_by: Sequence[str] = (),
+        snapshot_every: int = 24,
     ):
         self.spark = spark
         self.folder = folder
         self.key = list(key)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.sliced_by = list(sliced_by)
         self.snapshot_every = snapshot_every
 
     def next_version(self) -> int:
         """The version after the latest finished one."""
-        return max((version for version, _ in self._live_parts()), default=-1) + 1
+        return max((part.version for part in self._live_parts()), default=-1) + 1
 
     def upsert(self, version: int, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Insert or replace rows, at most one per key. Rows that meet ``delete_where`` remove their key."""
-        deleted = F.lit(False) if delete_where is None else delete_where
-        self._write(rows, version, "changes", deleted)
-        if len(self._live_parts(before=version)) >= self.snapshot_every:
-            parts = [*self._live_parts(before=version), (version, "changes")]
-            self._write(self._merge(parts), version, "snapshot", F.lit(False))
+        self._write(_Part(version), rows, F.lit(False) if delete_where is None else delete_where)
+        earlier = self._live_parts(before=version)
+        if len(earlier) >= self.snapshot_every:
+            self._write(_Part(version, "snapshot"), self._merge([*earlier, _Part(version)]), F.lit(False))
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, now or as they were before a version.
 
-        ``matching`` has some or all of the key columns, and limits the read to those values before
-        versions are merged.
+        ``matching`` has some of the key columns, those of ``sliced_by`` among them, and limits the read to its
+        values before versions are merged.
         """
         return self._merge(self._live_parts(before), matching)
 
     def changes(self, *versions: int) -> DataFrame:
         """The rows that the given versions inserted or replaced."""
-        return self._visible(self._scan([(version, "changes") for version in versions]))
+        return self._visible(self._scan([_Part(version) for version in versions]))
 
-    def _path(self, version: int, kind: str) -> str:
-        return f"{self.folder}/{version:010d}-{kind}"
+    def _path(self, part: _Part) -> str:
+        return f"{self.folder}/{part.version:010d}-{part.kind}"
 
-    def _live_parts(self, before: int | None = None) -> list[tuple[int, str]]:
-        """The latest snapshot and the changes after it, as (version, kind)."""
+    def _live_parts(self, before: int | None = None) -> list[_Part]:
+        """The latest snapshot and the changes after it."""
         parts = []
         for name in finished_outputs(self.spark, self.folder):
             number, kind = name.split("-")
-            if before is None or int(number) < before:
-                parts = [*(parts if kind == "changes" else ()), (int(number), kind)]
+            if before is not None and int(number) >= before:
+                break
+            if kind == "snapshot":
+                parts.clear()
+            parts.append(_Part(int(number), kind))
         return parts
 
-    def _write(self, rows: DataFrame, version: int, kind: str, deleted: Column) -> None:
-        stamps = (F.lit(version).cast("bigint").alias("_version"), deleted.alias("_deleted"))
-        writer = rows.select(*self.schema.names, *stamps).write.option(_MARK_SUCCESS, True)
-        writer.parquet(self._path(version, kind), mode="overwrite")
+    def _write(self, part: _Part, rows: DataFrame, deleted: Column) -> None:
+        stamps = (F.lit(part.version).cast("bigint").alias("_version"), deleted.alias("_deleted"))
+        stamped = rows.select(*self.schema.names, *stamps)
+        if self.sliced_by:
+            stamped = stamped.sortWithinPartitions(self.sliced_by)
+        stamped.write.option(_MARK_SUCCESS, True).parquet(self._path(part), mode="overwrite")
 
-    def _scan(self, parts: list[tuple[int, str]]) -> DataFrame:
+    def _scan(self, parts: list[_Part]) -> DataFrame:
         stamps = [StructField("_version", LongType()), StructField("_deleted", BooleanType())]
-        reader = self.spark.read.schema(StructType([*self.schema, *stamps]))
-        return reader.parquet(*(self._path(*part) for part in parts))
+        return self.spark.read.schema(StructType([*self.schema, *stamps])).parquet(*map(self._path, parts))
+
+    def _restrict(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
+        if self.sliced_by:
+            touched = matching.agg(*map(F.collect_set, self.sliced_by)).first()
+            for name, values in zip(self.sliced_by, touched):
+                rows = rows.where(F.col(name).isin(values))
+        return rows.join(matching, matching.columns, "left_semi")
 
-    def _merge(self, parts: list[tuple[int, str]], matching: DataFrame | None = None) -> DataFrame:
+    def _merge(self, parts: list[_Part], matching: DataFrame | None = None) -> DataFrame:
         rows = self._scan(parts)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+        if parts and matching is not None:
+            rows = self._restrict(rows, matching)
         if len(parts) > 1:
             values = F.struct(*(name for name in rows.columns if name not in self.key))
             latest = rows.groupBy(*self.key).agg(F.max_by(values, "_version").alias("_latest"))

@@ -7,7 +7,7 @@ from cropstar.functions.arithmetic import ratio, total
 from cropstar.operators.cleaning import first_delivered, usable_records
 from cropstar.operators.ordering import running_totals
 from cropstar.operators.skew import salted_join
-from cropstar.schema import AMOUNT, CELL_KEY, HARVESTED, PLANTED, RECORD_KEY, TONNES, TOTAL
+from cropstar.schema import AMOUNT, CELL_KEY, HARVESTED, PLANTED, RECORD_KEY, SLICE_KEY, TONNES, TOTAL
 from cropstar.sources.keyed_table import KeyedTable
 from cropstar.storage import materialize
 from cropstar.streaming.live_table import LiveTable, start
@@ -54,7 +54,7 @@ def keep_area_alerts(records: DataFrame, folder: str, every: str | None = None)
     """The ``area_alerts`` of the records so far. Late records can raise an alert, or withdraw one."""
     spark = records.sparkSession
     areas = _known(records, PLANTED, HARVESTED).select(*_KEY, "campo", "fetched_at", "valor")
-    history = KeyedTable(spark, f"{folder}/areas", _KEY, areas.schema)
+    history = KeyedTable(spark, f"{folder}/areas", _KEY, areas.schema, SLICE_KEY)
     table = KeyedTable(spark, f"{folder}/table", _KEY, _AREA_ALERT_DDL)
 
     def apply(version: int, batch: DataFrame) -> None:

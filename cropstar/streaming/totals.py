@@ -51,7 +51,7 @@ def keep_totals(aggregate: DataFrame, key: Sequence[str], sums: Sums, folder: st
     """Keep ``sums`` current: each batch adds the rows that it changed and takes their previous versions out."""
     spark = aggregate.sparkSession
     rows = aggregate.select(*(name for name in aggregate.columns if name in (*key, *sums.by, *sums.amounts)))
-    details = KeyedTable(spark, f"{folder}/details", key, rows.schema)
+    details = KeyedTable(spark, f"{folder}/details", key, rows.schema, [name for name in sums.by if name in key])
     totals = KeyedTable(spark, f"{folder}/table", sums.by, sums.of(rows).withColumns(sums.derived).schema)
 
     def apply(version: int, batch: DataFrame) -> None:

@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # The tests' jobs end before the JVM's optimising compiler would pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "4",
             # Keep several partitions in play, although the inputs would fit into one.
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

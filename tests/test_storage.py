@@ -15,7 +15,7 @@ from cropstar.sources import star_csv
 from cropstar.sources.keyed_table import KeyedTable
 from cropstar.sources.warehouse import Warehouse
 from cropstar.storage import scratch_folder, scratch_scope
-from tests.support import frame, rows_of, star_of, write_folder
+from tests.support import frame, plan_of, rows_of, star_of, write_folder
 
 HARVESTS = [(5100001, "Alfa", "Soja", 2020, 10, 9, 30, 40), (4100001, "Beta", "Milho", 2021, 5, 5, None, 0)]
 
@@ -71,6 +71,13 @@ def test_a_keyed_table_follows_upserts_deletes_replays_and_snapshots(spark, tmp_
     assert all("snapshot" in path for path in table.read().inputFiles())
 
 
+def test_a_lookup_scans_only_the_slices_that_it_touches(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["k", "ano"], "k int, ano int", sliced_by=["ano"])
+    table.upsert(0, frame(spark, "k int, ano int", [(1, 2020), (1, 2021), (2, 2021)]))
+    found = table.read(matching=frame(spark, "k int, ano int", [(1, 2021)]))
+    assert "EqualTo(ano,2021)" in plan_of(found) and rows_of(found) == [(1, 2021)]
+
+
 def test_an_unfinished_version_is_invisible(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["k"], "k int")
     table.upsert(0, frame(spark, "k int", [(1,)]))
