@@ -67,38 +67,26 @@ def municipal_growth_drivers(flat: DataFrame) -> DataFrame:
 
 def producer_entry_exit(star: Star) -> DataFrame:
     """Split each crop's yearly change in tonnes among the places that began, stopped and kept growing it."""
-    tonnes, before = F.col("producao_t"), F.col("before")
-    stays = F.lead("ano").over(Window.partitionBy(*SERIES_KEY).orderBy("ano")).eqNullSafe(F.col("ano") + 1)
-    per_year = (
+    year, tonnes, before = F.col("ano"), F.col("producao_t"), F.col("before")
+    stops = ~F.lead(year).over(Window.partitionBy(*SERIES_KEY).orderBy(year)).eqNullSafe(year + 1)
+    # A place that stops has no row in the year of its exit, so its last row stands in for one.
+    own_year = F.struct(year, tonnes, before)
+    exit_year = F.struct((year + 1).alias("ano"), F.lit(None).alias("producao_t"), tonnes.alias("before"))
+    years = star.years.select(year)
+    return (
         producers(star.flat())
-        .withColumns({"before": year_before(tonnes, SERIES_KEY), "stays": stays})
+        .withColumns({"before": year_before(tonnes, SERIES_KEY), "stops": stops})
+        .select("produto", F.inline(F.when(F.col("stops"), F.array(own_year, exit_year)).otherwise(F.array(own_year))))
         .groupBy("produto", "ano")
         .agg(
             F.count_if(before.isNull()).alias("n_entered"),
-            F.count_if(~F.col("stays")).alias("n_exited"),
-            F.count(before).alias("n_continued"),
-            F.sum(F.when(before.isNull(), tonnes)).alias("entered_t"),
-            F.sum(F.when(~F.col("stays"), tonnes)).alias("exited_t"),
-            F.sum(tonnes - before).alias("continued_change_t"),
-        )
-    )
-
-    # Those who stop are seen in their last year, but are reported one year later.
-    def reported(name: str) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("delay") == int("exited" in name), F.col(name))), F.lit(0))
-
-    years = star.years.select("ano")
-    comparable_years = years.intersect(years.select(F.col("ano") + 1))
-    return (
-        per_year.withColumn("delay", F.explode(F.lit([0, 1])))
-        .groupBy("produto", (F.col("ano") + F.col("delay")).alias("ano"))
-        .agg(
-            *(reported(name).alias(name) for name in ("n_entered", "n_exited", "n_continued")),
-            *(reported(name).cast(TOTAL).alias(name) for name in ("entered_t", "exited_t", "continued_change_t")),
+            F.count_if(tonnes.isNull()).alias("n_exited"),
+            F.count(tonnes - before).alias("n_continued"),
+            total_or_zero(F.when(before.isNull(), tonnes)).alias("entered_t"),
+            total_or_zero(F.when(tonnes.isNull(), before)).alias("exited_t"),
+            total_or_zero(tonnes - before).alias("continued_change_t"),
         )
-        .where(F.greatest("n_entered", "n_exited", "n_continued") > 0)
-        .join(comparable_years, "ano", "left_semi")
-        .select(*per_year.columns)
+        .where(year.isin(years) & (year - 1).isin(years))
     )
 
 

@@ -43,7 +43,11 @@ def count_inconsistent_area(cells: DataFrame) -> DataFrame:
 
 
 def ingest_audit(records: DataFrame) -> DataFrame:
-    """Counts (``n``) per ``metric`` and ``item`` that account for every record of an ingestion run."""
+    """Counts (``n``) per ``metric`` and ``item`` that account for every record of an ingestion run.
+
+    Each file and each crop contributes its part of several metrics, and the parts are summed. That way the
+    records are cleaned only once for all of them.
+    """
 
     def entry(metric: str, n: Column, item: Column | None = None) -> Column:
         item = F.lit("all") if item is None else item
@@ -131,11 +135,9 @@ def conflicting_duplicates(records: DataFrame) -> DataFrame:
     """The figures that were delivered with different values, so that keeping the first decides the result."""
     typed = materialize(usable_records(records).select(*FIGURE_KEY, *RECORD_KEY, "valor"), "typed-records")
     # Few figures conflict, so a cheap aggregate finds them before the distinct counts are paid for.
-    conflicting = (
-        typed.groupBy(*FIGURE_KEY)
-        .agg(((F.min("valor") < F.max("valor")) | F.count("valor").between(1, F.count("*") - 1)).alias("differs"))
-        .where("differs")
-    )
+    partly_unknown = F.count("valor").between(1, F.count("*") - 1)
+    differs = (F.min("valor") < F.max("valor")) | partly_unknown
+    conflicting = typed.groupBy(*FIGURE_KEY).agg(differs.alias("differs")).where("differs")
     return (
         typed.join(materialize(conflicting, "conflicting"), list(FIGURE_KEY), "left_semi")
         .distinct()
