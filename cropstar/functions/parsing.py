@@ -42,7 +42,8 @@ def parse_whole_number(text: Column, integer_type: str) -> Column:
     number = strip(text)
     leading_digits = F.length(F.regexp_extract(number, r"\A[+-]?([0-9]*)", 1))
     exponent = F.coalesce(F.regexp_substr(number, F.lit(r"(?<=[eE]).+")).try_cast("double"), F.lit(0))
-    digits_to_last_nonzero = F.length(F.rtrim(F.regexp_replace(number, r"[eE].+|[+.-]", ""), F.lit("0")))
+    digits = F.regexp_replace(number, r"[eE].+|[+.-]", "")
+    digits_to_last_nonzero = F.length(F.regexp_extract(digits, r"\A[0-9]*[1-9]", 0))
     return (
         F.when(text.rlike(_PLAIN_DIGITS), text.try_cast(integer_type))
         .when(~number.rlike(_NUMBER), None)

@@ -95,7 +95,11 @@ class KeyedTable:
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         stamps = [StructField("_version", LongType()), StructField("_deleted", BooleanType())]
-        return self.spark.read.schema(StructType([*self.schema, *stamps])).parquet(*map(self._path, parts))
+        schema = StructType([*self.schema, *stamps])
+        if not parts:
+            # Known to be empty, it lets the optimizer drop the joins that it takes part in.
+            return self.spark.createDataFrame([], schema.toNullable()).limit(0)
+        return self.spark.read.schema(schema).parquet(*map(self._path, parts))
 
     def _restrict(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
         if self.sliced_by:
