@@ -57,10 +57,13 @@ def type_records(records: DataFrame, variables: dict[str, str] = VARIABLES) -> D
 
     No row is dropped: what cannot be read is null. Other columns pass through.
     """
-    labelled = _with_evaluated(
+    typed = _with_evaluated(
         records, campo=map_by_prefix(F.col("variavel"), variables), produto=strip_if_padded(F.col("produto"))
     )
-    return _with_evaluated(labelled, **_numeric_keys()).withColumns(_typed_values())
+    # Each step becomes a generated method of its own, and one method could not hold the parsing of both keys.
+    for name, parsed in _numeric_keys().items():
+        typed = _with_evaluated(typed, **{name: parsed})
+    return typed.withColumns(_typed_values())
 
 
 def has_cell_key() -> Column:
