@@ -1,11 +1,30 @@
 """Each corpus operator applied to its whole table in a folder (see ``tables``)."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cropstar.llm.decontamination import find_passages, flag_contaminated
 from cropstar.llm.embedding_dedup import group_similar_vectors
+from cropstar.llm.licences import find_licences, known_licences, licences_per_document
+from cropstar.llm.main_text import extract_main_text, labelled_pages, train_block_tree
 from cropstar.llm.minhash_dedup import group_near_duplicates
+from cropstar.llm.packing import pack
+from cropstar.llm.pseudonyms import pseudonymize
+from cropstar.llm.quality import score_quality, train_classifier
+from cropstar.llm.settings import pseudonym_key, tokenizer_file
 from cropstar.llm.tables import read_table
+from cropstar.llm.tokens import tokenize_to_pieces
+from cropstar.llm.toxicity import score_toxicity, train_toxicity
+from cropstar.llm.url_filter import ALLOW, BLOCK, judge_urls
+
+URL_RULES = (("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page as plain text, and its length in code points."""
+    pages = extract_main_text(read_table(spark, folder, "pages"), train_block_tree(labelled_pages(spark)))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,6 +33,25 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return flag_contaminated(docs, find_passages(docs, read_table(spark, folder, "benchmark")))
 
 
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the licences whose text or notice it holds, and how restrictive they are."""
+    docs = read_table(spark, folder, "documents")
+    return licences_per_document(docs, find_licences(docs, known_licences(spark)))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality. Documents have no URL, so the source stands for the host and the language for the path."""
+    docs = read_table(spark, folder, "documents")
+    classifier = train_classifier(docs, read_table(spark, folder, "labels"))
+    return score_quality(docs, classifier, host=F.col("source"), path=F.col("lang"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's verdict under ``URL_RULES``. A page that no rule fits is allowed."""
+    rules = spark.createDataFrame(pa.table(list(zip(*URL_RULES)), names=["host", "path", "verdict"]))
+    return judge_urls(read_table(spark, folder, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
+
+
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's links at a cosine of 0.9 or more, and the group that they put it in."""
     return group_similar_vectors(read_table(spark, folder, "embeddings"), threshold=0.9)
@@ -22,3 +60,22 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def text_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near duplicates, by four-word shingles and a similarity of 0.8 or more."""
     return group_near_duplicates(read_table(spark, folder, "documents"), shingle_words=4, similarity=0.8)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity. The labels of a fifth of the ids are held out, so that they can test the scores."""
+    docs, held_out = read_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = train_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
+    pieces = tokenize_to_pieces(read_table(spark, folder, "documents"), tokenizer_file())
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).pieces
+
+
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text with pseudonyms for its personal data, and where they are."""
+    docs = pseudonymize(read_table(spark, folder, "documents"), pseudonym_key(spark))
+    return docs.select("doc_id", "text", F.size("pseudonyms").alias("n_pseudonyms"), "pseudonyms")
