@@ -1,6 +1,7 @@
 """The terms of a text, which are its words and their stems, and finding those that mark a class of texts."""
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -37,11 +38,11 @@ def occurrences(words: PlainWords, lexicon: HashLookup) -> tuple[np.ndarray, np.
     return places // len(STEMS), entries
 
 
-def telling_terms(sample: DataFrame, max_terms: int, precision: float = 0.8, surprise: float = 6.0) -> np.ndarray:
+def telling_terms(sample: DataFrame, max_terms: int, precision: float, chance_terms: float) -> np.ndarray:
     """The terms that mark positive texts in a sample of (text, target, weight), at most ``max_terms``, best first.
 
-    At least the share ``precision`` of the texts with such a term are positive, and that is e to the power
-    ``surprise`` times likelier to be the term's true share than that of an average term.
+    At least the share ``precision`` of the texts with such a term are positive. They are also so many that, by the
+    Chernoff bound, no more than ``chance_terms`` of all terms would get there by chance.
     """
 
     def distinct_terms(texts: list[str]) -> list[np.ndarray]:
@@ -54,9 +55,10 @@ def telling_terms(sample: DataFrame, max_terms: int, precision: float = 0.8, sur
         F.count("*").alias("texts"), F.sum("weight").alias("weight"), F.expr("sum(weight * target)").alias("positive")
     )
     counts = materialize(counts, "terms")
-    usual = counts.selectExpr("(sum(positive) + 1) / (sum(weight) + 2)").first()[0] or 0.5
+    usual, tested = counts.selectExpr("ifnull((sum(positive) + 1) / (sum(weight) + 2), 0.5)", "count(*) + 1").first()
     share = F.least(F.col("positive") / F.col("weight"), F.lit(1 - 1e-9))
     divergence = share * F.log(share / usual) + (1 - share) * F.log((1 - share) / (1 - usual))
     scored = counts.where((share >= precision) & (share > usual)).withColumn("surprise", F.col("texts") * divergence)
-    best = scored.where(F.col("surprise") >= surprise).orderBy(F.round("surprise", 6).desc(), "term").limit(max_terms)
+    scored = scored.where(F.col("surprise") >= math.log(tested / chance_terms))
+    best = scored.orderBy(F.round("surprise", 6).desc(), "term").limit(max_terms)
     return np.array([row.term for row in best.select("term").collect()], np.int64).view(np.uint64)

@@ -89,12 +89,14 @@ def train_toxicity(
     docs = docs.select("doc_id", "text")
     labels = docs.limit(0).withColumn("toxic", F.lit(0)) if labels is None else labels
     known = known_labels(docs, labels, "toxic")
-    voters = Voters(telling_terms(training_sample(docs, known, max_training_rows), max_terms))
+    # Voters may be loose, since the label model weighs them. The classifier's vocabulary is chosen more strictly.
+    mined = telling_terms(training_sample(docs, known, max_training_rows), max_terms, precision=0.6, chance_terms=10)
+    voters = Voters(mined)
     label_model, targets = _posterior_labels(docs, known, voters)
 
     sample = training_sample(docs, targets, max_training_rows)
     listed = word_terms(" ".join(LEXICONS.values()).split())
-    features = _Features(np.union1d(listed, telling_terms(sample, max_terms)))
+    features = _Features(np.union1d(listed, telling_terms(sample, max_terms, precision=0.8, chance_terms=1)))
     entries = text_function(features.lists, "array<struct<column long, value double>>")("text")
     rows = sample.select(F.xxhash64("text").alias("order"), entries.alias("entries"), "target", "weight").toArrow()
     rows = rows.sort_by([("order", "ascending"), ("target", "ascending")])
