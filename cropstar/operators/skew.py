@@ -5,7 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropstar.storage import materialize_measured
+
 SALT = "_salt"
+# So many rows of a few integers make a hash table of some tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def with_salt(df: DataFrame, spread_by: Sequence[str]) -> DataFrame:
@@ -14,12 +18,26 @@ def with_salt(df: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     return df.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Inner-join ``rows`` to a lookup, spreading the rows of a hot key over all tasks.
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a lookup, spreading the rows of a hot or null key over all tasks.
 
     A lookup row is copied only for the salts that occur with its key, so ordinary keys cost no copies.
-    ``rows`` is read twice and should be a stored table.
+    ``how`` is an inner or any left join. ``rows`` is read twice and should be a stored table.
     """
     salted = with_salt(rows, spread_by)
     copies = salted.select(*on, SALT).distinct().join(lookup, list(on))
-    return salted.join(copies.hint("merge"), [*on, SALT]).drop(SALT)
+    return salted.join(copies.hint("merge"), [*on, SALT], how).drop(SALT)
+
+
+def join_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str] = ()) -> DataFrame:
+    """Join ``rows`` to a table of a few fixed-width columns, which is stored and counted first.
+
+    Up to ``MAX_BROADCAST_KEYS`` keys are broadcast, so that the rows need not move. More are joined by a shuffle,
+    which is salted if there is something to spread it by.
+    """
+    keys, (count,) = materialize_measured(keys, "keys", F.count("*"))
+    if count <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), list(on), how)
+    return salted_join(rows, keys, on, spread_by, how) if spread_by else rows.join(keys, list(on), how)

@@ -4,9 +4,10 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cropstar.errors import CropstarError
 
@@ -19,6 +20,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder where Spark runs on one machine. It goes when Python ends."""
+    return tempfile.TemporaryDirectory(prefix="cropstar-", ignore_cleanup_errors=True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -26,8 +33,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master != "local" and not context.master.startswith("local["):
         raise CropstarError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cropstar-"))
-    return context.getCheckpointDir()
+    return f"file:{_local_folder().name}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -72,6 +78,14 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def materialize_measured(df: DataFrame, label: str, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Like ``materialize``, and also the values of some aggregates of the rows, taken while they are written."""
+    observation = Observation()
+    named = (aggregate.alias(str(place)) for place, aggregate in enumerate(aggregates))
+    stored = materialize(df.observe(observation, *named), label)
+    return stored, [observation.get[str(place)] for place in range(len(aggregates))]
+
+
 def full_name(spark: SparkSession, path: str) -> str:
     """A path as Spark resolves it: absolute, and with its file system."""
     file_system, location = _locate(spark, path)
