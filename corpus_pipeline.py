@@ -17,40 +17,42 @@ from cropstar.llm.quality import score_quality, train_classifier
 from cropstar.llm.settings import pseudonym_key, tokenizer_file
 from cropstar.llm.tables import COLUMNS, read_table
 from cropstar.llm.tokens import tokenize_to_pieces
+from cropstar.operators.skew import join_keys
 from cropstar.storage import materialize
 
 _DOCUMENT = COLUMNS["documents"]
 
 
-def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """Stored, the unwanted ids have a known size, and Spark shuffles the texts only if there are too many."""
-    ids = materialize(unwanted.select("doc_id").distinct(), "unwanted")
-    return docs.where("doc_id IS NOT NULL").join(ids, "doc_id", "anti").select(*_DOCUMENT)
+def _filtered(docs: DataFrame, named: DataFrame, how: str = "anti") -> DataFrame:
+    """The documents that are not named or, with "semi", those that are. Texts move only if the ids are too many."""
+    judged = docs.where("doc_id IS NOT NULL").select(*_DOCUMENT)
+    return join_keys(judged, named.select("doc_id").distinct(), ["doc_id"], how)
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are likelier bad than good, and those without words. Without labels, only the latter."""
     classifier = train_classifier(docs, read_table(spark, sf_dir, "labels"))
-    return _without(docs, score_quality(docs, classifier, F.col("source"), F.col("lang")).where("NOT kept"))
+    return _filtered(docs, score_quality(docs, classifier, F.col("source"), F.col("lang")).where("NOT kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of near duplicates, and all texts without words. Of one id, one row stays."""
     groups = group_near_duplicates(docs).groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("rows"))
     special = materialize(groups.where("NOT kept OR rows > 1"), "duplicates")
-    repeated = docs.join(materialize(special.where("kept").select("doc_id"), "repeated"), "doc_id", "semi")
+    repeated = _filtered(docs, special.where("kept"), "semi")
     least_rows = repeated.groupBy("doc_id").agg(F.min(F.struct(*_DOCUMENT)).alias("row")).select("row.*")
-    return _without(docs, special).unionByName(least_rows)
+    return _filtered(docs, special).unionByName(least_rows)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the benchmark. Null and empty texts stay."""
-    return _without(docs, find_passages(docs, read_table(spark, sf_dir, "benchmark")))
+    return _filtered(docs, find_passages(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with pseudonyms in its text and with ``n_chars`` counted anew. A null text has no count."""
-    return pseudonymize(docs, pseudonym_key(spark)).withColumn("n_chars", F.length("text").cast("long")).select(*_DOCUMENT)
+    rewritten = pseudonymize(docs, pseudonym_key(spark))
+    return rewritten.withColumn("n_chars", F.length("text").cast("long")).select(*_DOCUMENT)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
