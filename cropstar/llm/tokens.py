@@ -1,72 +1,94 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import json
-import re
-from functools import cached_property
+import os
+from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from cropstar.llm.batches import text_function
+from cropstar.llm.batches import ranges, text_slices
 
 _ID = np.dtype("<u4")
-# Byte-level BPE always starts a new token at a space that follows something other than white space.
-_WORD_BREAK = re.compile(r" (?<=\S )")
-_CACHED_BYTES = 100 << 20
-_BYTES_PER_ENTRY = 150
+# The more text is encoded at once, the more of its words are repeats.
+_SLICE_BYTES = 16 << 20
+_WORDS_PER_CALL = 128
 
 
-def _works_word_by_word(config: dict) -> bool:
-    splitter = config["pre_tokenizer"] or {}
-    return (
-        config["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
+def _token_bytes(config: dict) -> np.ndarray | None:
+    """How many bytes of text each id stands for, if this is a plain byte-level BPE, and otherwise None."""
+    splitter, model, added = config["pre_tokenizer"] or {}, config["model"], config["added_tokens"]
+    is_plain = (
+        splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(token["rstrip"] or " " in token["content"] for token in config["added_tokens"])
+        and not (config["normalizer"] or splitter["add_prefix_space"])
+        and model.get("type") == "BPE"
+        and not any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
     )
+    if not is_plain:
+        return None
+    sizes = {number: len(token) for token, number in model["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.int32)
+
+
+def _word_starts(text: np.ndarray) -> np.ndarray:
+    """The spaces in UTF-8 bytes that surely follow no white space. Byte-level BPE never merges across those."""
+    spaces = np.flatnonzero(text[2:] == ord(" ")).astype(np.int32)
+    before, last = text[spaces], text[1:][spaces]
+    return spaces[(last > ord(" ")) & (last < 0x7F) | (before >= 0xC3) & (before <= 0xDF)] + 2
+
+
+def _cut(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of ``data`` between each two bounds, without a copy."""
+    offsets = pa.py_buffer(bounds.astype(np.int64) * data.itemsize)
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(data)])
+
+
+def _joined(parts: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The data and bounds from which ``_cut`` would make these parts."""
+    bounds = np.frombuffer(parts.buffers()[1], np.int64, len(parts) + 1) // dtype.itemsize
+    return np.frombuffer(parts.buffers()[2], dtype, bounds[-1]), bounds
 
 
 class TextEncoder:
-    """Gives exactly the tokenizer's ids, but asks it only once for each word where that is known to be the same."""
+    """Gives exactly the tokenizer's ids. A plain byte-level BPE is asked only about the distinct words."""
 
     def __init__(self, definition: str):
-        self._definition = definition
-        self._by_word = _works_word_by_word(json.loads(definition))
-        self._cache: dict[str, bytes] = {}
-        self._cached_bytes = 0
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def _encode_whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, _ID).tobytes()
-
-    def _learn(self, words: list[str]) -> None:
-        encoded = self._tokenizer.encode([f" {word}" for word in words], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, _ID).tobytes()
-        bounds = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1)) * _ID.itemsize
-        self._cache.update(zip(words, (ids[start:end] for start, end in pairwise(bounds.tolist()))))
-        self._cached_bytes += 2 * len(ids) + _BYTES_PER_ENTRY * len(words)
-
-    def encode(self, text: str) -> bytes:
-        """The ids, without special tokens, as little-endian unsigned 32-bit integers."""
-        if not self._by_word:
-            return self._encode_whole(text)
-        if self._cached_bytes > _CACHED_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        first, *words = _WORD_BREAK.split(text)
-        if unseen := set(words).difference(self._cache):
-            self._learn(list(unseen))
-        return self._encode_whole(first) + b"".join(map(self._cache.__getitem__, words))
+        self._token_bytes = _token_bytes(json.loads(definition))
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, _ID)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Each word's ids. Words are encoded in runs, within which each still starts a token."""
+        text, bounds = _joined(words, np.dtype(np.uint8))
+        starts_run = ~np.isin(bounds, _word_starts(text), kind="table")
+        starts_run[::_WORDS_PER_CALL] = True
+        runs = (self._ids(text[start:end].tobytes().decode()) for start, end in pairwise(bounds[starts_run]))
+        ids = np.concatenate([np.empty(0, _ID), *runs])
+        return _cut(ids, np.cumsum(self._token_bytes[ids]).searchsorted(bounds, side="right"))
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, without special tokens, and the bounds between the texts."""
+        if self._token_bytes is None:
+            return _joined(pa.array([self._ids(text).tobytes() for text in texts], pa.large_binary()), _ID)
+        text, text_bounds = _joined(pa.array(texts, pa.large_binary()), np.dtype(np.uint8))
+        word_bounds = np.sort(np.append(_word_starts(text), text_bounds.astype(np.int32)))
+        words = _cut(text, word_bounds).dictionary_encode()
+        ids, id_bounds = _joined(self._encode_words(words.dictionary).take(words.indices), _ID)
+        return ids, id_bounds[word_bounds.searchsorted(text_bounds.astype(np.int32))]
 
 
 def tokenize_to_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -80,12 +102,24 @@ def tokenize_to_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 204
     repeated or has no id. No rows give no rows, and other columns are ignored.
     """
     encoder = TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
-    ending, width = np.array(end_id, _ID).tobytes(), _ID.itemsize
-
-    def cut(text: str) -> list[tuple]:
-        ids = encoder.encode(text) + ending
-        bounds = [0, *reversed(range(len(ids) // width, 0, -capacity))]
-        return [(start, end - start, ids[start * width : end * width]) for start, end in pairwise(bounds)]
 
-    pieces = text_function(lambda texts: list(map(cut, texts)), "array<struct<start long, length long, ids binary>>")
-    return docs.select("doc_id", F.posexplode(pieces("text")).alias("piece", "cut")).select("doc_id", "piece", "cut.*")
+    def pieces_of(doc_ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
+        ids, bounds = encoder.encode(texts)
+        ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
+        counts = -(-totals // capacity)
+        owners, pieces = np.repeat(np.arange(len(texts)), counts), ranges(0, counts)
+        ends = totals[owners] - (counts[owners] - 1 - pieces) * capacity
+        lengths = np.minimum(ends, capacity)
+        columns = {"doc_id": doc_ids.take(owners), "piece": pieces.astype(np.int32), "start": ends - lengths}
+        cut = _cut(ids, np.append(0, np.cumsum(lengths))).cast(pa.binary())
+        return pa.record_batch(columns | {"length": lengths, "ids": cut})
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, and the tokenizer's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        for batch in batches:
+            for rows, texts in text_slices(batch["text"], _SLICE_BYTES):
+                yield pieces_of(batch["doc_id"][rows], texts)
+
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    return docs.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
