@@ -67,8 +67,12 @@ def known_licences(spark: SparkSession) -> DataFrame:
     for entry in csv.DictReader(data.joinpath("licence_names.csv").read_text("utf-8").splitlines()):
         names = (entry["licence"], *entry.pop("names").split("|"))
         texts = [f"License: {name}{ending}" for name in names for ending in ("", " License")]
-        written = (data.joinpath("licences", f"{entry['licence']}{kind}.txt") for kind in ("", ".notice"))
-        texts += [f"{title}\n{path.read_text('utf-8')}" for path in written if path.is_file() for title in ("", *names)]
+        full_text, header = (data.joinpath("licences", f"{entry['licence']}{kind}.txt") for kind in ("", ".notice"))
+        if full_text.is_file():
+            texts += [f"{title}\n{full_text.read_text('utf-8')}" for title in ("", *names)]
+        if header.is_file():
+            # Within a source file, a header is known by its first paragraph, which names the licence.
+            texts += [header.read_text("utf-8"), header.read_text("utf-8").split("\n\n")[0]]
         rows += [entry | {"text": text} for text in texts]
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
