@@ -28,15 +28,16 @@ _PRIOR_LIMITS = (0.001, 0.999)
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """A logistic regression on piecewise linear functions of ``text_statistics``."""
+    """A logistic regression on piecewise linear functions of ``text_statistics``, flat beyond what it has seen."""
 
     means: np.ndarray
     spreads: np.ndarray
+    limits: np.ndarray
     base_rate: float
     coefficients: np.ndarray | None = None
 
     def features(self, statistics: np.ndarray) -> np.ndarray:
-        standard = (statistics - self.means) / self.spreads
+        standard = (statistics.clip(*self.limits) - self.means) / self.spreads
         return np.column_stack([np.ones(len(standard)), standard, *(np.maximum(standard - at, 0) for at in _KNOTS)])
 
     def evidence(self, text: Column | str) -> Column:
@@ -63,9 +64,10 @@ def train_classifier(docs: DataFrame, labels: DataFrame, max_training_rows: int
     used = statistics[:, STATISTICS.index("log_words")] > 0
     statistics, targets, weights = statistics[used], rows["target"].to_numpy()[used], rows["weight"].to_numpy()[used]
     if len(np.unique(targets)) < 2:
-        return QualityClassifier(np.zeros(len(STATISTICS)), np.ones(len(STATISTICS)), 0.5, np.zeros(1))
+        return QualityClassifier(np.zeros(1), np.ones(1), np.zeros(2), base_rate=0.5, coefficients=np.zeros(1))
 
-    scaling = statistics.mean(axis=0), np.maximum(statistics.std(axis=0), _LEAST_SPREAD)
+    spreads = np.maximum(statistics.std(axis=0), _LEAST_SPREAD)
+    scaling = statistics.mean(axis=0), spreads, np.quantile(statistics, [0, 1], axis=0)
     base_rate = float(np.average(targets, weights=weights))
     coefficients = fit_logistic(QualityClassifier(*scaling, base_rate).features(statistics), targets, weights, 0.3)
     coefficients[0] -= math.log(base_rate / (1 - base_rate))
@@ -130,17 +132,18 @@ def combine_with_sites(evidence: DataFrame, base_rate: float) -> DataFrame:
 
     ``base_rate`` is the share of good documents that the classifier was trained on. Hosts and paths must not be null.
     """
+    counts = F.col("evidence").isNotNull().cast("double")
     own = F.coalesce(_sigmoid(F.col("evidence") + _logit(F.lit(base_rate))), F.lit(0.0))
     paths = evidence.groupBy("host", "path").agg(
-        F.count("*").cast("double").alias("n"), F.sum(own).alias("total"), F.sum(own * own).alias("squares")
+        F.sum(counts).alias("n"), F.sum(own).alias("total"), F.sum(own * own).alias("squares")
     )
     paths = materialize(paths, "paths")
-    model = _Hierarchy.estimate(paths)
+    model = _Hierarchy.estimate(paths.where("n > 0"))
 
     n, total = F.col("n"), F.col("total")
     trusted = {"host_n": (F.sum, model.trust(n) * n), "host_total": (F.sum, model.trust(n) * total)}
     sites = with_group_totals(paths, ["host"], ["path"], **trusted)
-    other_n, other_total = n - 1, total - own
+    other_n, other_total = n - counts, total - own
     host_n = F.col("host_n") - model.trust(n) * n + model.trust(other_n) * other_n
     host_total = F.col("host_total") - model.trust(n) * total + model.trust(other_n) * other_total
     host_quality = (model.mean + model.host_spread * host_total) / (1 + model.host_spread * host_n)
@@ -163,9 +166,9 @@ def score_quality(
     ``score`` is the probability that the document is good, and it is ``kept`` from ``threshold`` up, ties included.
     The sites' figures cover all documents.
 
-    Texts are read whole. A null, empty or blank one has no evidence, scores 0 and counts against its site. A null
-    host or path is the empty one. Every row is scored, also one that is repeated or has no id. No rows give no rows,
-    and other columns are ignored.
+    Texts are read whole. A null, empty or blank one has no evidence, scores 0 and says nothing about its site. A
+    null host or path is the empty one. Every row is scored, also one that is repeated or has no id. No rows give no
+    rows, and other columns are ignored.
     """
     site = (F.coalesce(part.cast("string"), F.lit("")).alias(name) for name, part in (("host", host), ("path", path)))
     evidence = materialize(docs.select("doc_id", *site, classifier.evidence("text").alias("evidence")), "evidence")

@@ -10,7 +10,7 @@ from cropstar.llm.batches import text_function
 from cropstar.llm.words import Words
 from cropstar.storage import materialize
 
-_NEAR_COPIES_KEPT = 4
+_NEAR_COPIES_KEPT = 2
 _FINGERPRINT_WORDS = 5
 _TOLERANCE = 1e-7
 
