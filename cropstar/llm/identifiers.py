@@ -73,13 +73,14 @@ def _phone(text: str, permutation: KeyedPermutation) -> str | None:
     number = _characters(text)
     if text.startswith("+") and number[0] != "1":
         # No country code is longer than three digits.
-        valid = 8 <= len(number) <= 15
-        return _in_layout(text, number[:3] + _permuted(number[3:], permutation, f"phone {number[:3]}")) if valid else None
-    # A North American area code does not start with 0 or 1. An exchange should not, and then still doesn't.
+        return _in_layout(text, number[:3] + _permuted(number[3:], permutation, f"phone {number[:3]}"))
+    # North American area codes and exchanges don't start with 0 or 1. With a plus or brackets it is a phone number
+    # all the same, and keeps its flaw.
     prefix, national = number[:-10], number[-10:]
-    if national[0] in "01":
+    if national[0] in "01" and not any(sign in text for sign in "+("):
         return None
-    alphabets = [digits[2:], digits, digits, digits[:2] if national[3] in "01" else digits[2:], *[digits] * 6]
+    area, exchange = (digits[:2] if national[place] in "01" else digits[2:] for place in (0, 3))
+    alphabets = [area, digits, digits, exchange, *[digits] * 6]
     return _in_layout(text, [*prefix, *permutation.of_fields(national, alphabets, "phone 1")])
 
 
