@@ -25,7 +25,7 @@ from cropstar.llm.components import connected_components, first_reachable
 from cropstar.llm.groups import with_group_totals
 from cropstar.llm.tiles import TILE, deal_to_tiles, pairs_of
 from cropstar.llm.words import Words
-from cropstar.operators.skew import salted_join
+from cropstar.operators.skew import join_keys, salted_join
 from cropstar.storage import materialize
 
 # The variant, a hash of the text, tells apart different texts that were given the same id.
@@ -61,7 +61,10 @@ class _Comparison:
         """The tile's pairs that pass the filter. A pair that is in several lists belongs to that of the least value."""
         value = tile["bucket"][0].as_py()
         met_earlier = overlaps([listed[listed < value] for listed in _arrays(tile["listed"])]) > 0
-        return pairs_of(tile) & ~met_earlier & self.sketches.passes(_arrays(tile["sketch"]))
+        pairs = pairs_of(tile) & ~met_earlier
+        if len(paired := np.flatnonzero(pairs.any(axis=1))):
+            pairs[np.ix_(paired, paired)] &= self.sketches.passes(_arrays(tile["sketch"].take(paired)))
+        return pairs
 
     def _verify(self, texts: pa.Table, candidates: np.ndarray) -> pa.Table:
         """Link each text to the first one that it reaches through candidates whose full sets are similar enough."""
@@ -125,7 +128,7 @@ def _with_sets(listings: DataFrame, docs: DataFrame, shingle_words: int, size: i
         return [(1 + len(each) // _SHINGLES_PER_WEIGHT, each[:size], each.tobytes()) for each in sets]
 
     sets = text_function(shingle, "weight long, sketch array<long>, shingles binary")("text")
-    texts = listings.join(docs, _TEXT).dropDuplicates(_TEXT)
+    texts = join_keys(docs, listings.select(*_TEXT), _TEXT, "semi").dropDuplicates(_TEXT).join(listings, _TEXT)
     return texts.select(*listings.columns, sets.alias("set")).select(*listings.columns, "set.*")
 
 
@@ -179,12 +182,11 @@ def group_near_duplicates(
     listings = materialize(_listings(texts, comparison), "listings")
     suspects = materialize(_with_sets(listings, docs, shingle_words, sketch_size), "shingle-sets")
     groups = connected_components(_links_within_homes(suspects, comparison, block_size))
-    groups = connected_components(groups.union(_links_between(groups, suspects, comparison, block_size)))
+    can_link = sketched.where("n_shingles > 0").select("doc_id", "digest")
+    copies = salted_join(can_link, texts.select("digest", F.col("doc_id").alias("other")), ["digest"], ["doc_id"])
+    links = groups.union(_links_between(groups, suspects, comparison, block_size)).union(copies.drop("digest"))
 
-    reached = texts.join(groups.toDF("doc_id", "group"), "doc_id", "left")
-    reached = reached.select("digest", F.coalesce("group", "doc_id").alias("reached"))
-    can_link = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-    component = F.when(can_link, F.col("reached")).otherwise(F.col("doc_id"))
-    return salted_join(sketched, reached, ["digest"], ["doc_id"]).select(
+    component = F.coalesce("group", "doc_id")
+    return sketched.join(connected_components(links).toDF("doc_id", "group"), "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
     )
