@@ -7,7 +7,7 @@ from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cropstar.errors import CropstarError
 
@@ -79,11 +79,9 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
 
 def materialize_measured(df: DataFrame, label: str, *aggregates: Column) -> tuple[DataFrame, list]:
-    """Like ``materialize``, and also the values of some aggregates of the rows, taken while they are written."""
-    observation = Observation()
-    named = (aggregate.alias(str(place)) for place, aggregate in enumerate(aggregates))
-    stored = materialize(df.observe(observation, *named), label)
-    return stored, [observation.get[str(place)] for place in range(len(aggregates))]
+    """Like ``materialize``, and also the values of some aggregates of the stored rows."""
+    stored = materialize(df, label)
+    return stored, list(stored.agg(*aggregates).collect()[0])
 
 
 def full_name(spark: SparkSession, path: str) -> str:
