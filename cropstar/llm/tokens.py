@@ -16,9 +16,11 @@ from tokenizers.pre_tokenizers import ByteLevel
 from cropstar.llm.batches import ranges, text_slices
 
 _ID = np.dtype("<u4")
-# The more text is encoded at once, the more of its words are repeats.
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 8 << 20
+_REMEMBERED_BYTES = 16 << 20
 _WORDS_PER_CALL = 128
+# Byte-level BPE always starts a new token at white space that follows none, and at punctuation that follows a letter.
+_SPACES, _MARKS = b" \n", b".,"
 
 
 def _token_bytes(config: dict) -> np.ndarray | None:
@@ -31,7 +33,8 @@ def _token_bytes(config: dict) -> np.ndarray | None:
         and model.get("type") == "BPE"
         and not any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any(byte in token["content"].encode() for token in added for byte in _SPACES + _MARKS)
     )
     if not is_plain:
         return None
@@ -41,10 +44,13 @@ def _token_bytes(config: dict) -> np.ndarray | None:
 
 
 def _word_starts(text: np.ndarray) -> np.ndarray:
-    """The spaces in UTF-8 bytes that surely follow no white space. Byte-level BPE never merges across those."""
-    spaces = np.flatnonzero(text[2:] == ord(" ")).astype(np.int32)
-    before, last = text[spaces], text[1:][spaces]
-    return spaces[(last > ord(" ")) & (last < 0x7F) | (before >= 0xC3) & (before <= 0xDF)] + 2
+    """Places in UTF-8 bytes at which a token surely starts. No two-byte character from U+00C0 on is white space."""
+    places = np.flatnonzero(text[2:] <= max(_SPACES + _MARKS))
+    before, last, own = text[places], text[1:][places], text[2:][places]
+    follows_visible = (last > ord(" ")) & (last < 0x7F) | (before >= 0xC3) & (before <= 0xDF)
+    follows_letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
+    is_space, is_mark = (np.any([own == byte for byte in kind], axis=0) for kind in (_SPACES, _MARKS))
+    return places[is_space & follows_visible | is_mark & follows_letter] + 2
 
 
 def _cut(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -55,18 +61,22 @@ def _cut(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def _joined(parts: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The data and bounds from which ``_cut`` would make these parts."""
-    bounds = np.frombuffer(parts.buffers()[1], np.int64, len(parts) + 1) // dtype.itemsize
-    return np.frombuffer(parts.buffers()[2], dtype, bounds[-1]), bounds
+    bounds = np.frombuffer(parts.buffers()[1], np.int64, parts.offset + len(parts) + 1)[parts.offset :] // dtype.itemsize
+    return np.frombuffer(parts.buffers()[2], dtype, bounds[-1])[bounds[0] :], bounds - bounds[0]
 
 
 class TextEncoder:
-    """Gives exactly the tokenizer's ids. A plain byte-level BPE is asked only about the distinct words."""
+    """Gives exactly the tokenizer's ids. A plain byte-level BPE is asked only about words that are new."""
 
     def __init__(self, definition: str):
         self._token_bytes = _token_bytes(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, _ID)
@@ -85,10 +95,16 @@ class TextEncoder:
         if self._token_bytes is None:
             return _joined(pa.array([self._ids(text).tobytes() for text in texts], pa.large_binary()), _ID)
         text, text_bounds = _joined(pa.array(texts, pa.large_binary()), np.dtype(np.uint8))
-        word_bounds = np.sort(np.append(_word_starts(text), text_bounds.astype(np.int32)))
-        words = _cut(text, word_bounds).dictionary_encode()
-        ids, id_bounds = _joined(self._encode_words(words.dictionary).take(words.indices), _ID)
-        return ids, id_bounds[word_bounds.searchsorted(text_bounds.astype(np.int32))]
+        word_bounds = np.sort(np.append(_word_starts(text), text_bounds), kind="stable")
+        if self._known_words.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        # A dictionary lists words as they first occur, so the known ones keep their numbers.
+        known = len(self._known_words)
+        words = pa.concat_arrays([self._known_words, _cut(text, word_bounds)]).dictionary_encode()
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_words(words.dictionary[known:])])
+        self._known_words = words.dictionary
+        ids, id_bounds = _joined(self._known_ids.take(words.indices[known:]), _ID)
+        return ids, id_bounds[word_bounds.searchsorted(text_bounds)]
 
 
 def tokenize_to_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
