@@ -13,5 +13,9 @@ class BadExtractError(CropstarError):
     """An extract cannot be read, and the job runs in strict mode."""
 
 
+class RaggedCsvError(CropstarError):
+    """A CSV file that should be sound has records with too few or too many fields."""
+
+
 class IntegrityError(CropstarError):
-    """Facts lack the key of a dimension."""
+    """Facts lack the key of a dimension, or no keys are left for new rows."""

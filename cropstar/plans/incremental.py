@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropstar.operators.cleaning import clean_records
-from cropstar.schema import AMOUNT, FIGURE_KEY, RECORD_KEY, SLICE_KEY
+from cropstar.schema import AMOUNT, CELL_ORDER, FIGURE_KEY, RECORD_KEY
 from cropstar.session import in_parallel
-from cropstar.sources.downloads import deal_out, list_files, read_listed_files
-from cropstar.sources.extracts import parse_extracts, report_files
+from cropstar.sources.downloads import Inbox, Listing, list_files
+from cropstar.sources.extracts import SUFFIX, parse_extracts, report_files
 from cropstar.sources.keyed_table import KeyedTable
 from cropstar.storage import materialize, scratch_scope
 
@@ -30,21 +30,21 @@ class RecordStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.ledger = KeyedTable(spark, f"{folder}/ledger", ["src_file"], _LEDGER_DDL)
-        self.records = KeyedTable(spark, f"{folder}/records", FIGURE_KEY, _RECORDS_DDL, SLICE_KEY)
+        self.records = KeyedTable(spark, f"{folder}/records", FIGURE_KEY, _RECORDS_DDL, CELL_ORDER)
 
     def unseen(self, version: int, files: DataFrame) -> DataFrame:
         """The files that no version before the given one has added."""
         return files.join(self.ledger.read(before=version), "src_file", "left_anti")
 
-    def add(self, version: int, files: DataFrame) -> None:
-        """Add files (``src_file``, ``body``) as one version, warning of those that give no records."""
-        extracts = parse_extracts(files)
+    def add(self, version: int, listing: Listing, inbox: Inbox) -> None:
+        """Add the listed files as one version, warning of those that give no records."""
+        extracts = parse_extracts(listing.read(inbox, SUFFIX))
         steps = [
             partial(self._upsert_winners, version, extracts.records),
             partial(self.ledger.upsert, version, extracts.audit),
             partial(report_files, extracts.audit),
         ]
-        in_parallel(files.sparkSession, steps)
+        in_parallel(listing.rows.sparkSession, steps)
 
     def _upsert_winners(self, version: int, records: DataFrame) -> None:
         incoming = materialize(clean_records(records), "incoming-records")
@@ -69,7 +69,7 @@ def _count_changes(store: RecordStore, versions: list[int], earlier_runs: DataFr
     return stacked.agg(*(F.sum(name).alias(name) for name in stacked.columns)).fillna(0)
 
 
-def load_new_extracts(spark: SparkSession, inbox: str, folder: str) -> DataFrame:
+def load_new_extracts(spark: SparkSession, inbox: Inbox, folder: str) -> DataFrame:
     """Add the files of ``inbox`` that the ledger lacks to the ``RecordStore`` in ``folder``.
 
     Returns one row of counts, which is also kept in the table ``runs``. That row is written last and marks
@@ -78,10 +78,9 @@ def load_new_extracts(spark: SparkSession, inbox: str, folder: str) -> DataFrame
     store, runs = RecordStore(spark, folder), KeyedTable(spark, f"{folder}/runs", ["run"], _RUNS_DDL)
     version = runs.next_version()
     with scratch_scope(spark):
-        new = store.unseen(version, list_files(spark, inbox))
-        n_files, n_bytes = new.agg(F.count("*"), F.sum("size")).first()
-        if not n_files:
+        new = Listing.of(store.unseen(version, list_files(spark, inbox)))
+        if not new.n_files:
             return _count_changes(store, [], runs.read())
-        store.add(version, read_listed_files(deal_out(new, n_bytes), inbox))
+        store.add(version, new, inbox)
     runs.upsert(version, _count_changes(store, [version], runs.read()).withColumn("run", F.lit(version)))
     return runs.changes(version).drop("run")

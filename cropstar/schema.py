@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
+NAME_WIDTH = 120
 
 PLANTED = "area_plantada_ha"
 HARVESTED = "area_colhida_ha"
@@ -31,6 +32,8 @@ RECORD_KEY = ("src_file", "src_pos")
 RECORD_FIELDS = ("cod_local", "nome_local", "variavel", "ano", "produto", "v")
 SLICE_KEY = ("ano", "produto")
 CELL_KEY = ("cod_local", *SLICE_KEY)
+# Downloads come by crop and year, so stored cells are sorted that way.
+CELL_ORDER = (*SLICE_KEY, "cod_local")
 FIGURE_KEY = (*CELL_KEY, "campo")
 FACT_KEY = ("sk_municipio", "sk_produto", "sk_tempo")
 SERIES_KEY = ("cod_municipio", "produto")
@@ -76,7 +79,7 @@ PLACES = Table(
     fields=(
         Field("sk_municipio", "bigint", required=True),
         Field("cod_municipio", "bigint", required=True),
-        Field("municipio", "string", required=True, width=120),
+        Field("municipio", "string", required=True, width=NAME_WIDTH),
         Field("uf", "string", required=True, width=2),
         Field("regiao", "string", width=20),
     ),

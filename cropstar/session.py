@@ -1,12 +1,13 @@
 """Building a Spark session, and running independent actions on it side by side."""
 
+import sys
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from functools import lru_cache, wraps
 from typing import TypeVar
 
-from pyspark import SparkContext, inheritable_thread_target
+from pyspark import SparkContext, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -17,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the hot keys of a join even where that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Records are costly to parse and compress well, so even files of a few megabytes are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
     # The streams never drop late rows, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,6 +38,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def ship_with_tasks(module: str) -> None:
+    """Let tasks carry a module's functions with them, so that executors don't need the package installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def once_per_application(build: Callable[[], T]) -> Callable[[], T]:
     """Reuse large column expressions, which take a thousand calls into the JVM to build for every batch."""
     built_for = lru_cache(maxsize=1)(lambda context: build())

@@ -1,138 +1,133 @@
 """A folder of downloaded files as rows of ``src_file`` and ``body``, and back.
 
-Whole folders are scanned by Spark. Arrow's file systems do what its sources cannot: see files of zero
-bytes, read files whose names are in a DataFrame, and write files under given names. As everywhere in Spark,
-names that start with ``_`` or ``.`` are hidden, so a download can be completed under such a name.
+Spark's own file sources skip empty files and names that start with ``_`` or ``.``, and fail on a colon. So tasks
+list and read the files through Arrow's file systems, and no name or listing passes through the driver.
 """
 
+import os
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropstar.storage import full_name, make_folder
+from cropstar.session import ship_with_tasks
+from cropstar.storage import full_name, make_folder, materialize_measured
 
-# By default a stream ignores files that are a week older than its newest, but late files must count.
-ANY_FILE_AGE = "36500d"
+ship_with_tasks(__name__)
 
-_BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_BYTES_PER_TASK = 128 * 1024 * 1024
-_SMALL_FILE_BYTES = 256 * 1024
-
-# A name that a file system would reject or Spark would hide is stored URL-encoded behind this prefix.
-_ESCAPED = "escaped~"
-_SAFE_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_.-]*\z"
-
-
-def _stored_name(name: Column) -> Column:
-    encoded = F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A"))
-    return F.when(name.rlike(_SAFE_NAME), name).otherwise(F.concat(F.lit(_ESCAPED), encoded))
-
-
-def _source_name(stored: Column) -> Column:
-    unescaped = F.try_url_decode(F.substr(stored, F.lit(len(_ESCAPED) + 1)))
-    return F.coalesce(F.when(stored.startswith(_ESCAPED), unescaped), stored).alias("src_file")
+LISTING_DDL = "stored_name string, size bigint, src_file string"
 
+_BYTES_PER_TASK = 128 * 1024 * 1024
+_BYTES_PER_BATCH = 4 * 1024 * 1024
+_NAMES_PER_BATCH = 10_000
 
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    return quote(full_name(spark, folder), safe="/:@").replace("s3a://", "s3://", 1)
 
+@dataclass(frozen=True)
+class RestoredFolder:
+    """A folder into which files of an ``archive`` (src_file, body) are unpacked.
 
-def _as_files(scan: DataFrame) -> DataFrame:
-    stored = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return scan.select(_source_name(stored), F.col("content").cast("string").alias("body"))
+    An archived name can be anything, so files are stored under its hash, and the archive gives their true names.
+    """
 
+    path: str
+    archive: DataFrame
 
-def _visible_files(spark: SparkSession, folder: str) -> list[FileInfo]:
-    file_system, path = FileSystem.from_uri(_arrow_uri(spark, folder))
-    entries = file_system.get_file_info(FileSelector(path))
-    return [entry for entry in entries if entry.is_file and not entry.base_name.startswith(("_", "."))]
+    def __str__(self) -> str:
+        return self.path
 
+    @property
+    def names(self) -> DataFrame:
+        return self.archive.select(_stored_name(), "src_file")
 
-def _as_listing(spark: SparkSession, files: list[FileInfo]) -> DataFrame:
-    columns = {
-        "stored_name": pa.array([file.base_name for file in files], pa.string()),
-        "size": pa.array([file.size for file in files], pa.int64()),
-    }
-    return spark.createDataFrame(pa.table(columns)).select(_source_name(F.col("stored_name")), "*")
+    def restore(self, which: Column | str = "true") -> "RestoredFolder":
+        """Write the chosen files. A retried task writes the same bytes again; read them only after this returns."""
+        spark = self.archive.sparkSession
+        uri = arrow_uri(spark, make_folder(spark, self.path))
 
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, path = FileSystem.from_uri(uri)
+            for batch in batches:
+                for name, body in zip(batch["stored_name"], batch["body"]):
+                    with file_system.open_output_stream(f"{path}/{name.as_py()}") as file:
+                        file.write(body.as_buffer())
+                yield batch.select(["stored_name"])
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per visible file, with its ``src_file``, ``stored_name`` and ``size``."""
-    return _as_listing(spark, _visible_files(spark, folder))
+        chosen = self.archive.where(which).select(_stored_name(), "body")
+        chosen.mapInArrow(write, "stored_name string").write.format("noop").mode("append").save()
+        return self
 
 
-def zero_byte_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files for which Spark's scans give no row, although they are failed downloads to be reported."""
-    empty = [file for file in _visible_files(spark, folder) if file.size == 0]
-    return _as_listing(spark, empty).select("src_file", F.lit("").alias("body"))
+Inbox = str | RestoredFolder
 
 
-def deal_out(files: DataFrame, total_bytes: int) -> DataFrame:
-    """Deal rows that stand for files out to enough tasks for their size, and at least one per core."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(max(cores, total_bytes // _BYTES_PER_TASK), "src_file")
+def _stored_name() -> Column:
+    return F.sha2("src_file", 224).alias("stored_name")
 
 
-def gather_small_files(files: DataFrame, folder: str) -> DataFrame:
-    """Deal the scanned files of a folder out anew if they are small on average.
+def arrow_uri(spark: SparkSession, folder: Inbox) -> str:
+    """The name under which Arrow finds a folder of Spark's."""
+    return quote(full_name(spark, str(folder)), safe="/:@").replace("s3a://", "s3://", 1)
 
-    A scan gives each task a few dozen files however small they are, which would make just as small outputs.
-    """
-    sizes = [file.size for file in _visible_files(files.sparkSession, folder)]
-    return deal_out(files, sum(sizes)) if sum(sizes) < len(sizes) * _SMALL_FILE_BYTES else files
 
+def files_in(file_system: FileSystem, folder: str) -> Iterator[tuple[str, int]]:
+    """The name and size of each file directly in a folder. A mounted folder is listed as a stream."""
+    if isinstance(file_system, LocalFileSystem):
+        return ((entry.name, entry.stat().st_size) for entry in os.scandir(folder) if entry.is_file())
+    return ((info.base_name, info.size) for info in file_system.get_file_info(FileSelector(folder)) if info.is_file)
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All files of a folder."""
-    scan = _as_files(spark.read.format("binaryFile").load(folder))
-    return gather_small_files(scan.unionByName(zero_byte_files(spark, folder)), folder)
 
+def list_files(spark: SparkSession, inbox: Inbox) -> DataFrame:
+    """One row of ``LISTING_DDL`` per file, whatever its name and size. Every action lists the folder anew."""
+    uri = arrow_uri(spark, inbox)
 
-def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The files of a folder as they appear, except for the ``zero_byte_files``.
+    def scan(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = files_in(*FileSystem.from_uri(uri))
+        while batch := list(islice(entries, _NAMES_PER_BATCH)):
+            yield pa.record_batch(list(zip(*batch)), names=["stored_name", "size"])
 
-    Spark looks up a batch's files with a task for each, which takes longer than reading them. So unless the
-    session has its own limit on listing tasks, this sets one of two per core.
-    """
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_DDL)
-    return _as_files(reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).load(folder))
+    listing = spark.range(0, 1, numPartitions=1).mapInArrow(scan, "stored_name string, size bigint")
+    if isinstance(inbox, RestoredFolder):
+        return listing.hint("shuffle_hash").join(inbox.names, "stored_name")
+    return listing.withColumn("src_file", F.col("stored_name"))
 
 
-def read_listed_files(listing: DataFrame, folder: str) -> DataFrame:
-    """The files that some rows of ``list_files`` name. Each partition of the listing reads its own."""
-    uri = _arrow_uri(listing.sparkSession, folder)
+@dataclass(frozen=True)
+class Listing:
+    """Stored rows of ``list_files``, with their number and their total size."""
 
-    def read(batches):
-        file_system, path = FileSystem.from_uri(uri)
-        for batch in batches:
-            for entry in batch.to_pylist():
-                with file_system.open_input_file(f"{path}/{entry['stored_name']}") as file:
-                    yield pa.record_batch({"src_file": [entry["src_file"]], "body": [file.read()]})
+    rows: DataFrame
+    n_files: int
+    n_bytes: int
 
-    files = listing.mapInArrow(read, "src_file string, body binary")
-    return files.withColumn("body", F.col("body").cast("string"))
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Listing":
+        stored, (n_files, n_bytes) = materialize_measured(rows, "listing", F.count("*"), F.sum("size"))
+        return cls(stored, n_files, n_bytes or 0)
 
+    def read(self, inbox: Inbox, suffix: str = "") -> DataFrame:
+        """The files, dealt out to enough tasks for their size. Those without the ``suffix`` stay closed and are null."""
+        spark = self.rows.sparkSession
+        uri = arrow_uri(spark, inbox)
 
-def write_files(files: DataFrame, folder: str) -> None:
-    """Restore archived downloads to a folder that all executors can reach.
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, path = FileSystem.from_uri(uri)
+            schema, files, held = pa.schema({"src_file": pa.string(), "body": pa.binary()}), [], 0
+            for entry in (entry for batch in batches for entry in batch.to_pylist()):
+                if entry["src_file"].endswith(suffix):
+                    with file_system.open_input_file(f"{path}/{entry['stored_name']}") as file:
+                        entry["body"] = file.read()
+                files.append(entry)
+                held += entry["size"]
+                if held >= _BYTES_PER_BATCH or len(files) == _NAMES_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(files, schema)
+                    files, held = [], 0
+            yield pa.RecordBatch.from_pylist(files, schema)
 
-    A retried task writes the same bytes again. Read the folder only after this has returned.
-    """
-    uri = _arrow_uri(files.sparkSession, make_folder(files.sparkSession, folder))
-
-    def write(batches):
-        file_system, path = FileSystem.from_uri(uri)
-        for batch in batches:
-            for name, body in zip(batch["name"], batch["body"]):
-                with file_system.open_output_stream(f"{path}/{name.as_py()}", compression=None) as file:
-                    file.write(body.as_buffer())
-            yield batch.select(["name"])
-
-    named = files.select(_stored_name(F.col("src_file")).alias("name"), "body")
-    named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+        tasks = spark.sparkContext.defaultParallelism + self.n_bytes // _BYTES_PER_TASK
+        files = self.rows.repartition(tasks, "src_file").mapInArrow(read, "src_file string, body binary")
+        return files.withColumn("body", F.col("body").cast("string"))

@@ -8,15 +8,16 @@ by their labels. The source limits an extract to 50,000 records, so a file fits
 
 import logging
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropstar.errors import BadExtractError, NoDataError
 from cropstar.schema import RECORD_FIELDS, RECORD_KEY
-from cropstar.session import once_per_application
-from cropstar.sources.downloads import read_files
+from cropstar.session import in_parallel, once_per_application
+from cropstar.sources.downloads import Inbox, Listing, list_files
 from cropstar.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -31,6 +32,7 @@ ROLES = {
     "variavel": ("N", ["variável"]),
 }
 VALUE_KEY = "V"
+SUFFIX = ".json"
 
 AUDIT_COLUMNS = ("src_file", "status", "records", "missing_roles")
 
@@ -39,7 +41,8 @@ _PROBLEMS = {
     "malformed": "is not one JSON array of objects",
     "unresolved": "has no label for {missing_roles}",
 }
-_WRAPPER_DDL = "documents array<array<map<string,string>>>, reached_end boolean, broken string"
+_UNREADABLE_FILES_LOGGED = 20
+_WRAPPER_DDL = "documents array<array<map<string,string>>>, broken string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -60,17 +63,21 @@ def _key_of(labels: Column, letter: str, words: list[str]) -> Column:
 @once_per_application
 def _parsing_steps() -> dict[str, Column]:
     """The columns that lead from a file's text to its audit, each building on those before it."""
-    # On its own, from_json accepts a lone object and ignores whatever follows the array. Inside a wrapper
-    # it has to read the whole text.
-    wrapped = F.concat(F.lit('{"documents":['), F.try_validate_utf8("body"), F.lit('],"reached_end":true}'))
-    is_json = F.col("src_file").endswith(".json")
+    # On its own, from_json accepts a lone object and ignores whatever follows the array. Between two seals it has to
+    # read the whole text. They hold the text's hash, so the text cannot forge them.
+    seal = F.concat(F.lit('[{"seal":"'), F.col("seal"), F.lit('"}]'))
+    body = F.try_validate_utf8("body")
+    wrapped = F.concat(F.lit('{"documents":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}"))
+    is_json = F.col("src_file").endswith(SUFFIX)
     parsed, elements, keys, status = map(F.col, ("parsed", "elements", "keys", "status"))
-    document = F.get(parsed.documents, 0)
-    is_one_array = parsed.reached_end & parsed.broken.isNull() & (F.size(parsed.documents) == 1)
+    before, document, after = (F.get(parsed.documents, place) for place in range(3))
+    is_sealed = (F.get(before, 0)["seal"] == F.col("seal")) & (F.get(after, 0)["seal"] == F.col("seal"))
+    is_one_array = is_sealed & parsed.broken.isNull() & (F.size(parsed.documents) == 3)
     holds_objects = (F.size(document) > 0) & F.forall(document, F.isnotnull)
     labels = F.map_entries(F.get(elements, 0))
     missing = F.concat_ws(",", *(F.when(keys[role].isNull(), role) for role in ROLES))
     return {
+        "seal": F.xxhash64("body").cast("string"),
         "parsed": F.from_json(F.when(is_json, wrapped), _WRAPPER_DDL, _STRICT_JSON),
         "elements": F.when(is_one_array & holds_objects, document),
         "keys": F.struct(*(_key_of(labels, *rule).alias(role) for role, rule in ROLES.items())),
@@ -137,21 +144,27 @@ def parse_extracts(files: DataFrame) -> Extracts:
 
 
 def report_files(audit: DataFrame, strict: bool = False) -> None:
-    """Warn of each .json file that gives no records. In strict mode, stop at one that cannot be read."""
-    skipped = audit.where(F.col("status").isin(*_PROBLEMS))
-    for file in skipped.hint("rebalance").toLocalIterator():
+    """Warn of each header-only file, and of the first few that cannot be read. In strict mode, stop at those.
+
+    The audit itself is the full account, and the jobs store it.
+    """
+    unreadable = audit.where(F.col("status").isin("malformed", "unresolved"))
+    named = unreadable.orderBy("src_file").take(_UNREADABLE_FILES_LOGGED)
+    for file in chain(named, audit.where(F.col("status") == "empty").hint("rebalance").toLocalIterator()):
         problem = _PROBLEMS[file.status].format(missing_roles=file.missing_roles)
         if strict and file.status != "empty":
             raise BadExtractError(f"{file.src_file} {problem}.")
         log.warning("Skipping %s, which %s.", file.src_file, problem)
+    if len(named) == _UNREADABLE_FILES_LOGGED:
+        log.warning("In all, %s files cannot be read.", unreadable.count())
 
 
-def read_extract_folder(spark: SparkSession, folder: str, strict: bool = False) -> Extracts:
+def read_extract_folder(spark: SparkSession, inbox: Inbox, strict: bool = False) -> Extracts:
     """Read a folder of UTF-8 extracts, reporting those that give no records. Fails if none gives any."""
-    extracts = parse_extracts(read_files(spark, folder))
-    report_files(extracts.audit, strict)
-    if extracts.records.isEmpty():
-        raise NoDataError(f"No .json file in {folder} has records.")
+    extracts = parse_extracts(Listing.of(list_files(spark, inbox)).read(inbox, SUFFIX))
+    _, is_empty = in_parallel(spark, [partial(report_files, extracts.audit, strict), extracts.records.isEmpty])
+    if is_empty:
+        raise NoDataError(f"No .json file in {inbox} has records.")
     return extracts
 
 

@@ -5,13 +5,12 @@ Schemas are fixed here, so opening a table starts no Spark job.
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from cropstar.operators.star import Star
-from cropstar.schema import STAR_TABLES
+from cropstar.schema import AMOUNT, MEASURES, STAR_TABLES
 from cropstar.session import in_parallel
-from cropstar.sources.downloads import ANY_FILE_AGE, write_files
+from cropstar.sources.downloads import RestoredFolder
 from cropstar.storage import scratch_folder
 
 SCHEMAS = {
@@ -22,9 +21,15 @@ SCHEMAS = {
     ),
     "control_totals": "cod_municipio bigint, ano int, publicado_t decimal(18,2), publicado_em date",
     "access_grants": "usuario string, uf string",
+    "early_harvests": (
+        "row_id bigint, cod_municipio bigint, municipio string, produto string, ano int, "
+        + ", ".join(f"{measure} {AMOUNT}" for measure in MEASURES)
+    ),
     **{table.name: table.ddl for table in STAR_TABLES},
     **{f"stg_{table.name}": table.text_ddl for table in STAR_TABLES},
 }
+# By default a stream ignores files that are a week older than its newest, but late files must count.
+_ANY_FILE_AGE = "36500d"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,48 +37,31 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def _on_all_cores(rows: DataFrame, scan: DataFrame, *spread_by: Column | str) -> DataFrame:
-    """Spread the rows of a scan that has so few splits that most cores would sit out their parsing.
-
-    A large table has enough splits and is left alone.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *spread_by) if 2 * scan.rdd.getNumPartitions() < cores else rows
-
-
-def _runs_of_records() -> tuple[str, Column]:
-    """Neighbouring records mostly belong to one harvest; kept together, they combine on the map side."""
-    return "src_file", F.shiftright("src_pos", 8)
+def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int = 10_000) -> DataFrame:
+    """A Parquet table as a stream that takes in each new file, however old it is."""
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
+    return reader.parquet(path)
 
 
 def read_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Untyped long records, with the time at which each was fetched."""
-    scan = read_table(spark, folder, "observations")
-    return _on_all_cores(scan, scan, *_runs_of_records())
+    return read_table(spark, folder, "observations")
 
 
 def stream_observations(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The long records as a stream that takes in each new file of the table."""
-    stream = (
-        spark.readStream.schema(SCHEMAS["observations"])
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-        # As a pattern, the path may name a single file as well as a folder.
-        .parquet(f"{folder}/{{observations.parquet}}")
-    )
-    return _on_all_cores(stream, read_table(spark, folder, "observations"), *_runs_of_records())
+    """The long records as a stream."""
+    # As a pattern, the path may name a single file as well as a folder.
+    return stream_parquet(spark, f"{folder}/{{observations.parquet}}", SCHEMAS["observations"], files_per_batch)
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The archive of downloads: one row per file, with its name, time and text."""
-    scan = read_table(spark, folder, "raw_extracts")
-    return _on_all_cores(scan, scan, "src_file")
+    return read_table(spark, folder, "raw_extracts")
 
 
-def restore_downloads(spark: SparkSession, folder: str) -> str:
-    """Unpack the archived downloads into a new scratch folder, and return its path."""
-    downloads = scratch_folder(spark, "downloads")
-    write_files(read_archive(spark, folder), downloads)
-    return downloads
+def restore_downloads(spark: SparkSession, folder: str) -> RestoredFolder:
+    """Unpack the archived downloads into a new scratch folder."""
+    return RestoredFolder(scratch_folder(spark, "downloads"), read_archive(spark, folder)).restore()
 
 
 def read_star(spark: SparkSession, folder: str) -> Star:

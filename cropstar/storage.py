@@ -62,8 +62,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            file_system, location = _locate(spark, folder)
-            file_system.delete(location, True)
+            remove_own_folder(spark, folder)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -103,10 +102,10 @@ def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ())
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files under a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller itself has made in this run."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

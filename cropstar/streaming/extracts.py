@@ -1,30 +1,50 @@
-"""The table of cells that follows a download folder."""
+"""The table of cells that follows a download folder.
+
+Spark's file source would miss some names (see ``downloads``). So new files are first noted in a table of
+``arrivals``, and the stream reads that. A batch thus knows its own files, and neither lists nor reads any other.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cropstar.operators.cells import draft_cells, is_cell, pivot_measures
 from cropstar.plans.incremental import RecordStore
 from cropstar.schema import CELL_KEY
-from cropstar.sources.downloads import gather_small_files, stream_files, zero_byte_files
+from cropstar.sources.downloads import LISTING_DDL, Inbox, Listing, list_files
 from cropstar.sources.keyed_table import KeyedTable
+from cropstar.sources.tables import stream_parquet
+from cropstar.storage import make_folder, scratch_scope
 from cropstar.streaming.live_table import LiveTable, start
 
+_ARRIVALS_POLLED_EVERY = "1 second"
+
+
+def _note_arrivals(spark: SparkSession, inbox: Inbox, arrivals: str) -> None:
+    noted = spark.read.schema(LISTING_DDL).parquet(arrivals)
+    with scratch_scope(spark):
+        new = Listing.of(list_files(spark, inbox).join(noted, "stored_name", "left_anti"))
+        if new.n_files:
+            new.rows.write.parquet(arrivals, mode="append")
+
 
-def keep_cells(
-    spark: SparkSession, inbox: str, folder: str, every: str | None = None, files_per_batch: int = 100_000
-) -> LiveTable:
-    """The cells of all extracts in ``inbox``, where files must appear whole, by a rename or atomic upload.
+def keep_cells(spark: SparkSession, inbox: Inbox, folder: str, every: str | None = None) -> LiveTable:
+    """The cells of all extracts in ``inbox``, where files must get their ``.json`` name only once they are whole.
 
     Only cells with a changed record are worked out again. Bad files are reported in the log and in the
     ledger, and don't stop the stream.
     """
-    store = RecordStore(spark, folder)
+    store, arrivals = RecordStore(spark, folder), make_folder(spark, f"{folder}/arrivals")
     table = KeyedTable(spark, f"{folder}/table", CELL_KEY, pivot_measures(store.records.changes()).schema)
 
-    def apply(version: int, files: DataFrame) -> None:
-        arrived = store.unseen(version, zero_byte_files(spark, inbox)).unionByName(files)
-        store.add(version, gather_small_files(arrived, inbox))
+    def apply(version: int, arrived: DataFrame) -> None:
+        store.add(version, Listing.of(arrived), inbox)
         touched = store.records.changes(version).select(*CELL_KEY)
         table.upsert(version, draft_cells(store.records.read(matching=touched)), delete_where=~is_cell())
 
-    return LiveTable(start(stream_files(spark, inbox, files_per_batch), folder, apply, every), table)
+    _note_arrivals(spark, inbox, arrivals)
+    stream = stream_parquet(spark, arrivals, LISTING_DDL)
+    query = start(stream, folder, apply, every and _ARRIVALS_POLLED_EVERY, store.ledger, store.records, table)
+    if not every:
+        return LiveTable(query, table)
+    ticks = spark.readStream.format("rate").load()
+    watcher = start(ticks, f"{folder}/watcher", lambda *_: _note_arrivals(spark, inbox, arrivals), every)
+    return LiveTable(query, table, watcher)
