@@ -3,11 +3,13 @@
 Rules are named ``not_null:<column>``, ``width:<column>``, ``primary_key`` and ``foreign_key:<column>``.
 """
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cropstar.operators.skew import join_keys
 from cropstar.operators.staging import converted_columns
 from cropstar.operators.star import Star
 from cropstar.schema import DIMENSIONS, FACTS, STAR_TABLES, Table
@@ -21,12 +23,14 @@ def _field_rules(table: Table) -> dict[str, Column]:
     return required | {f"width:{f.name}": F.length(f.name) > f.width for f in table.fields if f.width}
 
 
-def _look_up_parents(rows: DataFrame, parents: dict[Table, DataFrame]) -> tuple[DataFrame, dict[str, Column]]:
+def _look_up_parents(
+    rows: DataFrame, parents: dict[Table, DataFrame], join: Callable[..., DataFrame] = DataFrame.join
+) -> tuple[DataFrame, dict[str, Column]]:
     """Join the distinct keys of each parent table to the rows, and state the foreign key rules."""
     rules = {}
     for table, keys in parents.items():
         (key,) = table.key
-        rows = rows.join(keys.select(key, F.lit(True).alias(f"_has_{key}")), key, "left")
+        rows = join(rows, keys.select(key, F.lit(True).alias(f"_has_{key}")), [key], "left")
         rules[f"foreign_key:{key}"] = F.col(key).isNotNull() & F.col(f"_has_{key}").isNull()
     return rows, rules
 
@@ -57,11 +61,12 @@ def count_violations(star: Star) -> DataFrame:
 
 def _judge(staged: DataFrame, table: Table, parents: dict[Table, DataFrame]) -> DataFrame:
     """Convert staged rows. Those that break a rule get its name in ``reasons`` and keep their text."""
-    rows = staged.select(*converted_columns(table), F.struct(*table.columns).alias("_text"))
+    # Keys may be null or repeated en masse, even in identical rows, so rows are stored with an id to spread them by.
+    extras = F.struct(*table.columns).alias("_text"), F.monotonically_increasing_id().alias("_row")
+    rows = materialize(staged.select(*converted_columns(table), *extras), "converted")
+    join = partial(join_keys, spread_by=["_row"])
     repeated = rows.groupBy(*table.key).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1)
-    # Stored, the few repeated keys are broadcast; if they are many, Spark can split the join's hot keys.
-    rows = rows.join(materialize(repeated, "repeated-keys"), list(table.key), "left")
-    rows, key_rules = _look_up_parents(rows, parents)
+    rows, key_rules = _look_up_parents(join(rows, repeated, table.key, "left"), parents, join)
     rules = _field_rules(table) | {"primary_key": F.col("_copies").isNotNull()} | key_rules
     reasons = F.nullif(F.concat_ws(",", *(F.when(broken, rule) for rule, broken in rules.items())), F.lit(""))
     text = F.when(F.col("reasons").isNotNull(), F.to_json("_text", {"ignoreNullFields": "false"}))

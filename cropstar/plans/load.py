@@ -12,13 +12,14 @@ from cropstar.operators.constraints import count_violations, split_delivery
 from cropstar.operators.staging import cast_delivery
 from cropstar.operators.star import Star
 from cropstar.session import in_parallel
-from cropstar.sources.star_csv import read_staging_csv
+from cropstar.sources.star_csv import StagedCsv, stage_delivery
 from cropstar.sources.warehouse import Warehouse
 from cropstar.storage import scratch_scope
 
 log = logging.getLogger(__name__)
 
 REJECTED_ROWS = "rejected_rows.parquet"
+RAGGED_RECORDS = "ragged_records.parquet"
 
 
 @dataclass(frozen=True)
@@ -47,20 +48,38 @@ def control_totals(star: Star) -> DataFrame:
     return star.row_counts().withColumnRenamed("tabela", "item").unionByName(per_year, allowMissingColumns=True)
 
 
-def full_refresh(spark: SparkSession, csv_folder: str, namespace: str, location: str | None = None) -> RefreshReport:
-    """Replace the warehouse by the star in a CSV folder. A single violation leaves it exactly as it was."""
-    warehouse = Warehouse(spark, namespace, location)
-    delivery = cast_delivery(read_staging_csv(spark, csv_folder))
-    broken = count_violations(delivery).where(F.col("violations") > 0).collect()
-    if not broken:
-        warehouse.replace(delivery)
-    report = RefreshReport({(table, rule): n for table, rule, n in broken}, control_totals(warehouse.star()))
-    for (table, rule), n in sorted(report.violations.items()):
+def full_refresh(
+    spark: SparkSession, csv_folder: str, namespace: str, location: str | None = None, buckets: int = 0
+) -> RefreshReport:
+    """Replace the warehouse by the star in a CSV folder. A single violation leaves it exactly as it was.
+
+    A record with too few or too many fields breaks the rule ``fields:short`` or ``fields:long``. The files are
+    parsed once, so the rows that are loaded are the very rows that were checked.
+    """
+    warehouse = Warehouse(spark, namespace, location, buckets)
+    with scratch_scope(spark):
+        staged = stage_delivery(spark, csv_folder)
+        delivery = cast_delivery(staged.star)
+        broken = {(table, f"fields:{status}"): n for (table, status), n in staged.ragged_counts.items()}
+        broken |= {(table, rule): n for table, rule, n in count_violations(delivery).collect() if n}
+        if not broken:
+            warehouse.replace(delivery)
+    report = RefreshReport(broken, control_totals(warehouse.star()))
+    for (table, rule), n in sorted(broken.items()):
         log.warning("%s rows of %s break %s.", n, table, rule)
     log.info("The delivery in %s was %s.", csv_folder, report.status)
     return report
 
 
+def stage_with_quarantine(spark: SparkSession, csv_folder: str, quarantine_folder: str) -> StagedCsv:
+    """Stage a delivery's CSV files as text, and write the ragged records whole to a Parquet table."""
+    staged = stage_delivery(spark, csv_folder)
+    staged.ragged.write.parquet(f"{quarantine_folder}/{RAGGED_RECORDS}", mode="overwrite")
+    for (table, status), n in staged.ragged_counts.items():
+        log.warning("%s records of %s are too %s, and were set aside.", n, table, status)
+    return staged
+
+
 def load_with_quarantine(staged: Star, warehouse: Warehouse, quarantine_folder: str) -> QuarantineReport:
     """Replace the warehouse by a staged delivery's sound rows, and write the others to a Parquet table."""
     with scratch_scope(staged.spark):
@@ -78,3 +97,13 @@ def load_with_quarantine(staged: Star, warehouse: Warehouse, quarantine_folder:
     report = QuarantineReport(dict(loaded), dict.fromkeys(dict(loaded), 0) | dict(set_aside))
     log.info("Loaded %s: %s", warehouse.namespace, report)
     return report
+
+
+def load_csv_with_quarantine(csv_folder: str, warehouse: Warehouse, quarantine_folder: str) -> QuarantineReport:
+    """Stage a delivery's CSV files and load its sound rows. Ragged records count among those set aside."""
+    with scratch_scope(warehouse.spark):
+        staged = stage_with_quarantine(warehouse.spark, csv_folder, quarantine_folder)
+        report = load_with_quarantine(staged.star, warehouse, quarantine_folder)
+    for (table, _), n in staged.ragged_counts.items():
+        report.rejected[table] += n
+    return report

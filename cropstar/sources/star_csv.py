@@ -4,22 +4,24 @@ Each table is ``<folder>/<table>.csv``: a single file, or a folder of part files
 have a header, quote as in RFC 4180, write null as an empty field and flags as ``True`` or ``False``.
 """
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cropstar.errors import RaggedCsvError
 from cropstar.operators.star import Star
-from cropstar.schema import STAR_TABLES
+from cropstar.schema import DIMENSIONS, FACTS, STAR_TABLES
 from cropstar.session import in_parallel
-from cropstar.storage import size_in_bytes
+from cropstar.sources.csv_records import read_records
+from cropstar.storage import materialize_measured
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 _KEEP_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
 
-# Below this size, splitting a table's files gains less than finding out whether they can be split.
-SPLIT_ABOVE_BYTES = 64 * 1024 * 1024
-
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> None:
     """Overwrite one CSV output."""
@@ -27,36 +29,71 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> None:
     rows.withColumns(flags).write.csv(f"{folder}/{name}.csv", mode="overwrite", **_DIALECT, **_KEEP_TEXT)
 
 
-def _may_span_lines(spark: SparkSession, path: str) -> bool:
-    """Whether a quoted field may hold a line break. If so, each file must be read whole by one task."""
-    if size_in_bytes(spark, path) <= SPLIT_ABOVE_BYTES:
-        return True
-    line = F.col("value")
-    leaves_quote_open = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
-    return not spark.read.text(path).where(leaves_quote_open).isEmpty()
+def write_star_csv(star: Star, folder: str) -> None:
+    """Overwrite the four CSV outputs of a typed or staged star."""
+    in_parallel(star.spark, (partial(write_csv, star[table], folder, table.name) for table in STAR_TABLES))
 
 
-def read_csv(spark: SparkSession, folder: str, name: str, schema: str, mode: str = "FAILFAST") -> DataFrame:
-    """Read one CSV output by column position. Empty fields are null."""
-    path = f"{folder}/{name}.csv"
-    return spark.read.csv(path, schema, mode=mode, multiLine=_may_span_lines(spark, path), **_DIALECT)
+@dataclass(frozen=True)
+class StagedCsv:
+    """The stored ``records`` of some tables (see ``read_records``), and the counts of each ragged (table, status)."""
 
+    records: DataFrame
+    ragged_counts: dict[tuple[str, str], int]
 
-def write_star_csv(star: Star, folder: str) -> None:
-    """Overwrite the four CSV outputs of a typed or staged star."""
-    in_parallel(star.spark, (partial(write_csv, star[table], folder, table.name) for table in STAR_TABLES))
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str, widths: Mapping[str, int]) -> "StagedCsv":
+        faults = [(name, status) for name in widths for status in ("short", "long")]
+        tallies = (F.count_if((F.col("status") == status) & (F.col("tabela") == name)) for name, status in faults)
+        records, counts = materialize_measured(read_records(spark, folder, widths), "csv", *tallies)
+        return cls(records, {fault: count for fault, count in zip(faults, counts) if count})
+
+    @property
+    def ragged(self) -> DataFrame:
+        """The records with too few or too many fields, whose values could land in the wrong columns."""
+        return self.records.where(F.col("status") != "ok")
+
+    @property
+    def star(self) -> Star:
+        """The other records as the star's tables of text."""
+        return Star.of(lambda table: self.table(table.name, table.text_ddl))
+
+    def table(self, name: str, schema: str) -> DataFrame:
+        """The sound records of one table by column position, cast to the schema. Empty fields are null."""
+        columns = (
+            F.nullif(F.col("fields")[position], F.lit("")).cast(field.dataType).alias(field.name)
+            for position, field in enumerate(StructType.fromDDL(schema))
+        )
+        return self.records.where((F.col("tabela") == name) & (F.col("status") == "ok")).select(*columns)
+
+    def checked(self) -> "StagedCsv":
+        """Fail if any record is ragged."""
+        for (name, status), count in self.ragged_counts.items():
+            raise RaggedCsvError(f"{count} records of {name}.csv are too {status}.")
+        return self
+
+
+def stage_delivery(spark: SparkSession, folder: str) -> StagedCsv:
+    """Parse the four tables of a delivery that is not trusted yet, once."""
+    return StagedCsv.read(spark, folder, {table.name: len(table.fields) for table in STAR_TABLES})
+
+
+def read_csv(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+    """Read one sound CSV output by column position. Empty fields are null."""
+    return StagedCsv.read(spark, folder, {name: len(StructType.fromDDL(schema))}).checked().table(name, schema)
+
+
+def read_facts_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed facts hold no text, so Spark's own source splits them by line. A line that doesn't fit fails the read."""
+    return spark.read.csv(f"{folder}/{FACTS.name}.csv", FACTS.ddl, mode="FAILFAST", **_DIALECT)
 
 
 def read_star_csv(spark: SparkSession, folder: str) -> Star:
-    """The star with its types. A value that doesn't fit its type fails the read."""
-    return Star.of(lambda table: read_csv(spark, folder, table.name, table.ddl))
+    """A sound star with its types."""
+    staged = StagedCsv.read(spark, folder, {table.name: len(table.fields) for table in DIMENSIONS}).checked()
+    return Star(*(staged.table(table.name, table.ddl) for table in DIMENSIONS), read_facts_csv(spark, folder))
 
 
 def read_flat_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The flat table of a sound star. Its names are never null, so an empty field was an empty name."""
     return read_star_csv(spark, folder).flat().fillna("", ["municipio", "uf", "produto"])
-
-
-def read_staging_csv(spark: SparkSession, folder: str) -> Star:
-    """The star as text, for files that are not trusted yet. Fields missing from a line are null."""
-    return Star.of(lambda table: read_csv(spark, folder, table.name, table.text_ddl, "PERMISSIVE"))
