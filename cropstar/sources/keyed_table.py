@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from cropstar.storage import finished_outputs
+from cropstar.sources.key_ranges import ranges_of
+from cropstar.storage import finished_outputs, materialize, remove_own_folder, scratch_scope
 
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# Parquet skips by pages, so a page is the least that looking up one key reads.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "parquet.page.row.count.limit": 500}
 
 
 class _Part(NamedTuple):
@@ -25,11 +27,11 @@ class KeyedTable:
     A version counts once its write has finished, and writing it again replaces it. With a micro-batch's id
     as the version, a batch that is replayed after a stop is therefore neither lost nor doubled.
 
-    ``sliced_by`` names key columns with few values, such as year and crop. Files are sorted by them, so that
-    looking up the keys of a batch reads only the slices that it touches.
+    ``clustered_by`` names key columns, those with few values first. Files are sorted by them, so that looking up
+    the keys of a batch reads only the pages around those keys.
 
     Every ``snapshot_every`` versions the whole table is written as a snapshot, which bounds the work of a
-    read. Subfolders numbered below the second newest snapshot are no longer read and may be expired.
+    read and lets ``expire`` remove what it supersedes.
     """
 
     def __init__(
@@ -38,15 +40,16 @@ class KeyedTable:
         folder: str,
         key: Sequence[str],
         schema: StructType | str,
-        sliced_by: Sequence[str] = (),
+        clustered_by: Sequence[str] = (),
         snapshot_every: int = 24,
     ):
         self.spark = spark
         self.folder = folder
         self.key = list(key)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.sliced_by = list(sliced_by)
+        self.clustered_by = list(clustered_by)
         self.snapshot_every = snapshot_every
+        self._own_parts: set[_Part] = set()
 
     def next_version(self) -> int:
         """The version after the latest finished one."""
@@ -59,10 +62,22 @@ class KeyedTable:
         if len(earlier) >= self.snapshot_every:
             self._write(_Part(version, "snapshot"), self._merge([*earlier, _Part(version)]), F.lit(False))
 
+    def expire(self) -> list[str]:
+        """Delete the superseded subfolders that this object has written, and return those that earlier runs left.
+
+        A subfolder is superseded once two snapshots have followed it, so a running read or a replay never needs it.
+        """
+        parts = self._parts()
+        snapshots = [part.version for part in parts if part.kind == "snapshot"]
+        superseded = {part for part in parts if len(snapshots) > 1 and part.version < snapshots[-2]}
+        for part in superseded & self._own_parts:
+            remove_own_folder(self.spark, self._path(part))
+        return sorted(map(self._path, superseded - self._own_parts))
+
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, now or as they were before a version.
 
-        ``matching`` has some of the key columns, those of ``sliced_by`` among them, and limits the read to its
+        ``matching`` has some of the key columns, those of ``clustered_by`` among them, and limits the read to its
         values before versions are merged.
         """
         return self._merge(self._live_parts(before), matching)
@@ -74,24 +89,25 @@ class KeyedTable:
     def _path(self, part: _Part) -> str:
         return f"{self.folder}/{part.version:010d}-{part.kind}"
 
+    def _parts(self) -> list[_Part]:
+        names = (name.split("-") for name in finished_outputs(self.spark, self.folder))
+        return [_Part(int(number), kind) for number, kind in names]
+
     def _live_parts(self, before: int | None = None) -> list[_Part]:
         """The latest snapshot and the changes after it."""
-        parts = []
-        for name in finished_outputs(self.spark, self.folder):
-            number, kind = name.split("-")
-            if before is not None and int(number) >= before:
-                break
-            if kind == "snapshot":
-                parts.clear()
-            parts.append(_Part(int(number), kind))
-        return parts
+        parts = [part for part in self._parts() if before is None or part.version < before]
+        return parts[max((place for place, part in enumerate(parts) if part.kind == "snapshot"), default=0) :]
 
     def _write(self, part: _Part, rows: DataFrame, deleted: Column) -> None:
         stamps = (F.lit(part.version).cast("bigint").alias("_version"), deleted.alias("_deleted"))
         stamped = rows.select(*self.schema.names, *stamps)
-        if self.sliced_by:
-            stamped = stamped.sortWithinPartitions(self.sliced_by)
-        stamped.write.option(_MARK_SUCCESS, True).parquet(self._path(part), mode="overwrite")
+        with scratch_scope(self.spark):
+            if self.clustered_by:
+                # The rows are stored first, because finding the ranges reads them a second time.
+                order = dict.fromkeys([*self.clustered_by, *self.key])
+                stamped = materialize(stamped, "unsorted").repartitionByRange(*order).sortWithinPartitions(*order)
+            stamped.write.options(**_WRITE_OPTIONS).parquet(self._path(part), mode="overwrite")
+        self._own_parts.add(part)
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         stamps = [StructField("_version", LongType()), StructField("_deleted", BooleanType())]
@@ -102,10 +118,8 @@ class KeyedTable:
         return self.spark.read.schema(schema).parquet(*map(self._path, parts))
 
     def _restrict(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
-        if self.sliced_by:
-            touched = matching.agg(*map(F.collect_set, self.sliced_by)).first()
-            for name, values in zip(self.sliced_by, touched):
-                rows = rows.where(F.col(name).isin(values))
+        if self.clustered_by:
+            rows = rows.where(ranges_of(matching.select(*self.clustered_by)))
         return rows.join(matching, matching.columns, "left_semi")
 
     def _merge(self, parts: list[_Part], matching: DataFrame | None = None) -> DataFrame:

@@ -7,9 +7,9 @@ from cropstar.functions.arithmetic import ratio, total
 from cropstar.operators.cleaning import first_delivered, usable_records
 from cropstar.operators.ordering import running_totals
 from cropstar.operators.skew import salted_join
-from cropstar.schema import AMOUNT, CELL_KEY, HARVESTED, PLANTED, RECORD_KEY, SLICE_KEY, TONNES, TOTAL
+from cropstar.schema import AMOUNT, CELL_KEY, CELL_ORDER, HARVESTED, PLANTED, RECORD_KEY, TONNES, TOTAL
 from cropstar.sources.keyed_table import KeyedTable
-from cropstar.storage import materialize
+from cropstar.storage import materialize, scratch_folder
 from cropstar.streaming.live_table import LiveTable, start
 
 # File and position identify a record. The cell is in the key so that a read can be limited to some cells.
@@ -54,8 +54,8 @@ def keep_area_alerts(records: DataFrame, folder: str, every: str | None = None)
     """The ``area_alerts`` of the records so far. Late records can raise an alert, or withdraw one."""
     spark = records.sparkSession
     areas = _known(records, PLANTED, HARVESTED).select(*_KEY, "campo", "fetched_at", "valor")
-    history = KeyedTable(spark, f"{folder}/areas", _KEY, areas.schema, SLICE_KEY)
-    table = KeyedTable(spark, f"{folder}/table", _KEY, _AREA_ALERT_DDL)
+    history = KeyedTable(spark, f"{folder}/areas", _KEY, areas.schema, CELL_ORDER)
+    table = KeyedTable(spark, f"{folder}/table", _KEY, _AREA_ALERT_DDL, CELL_ORDER)
 
     def apply(version: int, batch: DataFrame) -> None:
         history.upsert(version, batch.distinct())
@@ -64,25 +64,27 @@ def keep_area_alerts(records: DataFrame, folder: str, every: str | None = None)
         before = table.read(before=version, matching=touched).select(*_KEY)
         table.upsert(version, now.join(before, list(_KEY), "full"), delete_where=F.col("raised").isNull())
 
-    return LiveTable(start(areas, folder, apply, every), table)
+    return LiveTable(start(areas, folder, apply, every, history, table), table)
 
 
 def keep_warehouse_drift(records: DataFrame, flat: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """The incoming records whose tonnes differ from those that the flat star holds for their harvest."""
-    stored = flat.groupBy(F.col("cod_municipio").alias("cod_local"), "ano", "produto").agg(
-        total(TONNES).alias("stored_t")
-    )
-    stored = materialize(stored.dropna(), "stored-tonnes")
+    spark = records.sparkSession
+    harvests = flat.withColumnRenamed("cod_municipio", "cod_local").groupBy(*CELL_KEY)
+    summed = harvests.agg(total(TONNES).alias("stored_t")).dropna()
+    stored = KeyedTable(spark, scratch_folder(spark, "tonnes"), CELL_KEY, summed.schema, CELL_ORDER)
+    stored.upsert(0, summed)
     tonnes = _known(records, TONNES).select(*_KEY, F.col("valor").alias("incoming_t"))
-    table = KeyedTable(records.sparkSession, f"{folder}/table", RECORD_KEY, _DRIFT_DDL)
+    table = KeyedTable(spark, f"{folder}/table", RECORD_KEY, _DRIFT_DDL)
     difference = F.col("incoming_t") - F.col("stored_t")
 
     def apply(version: int, batch: DataFrame) -> None:
+        incoming = materialize(batch.distinct(), "incoming-tonnes")
         flagged = (
-            salted_join(materialize(batch.distinct(), "incoming-tonnes"), stored, CELL_KEY, RECORD_KEY)
+            salted_join(incoming, stored.read(matching=incoming.select(*CELL_KEY).distinct()), CELL_KEY, RECORD_KEY)
             .where(difference != 0)
             .withColumn("rel_diff", ratio(difference, F.abs("stored_t")))
         )
         table.upsert(version, flagged)
 
-    return LiveTable(start(tonnes, folder, apply, every), table)
+    return LiveTable(start(tonnes, folder, apply, every, table), table)

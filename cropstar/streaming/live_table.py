@@ -12,32 +12,46 @@ from cropstar.storage import scratch_scope
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A running stream and the table that it keeps current."""
+    """A running stream, the table that it keeps current, and possibly a second stream that feeds the first."""
 
     query: StreamingQuery
     table: KeyedTable
+    feeder: StreamingQuery | None = None
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch, without the columns that only its upkeep needs."""
         rows = self.table.read()
         return rows.drop(*(name for name in rows.columns if name.startswith("_")))
 
+    def stop(self) -> None:
+        """Stop the streams. A later start goes on where they were."""
+        for query in filter(None, (self.feeder, self.query)):
+            query.stop()
+
     def finish(self) -> DataFrame:
-        """Wait until the stream has ended, and read the table."""
-        self.query.awaitTermination()
+        """Wait until the stream has ended, and read the table. If it or its feeder fails, that error is raised."""
+        try:
+            while not any(query.awaitTermination(1) for query in filter(None, (self.query, self.feeder))):
+                continue
+        finally:
+            self.stop()
         return self.read()
 
 
-def start(stream: DataFrame, folder: str, apply: Callable[[int, DataFrame], None], every: str | None) -> StreamingQuery:
+def start(
+    stream: DataFrame, folder: str, apply: Callable[[int, DataFrame], None], every: str | None, *tables: KeyedTable
+) -> StreamingQuery:
     """Start calling ``apply(version, batch)``. After a stop, the unfinished batch comes again.
 
     With ``every``, such as ``"10 minutes"``, the stream runs until it is stopped. Without, it ends when it
-    has caught up, which suits a scheduled job.
+    has caught up, which suits a scheduled job. After each batch, superseded versions of the ``tables`` are expired.
     """
 
     def on_batch(batch: DataFrame, version: int) -> None:
         with scratch_scope(stream.sparkSession):
             apply(version, batch)
+        for table in tables:
+            table.expire()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
@@ -47,4 +61,4 @@ def start(stream: DataFrame, folder: str, apply: Callable[[int, DataFrame], None
 def keep_rows(aggregate: DataFrame, key: Sequence[str], folder: str, every: str | None) -> LiveTable:
     """Store a streaming aggregate by upserting the rows that each batch changes."""
     table = KeyedTable(aggregate.sparkSession, f"{folder}/table", key, aggregate.schema)
-    return LiveTable(start(aggregate, folder, table.upsert, every), table)
+    return LiveTable(start(aggregate, folder, table.upsert, every, table), table)

@@ -12,7 +12,7 @@ from cropstar.functions.bitmaps import count_positions, position_word
 from cropstar.functions.dates import utc_day
 from cropstar.operators.cells import draft_cells
 from cropstar.operators.cleaning import is_usable, last_fetched, type_records, usable_records
-from cropstar.schema import CELL_KEY, FIGURE_KEY, MEASURES, RECORD_KEY, TOTAL_NAMES
+from cropstar.schema import CELL_KEY, CELL_ORDER, FIGURE_KEY, MEASURES, RECORD_KEY, TOTAL_NAMES
 from cropstar.streaming.live_table import LiveTable, keep_rows
 from cropstar.streaming.totals import ROW_COUNT, Sums, keep_totals
 
@@ -44,7 +44,7 @@ def keep_state_totals(records: DataFrame, folder: str, every: str | None = None)
     cells = draft_cells(usable_records(records).where(F.col("uf").isNotNull()))
     derived = {"n_cells": F.col(ROW_COUNT), "rendimento_t_ha": ratio("producao_t", "colhida_ha")}
     sums = Sums(["uf", "produto", "ano"], list(TOTAL_NAMES.values()), derived)
-    return keep_totals(cells.withColumnsRenamed(TOTAL_NAMES), CELL_KEY, sums, folder, every)
+    return keep_totals(cells.withColumnsRenamed(TOTAL_NAMES), CELL_KEY, CELL_ORDER, sums, folder, every)
 
 
 def keep_daily_quality(records: DataFrame, folder: str, every: str | None = None) -> LiveTable:
@@ -66,4 +66,4 @@ def keep_daily_quality(records: DataFrame, folder: str, every: str | None = None
         .groupBy(*key)
         .agg(*(count_positions(F.when(belongs, position)).alias(name) for name, belongs in classes.items()))
     )
-    return keep_totals(words, key, Sums(["fetch_day"], list(classes)), folder, every)
+    return keep_totals(words, key, ["fetch_day"], Sums(["fetch_day"], list(classes)), folder, every)

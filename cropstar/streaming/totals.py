@@ -47,11 +47,13 @@ class Sums:
         )
 
 
-def keep_totals(aggregate: DataFrame, key: Sequence[str], sums: Sums, folder: str, every: str | None) -> LiveTable:
+def keep_totals(
+    aggregate: DataFrame, key: Sequence[str], clustered_by: Sequence[str], sums: Sums, folder: str, every: str | None
+) -> LiveTable:
     """Keep ``sums`` current: each batch adds the rows that it changed and takes their previous versions out."""
     spark = aggregate.sparkSession
     rows = aggregate.select(*(name for name in aggregate.columns if name in (*key, *sums.by, *sums.amounts)))
-    details = KeyedTable(spark, f"{folder}/details", key, rows.schema, [name for name in sums.by if name in key])
+    details = KeyedTable(spark, f"{folder}/details", key, rows.schema, clustered_by)
     totals = KeyedTable(spark, f"{folder}/table", sums.by, sums.of(rows).withColumns(sums.derived).schema)
 
     def apply(version: int, batch: DataFrame) -> None:
@@ -61,4 +63,4 @@ def keep_totals(aggregate: DataFrame, key: Sequence[str], sums: Sums, folder: st
         updated = sums.updated(totals.read(before=version), added, removed)
         totals.upsert(version, updated, delete_where=F.col(ROW_COUNT) == 0)
 
-    return LiveTable(start(rows, folder, apply, every), totals)
+    return LiveTable(start(rows, folder, apply, every, details, totals), totals)
