@@ -8,21 +8,22 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cropstar.functions.arithmetic import excess_over_share, ratio, total, total_or_zero
-from cropstar.models.kernels import fit_centres
+from cropstar.models.kernels import fit_centres, nearest_centres
 from cropstar.models.neighbours import NeighbourSearch
 from cropstar.operators.skew import salted_join
 from cropstar.schema import PLANTED, SERIES_KEY
 from cropstar.storage import materialize
 
-_SEED_SAMPLE = 5_000
-_SEED_ATTEMPTS = 16
-_ATTEMPT_DDL = "cost double, attempt int, centres array<array<double>>"
-_MAX_PASSES = 20
+_SEED_ROUNDS = 3
+_SEEDS_PER_ROUND = 100
+_SEED_ATTEMPTS = 32
 _CONVERGED = 1e-3
+# A squared distance that rounding alone can cause.
+_SAME_MIX = 1e-18
 
 
 def crop_combinations(flat: DataFrame, min_support: float = 0.05) -> DataFrame:
@@ -67,25 +68,40 @@ def _squared_distance(left: Column, right: Column) -> Column:
 
 def _assign(mixes: DataFrame, centres: list[list[float]]) -> DataFrame:
     """Add the nearest centre's index as ``cluster``, and the squared distance to it as ``cost``."""
-    costs = F.transform(
-        _vectors(centres),
-        lambda centre, index: F.struct(_squared_distance(F.col("mix"), centre).alias("cost"), index.alias("cluster")),
-    )
-    return mixes.withColumn("nearest", F.array_min(costs)).select(*mixes.columns, "nearest.*")
-
-
-def _starting_centres(mixes: DataFrame, k: int, seed: int) -> list[list[float]]:
-    """The best centres of several k-means runs on a sample whose size doesn't grow with the data."""
-    ticket = F.pmod(F.xxhash64(F.lit(seed), "cod_municipio"), F.lit(max(mixes.count(), 1)))
-    best = (
-        mixes.where(ticket < _SEED_SAMPLE)
-        .select("cod_municipio", "mix", F.explode(F.lit(list(range(_SEED_ATTEMPTS)))).alias("attempt"))
-        .groupBy("attempt")
-        .applyInPandas(lambda sample: fit_centres(sample, k, seed), _ATTEMPT_DDL)
-        .orderBy("cost", "attempt")
-        .first()
-    )
-    return best.centres if best else []
+    nearest = F.pandas_udf(lambda batch: nearest_centres(batch, np.array(centres)), "cluster int, cost double")
+    return mixes.withColumn("nearest", nearest("mix")).select(*mixes.columns, "nearest.*")
+
+
+def _summaries(assigned: DataFrame, n_crops: int) -> list[Row]:
+    """Each cluster's ``mean`` mix, number ``n`` of places and ``cost``, and the cost of its ``farthest`` place."""
+    # Rounding hides the order in which the tasks' sums were added.
+    mean = F.array(*(F.round(F.avg(F.col("mix")[index]), 11) for index in range(n_crops))).alias("mean")
+    figures = F.count("*").alias("n"), F.sum("cost").alias("cost"), F.max("cost").alias("farthest")
+    return sorted(assigned.groupBy("cluster").agg(mean, *figures).collect())
+
+
+def _draw(assigned: DataFrame, count: int, *seeds: int) -> list[list[float]]:
+    """The distinct mixes of ``count`` places, each drawn with a chance in proportion to its ``cost``."""
+    uniform = (F.pmod(F.xxhash64(*map(F.lit, seeds), "cod_municipio"), F.lit(2**52)) + 0.5) / 2**52
+    drawn = assigned.orderBy((F.col("cost") / -F.log(uniform)).desc(), "cod_municipio").take(count)
+    return [list(mix) for mix in dict.fromkeys(tuple(row.mix) for row in drawn if row.cost > _SAME_MIX)]
+
+
+def _starting_centres(mixes: DataFrame, n_crops: int, k: int, seed: int) -> list[list[float]]:
+    """Seeding by k-means|| (Bahmani and others, 2012), in which every place takes part.
+
+    Each round draws candidates where the earlier ones are far away, so a rare profile is found however many places
+    share a common one. The candidates' groups, weighted by their size, are then clustered several times.
+    """
+    candidates = _draw(mixes.withColumn("cost", F.lit(1.0)), _SEEDS_PER_ROUND, seed)
+    if not candidates:
+        return []
+    for round_number in range(1, _SEED_ROUNDS):
+        candidates = candidates + _draw(_assign(mixes, candidates), _SEEDS_PER_ROUND, seed, round_number)
+    groups = _summaries(_assign(mixes, candidates), n_crops)
+    points, weights = np.array([row.mean for row in groups]), np.array([row.n for row in groups])
+    attempts = (fit_centres(points, weights, k, [seed, attempt]) for attempt in range(_SEED_ATTEMPTS))
+    return min(attempts, key=lambda attempt: attempt[0])[1].tolist()
 
 
 @dataclass(frozen=True)
@@ -99,34 +115,30 @@ class Profiles:
 def cluster_crop_mixes(flat: DataFrame, k: int = 6, seed: int = 42) -> Profiles:
     """Group the places into at most ``k`` farming profiles by k-means on their mixes.
 
-    Lloyd's passes run over all places. Starting them from centres that were tuned on a sample avoids poor
-    local optima and leaves only one or two such passes. The groups don't depend on the partitioning.
+    Lloyd's passes run over all places until they gain next to nothing. A cluster that is left empty is seeded again,
+    so there are fewer than ``k`` only if there are fewer distinct mixes. The groups don't depend on the partitioning.
     """
     mixes, crops = crop_mixes(flat)
-    mean_mix = F.array(*(F.avg(F.col("mix")[index]) for index in range(len(crops)))).cast("array<double>")
-    means = _starting_centres(mixes, k, seed)
-    for _ in range(_MAX_PASSES):
-        centres, means = means, list(means)
+    centres = _starting_centres(mixes, len(crops), k, seed)
+    while True:
         assigned = _assign(mixes, centres)
-        summary = assigned.groupBy("cluster").agg(
-            mean_mix.alias("mean"), F.count("*").alias("n"), F.sum("cost").alias("cost")
-        )
-        clusters = summary.collect()
-        for row in clusters:
-            means[row.cluster] = row.mean
+        clusters = _summaries(assigned, len(crops))
         gain = sum(row.n * np.sum(np.subtract(row.mean, centres[row.cluster]) ** 2) for row in clusters)
-        if gain <= _CONVERGED * sum(row.cost for row in clusters) + 1e-12:
+        none_empty, centres = len(clusters) == len(centres), [row.mean for row in clusters]
+        if len(clusters) < k and any(row.farthest > _SAME_MIX for row in clusters):
+            centres = centres + _draw(_assign(mixes, centres), k - len(clusters), seed)
+        elif none_empty and gain <= sum(_CONVERGED * row.cost + _SAME_MIX * row.n for row in clusters):
             break
-    distance = F.sqrt(_squared_distance(F.col("mix"), F.get(_vectors(means), "cluster")))
-    shares = F.map_from_arrays(F.lit(crops).cast("array<string>"), "mean")
+    distance = F.sqrt(_squared_distance(F.col("mix"), F.get(_vectors(centres), "cluster")))
+    shares = [(cluster, *share) for cluster, mean in enumerate(centres) for share in zip(crops, mean)]
     return Profiles(
         members=assigned.select("cod_municipio", "plantada_ha", "cluster", distance.alias("distance")),
-        mean_mixes=summary.select("cluster", F.explode(shares).alias("produto", "share")),
+        mean_mixes=flat.sparkSession.createDataFrame(shares, "cluster int, produto string, share double"),
     )
 
 
-def peer_municipalities(flat: DataFrame, n_peers: int = 5, reach: float = 0.5) -> DataFrame:
-    """For every code, the other codes with the nearest mixes. See ``NeighbourSearch`` for ``reach``.
+def peer_municipalities(flat: DataFrame, n_peers: int = 5, reach: float = 1.0) -> DataFrame:
+    """For every code, the other codes with the nearest mixes: exactly, at any size, unless ``reach`` is lowered.
 
     Any number of places may share one mix, such as all that grow only soy. Each distinct mix is searched
     once, and its first few codes answer for it: no place could need more peers at the same distance.

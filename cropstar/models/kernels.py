@@ -1,15 +1,11 @@
 """The NumPy steps that run inside Spark tasks, each on a group of bounded size."""
 
-import sys
-
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 
-# Tasks then carry these functions with them, and executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from cropstar.session import ship_with_tasks
 
-_MAX_STEPS = 10_000
+ship_with_tasks(__name__)
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
@@ -28,12 +24,17 @@ def fit_huber_line(bins: pd.DataFrame, threshold: float) -> pd.DataFrame:
     base_year = bins.ano.min()
     design = np.column_stack([np.ones(len(bins)), bins.ano - base_year])
     y, counts = bins.y.to_numpy(), bins.n.to_numpy()
-    weights, line = counts, np.full(2, np.inf)
-    for _ in range(_MAX_STEPS):
+    weights, line, loss, step = counts, np.full(2, np.inf), np.inf, np.inf
+    while step >= 1e-12:
         previous, line = line, np.linalg.solve((design.T * weights) @ design, design.T @ (weights * y))
-        if np.abs(line - previous).max() < 1e-12:
+        errors = np.abs(y - design @ line)
+        small = np.minimum(errors, threshold)
+        new_loss, new_step = counts @ (small * (errors - small / 2)), np.abs(line - previous).max()
+        # Every step lowers the loss. If neither it nor the step gets any smaller, only rounding is left.
+        if not (new_loss < loss or new_step < step):
             break
-        weights = counts * threshold / np.maximum(np.abs(y - design @ line), threshold)
+        loss, step = min(loss, new_loss), min(step, new_step)
+        weights = counts * threshold / np.maximum(errors, threshold)
     return bins[["produto"]].head(1).assign(base_year=base_year, level=line[0], growth=line[1])
 
 
@@ -46,25 +47,28 @@ def solve_year_effects(equations: pd.DataFrame, years: list[int]) -> pd.DataFram
     return equations[["produto", "ano"]].assign(year_effect=effects)
 
 
-def fit_centres(sample: pd.DataFrame, k: int, seed: int) -> pd.DataFrame:
-    """One converged k-means++ run over a sample of mixes; ``attempt`` varies its random start."""
-    attempt = sample.attempt.iloc[0]
-    points = _matrix(sample.sort_values("cod_municipio").mix)
-    random = np.random.default_rng([seed, attempt])
-    centres = random.choice(points, 1)
-    while len(centres) < k:
-        gaps = ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
-        if not gaps.any():
-            break
+def nearest_centres(mixes: pd.Series, centres: np.ndarray) -> pd.DataFrame:
+    """For each mix, the index of the nearest centre as ``cluster``, and the squared distance to it as ``cost``."""
+    points = _matrix(mixes)
+    # Worked out row by row, so that equal mixes get equal results whatever else is in their batch.
+    costs = np.stack([np.einsum("ij,ij->i", gaps := points - centre, gaps) for centre in centres])
+    return pd.DataFrame({"cluster": costs.argmin(axis=0), "cost": costs.min(axis=0)})
+
+
+def fit_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: list[int]) -> tuple[float, np.ndarray]:
+    """The cost and centres of one converged k-means++ run over weighted points."""
+    random = np.random.default_rng(seed)
+    centres = random.choice(points, 1, p=weights / weights.sum())
+    while len(centres) < k and (gaps := weights * ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1)).any():
         centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
     cost = np.inf
-    for _ in range(_MAX_STEPS):
+    while True:
         distances = _squared_distances(points, centres)
-        previous, cost, nearest = cost, distances.min(axis=1).sum(), distances.argmin(axis=1)
-        if cost >= previous * (1 - 1e-6):
-            break
-        centres = np.stack([points[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)])
-    return pd.DataFrame({"cost": [cost], "attempt": [attempt], "centres": [centres.tolist()]})
+        previous, cost, nearest = cost, weights @ distances.min(axis=1), distances.argmin(axis=1)
+        if cost >= previous:
+            return cost, centres
+        members = (nearest == cluster for cluster in np.unique(nearest))
+        centres = np.stack([np.average(points[each], axis=0, weights=weights[each]) for each in members])
 
 
 def route_to_pivots(points: pd.DataFrame, pivots: pd.DataFrame, k: int, reach: float) -> pd.DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cropstar.models.kernels import nearest_members, route_to_pivots
+from cropstar.operators.skew import join_keys
 from cropstar.storage import materialize
 
 _NEIGHBOUR_DDL = "id bigint, neighbour bigint, distance double"
@@ -26,6 +27,11 @@ def _in_root_cell(points: DataFrame) -> DataFrame:
     return materialize(points.withColumn("cell", F.lit(0).cast("bigint")), "points")
 
 
+def _join_cells(points: DataFrame, cells: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on the cell without gathering one in a task: the root cell holds every point."""
+    return join_keys(points, cells, ["cell"], how, spread_by=["id"])
+
+
 @dataclass(frozen=True)
 class NeighbourSearch:
     """Finds each point's ``k`` nearest points, itself included.
@@ -69,22 +75,23 @@ class NeighbourSearch:
                 return members, levels
             wanted = F.least(F.ceil(size / self.typical_cell), F.lit(self.most_pivots))
             drawn = F.pmod(F.xxhash64(F.lit(len(levels)), "id"), size) < wanted
-            levels.append(materialize(members.join(crowded, "cell").where(drawn), "pivots"))
+            levels.append(materialize(_join_cells(members, crowded).where(drawn), "pivots"))
             members = self._descend(members, levels[-1])
         raise ValueError("A cell cannot be cut, so its points are not distinct.")
 
     def _descend(self, points: DataFrame, pivots: DataFrame) -> DataFrame:
         """Move the points in cells that have pivots on to the cells of those pivots."""
         moved = self._per_cell(points, pivots, partial(route_to_pivots, k=self.k, reach=self.reach), points.schema)
-        return materialize(moved.unionByName(points.join(pivots, "cell", "left_anti")), "points")
+        staying = _join_cells(points, pivots.select("cell").distinct(), "left_anti")
+        return materialize(moved.unionByName(staying), "points")
 
     def _per_cell(self, points: DataFrame, others: DataFrame, kernel: Callable, schema: StructType | str) -> DataFrame:
         """Run ``kernel(points, others)`` for each shard of each cell that has both."""
         shards = points.groupBy("cell").agg(F.ceil(F.count("*") / self.shard).alias("shards"))
-        shards = materialize(shards.join(others, "cell", "left_semi"), "shards")
+        shards = materialize(shards.join(others.select("cell").distinct(), "cell", "left_semi"), "shards")
 
         def sharded(rows: DataFrame, shard: Column) -> GroupedData:
-            rows = rows.join(shards, "cell").withColumn("shard", shard).drop("shards")
+            rows = _join_cells(rows, shards).withColumn("shard", shard).drop("shards")
             # Both sides may come from one table; fresh columns let Spark tell them apart.
             return rows.toDF(*rows.columns).groupBy("cell", "shard")
 
