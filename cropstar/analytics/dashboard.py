@@ -21,14 +21,21 @@ def _sum_of_subtotals() -> list[Column]:
     return [F.sum("n_rows").alias("n_rows"), *(total(name).alias(name) for name in TOTAL_NAMES.values())]
 
 
+def fact_counts() -> list[Column]:
+    """Aggregates: the number of ``facts``, and of those whose tonnes are ``unknown``."""
+    return [F.count("*").alias("facts"), F.count_if(F.col(TONNES).isNull()).alias("unknown")]
+
+
 def coverage(flat: DataFrame) -> DataFrame:
     """One row that sizes up the base: facts, names, codes, crops, years and the share of unknown tonnes."""
     place, slice_ = ["cod_municipio", "municipio"], ["produto", "ano"]
     # Four distinct counts would copy every fact five times; this reduces the facts with only two copies.
-    groups = flat.groupingSets([place, slice_], *place, *slice_).agg(
-        F.count("*").alias("facts"), F.count_if(F.col(TONNES).isNull()).alias("unknown")
-    )
-    facts, unknown = (F.sum(F.when(F.col("ano").isNotNull(), F.col(name))) for name in ("facts", "unknown"))
+    return coverage_of_groups(flat.groupingSets([place, slice_], *place, *slice_).agg(*fact_counts()))
+
+
+def coverage_of_groups(groups: DataFrame) -> DataFrame:
+    """The ``coverage`` from the ``fact_counts`` of two grouping sets: one with the place, one with crop and year."""
+    facts, unknown = (F.sum(F.when(F.col("produto").isNotNull(), F.col(name))) for name in ("facts", "unknown"))
     return groups.agg(
         F.coalesce(facts, F.lit(0)).alias("n_rows"),
         F.count_distinct("municipio").alias("n_municipalities"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cropstar.analytics.area_loss import worst_area_loss
 from cropstar.analytics.concentration import production_concentration
-from cropstar.analytics.dashboard import coverage
+from cropstar.analytics.dashboard import coverage_of_groups, fact_counts
 from cropstar.analytics.prices import price_change
 from cropstar.analytics.productivity import yield_extremes
 from cropstar.functions.arithmetic import percent, total
@@ -24,9 +24,9 @@ def _sentence(source: DataFrame, template: str, *figures: Column) -> DataFrame:
     return quoted.withColumn("text", F.format_string(template, *(F.col("figures")[i] for i in range(len(figures)))))
 
 
-def _coverage(flat: DataFrame) -> DataFrame:
+def _coverage(groups: DataFrame) -> DataFrame:
     return _sentence(
-        coverage(flat),
+        coverage_of_groups(groups),
         "The base holds %s facts from %s municipalities, for %s crops and %s years. "
         "Tonnes are unknown, and not counted as zero, in %s of them.",
         format_number_br(F.col("n_rows")),
@@ -94,13 +94,14 @@ def state_findings(flat: DataFrame) -> DataFrame:
 
     A finding for which the data are too thin has the status ``skipped``, and the others still appear.
     """
-    flat = materialize(flat.select("cod_municipio", "municipio", "uf", "produto", "ano", *MEASURES), "flat")
-    # Three findings need nothing finer than this, so they share one pass over the facts.
-    by_state = flat.groupBy("uf", "produto", "ano").agg(*(total(name).alias(name) for name in MEASURES))
-    by_state = materialize(by_state, "state-totals")
+    # No finding needs anything finer than these two summaries, so the facts are read once and never stored.
+    place, state_and_crop = ["cod_municipio", "municipio"], ["uf", "produto"]
+    groups = flat.groupingSets([[*place, "ano"], [*state_and_crop, "ano"]], *place, *state_and_crop, "ano")
+    groups = materialize(groups.agg(*fact_counts(), *(total(name).alias(name) for name in MEASURES)), "summaries")
+    by_place, by_state = groups.where("produto IS NULL"), groups.where("produto IS NOT NULL")
     wordings = {
-        "coverage": partial(_coverage, flat),
-        "concentration": partial(_concentration, flat),
+        "coverage": partial(_coverage, groups),
+        "concentration": partial(_concentration, by_place),
         "yield": partial(_yield, by_state),
         "loss": partial(_loss, by_state),
         "price": partial(_price, by_state),

@@ -10,7 +10,7 @@ from cropstar.errors import NoDataError
 from cropstar.functions.geography import derive_state
 from cropstar.operators.cleaning import NOTHING_USABLE, first_delivered, usable_records
 from cropstar.schema import AMOUNT, AREA_FLAG, CELL_KEY, FACT_VALUES, HARVESTED, LOST_AREA, MEASURES, PLANTED
-from cropstar.storage import materialize
+from cropstar.storage import materialize_measured
 
 CELL_COLUMNS = (*CELL_KEY, "municipio", "uf", *FACT_VALUES)
 
@@ -36,8 +36,13 @@ def draft_cells(typed: DataFrame, campos: Sequence[str] = MEASURES) -> DataFrame
     values = {measure: F.when(record.municipio.isNotNull(), record.valor) for measure, record in records.items()}
     name = F.greatest(*(record.municipio for record in records.values()))
     drafts = kept.withColumns({"municipio": name, "uf": derive_state(F.col("cod_local")), **values})
+    return with_area_loss(drafts)
+
+
+def with_area_loss(harvests: DataFrame) -> DataFrame:
+    """Add the lost area to one decimal, and a flag for harvesting more than was planted."""
     lost = F.col(PLANTED) - F.col(HARVESTED)
-    return drafts.withColumns({LOST_AREA: F.bround(lost, 1).try_cast(AMOUNT), AREA_FLAG: lost < 0})
+    return harvests.withColumns({LOST_AREA: F.bround(lost, 1).try_cast(AMOUNT), AREA_FLAG: lost < 0})
 
 
 def is_cell() -> Column:
@@ -57,24 +62,34 @@ def cells_of(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CheckedCells:
-    """Stored cells, of which there is at least one, and the counts that led to them."""
+    """Stored ``draft_cells``, of which at least one is a cell, with their counts and what they are about."""
 
-    rows: DataFrame
+    drafts: DataFrame
     clean_rows: int
     cells: int
     flagged_cells: int
+    variables: list[str]
+    crops: list[str]
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.drafts.where(is_cell()).select(*CELL_COLUMNS)
 
 
 def checked_cells(records: DataFrame) -> CheckedCells:
     """Clean and pivot the records once. Fails if no clean row or no cell, and so no crop, remains."""
-    figures = sum(kept_record(measure).isNotNull().cast("int") for measure in MEASURES)
-    drafts = draft_cells(usable_records(records)).select(*CELL_COLUMNS, figures.alias("figures"))
-    drafts = materialize(drafts, "cells")
-    clean_rows, cells, flagged = drafts.agg(
-        F.sum("figures"), F.count_if(is_cell()), F.count_if(is_cell() & F.col(AREA_FLAG))
-    ).first()
-    if not clean_rows:
+    origins = (kept_record(name).dropFields("src_pos", "valor").alias(f"kept_{name}") for name in MEASURES)
+    drafts, (cells, flagged, crops, *figures) = materialize_measured(
+        draft_cells(usable_records(records)).select(*CELL_COLUMNS, *origins),
+        "cells",
+        F.count_if(is_cell()),
+        F.count_if(is_cell() & F.col(AREA_FLAG)),
+        F.collect_set("produto"),
+        *(F.count(kept_record(measure)) for measure in MEASURES),
+    )
+    if not sum(figures):
         raise NoDataError(NOTHING_USABLE)
     if not cells:
-        raise NoDataError(f"None of the {clean_rows} clean records has a value, a name and a known state.")
-    return CheckedCells(drafts.where(is_cell()).select(*CELL_COLUMNS), clean_rows, cells, flagged)
+        raise NoDataError(f"None of the {sum(figures)} clean records has a value, a name and a known state.")
+    variables = sorted(measure for measure, count in zip(MEASURES, figures) if count)
+    return CheckedCells(drafts, sum(figures), cells, flagged, variables, sorted(crops))

@@ -1,4 +1,4 @@
-"""The ingestion job: from extracts or long records to a checked star in CSV files.
+"""The ingestion job: from extracts or long records to a checked star in CSV files, with an account of the run.
 
 Every guard fires before the first output is touched, so a failed run leaves the previous star in place.
 """
@@ -9,68 +9,93 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cropstar.errors import IntegrityError
 from cropstar.operators.cells import checked_cells
 from cropstar.operators.modelling import build_facts, crop_dimension, place_dimension, unresolved_keys, year_dimension
 from cropstar.operators.star import Star
-from cropstar.quality.records import null_profile
+from cropstar.quality.records import audit_of_run, file_report, null_profile
+from cropstar.schema import STAR_TABLES
 from cropstar.session import in_parallel
+from cropstar.sources.downloads import Inbox
 from cropstar.sources.extracts import read_extract_folder
 from cropstar.sources.star_csv import write_csv, write_star_csv
-from cropstar.storage import materialize, scratch_scope
+from cropstar.storage import materialize_measured, scratch_scope
 
 log = logging.getLogger(__name__)
 
 QUALITY_REPORT = "relatorio_qualidade"
+RUN_AUDIT = "ingest_audit"
+FILE_REPORT = "file_report.parquet"
 
 
 @dataclass(frozen=True)
 class IngestReport:
-    """The number of rows after each stage of a run, and in each table that it wrote."""
+    """The number of rows after each stage of a run and in each table that it wrote, and what cleaning kept."""
 
     raw_rows: int
     clean_rows: int
+    discarded_rows: int
     cells: int
     flagged_cells: int
     table_rows: dict[str, int]
+    variables: list[str]
+    crops: list[str]
 
 
-def model_star(cells: DataFrame) -> Star:
-    """Build the dimensions of stored cells, and one fact per cell. Fails if any fact lacks a key."""
+def _model_star(cells: DataFrame) -> tuple[Star, list[int]]:
+    """The dimensions of stored cells with one fact per cell, and the dimensions' sizes. Fails if a fact lacks a key."""
 
-    def stored(dimension: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return materialize(dimension(cells), "dimension")
+    def stored(dimension: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, list]:
+        return materialize_measured(dimension(cells), "dimension", F.count("*"))
 
     builds = (partial(stored, dimension) for dimension in (place_dimension, crop_dimension, year_dimension))
-    dimensions = in_parallel(cells.sparkSession, builds)
-    facts = materialize(build_facts(cells, *dimensions), "facts")
-    keyless = unresolved_keys(facts).first().n
-    if keyless:
+    dimensions, sizes = zip(*in_parallel(cells.sparkSession, builds))
+    facts = build_facts(cells, *dimensions)
+    # Only the cells' three key columns are read for this.
+    if keyless := unresolved_keys(facts).collect()[0].n:
         raise IntegrityError(f"{keyless} facts lack the key of a dimension.")
-    return Star(*dimensions, facts)
+    return Star(*dimensions, facts), [size for (size,) in sizes]
 
 
-def ingest_records(records: DataFrame, output_folder: str) -> IngestReport:
-    """Turn untyped long records into the star's four CSV outputs and the null profile."""
+def ingest_records(records: DataFrame, output_folder: str, file_audit: DataFrame | None = None) -> IngestReport:
+    """Turn untyped long records into the star's four CSV outputs, the null profile and the audit of the run.
+
+    Given the ``file_audit`` of the files that the records came from, it also writes ``FILE_REPORT``.
+    """
     spark = records.sparkSession
     with scratch_scope(spark):
-        cells, raw_rows = in_parallel(spark, [partial(checked_cells, records), records.count])
-        star = model_star(cells.rows)
-        table_rows, *_ = in_parallel(
-            spark,
-            [
-                star.row_counts().collect,
-                partial(write_star_csv, star, output_folder),
-                partial(write_csv, null_profile(cells.rows), output_folder, QUALITY_REPORT),
-            ],
-        )
-    report = IngestReport(raw_rows, cells.clean_rows, cells.cells, cells.flagged_cells, dict(table_rows))
+        count_files = partial(materialize_measured, records.groupBy("src_file").count(), "files", F.sum("count"))
+        cells, (per_file, (raw_rows,)) = in_parallel(spark, [partial(checked_cells, records), count_files])
+        star, dimension_rows = _model_star(cells.rows)
+
+        def write_file_report() -> None:
+            report = file_report(file_audit, records, cells.drafts)
+            report.write.parquet(f"{output_folder}/{FILE_REPORT}", mode="overwrite")
+
+        writes = [
+            lambda: write_star_csv(star, output_folder),
+            lambda: write_csv(null_profile(cells.rows), output_folder, QUALITY_REPORT),
+            lambda: write_csv(audit_of_run(per_file, cells.drafts), output_folder, RUN_AUDIT),
+        ]
+        in_parallel(spark, writes if file_audit is None else [write_file_report, *writes])
+    report = IngestReport(
+        raw_rows=raw_rows,
+        clean_rows=cells.clean_rows,
+        discarded_rows=raw_rows - cells.clean_rows,
+        cells=cells.cells,
+        flagged_cells=cells.flagged_cells,
+        table_rows={table.name: n for table, n in zip(STAR_TABLES, [*dimension_rows, cells.cells])},
+        variables=cells.variables,
+        crops=cells.crops,
+    )
     log.info("Wrote the star to %s: %s", output_folder, report)
     return report
 
 
-def ingest_extracts(spark: SparkSession, input_folder: str, output_folder: str, strict: bool = False) -> IngestReport:
+def ingest_extracts(spark: SparkSession, inbox: Inbox, output_folder: str, strict: bool = False) -> IngestReport:
     """Turn a folder of JSON extracts into the star. Bad files are reported, or stop a strict run."""
     with scratch_scope(spark):
-        return ingest_records(read_extract_folder(spark, input_folder, strict).records, output_folder)
+        extracts = read_extract_folder(spark, inbox, strict)
+        return ingest_records(extracts.records, output_folder, extracts.audit)

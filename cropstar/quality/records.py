@@ -43,7 +43,12 @@ def count_inconsistent_area(cells: DataFrame) -> DataFrame:
 
 
 def ingest_audit(records: DataFrame) -> DataFrame:
-    """Counts (``n``) per ``metric`` and ``item`` that account for every record of an ingestion run.
+    """Counts (``n``) per ``metric`` and ``item`` that account for every record of an ingestion run."""
+    return audit_of_run(records.groupBy("src_file").count(), draft_cells(usable_records(records)))
+
+
+def audit_of_run(file_counts: DataFrame, drafts: DataFrame) -> DataFrame:
+    """The ``ingest_audit`` from each file's ``count`` of records and from their ``draft_cells``.
 
     Each file and each crop contributes its part of several metrics, and the parts are summed. That way the
     records are cleaned only once for all of them.
@@ -58,12 +63,12 @@ def ingest_audit(records: DataFrame) -> DataFrame:
 
     raw, clean = F.col("count"), sum(map(F.col, MEASURES))
     per_file = entries(
-        records.groupBy("src_file").count(),
+        file_counts,
         entry("file_records", raw, F.col("src_file")),
         entry("raw_rows", raw),
         entry("discarded_rows", raw),
     )
-    crop_counts = draft_cells(usable_records(records)).groupBy("produto").agg(
+    crop_counts = drafts.groupBy("produto").agg(
         *(F.count(kept_record(measure)).alias(measure) for measure in MEASURES),
         F.count_if(is_cell()).alias("cells"),
         F.count_if(is_cell() & F.col(AREA_FLAG)).alias("flagged"),
@@ -78,11 +83,45 @@ def ingest_audit(records: DataFrame) -> DataFrame:
         entry("flagged_cells", F.col("flagged")),
     )
     always = ("raw_rows", "clean_rows", "discarded_rows", "cells", "flagged_cells")
-    zeros = entries(records.sparkSession.range(0, 1, numPartitions=1), *(entry(name, F.lit(0)) for name in always))
+    zeros = entries(drafts.sparkSession.range(0, 1, numPartitions=1), *(entry(name, F.lit(0)) for name in always))
     summed = per_file.union(per_crop).union(zeros).groupBy("metric", "item").agg(F.sum("n").alias("n"))
     return summed.where((F.col("n") > 0) | F.col("metric").isin(*always))
 
 
+def file_report(audit: DataFrame, records: DataFrame, drafts: DataFrame) -> DataFrame:
+    """For every file of the ``audit``, what became of its ``records``, given their ``draft_cells``.
+
+    A record is unusable, a duplicate, dropped with its cell or for want of a name, or used. ``n_facts`` counts the
+    cells that use one of the file's records. ``variables`` and ``crops`` are those of its dropped and used records.
+    """
+    figures = F.array(*(kept_record(measure).withField("campo", F.lit(measure)) for measure in MEASURES))
+    suppliers = F.transform(figures, lambda figure: F.when(is_cell() & figure.municipio.isNotNull(), figure.src_file))
+    kept = drafts.select("produto", suppliers.alias("suppliers"), F.posexplode(figures).alias("place", "figure"))
+    is_first_use = F.array_position("suppliers", F.col("figure.src_file")) == F.col("place") + 1
+    outcomes = kept.where("figure IS NOT NULL").groupBy("figure.src_file").agg(
+        F.count("*").alias("n_kept"),
+        F.count(F.get("suppliers", "place")).alias("n_used"),
+        F.count_if(is_first_use).alias("n_facts"),
+        F.collect_set("figure.campo").alias("variables"),
+        F.collect_set("produto").alias("crops"),
+    )
+    usable = usable_records(records).groupBy("src_file").agg(F.count("*").alias("n_usable"))
+    files = audit.withColumn("n_records", F.when(F.col("status") == "ok", F.col("records")))
+    files = files.join(usable, "src_file", "left").join(outcomes, "src_file", "left").fillna(0)
+    return files.select(
+        "src_file",
+        "status",
+        "n_records",
+        (F.col("n_records") - F.col("n_usable")).alias("n_unusable"),
+        (F.col("n_usable") - F.col("n_kept")).alias("n_duplicate"),
+        (F.col("n_kept") - F.col("n_used")).alias("n_dropped"),
+        "n_used",
+        "n_facts",
+        *(F.coalesce(F.sort_array(name), F.array()).alias(name) for name in ("variables", "crops")),
+        "missing_roles",
+    )
+
+
 def rejected_records(records: DataFrame) -> DataFrame:
     """Every distinct record that ends in no cell, unchanged, with the ``reason``.
 
