@@ -1,12 +1,16 @@
 """Following a municipality through changes of its name and its code."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cropstar.functions.geography import CODES_PER_STATE, state_code
+from cropstar.functions.geography import CODES_PER_STATE, derive_state, state_code
 from cropstar.functions.text import comparable_name
 from cropstar.operators.cleaning import usable_records
 from cropstar.operators.skew import salted_join
+from cropstar.quality.succession import successors_by_plantings
+from cropstar.schema import PLANTED
 from cropstar.storage import materialize
 
 _BLOCK = ["block", "name_key"]
@@ -29,14 +33,17 @@ def name_history(cells: DataFrame) -> DataFrame:
     )
 
 
-def _spells(records: DataFrame, flat: DataFrame) -> DataFrame:
-    """One row per municipal code and name in either source, with its years and its number of rows."""
-    downloaded = usable_records(records).select(
-        F.col("cod_local").alias("cod_municipio"), "municipio", "ano", F.lit(False).alias("stored")
-    )
-    sightings = downloaded.union(flat.select("cod_municipio", "municipio", "ano", F.lit(True)))
+def _is_municipal() -> Column:
+    return derive_state(F.col("cod_municipio")).isNotNull()
+
+
+def _spells(records: DataFrame | None, harvests: DataFrame) -> DataFrame:
+    """One row per code and name in either source, with its years and its number of rows."""
+    sightings = harvests.select("cod_municipio", "municipio", "ano", _is_municipal().alias("stored"))
+    if records is not None:
+        sightings = sightings.union(usable_records(records).select("cod_local", "municipio", "ano", F.lit(False)))
     return (
-        sightings.where(F.col("municipio").isNotNull() & (F.col("cod_municipio") >= CODES_PER_STATE))
+        sightings.where(F.col("municipio").isNotNull())
         .groupBy("cod_municipio", "municipio")
         .agg(
             F.min("ano").alias("first_year"),
@@ -58,7 +65,7 @@ def _in_blocks(aliases: DataFrame) -> DataFrame:
     code = F.col("cod_municipio")
     # A state is written as its lowest code, which no five digits can equal.
     halves = F.array(state_code(code) * CODES_PER_STATE, code % CODES_PER_STATE)
-    return aliases.where(F.col("name_key") != "").withColumn("block", F.explode(halves))
+    return aliases.where((F.col("name_key") != "") & (code >= CODES_PER_STATE)).withColumn("block", F.explode(halves))
 
 
 def _unambiguous(links: DataFrame, key: list[str], name: str) -> DataFrame:
@@ -68,7 +75,7 @@ def _unambiguous(links: DataFrame, key: list[str], name: str) -> DataFrame:
 
 
 def _mistyped(spells: DataFrame, dominance: float) -> DataFrame:
-    """For names under codes that the warehouse lacks, the stored code that was ``meant``, if one dominates."""
+    """For names under codes that have no harvest, the stored code that was ``meant``, if one dominates."""
     aliases = spells.groupBy(*_ALIAS).agg(*_span(), F.sum("n_rows").alias("n_rows"), F.max("stored").alias("stored"))
     members = materialize(_in_blocks(aliases), "blocks")
     leader = F.col("leader")
@@ -87,15 +94,16 @@ def _mistyped(spells: DataFrame, dominance: float) -> DataFrame:
     return _unambiguous(strays.withColumn("target", leader.cod_municipio), _ALIAS, "meant")
 
 
-def _recoded(members: DataFrame) -> DataFrame:
-    """For the only code of a block that ends in some year, the only ``successor`` that begins in the next."""
-
-    def only_one(handover_year: Column, name: str) -> DataFrame:
-        codes = members.select(*_BLOCK, handover_year.alias("handover"), F.col("cod_municipio").alias("target"))
-        return _unambiguous(codes, [*_BLOCK, "handover"], name)
-
-    ending, beginning = only_one(F.col("last_year") + 1, "cod_municipio"), only_one(F.col("first_year"), "target")
-    return _unambiguous(ending.join(beginning, [*_BLOCK, "handover"]), ["cod_municipio"], "successor")
+def _successors_by_name(members: DataFrame) -> DataFrame:
+    """Along a block's years, link a code that alone ends to the ``successor`` that alone begins next."""
+    end = F.struct(F.col("last_year").alias("year"), F.lit(True).alias("ends"))
+    beginning = F.struct(F.col("first_year").alias("year"), F.lit(False).alias("ends"))
+    sole_code = F.when(F.min("cod_municipio") == F.max("cod_municipio"), F.min("cod_municipio"))
+    events = members.select(*_BLOCK, "cod_municipio", F.inline(F.array(beginning, end)))
+    events = events.groupBy(*_BLOCK, "year", "ends").agg(sole_code.alias("cod_municipio"))
+    timeline = Window.partitionBy(*_BLOCK).orderBy("year", "ends")
+    handovers = events.withColumn("target", F.lead(F.when(~F.col("ends"), F.col("cod_municipio"))).over(timeline))
+    return _unambiguous(handovers.where("ends").dropna(), ["cod_municipio"], "successor")
 
 
 def _last_successors(links: DataFrame) -> DataFrame:
@@ -112,37 +120,42 @@ def _last_successors(links: DataFrame) -> DataFrame:
         links = hops.select("cod_municipio", F.coalesce("onward", "successor").alias("successor"))
 
 
-def link_municipalities(records: DataFrame, flat: DataFrame, dominance: float = 0.9) -> DataFrame:
-    """Give every code and name in the downloads or the warehouse the place that it belongs to today.
+def link_municipalities(records: DataFrame | None, *harvests: DataFrame, dominance: float = 0.9) -> DataFrame:
+    """Give every code and name of the downloaded ``records`` and the typed ``harvests`` its place of today.
 
     Joining on ``cod_municipio`` and ``municipio``, then grouping by ``place_code``, gives each place one
     unbroken history. ``link`` says how the row got there:
 
     - ``current``: it is the place's present code and name.
     - ``renamed``: it is another name of the present code.
-    - ``recoded``: its code ended in the year before a code of the same name began.
-    - ``mistyped``: its code is not in the warehouse, and a namesake that is has ``dominance`` of their rows.
+    - ``recoded``: its code ended, and the next to begin has the same name or else carries on its plantings.
+    - ``mistyped``: its code has no harvest, and a namesake that does has ``dominance`` of their rows.
+    - ``unresolved``: its code is of no state and no such namesake explains it, so it has no place.
 
-    Codes match only within a state, or across states if their last five digits agree. Namesakes that live
-    side by side stay apart, as do ambiguous matches. Blocks are compared by aggregates, never pair by pair.
+    Names match only within a state, or across states if the codes' last five digits agree. Namesakes that live
+    side by side stay apart, as do ambiguous matches.
     """
-    spells = materialize(_spells(records, flat), "spells")
+    columns = ("cod_municipio", "municipio", "produto", "ano", PLANTED)
+    harvests = reduce(DataFrame.union, (rows.select(*columns) for rows in harvests))
+    spells = materialize(_spells(records, harvests), "spells")
     spells = materialize(spells.join(_mistyped(spells, dominance), _ALIAS, "left"), "judged-spells")
-    genuine = spells.where(F.col("meant").isNull())
+    genuine = spells.where(F.col("meant").isNull() & _is_municipal())
     last_name = F.max(F.struct("last_year", "n_rows", "municipio")).municipio
-    lives = genuine.groupBy("cod_municipio").agg(*_span(), last_name.alias("place_name"))
-    successors = _last_successors(_recoded(_in_blocks(genuine.select(*_ALIAS).join(lives, "cod_municipio"))))
+    lives = materialize(genuine.groupBy("cod_municipio").agg(*_span(), last_name.alias("place_name")), "lives")
+    by_name = materialize(_successors_by_name(_in_blocks(genuine.select(*_ALIAS).join(lives, "cod_municipio"))), "named")
+    successors = _last_successors(by_name.union(successors_by_plantings(harvests, lives, by_name)))
     link = (
         F.when(F.col("meant").isNotNull(), "mistyped")
+        .when(~_is_municipal(), "unresolved")
         .when(F.col("successor").isNotNull(), "recoded")
         .when(F.col("municipio") == F.col("place_name"), "current")
         .otherwise("renamed")
     )
     return (
-        spells.withColumn("true_code", F.coalesce("meant", "cod_municipio"))
+        spells.withColumn("true_code", F.coalesce("meant", F.when(_is_municipal(), F.col("cod_municipio"))))
         .join(successors.withColumnRenamed("cod_municipio", "true_code"), "true_code", "left")
         .withColumn("place_code", F.coalesce("successor", "true_code"))
-        .join(lives.select(F.col("cod_municipio").alias("place_code"), "place_name"), "place_code")
+        .join(lives.select(F.col("cod_municipio").alias("place_code"), "place_name"), "place_code", "left")
         .withColumn("link", link)
         .select("cod_municipio", "municipio", "first_year", "last_year", "n_rows", "place_code", "place_name", "link")
     )

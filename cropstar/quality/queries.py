@@ -105,5 +105,6 @@ def municipality_name_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def link_recoded_municipalities(spark: SparkSession, folder: str) -> DataFrame:
-    """The present-day place of every code and name in the observations and the warehouse."""
-    return identity.link_municipalities(read_observations(spark, folder), read_flat(spark, folder))
+    """The present-day place of every code and name in the observations, the warehouse and the early harvests."""
+    harvests = read_flat(spark, folder), read_table(spark, folder, "early_harvests")
+    return identity.link_municipalities(read_observations(spark, folder), *harvests)
