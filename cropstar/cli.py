@@ -9,16 +9,19 @@ from pyspark.sql import SparkSession
 from cropstar.catalog import named_queries
 from cropstar.errors import CropstarError
 from cropstar.operators.cells import cells_of
+from cropstar.plans.analyse import analyse_warehouse
+from cropstar.plans.backfill import backfill
 from cropstar.plans.findings import write_findings
 from cropstar.plans.incremental import load_new_extracts
 from cropstar.plans.ingest import ingest_extracts, ingest_records
-from cropstar.plans.load import full_refresh, load_with_quarantine
+from cropstar.plans.load import full_refresh, load_csv_with_quarantine
 from cropstar.plans.rebuild import Rebuild
-from cropstar.plans.revise import merge_revisions
+from cropstar.plans.revise import merge_revisions, upsert_places
+from cropstar.quality.identity import link_municipalities
 from cropstar.session import build_session
 from cropstar.sources.extracts import read_extract_folder
 from cropstar.sources.sample import inject_dirt, sample_places, sample_records
-from cropstar.sources.star_csv import read_staging_csv
+from cropstar.sources.tables import SCHEMAS
 from cropstar.sources.warehouse import Warehouse
 from cropstar.storage import read_text
 from cropstar.streaming.extracts import keep_cells
@@ -48,18 +51,25 @@ def _findings(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the warehouse by the star's CSV files."""
     if args.quarantine:
-        warehouse = Warehouse(spark, args.namespace, args.location)
-        load_with_quarantine(read_staging_csv(spark, args.star), warehouse, args.quarantine)
+        warehouse = Warehouse(spark, args.namespace, args.location, args.buckets)
+        load_csv_with_quarantine(args.star, warehouse, args.quarantine)
         return
-    report = full_refresh(spark, args.star, args.namespace, args.location)
+    report = full_refresh(spark, args.star, args.namespace, args.location, args.buckets)
     report.control_totals.show(_SHOWN_ROWS)
     if report.violations:
         raise CropstarError("The delivery breaks the warehouse's rules and was not loaded.")
 
 
+def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the four analyses on a loaded warehouse, and write and show their results."""
+    for name, rows in analyse_warehouse(Warehouse.existing(spark, args.namespace, args.location), args.output).items():
+        print(name)
+        rows.show(_SHOWN_ROWS, truncate=False)
+
+
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run ingestion, load, findings and reports, or finish a run that was stopped."""
-    warehouse = Warehouse(spark, args.namespace, args.location)
+    warehouse = Warehouse(spark, args.namespace, args.location, args.buckets)
     Rebuild(args.extracts, args.output, warehouse, args.strict).run().orderBy("uf", "ano").show(_SHOWN_ROWS)
 
 
@@ -69,6 +79,19 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     merge_revisions(Warehouse(spark, args.namespace, args.location), cells)
 
 
+def _places(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the new and renamed municipalities of a folder of extracts into the warehouse."""
+    cells = cells_of(read_extract_folder(spark, args.extracts, args.strict).records)
+    upsert_places(Warehouse.existing(spark, args.namespace, args.location), cells).groupBy("action").count().show()
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Extend the warehouse with early harvests, which may be filed under former codes."""
+    warehouse = Warehouse.existing(spark, args.namespace, args.location)
+    harvests = spark.read.schema(SCHEMAS["early_harvests"]).parquet(args.harvests)
+    backfill(warehouse, harvests, link_municipalities(None, warehouse.star().flat(), harvests), args.output)
+
+
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the extracts that are new since the last run to a table of clean records."""
     load_new_extracts(spark, args.extracts, args.output).show()
@@ -76,7 +99,7 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table of cells current as extracts arrive."""
-    keep_cells(spark, args.extracts, args.output, args.every).query.awaitTermination()
+    keep_cells(spark, args.extracts, args.output, args.every).finish()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,6 +125,8 @@ def _parser() -> argparse.ArgumentParser:
         "output": {"help": "where to write the result"},
         "namespace": {"help": "the warehouse's namespace in the catalog"},
         "--location": {"help": "the warehouse's folder, if the catalog doesn't know it yet"},
+        "--buckets": {"type": int, "default": 0, "help": "cluster a new warehouse's places and facts in so many buckets"},
+        "harvests": {"help": "Parquet table of early harvests"},
         "--strict": {"action": "store_true", "help": "stop at a file that cannot be read"},
         "--markdown": {"action": "store_true", "help": "write Markdown instead of a numbered list"},
         "--quarantine": {"metavar": "FOLDER", "help": "load the sound rows and set the others aside here"},
@@ -125,9 +150,12 @@ def _parser() -> argparse.ArgumentParser:
     command(_ingest, "extracts", "star", "--strict")
     command(_sample, "star", "--places", "--seed")
     command(_findings, "star", "output", "--markdown")
-    command(_load, "star", "namespace", "--location", "--quarantine")
-    command(_rebuild, "extracts", "output", "namespace", "--location", "--strict")
+    command(_load, "star", "namespace", "--location", "--buckets", "--quarantine")
+    command(_analyse, "namespace", "output", "--location")
+    command(_rebuild, "extracts", "output", "namespace", "--location", "--buckets", "--strict")
     command(_merge, "extracts", "namespace", "--location", "--strict")
+    command(_places, "extracts", "namespace", "--location", "--strict")
+    command(_backfill, "harvests", "namespace", "output", "--location")
     command(_update, "extracts", "output")
     command(_watch, "extracts", "output", "--every")
     purposes = "\n".join(f"{name:34}{query.__doc__}" for name, query in queries.items())

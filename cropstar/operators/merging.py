@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropstar.errors import IntegrityError
 from cropstar.operators.modelling import build_facts, describe_crops, describe_places, describe_years
 from cropstar.operators.ordering import number_rows
 from cropstar.operators.star import Star
@@ -15,18 +16,28 @@ from cropstar.storage import materialize
 
 _NATURAL_KEYS = {PLACES: "cod_municipio", CROPS: "produto", YEARS: "ano"}
 _DESCRIBE = {PLACES: describe_places, CROPS: describe_crops, YEARS: describe_years}
+_BLOCK_BITS = 48
+_NEW_KEYS = 2**40
 
 
-def greatest_key(*tables: DataFrame) -> int:
-    """The greatest surrogate key in any of the tables, at least 0.
+def unused_keys(*tables: DataFrame) -> range:
+    """A long run of positive surrogate keys that none of the tables uses, normally right above the greatest.
 
-    Give it the facts too: new keys then start above those of orphan facts, which so gain no parent.
+    Give it the facts too, so that orphan facts gain no parent. Keys are summed up in a bounded number of blocks, and
+    the first wide gap after a block is taken, so a stray key near the end of the range does no harm.
     """
-    keys = (
-        rows.select(F.greatest(F.lit(0), *(key for key in FACT_KEY if key in rows.columns)).alias("key"))
-        for rows in tables
-    )
-    return reduce(DataFrame.unionByName, keys).agg(F.max("key")).first()[0] or 0
+    keys = (rows.select(F.explode(F.array(*(set(FACT_KEY) & set(rows.columns)))).alias("key")) for rows in tables)
+    blocks = reduce(DataFrame.union, keys).where("key > 0").groupBy(F.shiftright("key", _BLOCK_BITS))
+    bounds = [bound for _, *ends in sorted(blocks.agg(F.min("key"), F.max("key")).collect()) for bound in ends]
+    for used, next_used in zip([0, *bounds[1::2]], [*bounds[::2], 2**63]):
+        if next_used - used > _NEW_KEYS:
+            return range(used + 1, used + 1 + _NEW_KEYS)
+    raise IntegrityError("The surrogate keys are spread so evenly that no run of them is free.")
+
+
+def year_keys(rows: DataFrame) -> list[int]:
+    """The few distinct ``sk_tempo`` of the rows. As literals, they prune the partitions of the facts."""
+    return [row.sk_tempo for row in rows.select("sk_tempo").distinct().collect()]
 
 
 def _current_rows(dimension: DataFrame, table: Table) -> DataFrame:
@@ -35,16 +46,16 @@ def _current_rows(dimension: DataFrame, table: Table) -> DataFrame:
     return latest.select("row.*")
 
 
-def place_changes(stored: DataFrame, incoming: DataFrame, last_key: int) -> DataFrame:
+def place_changes(stored: DataFrame, incoming: DataFrame, new_keys: range) -> DataFrame:
     """The incoming places with their ``sk_municipio`` and ``action``: inserted, updated or unchanged.
 
-    New codes are keyed from ``last_key + 1``.
+    New codes get the first of ``new_keys``.
     """
     attributes = F.struct("municipio", "uf", "regiao")
     current = _current_rows(stored, PLACES).select("cod_municipio", "sk_municipio", attributes.alias("was"))
     matched = materialize(incoming.join(current, "cod_municipio", "left"), "matched-places")
     is_new = F.col("sk_municipio").isNull()
-    new = number_rows(matched.where(is_new).drop("sk_municipio"), "cod_municipio", "sk_municipio", last_key)
+    new = number_rows(matched.where(is_new).drop("sk_municipio"), "cod_municipio", "sk_municipio", new_keys[0] - 1)
     action = (
         F.when(F.col("was").isNull(), "inserted")
         .when(attributes == F.col("was"), "unchanged")
@@ -53,12 +64,12 @@ def place_changes(stored: DataFrame, incoming: DataFrame, last_key: int) -> Data
     return matched.where(~is_new).unionByName(new).select(*PLACES.columns, action.alias("action"))
 
 
-def extend_dimensions(star: Star, cells: DataFrame, last_key: int) -> Star:
-    """The star with new dimension rows, keyed from ``last_key + 1``, for whatever only the cells name."""
+def extend_dimensions(star: Star, cells: DataFrame, new_keys: range) -> Star:
+    """The star with new dimension rows, with the first of ``new_keys``, for whatever only the cells name."""
 
     def extend(table: Table) -> DataFrame:
         unknown = _DESCRIBE[table](cells).join(star[table], _NATURAL_KEYS[table], "left_anti")
-        keyed = number_rows(unknown, _NATURAL_KEYS[table], table.key[0], last_key)
+        keyed = number_rows(unknown, _NATURAL_KEYS[table], table.key[0], new_keys[0] - 1)
         return star[table].unionByName(materialize(keyed, table.name))
 
     places, crops, years = in_parallel(star.spark, (partial(extend, table) for table in DIMENSIONS))

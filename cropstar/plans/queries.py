@@ -5,7 +5,7 @@ So a job can be tried on production data without touching production tables.
 """
 
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 from cropstar.analytics.panel import totals
 from cropstar.functions.dates import utc_month
 from cropstar.operators.cells import cells_of
-from cropstar.plans import ingest, revise, slices
+from cropstar.plans import backfill, ingest, revise, slices
+from cropstar.plans.analyse import analyse_warehouse
 from cropstar.plans.findings import write_findings
 from cropstar.plans.incremental import load_new_extracts
 from cropstar.plans.load import load_with_quarantine
 from cropstar.plans.rebuild import Rebuild
-from cropstar.schema import FACT_KEY, FACT_VALUES, FACTS, PLACES, TONNES
-from cropstar.sources.downloads import write_files
+from cropstar.quality.queries import link_recoded_municipalities
+from cropstar.schema import FACT_KEY, FACT_VALUES, FACTS, TONNES
+from cropstar.session import in_parallel
+from cropstar.sources.downloads import RestoredFolder
 from cropstar.sources.extracts import parse_extracts
-from cropstar.sources.keyed_table import KeyedTable
-from cropstar.sources.star_csv import read_flat_csv, read_star_csv, write_star_csv
+from cropstar.sources.star_csv import read_facts_csv, read_flat_csv, write_star_csv
 from cropstar.sources.tables import (
     read_archive,
     read_flat,
@@ -33,9 +35,13 @@ from cropstar.sources.tables import (
     restore_downloads,
 )
 from cropstar.sources.warehouse import Warehouse
-from cropstar.storage import scratch_folder
+from cropstar.storage import materialize, scratch_folder
 
 _DESCRIPTION = ("cod_municipio", "municipio", "uf", "regiao", "produto", "ano")
+_ANALYSIS_COLUMNS = (
+    "analysis position municipio uf produto ano dimensao producao_t area_colhida_ha rendimento_t_ha "
+    "producao_ano_anterior variacao_pct plantada_ha colhida_ha perda_pct orfas"
+).split()
 
 
 def ingest_extracts_to_star(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,18 +51,34 @@ def ingest_extracts_to_star(spark: SparkSession, folder: str) -> DataFrame:
     return read_flat_csv(spark, output).select(*FACT_KEY, *_DESCRIPTION, *FACT_VALUES)
 
 
+def ingest_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the downloads, and return the written report of what each file held and how much reached the star."""
+    output = scratch_folder(spark, "star-csv")
+    ingest.ingest_extracts(spark, restore_downloads(spark, folder), output)
+    return spark.read.parquet(f"{output}/{ingest.FILE_REPORT}").drop("missing_roles")
+
+
 def ingest_observations_to_star(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the observations, and return the written facts."""
     output = scratch_folder(spark, "star-csv")
     ingest.ingest_records(read_observations(spark, folder), output)
-    return read_star_csv(spark, output).facts
+    return read_facts_csv(spark, output)
 
 
 def warehouse_load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Load the sound rows of the staged delivery, and return the loaded facts with their descriptions."""
-    warehouse = Warehouse.temporary(spark)
-    load_with_quarantine(read_staged_star(spark, folder), warehouse, scratch_folder(spark, "quarantine"))
-    return warehouse.star().flat().select(*FACTS.columns, *_DESCRIPTION, "data_referencia")
+    with Warehouse.temporary(spark) as warehouse:
+        load_with_quarantine(read_staged_star(spark, folder), warehouse, scratch_folder(spark, "quarantine"))
+        return materialize(warehouse.star().flat().select(*FACTS.columns, *_DESCRIPTION, "data_referencia"), "loaded")
+
+
+def analyse_loaded_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the sound rows of the staged delivery, and return the written rows of its four analyses in one table."""
+    with Warehouse.temporary(spark) as warehouse:
+        load_with_quarantine(read_staged_star(spark, folder), warehouse, scratch_folder(spark, "quarantine"))
+        written = analyse_warehouse(Warehouse.existing(spark, warehouse.namespace), scratch_folder(spark, "analyses"))
+    labelled = (rows.withColumn("analysis", F.lit(name)) for name, rows in written.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled).select(*_ANALYSIS_COLUMNS)
 
 
 def findings_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,27 +91,37 @@ def findings_report(spark: SparkSession, folder: str) -> DataFrame:
 def rebuild_from_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole chain on the downloads, and compare the files' totals with the warehouse's."""
     downloads, output = restore_downloads(spark, folder), scratch_folder(spark, "rebuild")
-    return Rebuild(downloads, output, Warehouse.temporary(spark)).run()
+    with Warehouse.temporary(spark) as warehouse:
+        return Rebuild(downloads, output, warehouse).run()
 
 
 def upsert_dim_municipality(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the observations' places into a copy of the dimension, and return all of it."""
-    dimension = KeyedTable(spark, scratch_folder(spark, PLACES.name), PLACES.key, PLACES.ddl)
-    dimension.upsert(0, read_table(spark, folder, PLACES.name))
-    facts, cells = read_table(spark, folder, FACTS.name), cells_of(read_observations(spark, folder))
+    """Upsert the observations' places into a copy of the star, and return its whole dimension."""
     prior_key = F.when(F.col("action") != "inserted", F.col("sk_municipio")).alias("prior_sk")
-    return revise.upsert_places(dimension, facts, cells).select(
-        "cod_municipio", prior_key, "sk_municipio", "municipio", "uf", "regiao", "action"
-    )
+    with Warehouse.temporary(spark) as warehouse:
+        warehouse.replace(read_star(spark, folder))
+        places = revise.upsert_places(warehouse, cells_of(read_observations(spark, folder)))
+        columns = ("cod_municipio", prior_key, "sk_municipio", "municipio", "uf", "regiao", "action")
+        return materialize(places.select(*columns), "places")
 
 
 def merge_revisions_into_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the observations into a copy of the star, and return its facts with what happened to each."""
-    warehouse = Warehouse.temporary(spark)
-    warehouse.replace(read_star(spark, folder))
-    merged = revise.merge_revisions(warehouse, cells_of(read_observations(spark, folder)))
     prior_key = F.when(~F.col("new_place"), F.col("sk_municipio")).alias("prior_sk")
-    return merged.select("cod_municipio", prior_key, "produto", "ano", *FACT_VALUES, "action")
+    with Warehouse.temporary(spark) as warehouse:
+        warehouse.replace(read_star(spark, folder))
+        merged = revise.merge_revisions(warehouse, cells_of(read_observations(spark, folder)))
+        return materialize(merged.select("cod_municipio", prior_key, "produto", "ano", *FACT_VALUES, "action"), "facts")
+
+
+def backfill_early_harvests(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the early harvests to a copy of the star under their present codes, and sum up each series afterwards."""
+    harvests = read_table(spark, folder, "early_harvests")
+    with Warehouse.temporary(spark) as warehouse:
+        copy_star = partial(warehouse.replace, read_star(spark, folder))
+        links, _ = in_parallel(spark, [partial(link_recoded_municipalities, spark, folder), copy_star])
+        added = backfill.backfill(warehouse, harvests, links, scratch_folder(spark, "backfill"))
+        return materialize(backfill.series_after_backfill(warehouse.star().flat(), added), "series")
 
 
 def replace_crop_year_slices(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,10 +137,10 @@ def replace_crop_year_slices(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_extract_load(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the archive month by month through the incremental load, and report each run."""
     archive, month = read_table(spark, folder, "raw_extracts"), utc_month(F.col("fetched_at"))
-    inbox, store = scratch_folder(spark, "downloads"), scratch_folder(spark, "records")
+    inbox, store = RestoredFolder(scratch_folder(spark, "downloads"), archive), scratch_folder(spark, "records")
 
     def run(first_day: date | None) -> DataFrame:
-        write_files(archive.where(month == first_day), inbox)
+        inbox.restore(month == first_day)
         return load_new_extracts(spark, inbox, store).select(F.lit(first_day).cast("date").alias("run_month"), "*")
 
     months = sorted(first_day for (first_day,) in archive.select(month).distinct().collect())

@@ -1,33 +1,23 @@
 """The whole chain as one restartable job: extracts, CSV star, warehouse, findings and reports."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from cropstar.analytics.area_loss import area_loss_by_state_product
-from cropstar.analytics.production import production_yoy, top_municipalities
-from cropstar.operators.star import Star
+from cropstar.plans.analyse import ANALYSES, analyse_warehouse
 from cropstar.plans.findings import write_findings
 from cropstar.plans.ingest import ingest_extracts
-from cropstar.plans.load import load_with_quarantine
+from cropstar.plans.load import load_csv_with_quarantine
 from cropstar.quality.reconcile import compare_with_files
-from cropstar.quality.warehouse import orphan_counts
-from cropstar.session import in_parallel
-from cropstar.sources.star_csv import read_staging_csv, read_star_csv
+from cropstar.sources.downloads import Inbox
+from cropstar.sources.star_csv import read_star_csv
 from cropstar.sources.warehouse import Warehouse
 from cropstar.storage import read_text, scratch_scope, write_text
 
 log = logging.getLogger(__name__)
 
-WAREHOUSE_REPORTS = {
-    "top_soy_municipalities": top_municipalities,
-    "production_yoy_by_state": production_yoy,
-    "area_loss_by_state_product": area_loss_by_state_product,
-    "orphan_counts": orphan_counts,
-}
 COMPARISON = "files_against_warehouse"
 
 
@@ -39,7 +29,7 @@ class Rebuild:
     file ``progress`` names the last finished stage.
     """
 
-    input_folder: str
+    input_folder: Inbox
     output_folder: str
     warehouse: Warehouse
     strict: bool = False
@@ -57,31 +47,21 @@ class Rebuild:
             with scratch_scope(spark):
                 stages[name]()
             write_text(spark, progress, name)
-        return spark.read.parquet(self._report_folder(COMPARISON))
+        return spark.read.parquet(f"{self.output_folder}/reports/{COMPARISON}")
 
     @property
     def _star_folder(self) -> str:
         return f"{self.output_folder}/star"
 
-    def _report_folder(self, name: str) -> str:
-        return f"{self.output_folder}/reports/{name}"
-
     def _ingest(self) -> None:
         ingest_extracts(self.warehouse.spark, self.input_folder, self._star_folder, self.strict)
 
     def _load(self) -> None:
-        staged = read_staging_csv(self.warehouse.spark, self._star_folder)
-        load_with_quarantine(staged, self.warehouse, f"{self.output_folder}/quarantine")
+        load_csv_with_quarantine(self._star_folder, self.warehouse, f"{self.output_folder}/quarantine")
 
     def _findings(self) -> None:
         write_findings(self.warehouse.spark, self._star_folder, f"{self.output_folder}/findings.md", markdown=True)
 
     def _reports(self) -> None:
-        loaded = self.warehouse.star()
-        files = read_star_csv(loaded.spark, self._star_folder)
-
-        def write(name: str, report: Callable[[Star], DataFrame]) -> None:
-            report(loaded).write.parquet(self._report_folder(name), mode="overwrite")
-
-        reports = WAREHOUSE_REPORTS | {COMPARISON: partial(compare_with_files, files)}
-        in_parallel(loaded.spark, (partial(write, *entry) for entry in reports.items()))
+        comparison = partial(compare_with_files, read_star_csv(self.warehouse.spark, self._star_folder))
+        analyse_warehouse(self.warehouse, f"{self.output_folder}/reports", ANALYSES | {COMPARISON: comparison})

@@ -6,32 +6,30 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropstar.operators.merging import extend_dimensions, fact_changes, greatest_key, place_changes
+from cropstar.operators.merging import extend_dimensions, fact_changes, place_changes, unused_keys, year_keys
 from cropstar.operators.modelling import describe_places
 from cropstar.schema import FACT_KEY, STAR_TABLES
-from cropstar.sources.keyed_table import KeyedTable
 from cropstar.sources.warehouse import Warehouse
 from cropstar.storage import materialize
 
 log = logging.getLogger(__name__)
 
 
-def upsert_places(dimension: KeyedTable, facts: DataFrame, cells: DataFrame) -> DataFrame:
-    """Bring the cells' new and renamed places into a stored dimension, keeping every existing key.
+def upsert_places(warehouse: Warehouse, cells: DataFrame) -> DataFrame:
+    """Bring the cells' new and renamed places into the warehouse, keeping every existing key and rewriting no fact.
 
-    New keys occur neither in the dimension nor in ``facts``. Returns the whole dimension afterwards, with
+    New keys occur neither in the dimension nor in the facts. Returns the whole dimension afterwards, with
     each row's ``action``: inserted, updated, unchanged, or kept if no incoming place addressed it.
     """
-    stored = dimension.read()
-    changes = materialize(place_changes(stored, describe_places(cells), greatest_key(stored, facts)), "changes")
-    dimension.upsert(dimension.next_version(), changes.where(F.col("action") != "unchanged"))
+    stored = warehouse.star()
+    new_keys = unused_keys(stored.places, stored.facts.select("sk_municipio"))
+    changes = materialize(place_changes(stored.places, describe_places(cells), new_keys), "changes")
+    changed = changes.where(F.col("action") != "unchanged").drop("action")
+    if not changed.isEmpty():
+        places = stored.places.join(changed, "sk_municipio", "left_anti").unionByName(changed)
+        warehouse.revise(replace(stored, places=places), year_keys=[])
     actions = changes.select("sk_municipio", "action")
-    return dimension.read().join(actions, "sk_municipio", "left").fillna({"action": "kept"})
-
-
-def _year_keys(rows: DataFrame) -> list[int]:
-    """The few distinct ``sk_tempo`` of the rows. As literals, they prune the partitions of the facts."""
-    return [row.sk_tempo for row in rows.select("sk_tempo").distinct().collect()]
+    return warehouse.star().places.join(actions, "sk_municipio", "left").fillna({"action": "kept"})
 
 
 def merge_revisions(warehouse: Warehouse, cells: DataFrame) -> DataFrame:
@@ -43,21 +41,20 @@ def merge_revisions(warehouse: Warehouse, cells: DataFrame) -> DataFrame:
     """
     cells = materialize(cells, "cells")
     stored = warehouse.star()
-    last_key = greatest_key(*(stored[table] for table in STAR_TABLES))
-    extended = extend_dimensions(stored, cells, last_key)
-    downloaded_years = _year_keys(extended.years.join(cells.select("ano").distinct(), "ano"))
+    new_keys = unused_keys(*(stored[table] for table in STAR_TABLES))
+    extended = extend_dimensions(stored, cells, new_keys)
+    downloaded_years = year_keys(extended.years.join(cells.select("ano").distinct(), "ano"))
     comparable = replace(extended, facts=stored.facts.where(F.col("sk_tempo").isin(downloaded_years)))
     incoming = materialize(fact_changes(comparable, cells), "incoming-facts")
     changed = incoming.where(F.col("action") != "unchanged").drop("action")
-    year_keys = _year_keys(changed)
-    if year_keys:
+    if changed_years := year_keys(changed):
         facts = stored.facts.join(changed, list(FACT_KEY), "left_anti").unionByName(changed)
-        warehouse.revise(replace(extended, facts=facts), year_keys)
-    log.info("Revised %s years of %s.", len(year_keys), warehouse.namespace)
+        warehouse.revise(replace(extended, facts=facts), changed_years)
+    log.info("Revised %s years of %s.", len(changed_years), warehouse.namespace)
     return (
         warehouse.star()
         .flat()
         .join(incoming.select(*FACT_KEY, "action"), list(FACT_KEY), "left")
         .fillna({"action": "kept"})
-        .withColumn("new_place", F.col("sk_municipio") > last_key)
+        .withColumn("new_place", F.col("sk_municipio").between(new_keys[0], new_keys[-1]))
     )

@@ -1,16 +1,9 @@
-WITH places AS (
-    SELECT * FROM {{operators/staged_places}}
-    QUALIFY count(*) OVER (PARTITION BY sk_municipio) = 1 AND cod_municipio IS NOT NULL
-        AND length(municipio) <= 120 AND length(uf) <= 2 AND coalesce(length(regiao), 0) <= 20
-), crops AS (
-    SELECT * FROM {{operators/staged_crops}}
-    QUALIFY count(*) OVER (PARTITION BY sk_produto) = 1 AND length(produto) <= 80 AND length(grupo) <= 40
-), years AS (
-    SELECT * FROM {{operators/staged_years}}
-    QUALIFY count(*) OVER (PARTITION BY sk_tempo) = 1 AND ano IS NOT NULL AND decada IS NOT NULL
-), facts AS (
+WITH facts AS (
     SELECT * FROM {{operators/staged_facts}}
     QUALIFY count(*) OVER (PARTITION BY sk_municipio, sk_produto, sk_tempo) = 1
 )
 SELECT facts.*, cod_municipio, municipio, uf, regiao, produto, ano, data_referencia
-FROM facts JOIN places USING (sk_municipio) JOIN crops USING (sk_produto) JOIN years USING (sk_tempo)
+FROM facts
+JOIN {{plans/sound_places}} places USING (sk_municipio)
+JOIN {{plans/sound_crops}} crops USING (sk_produto)
+JOIN {{plans/sound_years}} years USING (sk_tempo)

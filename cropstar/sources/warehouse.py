@@ -6,7 +6,8 @@ own table names are views of the latest such row, so all four change at once or
 stay in place for readers that are still running. One job may write at a time.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import partial
 from urllib.parse import unquote
@@ -15,6 +16,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cropstar.errors import NoDataError
 from cropstar.operators.star import Star
 from cropstar.schema import FACTS, STAR_TABLES, Table
 from cropstar.session import in_parallel
@@ -61,9 +63,22 @@ class Warehouse:
             self._create_star_table(table)
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in scratch space, for rehearsing a load."""
-        return cls(spark, f"cropstar_{uuid4().hex}", scratch_folder(spark, "warehouse"))
+    def existing(cls, spark: SparkSession, namespace: str, location: str | None = None) -> "Warehouse":
+        """Open a warehouse that the catalog knows, or that lies at ``location``. Fails rather than set one up."""
+        is_known = namespace.isidentifier() and spark.catalog.tableExists(f"{namespace}.loads")
+        if not (is_known or location and read_text(spark, f"{location}/buckets")):
+            raise NoDataError(f"There is no warehouse {namespace}. If the catalog is new, give its location.")
+        return cls(spark, namespace, location)
+
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession) -> Iterator["Warehouse"]:
+        """An empty warehouse in scratch space, for rehearsing a load. It goes, with its namespace, after the block."""
+        namespace = f"cropstar_{uuid4().hex}"
+        try:
+            yield cls(spark, namespace, scratch_folder(spark, "warehouse"))
+        finally:
+            spark.sql(f"DROP NAMESPACE IF EXISTS {namespace} CASCADE")
 
     def star(self) -> Star:
         """The tables as they are now. Later loads don't change what these DataFrames return."""
