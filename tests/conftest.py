@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from cropstar.session import build_session
+from cropstar.sources.warehouse import Warehouse
 from tests.odd_rows import copy_with_odd_rows
 from tests.support import connect
 
@@ -22,6 +23,7 @@ def spark(tmp_path_factory):
             # No result may depend on the time zone.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -29,6 +31,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def warehouse(spark):
+    with Warehouse.temporary(spark) as empty:
+        yield empty
+
+
 @pytest.fixture
 def without_broadcasts(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

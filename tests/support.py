@@ -1,7 +1,9 @@
 """Building small inputs and comparing results."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 
@@ -11,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from pytest import approx
 
 from cropstar.functions.geography import REGIONS, STATES
 from cropstar.operators.star import Star
@@ -91,6 +94,22 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def rows_scanned(spark: SparkSession) -> Iterator[list[int]]:
+    """Once the block has ended, the list holds the number of rows that each of its stages read from files."""
+    context, counts = spark.sparkContext._jsc.sc(), []
+
+    def stages() -> dict[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        listed = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return {stage.stageId(): stage.inputRecords() for stage in map(listed.apply, range(listed.size()))}
+
+    earlier = max(stages(), default=-1)
+    yield counts
+    counts += [rows for stage, rows in stages().items() if stage > earlier]
+
+
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of every table in the folder."""
     connection = duckdb.connect()
@@ -105,7 +124,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows
     expected = pa.table([expected[field.name].cast(field.type) for field in actual.schema], names=actual.column_names)
     doubles_last = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
-    order = [(field.name, "ascending") for field in doubles_last]
+    order = [(field.name, "ascending") for field in doubles_last if not pa.types.is_list(field.type)]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in actual.schema:
         found, wanted = actual[field.name], expected[field.name]
@@ -115,3 +134,20 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         elif not found.equals(wanted):
             row = next(index for index, pair in enumerate(zip(found, wanted)) if pair[0] != pair[1])
             assert actual.slice(row, 1).to_pylist() == expected.slice(row, 1).to_pylist()
+
+
+def assert_rows(df: DataFrame, *expected: tuple) -> None:
+    """The sorted rows are the expected ones, with doubles within rounding error."""
+    close = [tuple(approx(each, abs=1e-9) if isinstance(each, float) else each for each in row) for row in expected]
+    assert rows_of(df) == close
+
+
+def harvest(code: int, year: int = 2020, crop: str = "Soja", name: str = "P", **measures: float | None) -> tuple:
+    """A row for ``star_of``. Its measures are ``planted``, ``ha`` harvested, ``t`` and ``value``, by default unknown."""
+    return (code, name, crop, year, *map(measures.get, ("planted", "ha", "t", "value")))
+
+
+def with_orphans(star: Star, *keys_and_tonnes: tuple) -> Star:
+    """The star with more facts, each of three keys and its tonnes."""
+    orphans = [(*keys, None, None, tonnes, None, None, None) for *keys, tonnes in keys_and_tonnes]
+    return replace(star, facts=star.facts.union(frame(star.spark, FACTS.ddl, orphans)))

@@ -26,6 +26,10 @@ HISTORIES = [
     (9900050, "Typo", range(2004, 2005), False, 2300050, "mistyped"),
     (2600050, "Same digits", range(2000, 2020), True, 2600050, "current"),
     (9900050, "Same digits", range(2004, 2005), False, 2600050, "mistyped"),
+    (3300060, "Pause", range(1994, 1997), True, 3300061, "recoded"),
+    (3300061, "Pause", range(1999, 2004), True, 3300061, "current"),
+    (51, "Mato Grosso", range(2020, 2021), False, None, "unresolved"),
+    (9900070, "Nowhere", range(2000, 2003), False, None, "unresolved"),
 ]
 
 
@@ -33,15 +37,36 @@ def test_planted_histories_are_recovered_and_namesakes_stay_apart(spark):
     years = [(code, name, year, stored) for code, name, span, stored, *_ in HISTORIES for year in span]
     facts = [(code, name, "Soja", year, 1, 1, 1, 1) for code, name, year, stored in years if stored]
     downloads = [(str(code), name, TONNES, str(year), "Soja", "1") for code, name, year, stored in years if not stored]
-    downloads += [("51", "Mato Grosso", TONNES, "2020", "Soja", "1"), ("5100004", None, TONNES, "2020", "Soja", "1")]
+    downloads += [("5100004", None, TONNES, "2020", "Soja", "1")]
     links = link_municipalities(records_of(spark, downloads), star_of(spark, facts).flat())
     expected = sorted((code, name, place, link) for code, name, _, _, place, link in HISTORIES)
     assert rows_of(links, "cod_municipio", "municipio", "place_code", "link") == expected
     assert set(rows_of(links.where("place_code = 5100004"), "place_name")) == {("Joanópolis",)}
 
 
+def test_plantings_link_what_names_cannot(spark):
+    # Old code, old name, new code, new name, and the hectares of soy and corn under either.
+    places = [
+        (5100001, "Plain", 5100011, "Plain", (5, 5), (5, 5)),
+        (5100002, "Twin", 5100013, "Twin", (100, 900), (110, 880)),
+        (5100003, "Twin", 5100012, "Twin", (4000, 20), (4100, 22)),
+        (5100004, "Old name", 5100014, "Quite another", (300, 7000), (310, 7200)),
+    ]
+    strangers = [(5100005, "Gone", 5100015, "Newcomer", (50, 60_000), (52, 1))]
+    strangers += [(4100001, "No change in this state", 4100011, "Lookalike", (70, 70), (70, 70))]
+    facts = [
+        (code, name, crop, year, area, area, 1, 1)
+        for old, old_name, new, new_name, before, after in places + strangers
+        for code, name, year, areas in ((old, old_name, 1999, before), (new, new_name, 2000, after))
+        for crop, area in zip(("Soja", "Milho"), areas)
+    ]
+    recoded = link_municipalities(None, star_of(spark, facts).flat()).where("link = 'recoded'")
+    assert rows_of(recoded, "cod_municipio", "place_code") == [(old, new) for old, _, new, *_ in places]
+
+
 def test_every_genuine_code_has_one_place_and_every_place_one_current_row(spark, tables):
     links = link_recoded_municipalities(spark, tables).toPandas()
-    assert (links[links.link != "mistyped"].groupby("cod_municipio").place_code.nunique() == 1).all()
+    assert (links.place_code.isna() == (links.link == "unresolved")).all()
+    assert (links[~links.link.isin(["mistyped", "unresolved"])].groupby("cod_municipio").place_code.nunique() == 1).all()
     assert ((links.link == "current").groupby(links.place_code).sum() == 1).all()
     assert {"renamed", "mistyped"} <= set(links.link)

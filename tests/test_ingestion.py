@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from cropstar.errors import BadExtractError, IntegrityError, NoDataError
 from cropstar.operators.cells import cells_of
 from cropstar.operators.cleaning import checked_clean_records
+from cropstar.operators.modelling import checked_crop_dimension
 from cropstar.plans import ingest
+from cropstar.plans.incremental import RecordStore, load_new_extracts
 from cropstar.quality.records import rejected_records
 from cropstar.schema import MEASURES
-from cropstar.sources.downloads import list_files, read_files, read_listed_files, write_files
+from cropstar.sources.downloads import Listing, RestoredFolder, list_files
 from cropstar.sources.extracts import audit_files, read_extract_folder
 from cropstar.sources.star_csv import read_csv, read_star_csv
+from cropstar.streaming.extracts import keep_cells
 from tests.odd_rows import FILES, HARVESTED, PLANTED, TONNES, VALUE
 from tests.support import extract, frame, records_of, rows_of, write_folder
 
@@ -37,7 +40,11 @@ ONE = extract(RECORDS[:1])
 def test_records_become_a_star_a_profile_and_a_report(spark, tmp_path):
     report = ingest.ingest_records(records_of(spark, RECORDS), str(tmp_path))
     tables = {"dim_municipio": 3, "dim_produto": 2, "dim_tempo": 2, "fato_producao": 3}
-    assert report == ingest.IngestReport(raw_rows=11, clean_rows=8, cells=3, flagged_cells=1, table_rows=tables)
+    counts = {"raw_rows": 11, "clean_rows": 8, "discarded_rows": 3, "cells": 3, "flagged_cells": 1}
+    found = {"variables": sorted(MEASURES), "crops": ["Milho", "Soja", "Trigo"]}
+    assert report == ingest.IngestReport(**counts, table_rows=tables, **found)
+    audit = read_csv(spark, str(tmp_path), ingest.RUN_AUDIT, "metric string, item string, n bigint")
+    assert dict(rows_of(audit.where("item = 'all'"), "metric", "n")) == counts
     star = read_star_csv(spark, str(tmp_path))
     assert rows_of(star.facts) == [
         (1, 1, 2, 10, 12, None, None, -2, True),
@@ -51,6 +58,18 @@ def test_records_become_a_star_a_profile_and_a_report(spark, tmp_path):
     assert [profile[name] for name in ("uf", *MEASURES)] == [0, 33.33, 33.33, 100, 66.67]
 
 
+def test_ingestion_says_what_became_of_each_file(spark, tmp_path):
+    later = [RECORDS[0], ("5100001", "Alfa", VALUE, "2020", "Soja", "..."), ("4300001", None, TONNES, "2021", "Soja", "1")]
+    files = {"a.json": extract(RECORDS), "b.json": extract(later), "header.json": extract([]), "note.txt": ONE}
+    ingest.ingest_extracts(spark, write_folder(tmp_path / "inbox", files), str(tmp_path))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/{ingest.FILE_REPORT}").drop("missing_roles")) == [
+        ("a.json", "ok", 11, 2, 1, 2, 6, 3, sorted(MEASURES), ["Milho", "Soja", "Trigo"]),
+        ("b.json", "ok", 3, 0, 1, 1, 1, 1, ["quantidade_t", "valor_producao_mil_reais"], ["Soja"]),
+        ("header.json", "empty", 0, 0, 0, 0, 0, 0, [], []),
+        ("note.txt", "ignored", 0, 0, 0, 0, 0, 0, [], []),
+    ]
+
+
 def test_every_dropped_record_has_a_reason(spark):
     assert rows_of(rejected_records(records_of(spark, RECORDS)), "src_pos", "reason") == [
         (4, "duplicate"),
@@ -90,6 +109,11 @@ def test_cleaning_fails_if_no_record_is_usable(spark):
         checked_clean_records(records_of(spark, RECORDS[9:10]))
 
 
+def test_the_crop_dimension_fails_without_a_crop(spark):
+    with pytest.raises(NoDataError, match="No crop"):
+        checked_crop_dimension(cells_of(records_of(spark, RECORDS[7:9])))
+
+
 def test_ingestion_stops_before_writing_if_facts_lack_a_key(spark, tmp_path, monkeypatch):
     whole = ingest.crop_dimension
     monkeypatch.setattr(ingest, "crop_dimension", lambda cells: whole(cells).where("produto = 'Milho'"))
@@ -112,6 +136,7 @@ def test_keys_are_found_by_label_in_each_file(spark, tmp_path):
 def test_only_one_whole_json_array_of_objects_is_well_formed(spark):
     bodies = ["", "[]", "{}", "null", "<v/>", ONE[:-1], ONE + "x", ONE + "]", f"{ONE},{ONE}", "\ufeff" + ONE]
     bodies += [ONE[:-1] + tail for tail in (",]", ",5]", ',""]', ",[]]", ',{"V":NaN}]', ",{'V':1}]", ',{"V":01}]')]
+    bodies += [ONE + tail for tail in ('],"x":[1', '],"notes":[', f'],"documents":[{ONE},{ONE}', f",{ONE}]}}")]
     files = frame(spark, "src_file string, body string", [(f"{n}.json", body) for n, body in enumerate(bodies)])
     assert set(rows_of(audit_files(files), "status", "records")) == {("malformed", None)}
 
@@ -131,6 +156,13 @@ def test_bad_files_are_named_and_the_others_read(spark, tmp_path, caplog):
     ]
 
 
+def test_a_flood_of_bad_files_is_counted_rather_than_logged(spark, tmp_path, caplog):
+    folder = write_folder(tmp_path, {"good.json": ONE} | {f"{n}.json": "[" for n in range(50)})
+    with caplog.at_level(logging.WARNING, "cropstar"):
+        assert read_extract_folder(spark, folder).audit.count() == 51
+    assert len(caplog.messages) == 21 and caplog.messages[-1] == "In all, 50 files cannot be read."
+
+
 def test_strict_mode_stops_at_a_bad_file(spark, tmp_path):
     folder = write_folder(tmp_path, {"good.json": ONE, "header.json": extract([]), "zero.json": ""})
     with pytest.raises(BadExtractError, match="zero.json"):
@@ -144,7 +176,19 @@ def test_a_folder_without_records_is_an_error(spark, tmp_path, files):
 
 
 def test_files_of_any_name_survive_the_way_through_a_folder(spark, tmp_path):
-    folder, files = str(tmp_path), sorted((FILES | {"../up.json": "1", "escaped~x": "2", "a.gz": "3"}).items())
-    write_files(frame(spark, "src_file string, body string", files), folder)
-    assert rows_of(read_files(spark, folder)) == files
-    assert rows_of(read_listed_files(list_files(spark, folder), folder)) == files
+    files = sorted((FILES | {"../up.json": "1", "escaped~x": "2", "a.gz": "3", "ã" * 300 + ".json": "4"}).items())
+    inbox = RestoredFolder(str(tmp_path), frame(spark, "src_file string, body string", files)).restore()
+    assert rows_of(Listing.of(list_files(spark, inbox)).read(inbox)) == files
+
+
+def test_every_extract_is_read_under_its_true_name_by_batch_increment_and_stream(spark, tmp_path):
+    names = sorted(["_a.json", ".b.json", "escaped~c.json", "soja 2025-03-01T10:00.json", "[x]*{y}%41.json"])
+    files = {name: extract([(f"510000{n}", *RECORDS[0][1:])]) for n, name in enumerate(names)}
+    inbox, expected = write_folder(tmp_path / "inbox", files), [(name, 5100000 + n) for n, name in enumerate(names)]
+    settings = spark.conf.getAll
+    load_new_extracts(spark, inbox, f"{tmp_path}/incremental")
+    assert keep_cells(spark, inbox, f"{tmp_path}/stream").finish().count() == len(names)
+    batch = checked_clean_records(read_extract_folder(spark, inbox, strict=True).records)
+    for records in (batch, *(RecordStore(spark, f"{tmp_path}/{job}").records.read() for job in ("incremental", "stream"))):
+        assert rows_of(records, "src_file", "cod_local") == expected
+    assert spark.conf.getAll == settings

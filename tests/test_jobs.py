@@ -6,16 +6,20 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from cropstar import cli
+from cropstar.operators import skew
 from cropstar.operators.cells import cells_of
-from cropstar.operators.constraints import count_violations
+from cropstar.operators.constraints import count_violations, split_delivery
 from cropstar.plans import rebuild, slices
+from cropstar.plans.analyse import ANALYSES
 from cropstar.plans.findings import render, write_findings
 from cropstar.plans.incremental import RecordStore, load_new_extracts
-from cropstar.plans.load import REJECTED_ROWS, full_refresh, load_with_quarantine
+from cropstar.plans.load import RAGGED_RECORDS, REJECTED_ROWS, full_refresh, load_csv_with_quarantine, load_with_quarantine
 from cropstar.plans.revise import merge_revisions, upsert_places
-from cropstar.schema import FACTS, PLACES
+from cropstar.schema import FACTS
 from cropstar.sources.keyed_table import KeyedTable
 from cropstar.sources.star_csv import write_star_csv
 from cropstar.sources.tables import read_staged_star
@@ -62,8 +66,32 @@ def test_a_refresh_loads_a_sound_delivery_and_refuses_a_flawed_one(spark, tmp_pa
     assert report.violations == {("fato_producao", "foreign_key:sk_municipio"): 1}
 
 
-def test_a_quarantine_accounts_for_every_staged_row(spark, small_tables, tmp_path):
-    staged, warehouse = read_staged_star(spark, small_tables), Warehouse.temporary(spark)
+def test_ragged_records_are_refused_or_quarantined_but_never_loaded(spark, tmp_path, warehouse):
+    delivery, quarantine = str(tmp_path / "delivery"), str(tmp_path / "quarantine")
+    write_star_csv(star_of(spark, HARVESTS), delivery)
+    # Made up: a decimal comma, and a line that was cut off.
+    ragged = ["2,1,1,100,5,90.0,300.0,400.0,10.5,False", "2,1,2,12"]
+    write_folder(tmp_path / "delivery" / f"{FACTS.name}.csv", {"more.csv": "\r\n".join(["header", *ragged])})
+    report = full_refresh(spark, delivery, warehouse.namespace)
+    assert report.violations == {(FACTS.name, "fields:short"): 1, (FACTS.name, "fields:long"): 1}
+    assert warehouse.star().facts.isEmpty()
+
+    assert load_csv_with_quarantine(delivery, warehouse, quarantine).rejected[FACTS.name] == 2
+    assert rows_of(warehouse.star().facts) == rows_of(star_of(spark, HARVESTS).facts)
+    assert rows_of(spark.read.parquet(f"{quarantine}/{RAGGED_RECORDS}")) == [
+        (FACTS.name, ragged[0].split(","), 10, "long"),
+        (FACTS.name, ragged[1].split(","), 4, "short"),
+    ]
+
+
+def test_keys_that_are_too_many_to_broadcast_give_the_same_quarantine(spark, small_tables, monkeypatch):
+    _, expected = split_delivery(read_staged_star(spark, small_tables))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
+    assert rows_of(split_delivery(read_staged_star(spark, small_tables))[1]) == rows_of(expected)
+
+
+def test_a_quarantine_accounts_for_every_staged_row(spark, small_tables, tmp_path, warehouse):
+    staged = read_staged_star(spark, small_tables)
     report = load_with_quarantine(staged, warehouse, str(tmp_path))
     assert {name: n + report.rejected[name] for name, n in report.loaded.items()} == dict(staged.row_counts().collect())
     assert count_violations(warehouse.star()).where("violations > 0").isEmpty()
@@ -73,17 +101,28 @@ def test_a_quarantine_accounts_for_every_staged_row(spark, small_tables, tmp_pat
     assert (row.tabela, row.reasons, json.loads(row.staged_row)["uf"]) == ("dim_municipio", "not_null:uf", "")
 
 
-def test_upserted_places_keep_their_keys_and_adopt_no_orphan(spark, tmp_path, star_with_orphan):
-    dimension = KeyedTable(spark, str(tmp_path), PLACES.key, PLACES.ddl)
-    dimension.upsert(0, star_with_orphan.places)
+def test_upserted_places_keep_their_keys_and_adopt_no_orphan(spark, warehouse, star_with_orphan):
+    warehouse.replace(star_with_orphan)
+    fact_files = files_under(f"{warehouse.location.removeprefix('file:')}/{FACTS.name}_by_load")
     for actions in (["updated", "kept", "inserted"], ["unchanged", "kept", "unchanged"]):
-        result = upsert_places(dimension, star_with_orphan.facts, cells_of(records_of(spark, DOWNLOADED)))
+        result = upsert_places(warehouse, cells_of(records_of(spark, DOWNLOADED)))
         expected = list(zip([1, 2, 4], ["Alfa Nova", "Beta", "Gama"], actions))
         assert rows_of(result, "sk_municipio", "municipio", "action") == expected
+    assert rows_of(spark.table(f"{warehouse.namespace}.dim_municipio"), "municipio")[0] == ("Alfa Nova",)
+    assert fact_files and fact_files == files_under(f"{warehouse.location.removeprefix('file:')}/{FACTS.name}_by_load")
+
+
+@pytest.mark.parametrize("job", [upsert_places, merge_revisions])
+def test_new_keys_are_found_although_the_greatest_possible_one_is_taken(spark, warehouse, job):
+    star, orphan = star_of(spark, HARVESTS), (*[2**63 - 1] * 3, *ORPHAN[3:])
+    warehouse.replace(replace(star, facts=star.facts.union(frame(spark, FACTS.ddl, [orphan]))))
+    inserted = job(warehouse, cells_of(records_of(spark, DOWNLOADED))).where("action = 'inserted'")
+    assert rows_of(inserted, "cod_municipio", "sk_municipio") == [(4300001, 3)]
+    assert orphan in rows_of(warehouse.star().facts)
 
 
-def test_a_merge_rewrites_only_changed_years_and_survives_a_stop(spark, star_with_orphan, monkeypatch):
-    warehouse, cells = Warehouse.temporary(spark), cells_of(records_of(spark, DOWNLOADED))
+def test_a_merge_rewrites_only_changed_years_and_survives_a_stop(spark, warehouse, star_with_orphan, monkeypatch):
+    cells = cells_of(records_of(spark, DOWNLOADED))
     warehouse.replace(star_with_orphan)
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(Warehouse, "_commit", stop)
@@ -124,6 +163,22 @@ def test_only_downloaded_slices_are_rewritten(spark, tmp_path):
     assert slices.read_history(spark, folder, "Soja").count() == 2
 
 
+def test_a_reload_of_slices_that_stops_midway_ends_in_the_same_table(spark, tmp_path):
+    incoming = star_of(spark, [(4300001, "Gama", crop, 2021, 1, 1, 1, 1) for crop in ("Soja", "Milho")]).flat()
+    straight, stopped = str(tmp_path / "straight"), str(tmp_path / "stopped")
+    for folder in (straight, stopped):
+        slices.replace_slices(star_of(spark, HARVESTS).flat(), folder, "old")
+    # One stop comes while the rows are written, and one when only the first slice has been moved into place.
+    with pytest.raises(PySparkException, match="disk full"):
+        slices.replace_slices(incoming.withColumn("uf", F.raise_error("disk full").cast("string")), stopped, "new")
+    assert rows_of(slices.read_history(spark, stopped)) == rows_of(slices.read_history(spark, straight))
+    slices.replace_slices(incoming.where("produto = 'Soja'"), stopped, "new")
+    for folder in (straight, stopped):
+        slices.replace_slices(incoming, folder, "new")
+    assert rows_of(slices.read_history(spark, stopped)) == rows_of(slices.read_history(spark, straight))
+    assert rows_of(slices.read_history(spark, stopped), "ano", "origin") == [(2020, "old"), (2021, "new"), (2021, "new")]
+
+
 def test_the_incremental_load_reads_each_file_once_even_across_a_stop(spark, tmp_path, monkeypatch):
     inbox, folder = tmp_path / "inbox", str(tmp_path / "store")
 
@@ -145,11 +200,11 @@ def test_the_incremental_load_reads_each_file_once_even_across_a_stop(spark, tmp
     assert rows_of(RecordStore(spark, folder).records.read(), "ano", "valor") == [(2020, None), (2021, 45), (2022, 7)]
 
 
-def test_a_rebuild_goes_on_from_the_first_unfinished_stage(spark, tmp_path, monkeypatch):
+def test_a_rebuild_goes_on_from_the_first_unfinished_stage(spark, tmp_path, warehouse, monkeypatch):
     too_long = ("4100002", "x" * 121, TONNES, "2021", "Soja", "2")
     inbox, output = write_folder(tmp_path / "inbox", {"a.json": extract([*DOWNLOADED, too_long])}), tmp_path / "out"
-    job = rebuild.Rebuild(inbox, str(output), Warehouse.temporary(spark))
-    stages = ["ingest_extracts", "load_with_quarantine", "write_findings", "compare_with_files"]
+    job = rebuild.Rebuild(inbox, str(output), warehouse)
+    stages = ["ingest_extracts", "load_csv_with_quarantine", "write_findings", "compare_with_files"]
     for finished, stage in zip(stages, stages[1:]):
         with monkeypatch.context() as patch, pytest.raises(Stop):
             patch.setattr(rebuild, stage, stop)
@@ -161,7 +216,7 @@ def test_a_rebuild_goes_on_from_the_first_unfinished_stage(spark, tmp_path, monk
         ("PR", 2021, 1, 2, 0, None, False),
         ("RS", 2022, 1, 7, 1, 7, True),
     ]
-    assert {path.name for path in (output / "reports").iterdir()} == {*rebuild.WAREHOUSE_REPORTS, rebuild.COMPARISON}
+    assert {path.name for path in (output / "reports").iterdir()} == {*ANALYSES, rebuild.COMPARISON}
     assert rows_of(spark.read.parquet(f"{output}/reports/top_soy_municipalities"), "municipio") == [("Gama",)]
     assert spark.read.parquet(f"{output}/quarantine/{REJECTED_ROWS}").count() == 2
     assert (output / "findings.md").read_text(encoding="utf-8").startswith("## Findings")
@@ -186,9 +241,15 @@ def test_findings_that_cannot_be_computed_are_skipped_with_a_warning(spark, tmp_
 def test_the_command_line_runs_from_sample_to_warehouse(spark, tmp_path, capsys):
     star, location = str(tmp_path / "star"), str(tmp_path / "warehouse")
     assert cli.main(["sample", star, "--places", "12"]) == 0
-    assert cli.main(["load", star, "sampled", "--location", location]) == 0
+    assert cli.main(["load", star, "sampled", "--location", location, "--buckets", "2"]) == 0
     assert "fato_producao" in capsys.readouterr().out
     assert spark.table("sampled.dim_municipio").count() == 12
+    assert Warehouse.existing(spark, "sampled").buckets == 2
+    stored = files_under(location)
+    assert cli.main(["analyse", "sampled", f"{tmp_path}/analyses"]) == 0
+    assert {path.name for path in (tmp_path / "analyses").iterdir()} == set(ANALYSES) and files_under(location) == stored
+    assert cli.main(["analyse", "never_loaded", f"{tmp_path}/analyses"]) == 1
+    assert not spark.catalog.databaseExists("never_loaded")
     assert cli.main(["ingest", write_folder(tmp_path / "empty", {}), star]) == 1
 
 

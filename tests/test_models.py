@@ -1,5 +1,7 @@
 """The models against brute force, their optimality conditions and held-out years."""
 
+from decimal import Decimal
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -123,6 +125,23 @@ def test_peers_are_the_nearest_other_mixes(spark, tables, mixes):
     assert peers.distance.tolist() == approx(np.linalg.norm(between, axis=1).tolist(), abs=1e-9)
 
 
+def test_peers_are_exact_also_among_more_mixes_than_one_cell_holds(spark):
+    shares = np.random.default_rng(4).dirichlet(np.full(4, 0.5), size=2 * NeighbourSearch.largest_cell)
+    areas = np.ceil(shares * 100_000)
+    panel = [(5100000 + n, "P", str(crop), 2020, area, 1, 1, 1) for (n, crop), area in np.ndenumerate(areas)]
+    peers = crop_mix.peer_municipalities(star_of(spark, panel).flat()).toPandas()
+    mixes = areas / areas.sum(axis=1, keepdims=True)
+    nearest = [np.sort(np.linalg.norm(mixes - mix, axis=1))[1:6] for mix in mixes]
+    assert peers.sort_values(["cod_municipio", "position"]).distance.tolist() == approx(np.ravel(nearest), abs=1e-9)
+
+
+def test_rare_profiles_get_their_clusters_among_a_great_many_alike(spark):
+    crop = F.when(F.col("id") < 100, F.col("id") % 5).otherwise(5).cast("string").alias("produto")
+    flat = spark.range(200_100).select(F.col("id").alias("cod_municipio"), crop, F.lit(Decimal(7)).alias(PLANTED))
+    clusters = crop_mix.cluster_crop_mixes(flat).members.groupBy("cluster").agg(F.count("*"), F.max("distance"))
+    assert rows_of(clusters.drop("cluster")) == [(20, 0)] * 5 + [(200_000, 0)]
+
+
 def test_many_equal_mixes_find_each_other_and_share_a_cluster(spark):
     panel = [(5100001 + n, "P", "Soja", 2020, n + 0.1, 1, 1, 1) for n in range(200)]
     flat = star_of(spark, [*panel, (4100001, "Q", "Trigo", 2020, 1, 1, 1, 1)]).flat()

@@ -11,7 +11,7 @@ from cropstar.operators import queries as operators
 from cropstar.operators.cells import cells_of
 from cropstar.schema import PLACES
 from cropstar.sources.extracts import audit_files
-from cropstar.sources.tables import read_star, read_table
+from cropstar.sources.tables import read_observations, read_star, read_table
 from cropstar.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, plan_of
 
@@ -20,7 +20,7 @@ LONGEST_COMPILED_METHOD = 8000
 
 
 def test_cleaning_and_pivoting_share_one_pre_aggregated_shuffle(spark, tables):
-    plan = plan_of(cells_of(read_table(spark, tables, "observations")))
+    plan = plan_of(cells_of(read_observations(spark, tables)))
     assert plan.count("Exchange") == 1
     assert plan.index("Exchange") < plan.index("partial_min")
     assert "fetched_at" not in plan
@@ -52,8 +52,7 @@ def test_reports_read_only_their_columns_and_push_filters_down(spark, tables):
     assert "area_plantada_ha" not in plan and "SortMergeJoin" not in plan
 
 
-def test_the_latest_year_prunes_the_warehouse_partitions(spark, tables):
-    warehouse = Warehouse.temporary(spark)
+def test_the_latest_year_prunes_the_warehouse_partitions(spark, tables, warehouse):
     warehouse.replace(read_star(spark, tables))
     assert "dynamicpruning" in plan_of(top_municipalities(warehouse.star()))
 
@@ -71,7 +70,8 @@ def test_the_top_of_each_group_is_cut_before_the_shuffle(spark, tables, query):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(query(spark, tables)))
 
 
-def test_a_large_table_is_not_shuffled_just_to_spread_it(spark, tmp_path, tables):
+def test_no_table_is_shuffled_just_to_spread_it(spark, tmp_path, tables):
     rows = read_table(spark, tables, "observations")
     rows.repartition(8, F.col("src_pos")).write.parquet(f"{tmp_path}/observations.parquet")
     assert "Exchange" not in plan_of(operators.typed_observations(spark, str(tmp_path)))
+    assert "Exchange" not in plan_of(operators.typed_observations(spark, tables))

@@ -1,5 +1,8 @@
 """Scratch space, CSV files, keyed tables and the warehouse."""
 
+import csv
+import io
+import random
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,9 +12,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cropstar.errors import CropstarError
+from cropstar.errors import CropstarError, RaggedCsvError
 from cropstar.schema import FACTS, PLACES, STAR_TABLES
-from cropstar.sources import star_csv
+from cropstar.sources import csv_records, star_csv
 from cropstar.sources.keyed_table import KeyedTable
 from cropstar.sources.warehouse import Warehouse
 from cropstar.storage import scratch_folder, scratch_scope
@@ -35,9 +38,9 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "any")
 
 
-@pytest.mark.parametrize("split_above", [0, star_csv.SPLIT_ABOVE_BYTES])
-def test_any_text_survives_csv(spark, tmp_path, monkeypatch, split_above):
-    monkeypatch.setattr(star_csv, "SPLIT_ABOVE_BYTES", split_above)
+@pytest.mark.parametrize("chunk_bytes", [5, csv_records.CHUNK_BYTES])
+def test_any_text_survives_csv(spark, tmp_path, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(csv_records, "CHUNK_BYTES", chunk_bytes)
     texts = ["a\rb", "a\r\nb", "\n", " a ", "\\", 'a\\"b', '"', '""', "#x", "a,b", "null", "\ufeffa", "e\u0301", None]
     ddl, rows = "a string, n int, b string", [(text, n, text) for n, text in enumerate(texts)]
     star_csv.write_csv(frame(spark, ddl, rows), str(tmp_path), "t")
@@ -56,6 +59,38 @@ def test_single_files_from_other_tools_are_read_by_position(spark, tmp_path):
     assert rows_of(star_csv.read_csv(spark, folder, "t", "a string, b string")) == [(None, "False"), ("1", "São, João")]
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 7, csv_records.CHUNK_BYTES])
+def test_records_do_not_depend_on_line_ends_or_on_where_a_file_is_cut(spark, tmp_path, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(csv_records, "CHUNK_BYTES", chunk_bytes)
+    text = '\ufeff\n"k\n",f\n1,True\r\n2,False\n\n\r\n  \n"a\r\n\n""b"",",c\\\r\n5" disk,\n,,"x\ny"\n""\n\ufeff,z'
+    folder = write_folder(tmp_path, {"t.csv": text, "header.csv": "k,f", "none.csv": "", "line.csv": "k,f\r\n"})
+    records = csv_records.read_records(spark, folder, dict.fromkeys(["t", "header", "none", "line"], 2))
+    assert rows_of(records, "fields", "status") == [
+        ([""], "short"),
+        (["", "", "x\ny"], "long"),
+        (["  "], "short"),
+        (["1", "True"], "ok"),
+        (["2", "False"], "ok"),
+        (['5" disk', ""], "ok"),
+        (['a\r\n\n"b",', "c\\"], "ok"),
+        (["\ufeff", "z"], "ok"),
+    ]
+
+
+def test_random_text_gives_the_records_of_pythons_own_reader(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "CHUNK_BYTES", 40)
+    draw = random.Random(1)
+    bodies = {str(n): "".join(draw.choices(['"', '"', ",", ",", "\n", "\r\n", "a", "é", " "], k=300)) for n in range(30)}
+    folder = write_folder(tmp_path, {f"{name}.csv": f"k,f\n{body}" for name, body in bodies.items()})
+    expected = [(name, row) for name, body in bodies.items() for row in csv.reader(io.StringIO(body, newline="")) if row]
+    assert rows_of(csv_records.read_records(spark, folder, dict.fromkeys(bodies, 2)), "tabela", "fields") == sorted(expected)
+
+
+def test_a_table_that_should_be_sound_may_not_be_ragged(spark, tmp_path):
+    with pytest.raises(RaggedCsvError, match="1 records of t.csv are too long"):
+        star_csv.read_csv(spark, write_folder(tmp_path, {"t.csv": "a\n1,5\n"}), "t", "a double")
+
+
 def test_a_keyed_table_follows_upserts_deletes_replays_and_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["k"], "k int, v int", snapshot_every=2)
     assert rows_of(table.read()) == []
@@ -71,8 +106,17 @@ def test_a_keyed_table_follows_upserts_deletes_replays_and_snapshots(spark, tmp_
     assert all("snapshot" in path for path in table.read().inputFiles())
 
 
+def test_a_table_expires_what_it_superseded_itself_and_lists_the_rest(spark, tmp_path):
+    earlier_run, table = (KeyedTable(spark, str(tmp_path), ["k"], "k int", snapshot_every=1) for _ in range(2))
+    for version, writer in enumerate([earlier_run, table, table, table]):
+        writer.upsert(version, frame(spark, "k int", [(version,)]))
+    assert table.expire() == [f"{tmp_path}/0000000000-changes"]
+    assert sorted(int(path.name[:10]) for path in tmp_path.iterdir()) == [0, 2, 2, 3, 3]
+    assert (table.read().count(), table.read(before=3).count()) == (4, 3)
+
+
 def test_a_lookup_scans_only_the_slices_that_it_touches(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["k", "ano"], "k int, ano int", sliced_by=["ano"])
+    table = KeyedTable(spark, str(tmp_path), ["k", "ano"], "k int, ano int", clustered_by=["ano", "k"])
     table.upsert(0, frame(spark, "k int, ano int", [(1, 2020), (1, 2021), (2, 2021)]))
     found = table.read(matching=frame(spark, "k int, ano int", [(1, 2021)]))
     assert "EqualTo(ano,2021)" in plan_of(found) and rows_of(found) == [(1, 2021)]
@@ -90,8 +134,8 @@ def visible_rows(warehouse: Warehouse) -> list[list[tuple]]:
     return [rows_of(warehouse.spark.table(f"{warehouse.namespace}.{table.name}")) for table in STAR_TABLES]
 
 
-def test_the_warehouse_changes_all_at_once_or_not_at_all(spark):
-    warehouse, star = Warehouse.temporary(spark), star_of(spark, HARVESTS)
+def test_the_warehouse_changes_all_at_once_or_not_at_all(spark, warehouse):
+    star = star_of(spark, HARVESTS)
     assert visible_rows(warehouse) == [[], [], [], []]
     assert spark.table(f"{warehouse.namespace}.{FACTS.name}").dtypes == star.facts.dtypes
     warehouse.replace(star)
@@ -107,6 +151,12 @@ def test_the_warehouse_changes_all_at_once_or_not_at_all(spark):
     assert rows_of(pinned[PLACES]) == rows_of(star.places)
 
 
+def test_a_temporary_warehouse_leaves_no_namespace(spark):
+    with Warehouse.temporary(spark) as rehearsal:
+        assert spark.catalog.databaseExists(rehearsal.namespace)
+    assert not spark.catalog.databaseExists(rehearsal.namespace)
+
+
 def test_a_new_catalog_finds_earlier_loads_at_the_location(spark, tmp_path):
     star, location = star_of(spark, HARVESTS), str(tmp_path / "the farm's data")
     Warehouse(spark, "first_catalog", location).replace(star)

@@ -1,6 +1,7 @@
 """The live tables end as SQL over all rows says, although rows come shuffled, in batches and across a stop."""
 
 import os
+import time
 from pathlib import Path
 
 import numpy as np
@@ -9,13 +10,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cropstar.crosscheck import statement
+from cropstar.operators.cells import cells_of
 from cropstar.plans.incremental import RecordStore
 from cropstar.sources.keyed_table import KeyedTable
 from cropstar.sources.tables import SCHEMAS, read_flat, stream_observations
 from cropstar.streaming import alerts, records
 from cropstar.streaming.extracts import keep_cells
 from tests.odd_rows import EARLIER, HARVESTED, NEW_MONTH, PLANTED, TONNES
-from tests.support import Stop, assert_same_rows, connect, extract, frame, rows_of, write_folder
+from tests.support import Stop, assert_same_rows, connect, extract, frame, rows_of, rows_scanned, write_folder
 
 
 def stop_after_writing(patch, version: int) -> None:
@@ -95,6 +97,52 @@ def test_a_running_stream_drops_a_group_that_is_left_without_cells(spark, tmp_pa
         live.query.stop()
 
 
+def harvested_tonnes(spark, file: str, places: range):
+    """Records of three measures for the places, in each of two crops and three years."""
+    return spark.sql(
+        f"""SELECT '{file}' AS src_file, monotonically_increasing_id() AS src_pos, string(5100000 + id) AS cod_local,
+                   'Alfa' AS nome_local, variavel, ano, produto, string(ascii('{file}') - length(variavel)) AS v,
+                   timestamp '2025-03-01' AS fetched_at
+            FROM range({places.start}, {places.stop}, {places.step})
+            LATERAL VIEW explode(array('{PLANTED}', '{HARVESTED}', '{TONNES}')) AS variavel
+            LATERAL VIEW explode(array('2020', '2021', '2022')) AS ano
+            LATERAL VIEW explode(array('Soja', 'Milho')) AS produto"""
+    )
+
+
+@pytest.mark.parametrize("keep", [records.keep_state_totals, alerts.keep_area_alerts, alerts.keep_warehouse_drift])
+def test_a_small_batch_over_all_crops_and_years_reads_little_of_what_is_stored(spark, tmp_path, keep):
+    history, table = harvested_tonnes(spark, "m", range(20_000)), f"{tmp_path}/observations.parquet"
+    history.write.parquet(table)
+    static = [cells_of(history).withColumnRenamed("cod_local", "cod_municipio")] * (keep is alerts.keep_warehouse_drift)
+    live = keep(stream_observations(spark, str(tmp_path)), *static, f"{tmp_path}/live", every="200 milliseconds")
+    try:
+        live.query.processAllAvailable()
+        with rows_scanned(spark) as stages:
+            harvested_tonnes(spark, "a", range(1234, 20_000, 11_000)).coalesce(1).write.parquet(table, "append")
+            live.query.processAllAvailable()
+    finally:
+        live.stop()
+    stored_cells = 20_000 * 6
+    assert 0 < max(stages) < stored_cells / 8 and sum(stages) < stored_cells / 3
+    assert not live.table.changes(1).isEmpty()
+
+
+def test_a_running_stream_takes_in_files_as_they_arrive(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    live = keep_cells(spark, write_folder(inbox, {}), f"{tmp_path}/live", every="1 second")
+    try:
+        write_folder(inbox, {"download": extract([("5100001", "Alfa", PLANTED, "2020", "Soja", "5")])})
+        (inbox / "download").rename(inbox / "_new.json")
+        deadline = time.monotonic() + 120
+        while live.read().isEmpty():
+            assert live.query.isActive and live.feeder.isActive and time.monotonic() < deadline
+            time.sleep(0.5)
+    finally:
+        live.stop()
+    assert rows_of(live.read(), "cod_local", "area_plantada_ha") == [(5100001, 5)]
+
+
 def test_a_late_file_with_an_earlier_name_revises_and_removes_cells(spark, tmp_path, monkeypatch):
     def file(*figures) -> str:
         return extract([("5100001", "Alfa", variable, year, "Soja", value) for variable, year, value in figures])
