@@ -124,15 +124,16 @@ def _in_buckets(vectors: DataFrame) -> DataFrame:
 
 
 def _families(vectors: DataFrame, threshold: float, block_size: int) -> DataFrame:
-    """(key, vec_id, family, other, links) for the vectors close to the pivot of their most crowded bucket."""
+    """(key, vec_id, family, other, links) for the vectors close to the commonest pivot of their crowded buckets."""
     # A pivot is the member with the least hash, so a crowd that fills most of a bucket most likely provides it.
     lots = vectors.withColumn("lot", F.xxhash64("key"))
     members = _in_buckets(lots.select("key", "lot", "dimensions", "keys"))
     members = with_group_totals(members, ["bucket"], ["key"], crowd=(F.sum, F.lit(1)), pivot=(F.min, "lot"))
     chosen = members.where(F.col("crowd") > block_size).groupBy("key")
-    chosen = chosen.agg(F.max(F.struct("crowd", "pivot"))["pivot"].alias("lot"))
+    chosen = chosen.agg(F.mode("pivot", deterministic=True).alias("lot"))
     crowded = vectors.select("key", "vec_id", "copies", "dimensions", "embedding").join(chosen, "key")
-    pivots = lots.select("lot", "dimensions", F.col("key").alias("family"), F.col("embedding").alias("pivot"))
+    # A vector outside all families goes by its key, and a pivot can be one. So a family's number is negative.
+    pivots = lots.select("lot", "dimensions", (-1 - F.col("key")).alias("family"), F.col("embedding").alias("pivot"))
     half_angle_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
     close = salted_join(materialize(crowded, "crowded"), pivots, ["lot", "dimensions"], ["key"])
     close = close.where(F.arrow_udf(_cosines, "double")("embedding", "pivot") >= half_angle_cosine)

@@ -51,7 +51,7 @@ def test_bands_miss_pairs_at_the_threshold_no_more_often_than_asked():
     assert (own[1:] == own[:-1]).any(axis=1).mean() < 0.03
 
 
-@pytest.mark.parametrize("block_size", [768, 60])
+@pytest.mark.parametrize("block_size", [768, 60, 25])
 def test_crowds_chains_and_borderline_pairs_against_brute_force(spark, block_size):
     random = np.random.default_rng(3)
     loose = unit(random.standard_normal((200, 48)))
@@ -65,7 +65,9 @@ def test_crowds_chains_and_borderline_pairs_against_brute_force(spark, block_siz
 
 def test_odd_rows_and_a_tie_at_the_threshold(spark):
     unusable = [None, None, [], [0, 0], [0, 0], [1, None], [1, math.nan], [1, math.nan], [1, -math.inf]]
-    rows = [*enumerate(unusable), (10, [1, 0, 0, 0]), (11, [9, 3, 3, 1]), (12, [1, 0]), (13, [1e300, 1]), (None, [1, 0])]
+    rows = [
+        *enumerate(unusable), (10, [1, 0, 0, 0]), (11, [9, 3, 3, 1]), (12, [1, 0]), (13, [1e300, 1]), (None, [1, 0])
+    ]
     rows += [(14, [1e-300, 0]), (15, [-1, 0]), (15, [-1, 0]), (16, [1] * 700), (17, [2] * 700), (18, [3]), (19, [4])]
     found = group_similar_vectors(with_clashing(frame(spark, DDL, rows), "key", "digest", "kept", "code"))
     assert rows_of(found) == [
