@@ -1,4 +1,4 @@
-"""Running NumPy code over a column of texts, a bounded slice at a time."""
+"""Running NumPy code over a column of texts, a bounded slice at a time, and sharing a model with its tasks."""
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
@@ -6,7 +6,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -36,6 +37,16 @@ def text_function(
     return over_slices
 
 
+def broadcast(spark: SparkSession, model: object) -> Broadcast:
+    """Send an object of bounded size once to each executor, with its code, which a plain broadcast would leave out."""
+
+    class WithItsCode:
+        def __reduce__(self) -> tuple:
+            return cloudpickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(WithItsCode())
+
+
 def list_array(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     """Cut ``values`` into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), values)

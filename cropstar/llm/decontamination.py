@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropstar.llm.batches import text_slices
+from cropstar.llm.batches import broadcast, text_slices
 from cropstar.llm.cgk import WindowHasher
 from cropstar.llm.edit_distance import closest_stretch
 from cropstar.llm.lookup import HashLookup
@@ -126,10 +126,12 @@ class _ItemIndex:
 
 
 def _search(docs: DataFrame, index: _ItemIndex) -> DataFrame:
+    shared = broadcast(docs.sparkSession, index)
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in text_slices(batch["text"], _SLICE_BYTES):
-                if passages := index.search(texts):
+                if passages := shared.value.search(texts):
                     places, *rest = (pa.array(column, pa.int64()) for column in zip(*passages))
                     yield pa.record_batch([batch["doc_id"][rows].take(places), *rest], list(_PASSAGE_COLUMNS))
 

@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropstar.llm.batches import text_function
+from cropstar.llm.batches import broadcast, text_function
 from cropstar.storage import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -22,9 +22,10 @@ def _lower(text: Column) -> Column:
 
 
 def host_and_path(url: Column, bare_host: bool = False) -> tuple[Column, Column]:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case, and then up to ``?`` or ``#``.
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, and what follows that up to ``?`` or ``#``.
 
-    Both are empty if the URL is null or has no ``://``. A ``bare_host`` has no user, port or final dot.
+    The host has A-Z in lower case, and a ``bare_host`` has no user, port or final dot. Both parts are empty if the
+    URL is null or has no ``://``.
     """
     host, path = (F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, group), F.lit("")) for group in (1, 2))
     return _lower(F.regexp_replace(host, r"^.*@|\.?(:\d*)?\z", "") if bare_host else host), path
@@ -75,9 +76,8 @@ class RuleTrie:
 
 
 def _longest_match(address: Column, rules: DataFrame) -> Column:
-    trie = RuleTrie(rules.collect())
-    # Spark broadcasts a function, and with it the trie, once to each executor.
-    return text_function(lambda addresses: list(map(trie.longest_match, addresses)), _MATCH)(address)
+    trie = broadcast(rules.sparkSession, RuleTrie(rules.collect()))
+    return text_function(lambda addresses: list(map(trie.value.longest_match, addresses)), _MATCH)(address)
 
 
 def judge_urls(
