@@ -18,7 +18,7 @@ from cropstar.llm.settings import pseudonym_key, tokenizer_file
 from cropstar.llm.tables import COLUMNS, read_table
 from cropstar.llm.tokens import tokenize_to_pieces
 from cropstar.operators.skew import join_keys
-from cropstar.storage import materialize
+from cropstar.storage import materialize, scratch_folder, scratch_scope
 
 _DOCUMENT = COLUMNS["documents"]
 
@@ -73,5 +73,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        output = scratch_folder(spark, name)
+        # What a stage stores along the way is removed as soon as its result is written.
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(output, mode="append")
+        docs = spark.read.parquet(output)
     return docs
