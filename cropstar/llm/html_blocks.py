@@ -89,7 +89,7 @@ def _child(parent: _Element, tag: str, written: str) -> _Element:
     is_named = tag in ("div", "section", "td") and names & _ARTICLE_NAMES
     mark = _ARTICLE if tag == "article" else _MAIN if is_main else _NAMED if is_named else _UNMARKED
     signs = names & _FURNITURE_NAMES | {tag} & _FURNITURE
-    if parent.mark == _ARTICLE:
+    if parent.mark >= _MAIN:
         signs.discard("header")
     return _Element(
         tag,

@@ -59,9 +59,7 @@ def _unpacked(keyed: DataFrame) -> DataFrame:
     return named.select("key", lot.alias("lot"), "length", lot.alias("sequence_id"), F.lit(0).alias("offset"))
 
 
-def pack(
-    pieces: DataFrame, capacity: int = 2048, partition_sequences: int = 2048, max_exchanges: int = 4
-) -> Packing:
+def pack(pieces: DataFrame, capacity: int = 2048, partition_sequences: int = 2048, max_exchanges: int = 4) -> Packing:
     """Place every row of (doc_id, piece, length, ...) in a sequence of at most ``capacity`` tokens, without gaps.
 
     A partition fills about ``partition_sequences``. Exchanges end when the whole packing meets its lower bound,
@@ -71,8 +69,8 @@ def pack(
     without an id are each placed. No rows give no sequences. A length that is null, or not from 1 to ``capacity``,
     raises ``ValueError``. Other columns are kept, but for ``sequence_id`` and ``offset``, which are replaced.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    stored = materialize(pieces.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "pieces")
+    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
+    stored = materialize(rows.withColumn("key", F.monotonically_increasing_id()), "pieces")
     keyed = stored.select("key", "row.doc_id", "row.piece", "row.length")
     fitting_length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     lengths, counts = np.array(sorted(keyed.groupBy(fitting_length).count().collect()), np.int64).reshape(-1, 2).T

@@ -18,7 +18,12 @@ from cropstar.llm.tokens import tokenize_to_pieces
 from cropstar.llm.toxicity import score_toxicity, train_toxicity
 from cropstar.llm.url_filter import ALLOW, BLOCK, judge_urls
 
-URL_RULES = (("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW))
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
 
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +45,7 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's quality. Documents have no URL, so the source stands for the host and the language for the path."""
+    """Every document's quality. For want of a URL, its source stands for the host and its language for the path."""
     docs = read_table(spark, folder, "documents")
     classifier = train_classifier(docs, read_table(spark, folder, "labels"))
     return score_quality(docs, classifier, host=F.col("source"), path=F.col("lang"))

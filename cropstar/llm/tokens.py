@@ -61,8 +61,9 @@ def _cut(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def _joined(parts: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The data and bounds from which ``_cut`` would make these parts."""
-    bounds = np.frombuffer(parts.buffers()[1], np.int64, parts.offset + len(parts) + 1)[parts.offset :] // dtype.itemsize
-    return np.frombuffer(parts.buffers()[2], dtype, bounds[-1])[bounds[0] :], bounds - bounds[0]
+    _, offsets, data = parts.buffers()
+    bounds = np.frombuffer(offsets, np.int64, parts.offset + len(parts) + 1)[parts.offset :] // dtype.itemsize
+    return np.frombuffer(data, dtype, bounds[-1])[bounds[0] :], bounds - bounds[0]
 
 
 class TextEncoder:

@@ -55,7 +55,10 @@ def test_recall_and_precision_against_brute_force(spark, index_bytes):
     draw = random.Random(2)
     items = [words(draw, length) for length in (5, 7, 9, 12, 16, 19, 24, 33, 44, 54, 64, 100, 140, 400)]
     planted = [(n, edits) for n, item in enumerate(items) for edits in [0, *[len(item) // 5] * 12, len(item) // 2]]
-    texts = [words(draw, draw.choice([0, 30])) + edited(draw, items[n], k) + words(draw, draw.choice([0, 9])) for n, k in planted]
+    texts = [
+        words(draw, draw.choice([0, 30])) + edited(draw, items[n], k) + words(draw, draw.choice([0, 9]))
+        for n, k in planted
+    ]
     distances = [(doc, n, edit_distance(items[n], texts[doc], anywhere=True)) for doc, (n, _) in enumerate(planted)]
     expected = {(doc, n, edits) for doc, n, edits in distances if edits <= len(items[n]) // 5}
 

@@ -26,7 +26,9 @@ MATCHES = {
     f"# © 2019 Gama\n{textwrap.indent(textwrap.fill(APACHE_HEADER), '# ')}\n\nimport os": [("Apache-2.0", False)],
     f"/*\n * Copyright 2019 Gama\n *\n{textwrap.indent(APACHE_HEADER, ' * ')} */\nint x;": [("Apache-2.0", False)],
     "// SPDX-License-Identifier: GPL-2.0-only\nint x;": [("GPL-2.0", False)],
-    "A poem.\nThis work is licenced under a Creative Commons Attribution 4.0 International Licence.": [("CC-BY-4.0", False)],
+    "A poem.\nThis work is licenced under a Creative Commons Attribution 4.0 International Licence.": [
+        ("CC-BY-4.0", False)
+    ],
     BSD.replace("are permitted", "are not permitted"): [],
     "It was never released under the MIT License.": [],
     "MIT": [],
@@ -54,9 +56,14 @@ def test_odd_rows_and_the_most_restrictive_category(spark):
 
 
 def test_a_catalogue_of_ones_own_and_empty_tables(spark):
-    rows = [("A", "permissive", "Do as you like"), ("B", "house rule", "do as you like!"), ("C", None, None), ("D", None, "")]
+    rows = [
+        ("A", "permissive", "Do as you like"),
+        ("B", "house rule", "do as you like!"),
+        ("C", None, None),
+        ("D", None, ""),
+    ]
     known, docs = frame(spark, KNOWN_DDL, rows), docs_of(spark, ["DO AS YOU\nLIKE", "", None])
-    assert rows_of(licences_per_document(docs, find_licences(docs, known)).where("category IS NOT NULL OR doc_id > 0")) == [
+    assert rows_of(licences_per_document(docs, find_licences(docs, known))) == [
         (0, ["A", "B"], "house rule", True),
         (1, [], None, False),
         (2, [], None, False),

@@ -21,7 +21,8 @@ from tests.support import frame, plan_of, rows_of
 PAGES_DDL = "page_id long, html string"
 LINKS = "".join(f'<li><a href="/{n}">Topic {n}</a>' for n in range(4))
 LAYOUTS = [
-    "<header><h1>Site</h1>{noise}</header><nav><ul>{links}</ul></nav><article>{article}</article><footer>{noise}</footer>",
+    "<header><h1>Site</h1>{noise}</header><nav><ul>{links}</ul></nav><article>{article}</article>"
+    "<footer>{noise}</footer>",
     '<body class="has-sidebar"><div class="cookieBanner">{noise}</div><main>{article}<div id="comments">'
     "<article><p>{noise}</article></div></main><aside><p>{noise}</aside>",
     '<div id="menu"><ul>{links}</ul></div><div class="entry-content tag-cookies">{article}</div><div>{noise}</div>',
@@ -44,7 +45,10 @@ def texts_of(page: str) -> list[str]:
     [
         ("<p>a<b>b</b> \n c&nbsp;&amp;lt; &#x41;&#66; &am<p>d<br>e", ["ab c &lt; AB &am", "d", "e"]),
         ('<title>t</title><SCRIPT>x="</p>"</script><style>p{}</style><!-- <p>c --><p title="a>b">x < y', ["x < y"]),
-        ('<p hidden>a<p style="display: none">b</p><svg/><noscript>c</noscript><p>d <span class="ad">e</span> f', ["d f"]),
+        (
+            '<p hidden>a<p style="display: none">b</p><svg/><noscript>c</noscript><p>d <span class="ad">e</span> f',
+            ["d f"],
+        ),
         ("</div></p>a<![bogus[b]]>c<?x?><script>never closed", ["ac"]),
         ("&#" + "9" * 5000 + "; &#0000000000065;", ["� A"]),
     ],
@@ -90,7 +94,9 @@ def test_articles_are_cut_out_of_unseen_layouts(spark, tree):
 
 
 def test_odd_rows(spark, tree):
-    rows = [(None, "<article>x"), (1, None), (2, ""), (3, "<nav>Only a menu</nav>"), (4, "<article>" + "<p>same" * 50_000)]
+    rows = [
+        (None, "<article>x"), (1, None), (2, ""), (3, "<nav>Only a menu</nav>"), (4, "<article>" + "<p>same" * 50_000)
+    ]
     extracted = extract_main_text(with_clashing(frame(spark, PAGES_DDL, [*rows, rows[1]]), "text", "blocks"), tree)
     assert extracted.columns == ["page_id", "html", "text", "blocks"]
     assert [text for _, text in rows_of(extracted, "page_id", "text")] == ["x", *[""] * 4, "\n".join(["same"] * 50_000)]

@@ -8,7 +8,6 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from cropstar.llm.settings import tokenizer_file
 from cropstar.llm.tables import read_table
-from cropstar.storage import materialize
 from tests.llm.support import with_clashing
 from tests.llm.test_minhash_dedup import brute_force
 from tests.support import frame, rows_of
@@ -19,10 +18,14 @@ STAGES = dict(corpus_pipeline.STAGES)
 
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tables, monkeypatch):
-    documents, outputs = read_table(spark, tables, "documents"), {}
-    monkeypatch.setattr(corpus_pipeline, "materialize", lambda rows, name: outputs.setdefault(name, materialize(rows, name)))
+    inputs = []
+
+    def noting_its_input(stage):
+        return lambda session, docs, folder: inputs.append(docs) or stage(session, docs, folder)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, noting_its_input(stage)) for name, stage in STAGES.items()])
     pieces = rows_of(corpus_pipeline.run(spark, tables), "doc_id", "piece", "ids")
-    *filtered, _ = (outputs[name] for name in STAGES)
+    documents, *filtered = inputs
     assert all(output.dtypes == documents.dtypes for output in filtered)
     raw, good, distinct, clean, private = (dict(rows_of(rows, "doc_id", "text")) for rows in (documents, *filtered))
 
@@ -51,7 +54,15 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tables, monkeypat
 def test_odd_rows_and_no_rows(spark, small_tables, name, kept):
     labelled = read_table(spark, small_tables, "documents").join(read_table(spark, small_tables, "labels"), "doc_id")
     prose = labelled.where("quality = 1 AND n_chars > 1500").orderBy("doc_id").first().text
-    texts = [(None, "no id"), (1, None), (2, ""), (3, prose), (3, prose), (4, f"{prose} 4111111111111111"), (5, "buy " * 200_000)]
+    texts = [
+        (None, "no id"),
+        (1, None),
+        (2, ""),
+        (3, prose),
+        (3, prose),
+        (4, f"{prose} 4111111111111111"),
+        (5, "buy " * 200_000),
+    ]
     docs = frame(spark, DOCUMENTS_DDL, [(*row, None, None, None) for row in texts])
     docs = docs.withColumn("doc_id", F.col("doc_id") + UNLABELLED)
     result = STAGES[name](spark, with_clashing(docs, "kept", "rows", "row", "pseudonyms", "ids", "score"), small_tables)

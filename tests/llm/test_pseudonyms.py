@@ -79,12 +79,13 @@ def test_equal_values_stay_linked_however_they_are_written():
     assert digits_of(pseudonym("(202) 555-0143")) == pseudonym("+12025550143")[2:]
     assert pseudonym("ANA@EXAMPLE.COM").lower() == pseudonym("ana@example.com")
     written = {"2020-03-07": "%Y-%m-%d", "7.3.2020": "%d.%m.%Y", "03/07/2020": "%m/%d/%Y", "March 7, 2020": "%B %d, %Y"}
-    assert len({datetime.strptime(pseudonym(text), form) for text, form in (written | {"7 Mar 2020": "%d %b %Y"}).items()}) == 1
+    written["7 Mar 2020"] = "%d %b %Y"
+    assert len({datetime.strptime(pseudonym(text), form) for text, form in written.items()}) == 1
 
 
 def test_what_is_not_valid_stays():
-    text = "4111111111111112, 2021-02-30, 1492-10-12, 256.1.1.1, 1.2.3.4.5, 666-12-3456, DE00370400440532013000, 3.14, a@b"
-    assert rewrite_text(f"{text}, 0.4111111111111111, x4111111111111111, 123-456-7890", FORWARD)[1] == []
+    text = "4111111111111112, 2021-02-30, 1492-10-12, 256.1.1.1, 1.2.3.4.5, 666-12-3456, DE00370400440532013000"
+    assert rewrite_text(f"{text}, 0.4111111111111111, x4111111111111111, 123-456-7890, 3.14, a@b", FORWARD)[1] == []
 
 
 @settings(deadline=None, max_examples=200)
@@ -113,7 +114,9 @@ def test_the_query_hides_every_value_and_the_sessions_key_restores_them(spark, t
         spark.conf.unset(PSEUDONYM_SECRET)
     assert "Exchange" not in plan_of(result)
     originals = rows_of(read_table(spark, tables, "documents"), "doc_id", "text")
-    for (_, original), (_, text, count) in zip(originals, rows_of(result, "doc_id", "text", "n_pseudonyms"), strict=True):
+    for (_, original), (_, text, count) in zip(
+        originals, rows_of(result, "doc_id", "text", "n_pseudonyms"), strict=True
+    ):
         values = re.findall(r"[\w.]+@[\w.]+\w|\b\d{16}\b|\d{3}\) \d{3}-\d{4}|\b\d+(?:\.\d+){3}", original)
         values = [value for value in values if not value.isdigit() or passes_luhn(value)]
         assert count == len(values) and not any(value in text for value in values) and (count or text == original)

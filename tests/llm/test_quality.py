@@ -58,7 +58,9 @@ def test_sites_decide_doubtful_documents_and_sparse_ones_are_shrunk(spark):
 
 def test_sites_that_do_not_differ_all_get_the_corpus_prior(spark):
     rows = [(n, f"host{n // 40}", f"path{n // 20}", 30 if n % 4 else -30) for n in range(400)]
-    assert combine_with_sites(frame(spark, EVIDENCE_DDL, rows), 0.5).toPandas().path_quality.tolist() == approx([0.75] * 400)
+    assert combine_with_sites(
+        frame(spark, EVIDENCE_DDL, rows), 0.5
+    ).toPandas().path_quality.tolist() == approx([0.75] * 400)
 
 
 def test_held_out_labels_and_odd_rows(spark, tables):
@@ -69,7 +71,9 @@ def test_held_out_labels_and_odd_rows(spark, tables):
 
     good = docs.join(labels.where("quality = 1"), "doc_id").where("n_chars > 2000").orderBy("doc_id").first().text
     texts = [None, "", " \n", good, good, good + " buy" * 300_000]
-    odd = frame(spark, "doc_id long, text string, source string, lang string", [(None, text, None, None) for text in texts])
+    odd = frame(
+        spark, "doc_id long, text string, source string, lang string", [(None, text, None, None) for text in texts]
+    )
     scored = score_quality(with_clashing(odd, "host", "evidence", "score", "n", "total"), classifier, *site)
     assert rows_of(scored, "host", "path", "kept") == [("", "", False)] * 4 + [("", "", True)] * 2
     assert rows_of(scored.where("evidence IS NULL"), "score") == [(0,)] * 3

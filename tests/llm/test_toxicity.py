@@ -20,7 +20,9 @@ SLANG = ["zorblax", "quibnak", "yarghul"]
 
 
 def test_the_label_model_recovers_accuracies_and_an_echo_without_any_label():
-    random_source, hit_rates, slip_rates = np.random.default_rng(1), [0.9, 0.6, 0.7, 0.5, 0.8], [0.02, 0.01, 0.05, 0.2, 0.03]
+    random_source, hit_rates, slip_rates = np.random.default_rng(1), [0.9, 0.6, 0.7, 0.5, 0.8], [
+        0.02, 0.01, 0.05, 0.2, 0.03
+    ]
     truth = random_source.random(200_000) < 0.2
     votes = random_source.random((len(truth), 5)) < np.where(truth[:, None], hit_rates, slip_rates)
     votes = np.column_stack([votes, votes[:, 3] ^ (random_source.random(len(truth)) < 0.02)])
@@ -51,7 +53,9 @@ def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
     rude = [f"{prose(draw, 40)} You stupid {draw.choice(['idiot', 'moron'])}, {' '.join(SLANG)}!" for _ in range(40)]
     model = train_toxicity(docs_of(spark, rude + [prose(draw, 45) for _ in range(300)]))
     long = prose(draw, 100_000)
-    rows = [(1, f"{prose(draw, 30)} {' '.join(SLANG * 2)}"), (2, prose(draw, 40)), (3, None), (3, None), (4, ""), (5, long)]
+    rows = [
+        (1, f"{prose(draw, 30)} {' '.join(SLANG * 2)}"), (2, prose(draw, 40)), (3, None), (3, None), (4, ""), (5, long)
+    ]
     rows += [(6, f"{long} {rude[0] * 2000}"), (None, rude[0])]
     scored = score_toxicity(with_clashing(frame(spark, DOCS_DDL, rows), "score", "predicted", "votes"), model)
     assert [predicted for _, predicted in rows_of(scored, "doc_id", "predicted")] == [1, 1, 0, 0, 0, 0, 0, 1]

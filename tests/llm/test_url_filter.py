@@ -40,12 +40,16 @@ def test_the_longest_rule_wins_however_the_rules_are_split(spark, trie_bytes):
 
     def address() -> tuple[str, str]:
         segments = draw.choices(["a", "ab", "b", ""], k=draw.randrange(4))
-        return ".".join(draw.choices(["a", "b", "ab"], k=draw.randrange(1, 4))), "".join(f"/{each}" for each in segments)
+        return ".".join(
+            draw.choices(["a", "b", "ab"], k=draw.randrange(1, 4))
+        ), "".join(f"/{each}" for each in segments)
 
     rules = [(*address(), draw.choice([ALLOW, BLOCK])) for _ in range(70)] + [("b", "/a", ALLOW), ("b", "/a", BLOCK)]
     addresses, expected = [address() for _ in range(500)], []
     for n, (host, path) in enumerate(addresses):
-        fitting = [(len(h + p), len(h), v, h + p) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fitting = [
+            (len(h + p), len(h), v, h + p) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)
+        ]
         expected.append((n, *max(fitting, default=(0, 0, BLOCK, None))[2:]))
     pages = frame(spark, PAGES_DDL, enumerate(f"http://{host}{path}" for host, path in addresses))
     judged = judge_urls(pages, frame(spark, RULES_DDL, rules), default=BLOCK, trie_bytes=trie_bytes)
