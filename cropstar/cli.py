@@ -125,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
         "output": {"help": "where to write the result"},
         "namespace": {"help": "the warehouse's namespace in the catalog"},
         "--location": {"help": "the warehouse's folder, if the catalog doesn't know it yet"},
-        "--buckets": {"type": int, "default": 0, "help": "cluster a new warehouse's places and facts in so many buckets"},
+        "--buckets": {"type": int, "default": 0, "help": "bucket a new warehouse's places and facts"},
         "harvests": {"help": "Parquet table of early harvests"},
         "--strict": {"action": "store_true", "help": "stop at a file that cannot be read"},
         "--markdown": {"action": "store_true", "help": "write Markdown instead of a numbered list"},

@@ -31,7 +31,9 @@ def salted_join(
     return salted.join(copies.hint("merge"), [*on, SALT], how).drop(SALT)
 
 
-def join_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str] = ()) -> DataFrame:
+def join_keys(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Join ``rows`` to a table of a few fixed-width columns, which is stored and counted first.
 
     Up to ``MAX_BROADCAST_KEYS`` keys are broadcast, so that the rows need not move. More are joined by a shuffle,

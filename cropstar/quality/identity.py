@@ -142,7 +142,8 @@ def link_municipalities(records: DataFrame | None, *harvests: DataFrame, dominan
     genuine = spells.where(F.col("meant").isNull() & _is_municipal())
     last_name = F.max(F.struct("last_year", "n_rows", "municipio")).municipio
     lives = materialize(genuine.groupBy("cod_municipio").agg(*_span(), last_name.alias("place_name")), "lives")
-    by_name = materialize(_successors_by_name(_in_blocks(genuine.select(*_ALIAS).join(lives, "cod_municipio"))), "named")
+    aliases = genuine.select(*_ALIAS).join(lives, "cod_municipio")
+    by_name = materialize(_successors_by_name(_in_blocks(aliases)), "successors")
     successors = _last_successors(by_name.union(successors_by_plantings(harvests, lives, by_name)))
     link = (
         F.when(F.col("meant").isNotNull(), "mistyped")

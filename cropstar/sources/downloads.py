@@ -110,7 +110,7 @@ class Listing:
         return cls(stored, n_files, n_bytes or 0)
 
     def read(self, inbox: Inbox, suffix: str = "") -> DataFrame:
-        """The files, dealt out to enough tasks for their size. Those without the ``suffix`` stay closed and are null."""
+        """The files, dealt out to enough tasks for their size. Those without the ``suffix`` get a null body."""
         spark = self.rows.sparkSession
         uri = arrow_uri(spark, inbox)
 

@@ -143,7 +143,7 @@ def assert_rows(df: DataFrame, *expected: tuple) -> None:
 
 
 def harvest(code: int, year: int = 2020, crop: str = "Soja", name: str = "P", **measures: float | None) -> tuple:
-    """A row for ``star_of``. Its measures are ``planted``, ``ha`` harvested, ``t`` and ``value``, by default unknown."""
+    """A row for ``star_of``. Its measures ``planted``, ``ha`` (harvested), ``t`` and ``value`` default to null."""
     return (code, name, crop, year, *map(measures.get, ("planted", "ha", "t", "value")))
 
 

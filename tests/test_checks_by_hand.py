@@ -74,7 +74,9 @@ def test_unknown_tonnes_are_estimated_from_the_state_and_else_the_country(spark)
 
 
 def test_only_exactly_equal_names_are_shared(spark):
-    star = star_of(spark, [harvest(MT1, t=2), harvest(MT1, 2021, t=3), harvest(MT2, t=4), harvest(PR), harvest(RS, name="p")])
+    star = star_of(
+        spark, [harvest(MT1, t=2), harvest(MT1, 2021, t=3), harvest(MT2, t=4), harvest(PR), harvest(RS, name="p")]
+    )
     assert_rows(warehouse.shared_municipality_names(star.places, star.facts), ("P", 3, 2, 9, 5))
 
 
@@ -90,7 +92,9 @@ def test_a_vintage_knows_the_last_value_fetched_by_the_end_of_its_utc_month(spar
 def test_the_census_tells_markers_apart_by_case_and_counts_duplicates_once(spark):
     values = ["0.0", "7", " - ", "..", "...", "X", None, "", "nan", "x", "NaN"]
     rows = records_of(spark, [*(record(MT1 + n, value) for n, value in enumerate(values)), record(MT1, "5")])
-    kinds = {"blank": 3, "dash": 1, "junk": 2, "not_applicable": 1, "not_available": 1, "number": 1, "withheld": 1, "zero": 1}
+    kinds = {
+        "blank": 3, "dash": 1, "junk": 2, "not_applicable": 1, "not_available": 1, "number": 1, "withheld": 1, "zero": 1
+    }
     assert_rows(records.marker_census(rows).select("kind", "n"), *kinds.items())
 
 

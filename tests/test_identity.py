@@ -67,6 +67,8 @@ def test_plantings_link_what_names_cannot(spark):
 def test_every_genuine_code_has_one_place_and_every_place_one_current_row(spark, tables):
     links = link_recoded_municipalities(spark, tables).toPandas()
     assert (links.place_code.isna() == (links.link == "unresolved")).all()
-    assert (links[~links.link.isin(["mistyped", "unresolved"])].groupby("cod_municipio").place_code.nunique() == 1).all()
+    assert (
+        links[~links.link.isin(["mistyped", "unresolved"])].groupby("cod_municipio").place_code.nunique() == 1
+    ).all()
     assert ((links.link == "current").groupby(links.place_code).sum() == 1).all()
     assert {"renamed", "mistyped"} <= set(links.link)

@@ -59,7 +59,9 @@ def test_records_become_a_star_a_profile_and_a_report(spark, tmp_path):
 
 
 def test_ingestion_says_what_became_of_each_file(spark, tmp_path):
-    later = [RECORDS[0], ("5100001", "Alfa", VALUE, "2020", "Soja", "..."), ("4300001", None, TONNES, "2021", "Soja", "1")]
+    later = [
+        RECORDS[0], ("5100001", "Alfa", VALUE, "2020", "Soja", "..."), ("4300001", None, TONNES, "2021", "Soja", "1")
+    ]
     files = {"a.json": extract(RECORDS), "b.json": extract(later), "header.json": extract([]), "note.txt": ONE}
     ingest.ingest_extracts(spark, write_folder(tmp_path / "inbox", files), str(tmp_path))
     assert rows_of(spark.read.parquet(f"{tmp_path}/{ingest.FILE_REPORT}").drop("missing_roles")) == [
@@ -189,6 +191,8 @@ def test_every_extract_is_read_under_its_true_name_by_batch_increment_and_stream
     load_new_extracts(spark, inbox, f"{tmp_path}/incremental")
     assert keep_cells(spark, inbox, f"{tmp_path}/stream").finish().count() == len(names)
     batch = checked_clean_records(read_extract_folder(spark, inbox, strict=True).records)
-    for records in (batch, *(RecordStore(spark, f"{tmp_path}/{job}").records.read() for job in ("incremental", "stream"))):
+    for records in (
+        batch, *(RecordStore(spark, f"{tmp_path}/{job}").records.read() for job in ("incremental", "stream"))
+    ):
         assert rows_of(records, "src_file", "cod_local") == expected
     assert spark.conf.getAll == settings

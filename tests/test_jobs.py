@@ -17,7 +17,13 @@ from cropstar.plans import rebuild, slices
 from cropstar.plans.analyse import ANALYSES
 from cropstar.plans.findings import render, write_findings
 from cropstar.plans.incremental import RecordStore, load_new_extracts
-from cropstar.plans.load import RAGGED_RECORDS, REJECTED_ROWS, full_refresh, load_csv_with_quarantine, load_with_quarantine
+from cropstar.plans.load import (
+    RAGGED_RECORDS,
+    REJECTED_ROWS,
+    full_refresh,
+    load_csv_with_quarantine,
+    load_with_quarantine,
+)
 from cropstar.plans.revise import merge_revisions, upsert_places
 from cropstar.schema import FACTS
 from cropstar.sources.keyed_table import KeyedTable
@@ -176,7 +182,9 @@ def test_a_reload_of_slices_that_stops_midway_ends_in_the_same_table(spark, tmp_
     for folder in (straight, stopped):
         slices.replace_slices(incoming, folder, "new")
     assert rows_of(slices.read_history(spark, stopped)) == rows_of(slices.read_history(spark, straight))
-    assert rows_of(slices.read_history(spark, stopped), "ano", "origin") == [(2020, "old"), (2021, "new"), (2021, "new")]
+    assert rows_of(
+        slices.read_history(spark, stopped), "ano", "origin"
+    ) == [(2020, "old"), (2021, "new"), (2021, "new")]
 
 
 def test_the_incremental_load_reads_each_file_once_even_across_a_stop(spark, tmp_path, monkeypatch):
@@ -247,7 +255,9 @@ def test_the_command_line_runs_from_sample_to_warehouse(spark, tmp_path, capsys)
     assert Warehouse.existing(spark, "sampled").buckets == 2
     stored = files_under(location)
     assert cli.main(["analyse", "sampled", f"{tmp_path}/analyses"]) == 0
-    assert {path.name for path in (tmp_path / "analyses").iterdir()} == set(ANALYSES) and files_under(location) == stored
+    assert {
+        path.name for path in (tmp_path / "analyses").iterdir()
+    } == set(ANALYSES) and files_under(location) == stored
     assert cli.main(["analyse", "never_loaded", f"{tmp_path}/analyses"]) == 1
     assert not spark.catalog.databaseExists("never_loaded")
     assert cli.main(["ingest", write_folder(tmp_path / "empty", {}), star]) == 1

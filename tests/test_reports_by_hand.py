@@ -30,7 +30,9 @@ def test_weighted_yield_skips_nulls_in_each_sum_on_its_own(flat):
 
 
 def test_kpis_add_up_and_recompute_the_yield_at_every_level(flat):
-    facts = flat(harvest(MT1, planted=12, ha=10, t=40), harvest(MT1, crop="Milho", ha=30), harvest(MT1, 2021, ha=0, t=20))
+    facts = flat(
+        harvest(MT1, planted=12, ha=10, t=40), harvest(MT1, crop="Milho", ha=30), harvest(MT1, 2021, ha=0, t=20)
+    )
     assert_rows(
         dashboard.production_kpis(facts),
         (None, None, 3, 60, 12, 40, None, 1.5),
@@ -46,7 +48,9 @@ def test_kpis_add_up_and_recompute_the_yield_at_every_level(flat):
 
 
 def test_tied_states_share_a_rank_and_unknown_ones_come_last(flat):
-    facts = flat(*(harvest(code, t=t) for code, t in {MT1: 4, PR: 4, RS: 2, GO: None, BA: None}.items()), harvest(PR, 2021, t=0))
+    facts = flat(
+        *(harvest(code, t=t) for code, t in {MT1: 4, PR: 4, RS: 2, GO: None, BA: None}.items()), harvest(PR, 2021, t=0)
+    )
     ranks = [(2020, "BA", None, 4, None), (2020, "GO", None, 4, None), (2020, "MT", 4, 1, 0.4), (2020, "PR", 4, 1, 0.4)]
     ranks += [(2020, "RS", 2, 3, 0.2), (2021, "PR", 0, 1, None)]
     for crops in ("produto IS NULL", "produto = 'Soja'"):
@@ -54,7 +58,9 @@ def test_tied_states_share_a_rank_and_unknown_ones_come_last(flat):
 
 
 def test_a_municipal_rank_counts_ties_into_the_cumulative_share(flat):
-    facts = flat(harvest(MT1, t=5), harvest(MT1, name="Renamed", t=1), harvest(MT2, t=2), harvest(MT3, t=2), harvest(PR))
+    facts = flat(
+        harvest(MT1, t=5), harvest(MT1, name="Renamed", t=1), harvest(MT2, t=2), harvest(MT3, t=2), harvest(PR)
+    )
     ranked = production.rank_municipalities(facts).drop("ano")
     assert_rows(ranked, (PR, None, 4, None), (MT1, 6, 1, 0.6), (MT2, 2, 2, 1.0), (MT3, 2, 2, 1.0))
 
@@ -110,7 +116,9 @@ def test_the_benchmark_is_the_yield_nine_tenths_up_the_peers(flat):
 
 
 def test_a_change_of_yield_reaches_back_over_gaps_but_not_to_zero(flat):
-    facts = flat(harvest(PR, 2016, ha=2, t=4), harvest(PR, 2019, ha=1, t=0), harvest(PR, ha=1, t=3), harvest(PR, 2021, ha=1))
+    facts = flat(
+        harvest(PR, 2016, ha=2, t=4), harvest(PR, 2019, ha=1, t=0), harvest(PR, ha=1, t=3), harvest(PR, 2021, ha=1)
+    )
     assert_rows(
         productivity.municipality_productivity(facts).drop("cod_municipio"),
         (2016, 2, 2.0, None, None),
@@ -128,32 +136,42 @@ def test_a_crop_fails_strictly_below_seven_tenths_of_three_recent_years(flat):
 
 
 def test_a_yield_lead_splits_into_crop_mix_and_efficiency(flat):
-    facts = flat(harvest(MT1, ha=1, t=3), harvest(PR, ha=1, t=1), harvest(PR, crop="Milho", ha=2, t=16), harvest(RS, ha=9))
+    facts = flat(
+        harvest(MT1, ha=1, t=3), harvest(PR, ha=1, t=1), harvest(PR, crop="Milho", ha=2, t=16), harvest(RS, ha=9)
+    )
     split = productivity.yield_mix_vs_efficiency(facts).drop("ano")
     assert_rows(split, ("MT", 3.0, 5.0, 2.0, 0.4, 1.5), ("PR", 17 / 3, 5.0, 6.0, 1.2, 17 / 18))
 
 
 def test_trends_need_three_years_and_take_the_middle_of_the_pairwise_slopes(flat):
-    yields = {MT1: {2000: 1, 2001: 2, 2002: 2, 2003: 5}, MT2: {2000: 3, 2004: 3, 2005: 3}, MT3: {2000: 1, 2001: 2, 2002: None}}
+    yields = {
+        MT1: {2000: 1, 2001: 2, 2002: 2, 2003: 5}, MT2: {2000: 3, 2004: 3, 2005: 3}, MT3: {2000: 1, 2001: 2, 2002: None}
+    }
     facts = flat(*(harvest(code, year, ha=1, t=t) for code, series in yields.items() for year, t in series.items()))
     assert_rows(yield_trends(facts).drop("produto"), (MT1, 4, 1.2, 0.9**0.5, 7 / 6), (MT2, 3, 0.0, 0.0, 0.0))
 
 
 def test_the_price_counts_unknown_measures_as_zero(flat):
-    facts = flat(harvest(MT1, t=10, value=4), harvest(MT2, value=1), harvest(PR, 2021, value=7), harvest(PR, 2022, t=4, value=3))
+    facts = flat(
+        harvest(MT1, t=10, value=4), harvest(MT2, value=1), harvest(PR, 2021, value=7), harvest(PR, 2022, t=4, value=3)
+    )
     assert_rows(prices.price_per_tonne(facts), (2020, 500.0, 0.0), (2021, None, None), (2022, 750.0, 50.0))
 
 
 def test_price_and_volume_indices_chain_over_years_without_a_row(flat):
     series = {2016: (10, 10), 2017: (20, 60), 2018: (0, 5), 2019: (4, 4), 2020: (2, 3)}
-    facts = flat(*(harvest(PR, year, t=t, value=v) for year, (t, v) in series.items()), harvest(PR, crop="Milho", t=9, value=9))
+    facts = flat(
+        *(harvest(PR, year, t=t, value=v) for year, (t, v) in series.items()), harvest(PR, crop="Milho", t=9, value=9)
+    )
     indices = prices.price_volume_indices(facts).drop("uf")
     assert_rows(indices, (2017, 1, 2.0, 3.0, 6.0, 2.0, 3.0), (2020, 1, 0.5, 1.5, 0.75, 1.0, 4.5))
 
 
 def test_a_year_without_known_loss_ends_a_streak(flat):
     harvested = {2014: 9, 2015: 7, 2016: None, 2017: 5, 2018: 10, 2019: 0, 2020: 5}
-    streaks = area_loss.area_loss_streaks(flat(*(harvest(PR, year, planted=10, ha=ha) for year, ha in harvested.items())))
+    streaks = area_loss.area_loss_streaks(
+        flat(*(harvest(PR, year, planted=10, ha=ha) for year, ha in harvested.items()))
+    )
     assert_rows(streaks.drop("cod_municipio", "produto"), (2014, 2015, 2, 4, 20.0), (2019, 2020, 2, 15, 75.0))
 
 

@@ -80,10 +80,16 @@ def test_records_do_not_depend_on_line_ends_or_on_where_a_file_is_cut(spark, tmp
 def test_random_text_gives_the_records_of_pythons_own_reader(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_records, "CHUNK_BYTES", 40)
     draw = random.Random(1)
-    bodies = {str(n): "".join(draw.choices(['"', '"', ",", ",", "\n", "\r\n", "a", "é", " "], k=300)) for n in range(30)}
+    bodies = {
+        str(n): "".join(draw.choices(['"', '"', ",", ",", "\n", "\r\n", "a", "é", " "], k=300)) for n in range(30)
+    }
     folder = write_folder(tmp_path, {f"{name}.csv": f"k,f\n{body}" for name, body in bodies.items()})
-    expected = [(name, row) for name, body in bodies.items() for row in csv.reader(io.StringIO(body, newline="")) if row]
-    assert rows_of(csv_records.read_records(spark, folder, dict.fromkeys(bodies, 2)), "tabela", "fields") == sorted(expected)
+    expected = [
+        (name, row) for name, body in bodies.items() for row in csv.reader(io.StringIO(body, newline="")) if row
+    ]
+    assert rows_of(
+        csv_records.read_records(spark, folder, dict.fromkeys(bodies, 2)), "tabela", "fields"
+    ) == sorted(expected)
 
 
 def test_a_table_that_should_be_sound_may_not_be_ragged(spark, tmp_path):
