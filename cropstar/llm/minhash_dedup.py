@@ -5,7 +5,8 @@
    values, so a text stays only in those lists, and a passage common to many texts brings none of them together.
 3. Texts whose lists have the same first member are compared in blocks. That joins most groups, of any size, in
    linear time.
-4. Lists that still span several groups are compared in tiles, which finds every remaining link.
+4. Lists that still span several groups are compared in tiles, which finds every remaining link. A crowded list is
+   first thinned out by an exact bound, so that any number of pages from one template need not meet.
 
 In both comparisons the sketch of the union filters the pairs and the full shingle sets decide. A task returns
 one link for each text, never all pairs.
@@ -16,7 +17,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropstar.llm.batches import text_function
@@ -71,7 +72,7 @@ class _Comparison:
         involved = np.flatnonzero(candidates.any(axis=1))
         ids = others = texts["doc_id"].to_numpy()[involved]
         if len(involved):
-            sets = [np.frombuffer(each, np.int64) for each in texts["shingles"].take(involved).to_pylist()]
+            sets = _arrays(texts["shingles"].take(involved))
             sizes, (part, whole) = np.array([len(each) for each in sets]), self.threshold.as_integer_ratio()
             similar = overlaps(sets) * np.int64(whole + part) >= part * sizes[:, None] + part * sizes
             others = ids[first_reachable(similar & candidates[np.ix_(involved, involved)])]
@@ -125,9 +126,9 @@ def _with_sets(listings: DataFrame, docs: DataFrame, shingle_words: int, size: i
 
     def shingle(texts: list[str]) -> list[tuple]:
         sets = Words(texts).shingle_sets(shingle_words)
-        return [(1 + len(each) // _SHINGLES_PER_WEIGHT, each[:size], each.tobytes()) for each in sets]
+        return [(1 + len(each) // _SHINGLES_PER_WEIGHT, each[:size], each) for each in sets]
 
-    sets = text_function(shingle, "weight long, sketch array<long>, shingles binary")("text")
+    sets = text_function(shingle, "weight long, sketch array<long>, shingles array<long>")("text")
     texts = join_keys(docs, listings.select(*_TEXT), _TEXT, "semi").dropDuplicates(_TEXT).join(listings, _TEXT)
     return texts.select(*listings.columns, sets.alias("set")).select(*listings.columns, "set.*")
 
@@ -141,13 +142,44 @@ def _links_within_homes(suspects: DataFrame, comparison: _Comparison, block_size
     return dealt.groupBy("home", "block").applyInArrow(lambda block: comparison.link_block(block), _LINKS)
 
 
+def _thinned(crowded: DataFrame, suspects: DataFrame, threshold: Fraction) -> DataFrame:
+    """The entries of crowded lists whose texts could have a link there, by counting their full sets' shingles.
+
+    Two texts share at most the shingles that either shares with any text at all. Many texts share too few to be
+    the smaller of a linked pair; those need not meet each other, and so become one family.
+    """
+    part, whole = threshold.as_integer_ratio()
+    texts = join_keys(suspects, crowded.select(*_TEXT).distinct(), _TEXT, "semi")
+    shingles = texts.select(*_TEXT, F.explode("shingles").alias("shingle"))
+    counts = with_group_totals(shingles, ["shingle"], _TEXT, holders=(F.sum, F.lit(1))).groupBy(*_TEXT)
+    counts = counts.agg(F.count("*").alias("size"), F.count_if(F.col("holders") > 1).alias("shared"))
+
+    def could_link_with(size: str) -> Column:
+        return F.col("shared") * (whole + part) >= (F.col("size") + F.col(size)) * part
+
+    can_be_smaller = could_link_with("size")
+    entries = materialize(crowded.join(counts, _TEXT), "crowded")
+    entries = with_group_totals(entries, ["bucket"], _TEXT, smallest=(F.min, F.when(can_be_smaller, F.col("size"))))
+    family = F.xxhash64(F.when(can_be_smaller, F.col("family")))
+    return entries.where(could_link_with("smallest")).withColumn("family", family).select(*crowded.columns)
+
+
+def _open_lists(groups: DataFrame, suspects: DataFrame, threshold: Fraction, block_size: int) -> DataFrame:
+    """The entries (bucket, family, weight) of the lists whose texts are not yet all in one group."""
+    entries = suspects.join(groups.toDF("doc_id", "group"), "doc_id", "left").select(
+        *_TEXT, "weight", F.coalesce("group", "doc_id").alias("family"), F.explode("listed").alias("bucket")
+    )
+    totals = {"total": (F.sum, "weight"), "least": (F.min, "family"), "greatest": (F.max, "family")}
+    entries = with_group_totals(entries, ["bucket"], _TEXT, **totals).where("least < greatest")
+    entries, is_crowded = materialize(entries.drop("least", "greatest"), "lists"), F.col("total") > block_size
+    entries = entries.where(~is_crowded).union(_thinned(entries.where(is_crowded), suspects, threshold))
+    return materialize(entries.drop("total"), "open-lists")
+
+
 def _links_between(groups: DataFrame, suspects: DataFrame, comparison: _Comparison, block_size: int) -> DataFrame:
     """Tiles get sketches first, and then the full sets of only those texts that have a candidate there."""
-    members = suspects.join(groups.toDF("doc_id", "group"), "doc_id", "left").select(
-        *_TEXT, "weight", "listed", F.coalesce("group", "doc_id").alias("family")
-    )
-    members = materialize(members, "families").withColumn("bucket", F.explode("listed")).drop("listed")
-    tiles = deal_to_tiles(members, _TEXT, block_size).join(suspects.select(*_TEXT, "sketch", "listed"), _TEXT)
+    entries = _open_lists(groups, suspects, comparison.threshold, block_size)
+    tiles = deal_to_tiles(entries, _TEXT, block_size).join(suspects.select(*_TEXT, "sketch", "listed"), _TEXT)
     hopeful = tiles.groupBy(*TILE).applyInArrow(lambda tile: comparison.filter_tile(tile), tiles.schema)
     with_sets = hopeful.join(suspects.select(*_TEXT, "shingles"), _TEXT)
     return with_sets.groupBy(*TILE).applyInArrow(lambda tile: comparison.link_tile(tile), _LINKS)

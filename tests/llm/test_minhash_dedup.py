@@ -6,10 +6,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from cropstar.llm import queries
+from cropstar.llm import minhash_dedup, queries
 from cropstar.llm.bottom_k import SketchFilter, overlaps
 from cropstar.llm.minhash_dedup import group_near_duplicates
 from cropstar.llm.tables import read_table
+from cropstar.llm.tiles import deal_to_tiles
 from cropstar.operators import skew
 from tests.llm.support import DOCS_DDL, docs_of, least_reachable, prose, with_clashing, words
 from tests.support import frame, rows_of
@@ -38,7 +39,9 @@ def test_overlaps_count_short_and_long_inverted_lists():
 
 
 def test_the_union_sketch_passes_similar_sets_and_stops_others():
-    sketches, values = SketchFilter.for_similarity(0.8, 64, 1e-6), np.random.default_rng(1).integers(2**62, size=(300, 1600))
+    sketches, values = SketchFilter.for_similarity(0.8, 64, 1e-6), np.random.default_rng(1).integers(
+        2**62, size=(300, 1600)
+    )
     passed = [sketches.passes([np.sort(row[at : at + 900])[:64] for at in (0, 100, 600)])[0, 1:] for row in values]
     assert np.sum(passed, axis=0).tolist() == [300, 0]
 
@@ -56,9 +59,28 @@ def test_crowds_chains_and_shared_passages_against_brute_force(spark, monkeypatc
     assert rows_of(found) == brute_force(list(enumerate(texts)), 5)
 
 
+@pytest.mark.parametrize("own_words, bare_template", [(2, False), (18, False), (18, True), (60, True)])
+def test_pages_of_one_template_cost_work_in_proportion_to_their_number(spark, monkeypatch, own_words, bare_template):
+    draw, dealt = random.Random(4), []
+    template = " ".join(words(draw, 100))
+    texts = [f"{template} {' '.join(f'{n}-{at}' for at in range(own_words))}" for n in range(2000)]
+
+    def noting_tiles(*arguments):
+        dealt.append(deal_to_tiles(*arguments))
+        return dealt[-1]
+
+    monkeypatch.setattr(minhash_dedup, "deal_to_tiles", noting_tiles)
+    groups = group_near_duplicates(docs_of(spark, texts + [template] * bare_template), block_size=20)
+    all_linked = own_words == 2 or own_words == 18 and bare_template
+    assert groups.where("kept").count() == (1 if all_linked else groups.count())
+    assert dealt[0].where("doc_id < 2000").groupBy("doc_id", "bucket").count().where("count > 1").isEmpty()
+
+
 def test_odd_rows_and_a_tie_at_the_threshold(spark):
     long = prose(random.Random(3), 150_000)
-    rows = [(1, "a b c d e f g h i"), (2, "A  b\tc d e f g\nh"), (3, "a b c d e f g"), (4, "É x"), (5, "é x"), (6, "É X")]
+    rows = [
+        (1, "a b c d e f g h i"), (2, "A  b\tc d e f g\nh"), (3, "a b c d e f g"), (4, "É x"), (5, "é x"), (6, "É X")
+    ]
     rows += [(7, None), (8, None), (9, ""), (10, " \n"), (11, " \n"), (None, "É x"), (6, "É X"), (12, "É\xa0x")]
     rows += [(13, long), (14, f"{long} more"), (15, long[: len(long) // 2]), (16, "é x"), (16, "z"), (17, "z")]
     docs = with_clashing(frame(spark, DOCS_DDL, rows), "digest", "variant", "kept", "sketch", "_salt")
