@@ -1,8 +1,9 @@
 """Five findings in plain sentences: coverage, concentration, yield, area loss and price."""
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,10 @@ from cropstar.schema import MEASURES
 from cropstar.session import in_parallel
 from cropstar.storage import materialize
 
+_FINDINGS = pa.schema(
+    {"position": "int32", "finding": "string", "status": "string", "figures": pa.list_(pa.string()), "text": "string"}
+)
+
 
 def _sentence(source: DataFrame, template: str, *figures: Column) -> DataFrame:
     """Word the single row of ``source``, if it has one."""
@@ -107,14 +112,10 @@ def state_findings(flat: DataFrame) -> DataFrame:
         "price": partial(_price, by_state),
     }
 
-    def state(position: int, name: str, wording: Callable[[], DataFrame]) -> DataFrame:
-        return wording().agg(
-            F.lit(position).alias("position"),
-            F.lit(name).alias("finding"),
-            F.when(F.count("*") > 0, "ok").otherwise("skipped").alias("status"),
-            F.first("figures").alias("figures"),
-            F.first("text").alias("text"),
-        )
+    def state(position: int, name: str, wording: Callable[[], DataFrame]) -> dict:
+        stated = ({"status": "ok", **row.asDict()} for row in wording().collect())
+        return {"position": position, "finding": name, **next(stated, {"status": "skipped"})}
 
+    spark = flat.sparkSession
     steps = (partial(state, position, *entry) for position, entry in enumerate(wordings.items(), start=1))
-    return reduce(DataFrame.unionByName, in_parallel(flat.sparkSession, steps))
+    return spark.createDataFrame(pa.Table.from_pylist(in_parallel(spark, steps), _FINDINGS))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cropstar.analytics.findings import state_findings
 from cropstar.sources.star_csv import read_flat_csv
-from cropstar.storage import materialize, write_text
+from cropstar.storage import scratch_scope, write_text
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +21,8 @@ def render(sentences: Sequence[str], markdown: bool = False) -> str:
 
 def write_findings(spark: SparkSession, csv_folder: str, output_file: str, markdown: bool = False) -> DataFrame:
     """Write the findings that can be computed, warn of the others, and return the rows of all five."""
-    findings = materialize(state_findings(read_flat_csv(spark, csv_folder)), "findings").orderBy("position")
+    with scratch_scope(spark):
+        findings = state_findings(read_flat_csv(spark, csv_folder))
     rows = findings.collect()
     for row in rows:
         if row.status == "skipped":

@@ -10,12 +10,12 @@ import re
 from collections.abc import Iterator, Mapping
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyarrow import csv
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cropstar.session import ship_with_tasks
 from cropstar.sources.downloads import arrow_uri, files_in
@@ -41,7 +41,7 @@ def _line_start(file: pa.NativeFile, position: int, size: int) -> int:
 
 
 def _ends_in_quotes(text: bytes) -> bool:
-    return any(not field[1] for field in _QUOTED_FIELD.finditer(text))
+    return any(not quoted[1] for quoted in _QUOTED_FIELD.finditer(text))
 
 
 def _chunks(spark: SparkSession, uri: str, names: list[str], chunk_bytes: int) -> DataFrame:
@@ -89,8 +89,8 @@ def _ranges_of_whole_records(chunks: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([rows[0] | {"start": start, "end": end} for start, end in bounds if start < end])
 
 
-def _parse(text: bytes, n_fields: int) -> Iterator[pa.Array]:
-    """The records after the first, as lists of fields. Those with another number of fields are parsed afterwards."""
+def _parse(text: bytes, n_fields: int) -> tuple[pa.Table, list[list[str]]]:
+    """The records after the first: a table of those with ``n_fields``, and the fields of each of the others."""
     ragged: dict[int, list[str]] = {}
 
     def set_aside(row: csv.InvalidRow) -> str:
@@ -104,21 +104,29 @@ def _parse(text: bytes, n_fields: int) -> Iterator[pa.Array]:
         csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
         csv.ConvertOptions(column_types=dict.fromkeys(columns, pa.string())),
     )
-    by_column = pa.concat_arrays([column.combine_chunks() for column in table.columns])
-    by_record = by_column.take(np.arange(len(by_column)).reshape(n_fields, -1).T.ravel())
-    yield pa.ListArray.from_arrays(np.arange(len(table) + 1, dtype=np.int32) * n_fields, by_record)
-    for count, records in ragged.items():
-        yield from _parse("\n".join(["header", *records]).encode(), count)
+    others = (_parse("\n".join(["header", *records]).encode(), count)[0] for count, records in ragged.items())
+    return table, [list(record.values()) for other in others for record in other.to_pylist()]
 
 
-def read_records(spark: SparkSession, folder: str, widths: Mapping[str, int]) -> DataFrame:
-    """(tabela, fields, n_fields, status) for each record of the UTF-8 tables ``<folder>/<name>.csv``.
+def field(position: int) -> Column:
+    """In ``parse_tables``, one field of the records whose status is ``ok``."""
+    return F.col(f"field_{position}")
+
+
+def parse_tables(spark: SparkSession, folder: str, widths: Mapping[str, int]) -> DataFrame:
+    """(tabela, n_fields, status) of each record of the UTF-8 tables ``<folder>/<name>.csv``; see also ``field``.
 
     ``widths`` gives each table's number of columns, against which ``status`` is ``ok``, ``short`` or ``long``. Each
     file's header and its zero-length lines are skipped. Records end in LF or CRLF, in any mix. Fields are unquoted
     and untrimmed; quoted commas and line breaks are text, backslashes are ordinary, and a broken byte is U+FFFD.
     """
     uri, tasks = arrow_uri(spark, folder), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fields = [f"field_{position}" for position in range(max(widths.values()))]
+    schema = pa.schema({"tabela": pa.string(), "ragged": pa.list_(pa.string())} | dict.fromkeys(fields, pa.string()))
+
+    def padded(name: str, records: pa.Table) -> list[pa.RecordBatch]:
+        named = records.append_column("tabela", pa.repeat(name, len(records)))
+        return pa.concat_tables([schema.empty_table(), named], promote_options="default").to_batches()
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, _ = FileSystem.from_uri(uri)
@@ -126,12 +134,21 @@ def read_records(spark: SparkSession, folder: str, widths: Mapping[str, int]) ->
             with file_system.open_input_file(part["file"]) as file:
                 text = file.read_at(part["end"] - part["start"], part["start"]).decode(errors="replace")
             text = f"header\n{text}" if part["start"] else text.lstrip("\ufeff\r\n")
-            for fields in _parse(text.encode(), widths[part["name"]]) if "\n" in text else ():
-                yield pa.record_batch({"tabela": pa.repeat(part["name"], len(fields)), "fields": fields})
+            if "\n" in text:
+                sound, ragged = _parse(text.encode(), widths[part["name"]])
+                yield from padded(part["name"], sound.rename_columns(fields[: sound.num_columns]))
+                yield from padded(part["name"], pa.table({"ragged": ragged}))
 
     chunks = _chunks(spark, uri, list(widths), CHUNK_BYTES).repartition(tasks)
     ranges = _with_quote_states(chunks, uri).groupBy("file").applyInArrow(_ranges_of_whole_records, _CHUNK_DDL)
-    records = ranges.repartition(tasks).mapInArrow(parse, "tabela string, fields array<string>")
-    excess = F.size("fields") - F.coalesce(*(F.when(F.col("tabela") == name, width) for name, width in widths.items()))
-    status = F.when(excess < 0, "short").when(excess > 0, "long").otherwise("ok")
-    return records.withColumns({"n_fields": F.size("fields"), "status": status})
+    records = ranges.repartition(tasks).mapInArrow(parse, from_arrow_schema(schema))
+    width = F.coalesce(*(F.when(F.col("tabela") == name, width) for name, width in widths.items()))
+    n_fields = F.coalesce(F.array_size("ragged"), width)
+    status = F.when(n_fields < width, "short").when(n_fields > width, "long").otherwise("ok")
+    return records.withColumns({"n_fields": n_fields, "status": status})
+
+
+def whole_records(parsed: DataFrame) -> DataFrame:
+    """Rows of ``parse_tables`` as (tabela, fields, n_fields, status), with all the fields in one list."""
+    sound = F.slice(F.array(*(name for name in parsed.columns if name.startswith("field_"))), 1, F.col("n_fields"))
+    return parsed.select("tabela", F.coalesce("ragged", sound).alias("fields"), "n_fields", "status")

@@ -1,7 +1,7 @@
 """A folder of downloaded files as rows of ``src_file`` and ``body``, and back.
 
 Spark's own file sources skip empty files and names that start with ``_`` or ``.``, and fail on a colon. So tasks
-list and read the files through Arrow's file systems, and no name or listing passes through the driver.
+list and read the files through Arrow's file systems, and a listing is a table like any other.
 """
 
 import os

@@ -16,7 +16,7 @@ from cropstar.errors import RaggedCsvError
 from cropstar.operators.star import Star
 from cropstar.schema import DIMENSIONS, FACTS, STAR_TABLES
 from cropstar.session import in_parallel
-from cropstar.sources.csv_records import read_records
+from cropstar.sources.csv_records import field, parse_tables, whole_records
 from cropstar.storage import materialize_measured
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
@@ -36,7 +36,7 @@ def write_star_csv(star: Star, folder: str) -> None:
 
 @dataclass(frozen=True)
 class StagedCsv:
-    """The stored ``records`` of some tables (see ``read_records``), and the counts of each ragged (table, status)."""
+    """The stored ``records`` of some tables (see ``parse_tables``), and the counts of each ragged (table, status)."""
 
     records: DataFrame
     ragged_counts: dict[tuple[str, str], int]
@@ -45,13 +45,13 @@ class StagedCsv:
     def read(cls, spark: SparkSession, folder: str, widths: Mapping[str, int]) -> "StagedCsv":
         faults = [(name, status) for name in widths for status in ("short", "long")]
         tallies = (F.count_if((F.col("status") == status) & (F.col("tabela") == name)) for name, status in faults)
-        records, counts = materialize_measured(read_records(spark, folder, widths), "csv", *tallies)
+        records, counts = materialize_measured(parse_tables(spark, folder, widths), "csv", *tallies)
         return cls(records, {fault: count for fault, count in zip(faults, counts) if count})
 
     @property
     def ragged(self) -> DataFrame:
         """The records with too few or too many fields, whose values could land in the wrong columns."""
-        return self.records.where(F.col("status") != "ok")
+        return whole_records(self.records.where(F.col("status") != "ok"))
 
     @property
     def star(self) -> Star:
@@ -61,8 +61,8 @@ class StagedCsv:
     def table(self, name: str, schema: str) -> DataFrame:
         """The sound records of one table by column position, cast to the schema. Empty fields are null."""
         columns = (
-            F.nullif(F.col("fields")[position], F.lit("")).cast(field.dataType).alias(field.name)
-            for position, field in enumerate(StructType.fromDDL(schema))
+            F.nullif(field(position), F.lit("")).cast(column.dataType).alias(column.name)
+            for position, column in enumerate(StructType.fromDDL(schema))
         )
         return self.records.where((F.col("tabela") == name) & (F.col("status") == "ok")).select(*columns)
 

@@ -23,6 +23,10 @@ from tests.support import frame, plan_of, rows_of, star_of, write_folder
 HARVESTS = [(5100001, "Alfa", "Soja", 2020, 10, 9, 30, 40), (4100001, "Beta", "Milho", 2021, 5, 5, None, 0)]
 
 
+def records_in(spark, folder: str, widths: dict[str, int]):
+    return csv_records.whole_records(csv_records.parse_tables(spark, folder, widths))
+
+
 def test_scratch_space_is_under_the_checkpoint_folder_and_ends_with_its_scope(spark):
     outside = Path(urlsplit(scratch_folder(spark, "outside")).path)
     with scratch_scope(spark):
@@ -64,7 +68,7 @@ def test_records_do_not_depend_on_line_ends_or_on_where_a_file_is_cut(spark, tmp
     monkeypatch.setattr(csv_records, "CHUNK_BYTES", chunk_bytes)
     text = '\ufeff\n"k\n",f\n1,True\r\n2,False\n\n\r\n  \n"a\r\n\n""b"",",c\\\r\n5" disk,\n,,"x\ny"\n""\n\ufeff,z'
     folder = write_folder(tmp_path, {"t.csv": text, "header.csv": "k,f", "none.csv": "", "line.csv": "k,f\r\n"})
-    records = csv_records.read_records(spark, folder, dict.fromkeys(["t", "header", "none", "line"], 2))
+    records = records_in(spark, folder, dict.fromkeys(["t", "header", "none", "line"], 2))
     assert rows_of(records, "fields", "status") == [
         ([""], "short"),
         (["", "", "x\ny"], "long"),
@@ -88,7 +92,7 @@ def test_random_text_gives_the_records_of_pythons_own_reader(spark, tmp_path, mo
         (name, row) for name, body in bodies.items() for row in csv.reader(io.StringIO(body, newline="")) if row
     ]
     assert rows_of(
-        csv_records.read_records(spark, folder, dict.fromkeys(bodies, 2)), "tabela", "fields"
+        records_in(spark, folder, dict.fromkeys(bodies, 2)), "tabela", "fields"
     ) == sorted(expected)
 
 
