@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropstar.llm.batches import text_function
@@ -35,15 +35,14 @@ def training_sample(docs: DataFrame, targets: DataFrame, max_rows: int) -> DataF
     draw = (F.xxhash64("doc_id") / 2.0**64 + 0.5) / rate
     chosen = targets.where(draw <= 1).orderBy(draw, "doc_id").limit(max_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    texts = texts.groupBy("text", "positive").agg(F.max("target").alias("target"))
 
     def least_shingle(part: list[str]) -> list[int]:
         return [each[0] if len(each) else 0 for each in Words(part).shingle_sets(_FINGERPRINT_WORDS)]
 
-    family = Window.partitionBy("fingerprint", "positive").orderBy(F.xxhash64("text"))
-    texts = texts.withColumn("fingerprint", text_function(least_shingle, "long")("text"))
-    texts = texts.withColumn("copy", F.row_number().over(family)).where(F.col("copy") <= _NEAR_COPIES_KEPT)
-    return materialize(texts.select("text", "target", (max(rates.values()) / rate).alias("weight")), "sample")
+    slot = F.pmod(F.xxhash64("text"), F.lit(_NEAR_COPIES_KEPT))
+    families = texts.withColumn("fingerprint", text_function(least_shingle, "long")("text"))
+    texts = families.groupBy("fingerprint", "positive", slot).agg(F.min(F.struct("text", "target")).alias("one"))
+    return materialize(texts.select("one.*", (max(rates.values()) / rate).alias("weight")), "sample")
 
 
 @dataclass(frozen=True)
