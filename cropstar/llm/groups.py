@@ -12,8 +12,9 @@ Total = tuple[Callable[[Column | str], Column], Column | str]
 def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **totals: Total) -> DataFrame:
     """Like aggregates over a window by ``keys``, but no task ever holds a whole group.
 
-    Each total is a pair of ``F.sum``, ``F.min`` or ``F.max`` and its input. Groups are split by a salt, and only
-    one partial total for each salt meets the others. Rows with a null key are left out. ``rows`` is read twice.
+    Each total is a pair of an aggregate that can be applied to its own results, such as ``F.sum`` or ``F.min``, and
+    its input. Groups are split by a salt, and only one partial total for each salt meets the others. Rows with a null
+    key are left out. ``rows`` is read twice.
     """
     salted = with_salt(rows, spread_by)
     parts = salted.groupBy(*keys, SALT).agg(*(combine(value).alias(name) for name, (combine, value) in totals.items()))

@@ -165,13 +165,18 @@ def _thinned(crowded: DataFrame, suspects: DataFrame, threshold: Fraction) -> Da
 
 
 def _open_lists(groups: DataFrame, suspects: DataFrame, threshold: Fraction, block_size: int) -> DataFrame:
-    """The entries (bucket, family, weight) of the lists whose texts are not yet all in one group."""
+    """The entries (bucket, family, weight) of the lists whose texts are not yet all in one group.
+
+    Of lists with the very same texts, only that of the least value is needed.
+    """
     entries = suspects.join(groups.toDF("doc_id", "group"), "doc_id", "left").select(
         *_TEXT, "weight", F.coalesce("group", "doc_id").alias("family"), F.explode("listed").alias("bucket")
     )
     totals = {"total": (F.sum, "weight"), "least": (F.min, "family"), "greatest": (F.max, "family")}
-    entries = with_group_totals(entries, ["bucket"], _TEXT, **totals).where("least < greatest")
-    entries, is_crowded = materialize(entries.drop("least", "greatest"), "lists"), F.col("total") > block_size
+    entries = with_group_totals(entries, ["bucket"], _TEXT, texts=(F.bit_xor, F.xxhash64(*_TEXT)), **totals)
+    entries = entries.where("least < greatest").groupBy(*_TEXT, "weight", "family", "total", "texts")
+    entries = materialize(entries.agg(F.min("bucket").alias("bucket")).drop("texts"), "lists")
+    is_crowded = F.col("total") > block_size
     entries = entries.where(~is_crowded).union(_thinned(entries.where(is_crowded), suspects, threshold))
     return materialize(entries.drop("total"), "open-lists")
 
