@@ -7,13 +7,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from cropstar.storage import materialize
+
 # The arrays derived from this much text still fit a processor's cache.
 SLICE_BYTES = 1 << 18
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[slice, list[str]]]:
@@ -37,6 +40,21 @@ def text_function(
     return over_slices
 
 
+def materialize_in_small_batches(rows: DataFrame, label: str) -> DataFrame:
+    """Store the result of a pass over texts, which go to Python 4 MB at a time unless the session sets a limit.
+
+    A task holds several copies of a batch outside the heap, which at Spark's default size add up to hundreds of MB.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_LIMIT, None) is not None:
+        return materialize(rows, label)
+    settings.set(_BATCH_LIMIT, "4m")
+    try:
+        return materialize(rows, label)
+    finally:
+        settings.unset(_BATCH_LIMIT)
+
+
 def broadcast(spark: SparkSession, model: object) -> Broadcast:
     """Send an object of bounded size once to each executor, with its code, which a plain broadcast would leave out."""
 

@@ -16,12 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropstar.llm.batches import broadcast, text_slices
+from cropstar.llm.batches import broadcast, materialize_in_small_batches, text_slices
 from cropstar.llm.cgk import WindowHasher
 from cropstar.llm.edit_distance import closest_stretch
 from cropstar.llm.lookup import HashLookup
 from cropstar.llm.words import PlainWords, gram_hashes, sorted_distinct
-from cropstar.storage import materialize
 
 # An item is covered by windows of the greatest of these sizes that it can fill.
 _WINDOW_SIZES = np.array([1, 2, 3, 4, 5, 6, 8, 10, 12, 15, 20, 25, 30, 35, 45, 55, 65])
@@ -168,7 +167,8 @@ def find_passages(
 
     def passages_of(part: int) -> DataFrame:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
-        return materialize(_search(docs, _ItemIndex(chosen, edit_rate, min_words, hasher_for)), "passages")
+        index = _ItemIndex(chosen, edit_rate, min_words, hasher_for)
+        return materialize_in_small_batches(_search(docs, index), "passages")
 
     return reduce(DataFrame.unionByName, map(passages_of, range(parts))).distinct()
 

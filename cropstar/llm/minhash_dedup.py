@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropstar.llm.batches import text_function
+from cropstar.llm.batches import materialize_in_small_batches, text_function
 from cropstar.llm.bottom_k import SketchFilter, overlaps
 from cropstar.llm.components import connected_components, first_reachable
 from cropstar.llm.groups import with_group_totals
@@ -214,10 +214,10 @@ def group_near_duplicates(
     comparison = _Comparison(threshold, SketchFilter.for_similarity(similarity, sketch_size, miss_rate))
     docs = docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("variant"), "text")
 
-    sketched = materialize(_sketched(docs, shingle_words, sketch_size), "sketches")
+    sketched = materialize_in_small_batches(_sketched(docs, shingle_words, sketch_size), "sketches")
     texts = materialize(_distinct_texts(sketched), "texts")
     listings = materialize(_listings(texts, comparison), "listings")
-    suspects = materialize(_with_sets(listings, docs, shingle_words, sketch_size), "shingle-sets")
+    suspects = materialize_in_small_batches(_with_sets(listings, docs, shingle_words, sketch_size), "shingle-sets")
     groups = connected_components(_links_within_homes(suspects, comparison, block_size))
     can_link = sketched.where("n_shingles > 0").select("doc_id", "digest")
     copies = salted_join(can_link, texts.select("digest", F.col("doc_id").alias("other")), ["digest"], ["doc_id"])

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropstar.llm.batches import materialize_in_small_batches
 from cropstar.llm.bins import best_fit_decreasing, lower_bound
 from cropstar.llm.groups import with_group_totals
 from cropstar.storage import materialize
@@ -70,7 +71,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, partition_sequences: int = 204
     raises ``ValueError``. Other columns are kept, but for ``sequence_id`` and ``offset``, which are replaced.
     """
     rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
-    stored = materialize(rows.withColumn("key", F.monotonically_increasing_id()), "pieces")
+    stored = materialize_in_small_batches(rows.withColumn("key", F.monotonically_increasing_id()), "pieces")
     keyed = stored.select("key", "row.doc_id", "row.piece", "row.length")
     fitting_length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     lengths, counts = np.array(sorted(keyed.groupBy(fitting_length).count().collect()), np.int64).reshape(-1, 2).T

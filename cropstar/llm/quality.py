@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropstar.llm.batches import text_function
+from cropstar.llm.batches import materialize_in_small_batches, text_function
 from cropstar.llm.groups import with_group_totals
 from cropstar.llm.text_statistics import STATISTICS, text_statistics
 from cropstar.llm.training import fit_logistic, known_labels, training_sample
@@ -171,5 +171,6 @@ def score_quality(
     rows, and other columns are ignored.
     """
     site = (F.coalesce(part.cast("string"), F.lit("")).alias(name) for name, part in (("host", host), ("path", path)))
-    evidence = materialize(docs.select("doc_id", *site, classifier.evidence("text").alias("evidence")), "evidence")
+    evidence = docs.select("doc_id", *site, classifier.evidence("text").alias("evidence"))
+    evidence = materialize_in_small_batches(evidence, "evidence")
     return combine_with_sites(evidence, classifier.base_rate).withColumn("kept", F.col("score") >= threshold)

@@ -13,14 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropstar.llm.batches import list_array, text_function
+from cropstar.llm.batches import list_array, materialize_in_small_batches, text_function
 from cropstar.llm.label_model import LabelModel
 from cropstar.llm.lookup import HashLookup
 from cropstar.llm.terms import STEMS, kinds_of, occurrences, telling_terms, word_terms
 from cropstar.llm.training import SparseMatrix, fit_logistic, known_labels, sigmoid, training_sample
 from cropstar.llm.voters import LEXICONS, Voters
 from cropstar.llm.words import PlainWords, sorted_distinct
-from cropstar.storage import materialize
 
 # A term's own weight is held near zero far more firmly than the weights that all terms share.
 _TERM_PENALTY, _SHARED_PENALTY = 1.0, 0.05
@@ -66,7 +65,7 @@ class ToxicityModel:
 def _posterior_labels(docs: DataFrame, known: DataFrame, voters: Voters) -> tuple[LabelModel, DataFrame]:
     """The label model of all documents' votes, and each document's (doc_id, target) under it."""
     votes = docs.select("doc_id", text_function(voters.vote, "long")("text").alias("votes"))
-    votes = materialize(votes.join(known, "doc_id", "left"), "votes")
+    votes = materialize_in_small_batches(votes.join(known, "doc_id", "left"), "votes")
     # However many documents there are, the number of voters bounds the number of patterns.
     patterns = votes.groupBy("votes", F.round("target").alias("label")).count().toArrow()
     patterns = patterns.sort_by([("votes", "ascending"), ("label", "ascending")])
