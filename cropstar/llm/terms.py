@@ -4,10 +4,11 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropstar.llm.batches import text_function
+from cropstar.llm.batches import list_array, text_function
 from cropstar.llm.lookup import HashLookup
 from cropstar.llm.words import PlainWords, sorted_distinct
 from cropstar.storage import materialize
@@ -15,6 +16,7 @@ from cropstar.storage import materialize
 # A term is a hash of a whole word or of its first so many characters. Its last bits say which.
 STEMS = (None, 4, 6)
 _KIND_BITS = 2
+_LEAST_CREDIT = 0.2
 
 
 def terms_of(words: PlainWords) -> np.ndarray:
@@ -38,11 +40,28 @@ def occurrences(words: PlainWords, lexicon: HashLookup) -> tuple[np.ndarray, np.
     return places // len(STEMS), entries
 
 
+def _credits(sample: DataFrame, terms: np.ndarray) -> np.ndarray:
+    """What each term gets if every text shares out its target among those of the terms that it has."""
+    lexicon = HashLookup(terms)
+
+    def held(texts: list[str]) -> pa.Array:
+        words = PlainWords(texts)
+        places, entries = occurrences(words, lexicon)
+        owners, entries = np.divmod(sorted_distinct(words.owners[places] * len(terms) + entries), len(terms))
+        return list_array(entries, np.bincount(owners, minlength=len(texts)))
+
+    texts = sample.select(text_function(held, "array<long>")("text").alias("held"), "target")
+    shares = texts.select(F.explode("held").alias("entry"), F.try_divide("target", F.size("held")).alias("share"))
+    credits = dict(shares.groupBy("entry").agg(F.round(F.sum("share"), 9)).collect())
+    return np.array([credits.get(entry, 0) for entry in range(len(terms))])
+
+
 def telling_terms(sample: DataFrame, max_terms: int, precision: float, chance_terms: float) -> np.ndarray:
     """The terms that mark positive texts in a sample of (text, target, weight), at most ``max_terms``, best first.
 
     At least the share ``precision`` of the texts with such a term are positive. They are also so many that, by the
-    Chernoff bound, no more than ``chance_terms`` of all terms would get there by chance.
+    Chernoff bound, no more than ``chance_terms`` of all terms would get there by chance. Terms that only ever occur
+    among a great many other such terms are left out: those are the ordinary rare words of one much-edited text.
     """
 
     def distinct_terms(texts: list[str]) -> list[np.ndarray]:
@@ -61,4 +80,5 @@ def telling_terms(sample: DataFrame, max_terms: int, precision: float, chance_te
     scored = counts.where((share >= precision) & (share > usual)).withColumn("surprise", F.col("texts") * divergence)
     scored = scored.where(F.col("surprise") >= math.log(tested / chance_terms))
     best = scored.orderBy(F.round("surprise", 6).desc(), "term").limit(max_terms)
-    return np.array([row.term for row in best.select("term").collect()], np.int64).view(np.uint64)
+    terms = np.array([row.term for row in best.select("term").collect()], np.int64).view(np.uint64)
+    return terms[_credits(sample, terms) >= _LEAST_CREDIT]

@@ -6,7 +6,7 @@
    train it. The classifier thus also knows words that merely keep company with those of the voters.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,26 +26,39 @@ _TERM_PENALTY, _SHARED_PENALTY = 1.0, 0.05
 
 
 class _Features:
-    """Which terms of a vocabulary a text has, and for each kind of term how many and how densely."""
+    """Which terms of a vocabulary a text has, and for each kind of term how many different ones and how densely."""
 
     def __init__(self, vocabulary: np.ndarray):
         self._vocabulary, self._kinds = HashLookup(vocabulary), kinds_of(vocabulary)
-        self._shared = 1 + 2 * (len(STEMS) + 1)
+        self._shared = 1 + 2 * len(STEMS)
         self.penalty = np.repeat([_SHARED_PENALTY, _TERM_PENALTY], [self._shared, len(vocabulary)])
 
     def matrix(self, texts: list[str]) -> SparseMatrix:
         words, width = PlainWords(texts), len(self.penalty)
         places, entries = occurrences(words, self._vocabulary)
-        by_kind = [sorted_distinct(places), *(places[self._kinds[entries] == kind] for kind in range(len(STEMS)))]
-        hits = np.column_stack([np.bincount(words.owners[each], minlength=len(texts)) for each in by_kind])
-        per_hundred = 100 * hits / np.maximum(words.counts, 100)[:, None]
-        shared = np.column_stack([np.ones(len(texts)), np.log1p(hits), np.log1p(per_hundred)])
-        rows, columns = np.nonzero(shared)
         present = sorted_distinct(words.owners[places] * width + self._shared + entries)
+
+        def per_kind(owners: np.ndarray, terms: np.ndarray) -> np.ndarray:
+            cells = owners * len(STEMS) + self._kinds[terms]
+            return np.bincount(cells, minlength=len(texts) * len(STEMS)).reshape(len(texts), -1)
+
+        different = per_kind(present // width, present % width - self._shared)
+        per_hundred = 100 * per_kind(words.owners[places], entries) / np.maximum(words.counts, 100)[:, None]
+        # One ambiguous word, however often it is repeated, must not look like many.
+        shared = np.column_stack([np.ones(len(texts)), *np.log1p([different, np.minimum(per_hundred, different)])])
+        rows, columns = np.nonzero(shared)
         cells, values = np.append(rows * width + columns, present), np.append(shared[rows, columns], present >= 0)
         order = np.argsort(cells)
         return SparseMatrix(*np.divmod(cells[order], width), values[order], (len(texts), width))
 
+    def fit(self, matrix: SparseMatrix, targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The coefficients. A shared feature by which a suspicious term would lower the score is left out."""
+        while True:
+            coefficients = fit_logistic(matrix, targets, weights, self.penalty)
+            if not len(negative := 1 + np.flatnonzero(coefficients[1 : self._shared] < 0)):
+                return coefficients
+            matrix = replace(matrix, values=np.where(np.isin(matrix.columns, negative), 0, matrix.values))
+
     def lists(self, texts: list[str]) -> pa.Array:
         matrix = self.matrix(texts)
         entries = pa.StructArray.from_arrays([matrix.columns, matrix.values], ["column", "value"])
@@ -102,7 +115,7 @@ def train_toxicity(
     lists = rows["entries"].combine_chunks()
     cells = (np.array(part) for part in (lists.value_parent_indices(), *lists.flatten().flatten()))
     matrix = SparseMatrix(*cells, (len(rows), len(features.penalty)))
-    coefficients = fit_logistic(matrix, rows["target"].to_numpy(), rows["weight"].to_numpy(), features.penalty)
+    coefficients = features.fit(matrix, rows["target"].to_numpy(), rows["weight"].to_numpy())
     return ToxicityModel(voters.names, label_model, features, coefficients)
 
 
