@@ -25,6 +25,17 @@ def _equal_to(columns: list[str], values: tuple) -> Column:
     return condition
 
 
+def _within(column: str, ranges: list[tuple[int, int]], least_gap: int) -> Column:
+    """Whether the column is in any of the ranges. Every range costs planning time, so close ones are merged."""
+    merged: list[list[int]] = []
+    for least, greatest in sorted(ranges):
+        if merged and least - merged[-1][1] <= least_gap:
+            merged[-1][1] = greatest
+        else:
+            merged.append([least, greatest])
+    return F.expr(" OR ".join(f"`{column}` >= {least} AND `{column}` <= {greatest}" for least, greatest in merged))
+
+
 def ranges_of(keys: DataFrame) -> Column:
     """A condition that all the keys meet, and few others.
 
@@ -38,6 +49,6 @@ def ranges_of(keys: DataFrame) -> Column:
     shift = next((by for by, count in zip(_SHIFTS, counts) if count <= _MOST_RANGES), _SHIFTS[-1])
     bounds = keys.groupBy(*slices, F.shiftright(last, shift)).agg(F.min(last), F.max(last))
     ranges = defaultdict(list)
-    for *values, _, least, greatest in bounds.collect():
-        ranges[tuple(values)].append(F.col(last).between(least, greatest))
-    return _any([_equal_to(slices, values) & _any(within) for values, within in ranges.items()])
+    for *values, _, least, greatest in bounds.dropna().collect():
+        ranges[tuple(values)].append((least, greatest))
+    return _any([_equal_to(slices, values) & _within(last, spans, 1 << shift) for values, spans in ranges.items()])
