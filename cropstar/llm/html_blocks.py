@@ -1,10 +1,12 @@
-"""Flattening HTML, however broken, into blocks of text, in one pass and without building a tree."""
+"""Flattening HTML, however broken, into blocks of text, in one pass over its markup."""
 
 import re
 from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
+from cropstar.llm.page_layout import Element, Layout, Mark
+
 _MARKUP = re.compile(
     r"""<!(?=--).*?(?:-->|\Z)|<(?:[!?]|/(?![a-zA-Z]))[^>]*+>?"""
     r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""",
@@ -12,6 +14,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _LONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _RAW_TEXT_ENDS = {
     tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in "script style title textarea iframe".split()
@@ -33,17 +36,23 @@ _FURNITURE_NAMES = set(
     "related replies reply search share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
     "topbar widget".split()
 )
-_ARTICLE_NAMES = set("article content entry main post story".split())
+_STORY_NAMES = set("article entry post story".split())
+_ARTICLE_NAMES = _STORY_NAMES | {"content", "main"}
 # A class with one of these words describes a layout or a topic, as in "has-sidebar" and "tag-cookies".
 _QUALIFIERS = set("has with without no tag category".split())
-_UNMARKED, _NAMED, _MAIN, _ARTICLE = range(4)
+# Headings over reader comments and further reading, in English, German, French and Spanish.
+_AFTERWORD = re.compile(
+    r"(?:\d+ |reader |user )?(?:comments?|kommentare?|commentaires?|comentarios?)(?: \(\d+\))?"
+    r"|\d+ (?:replies|responses)|leave a (?:comment|reply)|related (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
 
 
 class Block(NamedTuple):
     """A run of text between two block tags.
 
     ``furniture`` says that it lies in something like a menu, an advert, a form or a comment. ``inside`` and
-    ``outside`` say where it lies relative to what the page marks as its article; without a mark both are false.
+    ``outside`` say where it lies relative to the page's article (see ``Layout``); without a sign of one both are false.
     """
 
     text: str
@@ -61,16 +70,14 @@ BLOCK_TYPE = (
 )
 
 
-class _Element(NamedTuple):
-    """An open element, with all that it inherits from those around it."""
+class _Open(NamedTuple):
+    """An open element: its number, that of the block which it is or lies in, and what its text inherits."""
 
-    tag: str = ""
-    block: str = ""
+    number: int = 0
+    block: int = 0
     invisible: bool = False
     link: bool = False
-    furniture: bool = False
-    form: bool = False
-    mark: int = _UNMARKED
+    mark: Mark = Mark.NONE
 
 
 def _names(attributes: dict[str, str]) -> set[str]:
@@ -81,58 +88,98 @@ def _names(attributes: dict[str, str]) -> set[str]:
     return names
 
 
-def _child(parent: _Element, tag: str, written: str) -> _Element:
-    attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)}
+def _hints(tag: str, attributes: dict[str, str], within: Mark) -> tuple[bool, Mark]:
+    """Whether an element looks like furniture, and how it claims to be the article. An article's header is its own."""
     names = _names(attributes) if attributes and tag not in ("html", "body", "main") else set()
-    hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-    is_main = tag == "main" or attributes.get("role") == "main"
-    is_named = tag in ("div", "section", "td") and names & _ARTICLE_NAMES
-    mark = _ARTICLE if tag == "article" else _MAIN if is_main else _NAMED if is_named else _UNMARKED
     signs = names & _FURNITURE_NAMES | {tag} & _FURNITURE
-    if parent.mark >= _MAIN:
+    if within >= Mark.MAIN or names & _STORY_NAMES:
         signs.discard("header")
-    return _Element(
-        tag,
-        block=tag if tag in _BLOCKS else parent.block,
-        invisible=parent.invisible or hidden or tag in _INVISIBLE,
-        link=parent.link or tag == "a" and "href" in attributes,
-        furniture=not is_main and (parent.furniture or bool(signs)),
-        # Some sites wrap the whole page in a form.
-        form=tag == "form" or parent.form and not mark,
-        mark=max(parent.mark, mark),
-    )
+    if tag == "main" or attributes.get("role") == "main":
+        return False, Mark.MAIN
+    is_named = tag in ("div", "section", "td") and names & _ARTICLE_NAMES
+    return bool(signs), Mark.ARTICLE if tag == "article" else Mark.NAMED if is_named else Mark.NONE
 
 
 class _Flattener:
+    """Gathers a page's elements, the unlinked words of each, and its visible text in runs between block tags."""
+
     def __init__(self):
-        self.runs: list[list[tuple[str, _Element]]] = [[]]
-        self._open, self._open_tags = [_Element()], Counter()
+        self.runs: list[list[tuple[str, _Open]]] = [[]]
+        self.elements, self.words = [Element()], [0]
+        self._open, self._open_tags = [_Open()], Counter()
+        # The elements in which a heading like "3 comments" is in force, with that heading's tag.
+        self._afterwords: dict[int, str] = {}
 
     def text(self, raw: str) -> None:
-        if raw and not self._open[-1].invisible:
-            self.runs[-1].append((unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw, self._open[-1]))
+        at = self._open[-1]
+        if not raw or at.invisible:
+            return
+        text = unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
+        self.runs[-1].append((text, at))
+        self.words[at.number] += 0 if at.link else len(text.split())
 
     def tag(self, tag: str, closing: bool, attributes: str) -> None:
         if tag in _BLOCKS and self.runs[-1]:
-            self.runs.append([])
-        block = self._open[-1].block
+            self._end_run()
+        block = self.elements[self._open[-1].block].tag
         if closing or tag == "a":
             self._close(tag)
         elif tag in _BLOCKS and tag != "br" and (block == "p" or block == tag and tag in _CLOSED_BY_ITS_LIKE):
             self._close(block)
         if not (closing or tag in _VOID or tag in _INVISIBLE and attributes.endswith("/")):
-            self._open.append(_child(self._open[-1], tag, attributes))
-            self._open_tags[tag] += 1
+            self._start(tag, {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)})
+
+    def _end_run(self) -> None:
+        number = self._open[-1].block
+        block = self.elements[number]
+        if block.tag in _HEADINGS and not block.in_headline and _AFTERWORD.fullmatch(_joined(self.runs[-1])):
+            self.elements[number] = block._replace(furniture=True)
+            self._afterwords.setdefault(block.parent, block.tag)
+        self.runs.append([])
+
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
+        parent, number = self._open[-1], len(self.elements)
+        if tag in _HEADINGS and tag <= self._afterwords.get(parent.number, ""):
+            del self._afterwords[parent.number]
+        furniture, mark = _hints(tag, attributes, parent.mark)
+        furniture |= parent.number in self._afterwords
+        in_headline = tag == "h1" or tag not in _BLOCKS and self.elements[parent.number].in_headline
+        self.elements.append(Element(tag, parent.number, furniture, mark, in_headline))
+        self.words.append(0)
+
+        hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        opened = _Open(
+            number,
+            block=number if tag in _BLOCKS else parent.block,
+            invisible=parent.invisible or hidden or tag in _INVISIBLE,
+            link=parent.link or tag == "a" and "href" in attributes,
+            mark=max(parent.mark, mark),
+        )
+        self._open.append(opened)
+        self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
         """Close the innermost element of this tag, if there is one, and all that were left open inside it."""
         still_open = self._open_tags[tag]
         while still_open and self._open_tags[tag] == still_open:
-            self._open_tags[self._open.pop().tag] -= 1
+            self._open_tags[self.elements[self._open.pop().number].tag] -= 1
 
 
-def text_blocks(html: str) -> list[Block]:
-    """The visible blocks in page order, with character references decoded and white space as single spaces."""
+def _joined(run: list[tuple[str, _Open]]) -> str:
+    return " ".join("".join(text for text, _ in run).split())
+
+
+def _link_density(run: list[tuple[str, _Open]]) -> float:
+    """The share of the words that are linked. The bars and arrows between the entries of a menu are no words."""
+
+    def words_in(text: str) -> int:
+        return sum(any(map(str.isalnum, word)) for word in text.split())
+
+    links = [text for text, at in run if at.link and text.strip()]
+    return min(1.0, max(1, sum(map(words_in, links))) / max(1, words_in(_joined(run)))) if links else 0.0
+
+
+def _flatten(html: str) -> _Flattener:
     page, done = _Flattener(), 0
     while markup := _MARKUP.search(html, done):
         page.text(html[done : markup.start()])
@@ -142,18 +189,27 @@ def text_blocks(html: str) -> list[Block]:
         elif tag:
             page.tag(tag, closing, markup[3])
     page.text(html[done:])
+    return page
+
 
-    found = []
+def text_blocks(html: str) -> list[Block]:
+    """The visible blocks in page order, with character references decoded and white space as single spaces."""
+    page, blocks = _flatten(html), []
+    layout = Layout(page.elements, page.words)
     for run in page.runs:
         # An inline advert or share button is cut out of the text around it.
-        if any(text.strip() and not element.furniture for text, element in run):
-            run = [(text, element) for text, element in run if not element.furniture]
-        if words := "".join(text for text, _ in run).split():
-            linked = sum(len(text.split()) for text, element in run if element.link)
-            element = next(element for text, element in run if text.strip())
-            found.append((" ".join(words), len(words), min(1.0, linked / len(words)), element))
-    best = max((each.mark for *_, each in found if not (each.furniture or each.form)), default=_UNMARKED)
-    return [
-        Block(*measured, at.block in _HEADINGS, at.furniture or at.form, at.mark >= best > _UNMARKED, at.mark < best)
-        for *measured, at in found
-    ]
+        if any(text.strip() and not layout.furniture[at.number] for text, at in run):
+            run = [(text, at) for text, at in run if not layout.furniture[at.number]]
+        if joined := _joined(run):
+            first = next(at for text, at in run if text.strip())
+            block = Block(
+                joined,
+                words=joined.count(" ") + 1,
+                link_density=_link_density(run),
+                heading=page.elements[first.block].tag in _HEADINGS,
+                furniture=layout.furniture[first.number] or layout.in_form[first.number],
+                inside=layout.inside[first.number],
+                outside=layout.has_article and not layout.inside[first.number],
+            )
+            blocks.append(block)
+    return blocks

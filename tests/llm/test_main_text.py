@@ -28,6 +28,17 @@ LAYOUTS = [
     '<div id="menu"><ul>{links}</ul></div><div class="entry-content tag-cookies">{article}</div><div>{noise}</div>',
     '<form action="/"><p>{noise}<article>{article}<form><p>{noise}<input></form><p class=ad>{noise}</article></form>',
     "<ul>{links}</ul>{article}<ul>{links}</ul><p>Hosted at home",
+    # Hints that mislead: furniture around the article or in its name, and teasers marked up as articles.
+    '<div class="layout sidebar-left"><article>{article}</article><div>{noise}</div></div>',
+    '<ul>{links}</ul><article class="post comments-open">{article}</article><footer>{noise}</footer>',
+    '<nav><ul>{links}</ul><div class="content">{article}</div><footer>{noise}</footer>',
+    '<div class="post">{article}</div><article><a href="/1">Next story</a></article><aside><article><h1>Teaser',
+    '<form action="/"><ul>{links}</ul>{article}<form><p>{noise}</form></form>',
+    # No hints at all.
+    '<p><a href="/">Home</a> | <a href="/a">About</a> | <a href="/c">Contact</a></p>{article}',
+    "<div><ul>{links}</ul></div><div>{noise}</div><div>{article}</div><div>{noise}</div>",
+    "<table><tr><td><ul>{links}</ul><td>{article}<td>{noise}<tr><td>{noise}</table>",
+    "{article}<h3>12 <b>Comments</b></h3><div><h4>Ann</h4><p>{noise}</div><p>{noise}<p>{noise}<p>{noise}",
 ]
 
 
@@ -49,6 +60,7 @@ def texts_of(page: str) -> list[str]:
             '<p hidden>a<p style="display: none">b</p><svg/><noscript>c</noscript><p>d <span class="ad">e</span> f',
             ["d f"],
         ),
+        ('<p style="DISPLAY : None">a<p style="color:red;visibility:hidden">b<p>c', ["c"]),
         ("</div></p>a<![bogus[b]]>c<?x?><script>never closed", ["ac"]),
         ("&#" + "9" * 5000 + "; &#0000000000065;", ["� A"]),
     ],
@@ -57,13 +69,18 @@ def test_blocks_hold_the_visible_text(page, expected):
     assert texts_of(page) == expected
 
 
+def test_link_density_ignores_separators():
+    page = '<p><a href="/">a</a> » <a href="/">b</a><p><a href="/">»</a><p>a - b c <a href="/">d</a><p>* * *'
+    assert [block.link_density for block in text_blocks(page)] == [1, 1, 0.25, 0]
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from([*"<>/=\"' &;#x1\n", "<p", "<a href", "<li>", "</a>", "<!--", "<script", "</p>"])))
 def test_any_markup_gives_trimmed_blocks(parts):
     assert all(text and text == " ".join(text.split()) for text in texts_of("".join(parts)))
 
 
-@pytest.mark.parametrize("fragment", ["<div>", "<b></i>", '<a x="', "<a x=' ", "<!--", "<", "&#", "<p a=b "])
+@pytest.mark.parametrize("fragment", ["<div>", "<b></i>", '<a x="', "<a x=' ", "<!--", "<", "&#", "<p a=b ", "<h2>x"])
 def test_broken_pages_take_linear_time(fragment):
     start = time.process_time()
     text_blocks(fragment * 100_000)
@@ -93,6 +110,23 @@ def test_articles_are_cut_out_of_unseen_layouts(spark, tree):
     assert rows_of(extracted, "page_id", "text") == list(enumerate(expected))
 
 
+def test_no_part_of_an_article_is_lost_to_a_hint(spark, tree):
+    text = prose(random.Random(2), 40)
+    pages = {
+        f"<main><h1>Title</h1><p>Buy now<article><p>{text}</article></main>": ["Title", text],
+        f'<div class="entry-header"><h1>Title</h1></div><div class="entry-content">{text}</div>': ["Title", text],
+        f'<div class="post"><h1>Title</h1>{text}</div><article>More soon</article>': ["Title", text, "More soon"],
+        f"<h1>Title</h1><div><p>{text}<p>{text}</div><div>Hosted at home</div>": ["Title", text, text],
+        f"<div><div>{text} {text} {text}</div><div>{text}</div></div>": [f"{text} {text} {text}", text],
+        f'<article><p>{text}<p>See <a href="/">the old map</a> too</article>': [text, "See the old map too"],
+        f"<article><p>{text}<h2>Comments</h2><p>First!<h2>Notes</h2><p>{text}": [text, "Notes", text],
+        f"<article><h2>Comments <i>in code</i></h2><p>{text}": ["Comments in code", text],
+        f"<header><h1>Site</h1></header><footer>{text}</footer>": [],
+    }
+    extracted = extract_main_text(frame(spark, PAGES_DDL, enumerate(pages)), tree)
+    assert rows_of(extracted, "page_id", "text") == list(enumerate(map("\n".join, pages.values())))
+
+
 def test_odd_rows(spark, tree):
     rows = [
         (None, "<article>x"), (1, None), (2, ""), (3, "<nav>Only a menu</nav>"), (4, "<article>" + "<p>same" * 50_000)
