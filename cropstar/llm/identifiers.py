@@ -6,13 +6,15 @@ Every rewriter takes the matched text and gives another valid value in the same
 import re
 from collections.abc import Callable, Iterable
 from datetime import date
-from string import ascii_lowercase, digits
+from string import ascii_letters, ascii_lowercase, digits
 
 from cropstar.llm.feistel import KeyedPermutation
 
 _ALPHANUMERIC = re.compile(r"[0-9A-Za-z]")
 _MONTHS = "January February March April May June July August September October November December".split()
-_MONTH = "|".join(f"{name[:3]}(?:{name[3:]})?" for name in _MONTHS)
+_MONTH = "(?i:{})".format("|".join(f"{name[:3]}(?:{name[3:]})?" for name in _MONTHS))
+_DAY = r"\d\d?(?i:st|nd|rd|th)?"
+_ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SSN_FIELDS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
@@ -97,31 +99,45 @@ def _email(text: str, permutation: KeyedPermutation) -> str | None:
     return f"{_in_layout(name, _permuted(value, permutation, 'email'))}.{top_domain}" if value else None
 
 
-def _date(text: str, permutation: KeyedPermutation) -> str | None:
-    """The year comes first or last. With slashes the month comes before the day, unless it cannot."""
+def _date_fields(text: str) -> dict[str, str]:
+    """Year, month and day in their written order. With slashes or hyphens the month leads, unless it cannot."""
     parts = re.findall(r"\w+", text)
-    day_must_lead = "/" in text and len(parts[0]) < 4 and int(parts[0]) > 12
-    month_leads = parts[0].isalpha() or "/" in text and not day_must_lead
+    month_leads = parts[0].isalpha() or re.match(r"\d+[/-]\d", text) and int(parts[0]) <= 12
     names = "year month day" if len(parts[2]) < 4 else "month day year" if month_leads else "day month year"
-    fields = dict(zip(names.split(), parts))
-    written = fields["month"]
-    month = int(written) if written.isdigit() else 1 + [name[:3] for name in _MONTHS].index(written[:3])
+    return dict(zip(names.split(), parts))
+
+
+def _in_case_of(model: str, word: str) -> str:
+    return word.upper() if model.isupper() else word.lower() if model.islower() else word
+
+
+def _written_like(fields: dict[str, str], image: date) -> Iterable[str]:
+    """A date's fields in the order of the given ones, and with their padding, kind of month and kind of day."""
+    parts, month, day = fields.values(), fields["month"], fields["day"]
+    padded = any(part.startswith("0") for part in parts) or all(part.isdigit() and len(part) > 1 for part in parts)
+    images = {name: str(getattr(image, name)).zfill(2 if padded else 1) for name in fields}
+    if month.isalpha():
+        images["month"] = _in_case_of(month, _MONTHS[image.month - 1][: None if month.title() in _MONTHS else 3])
+    if not day.isdigit():
+        images["day"] += _in_case_of(day, _ORDINAL_ENDINGS.get(image.day, "th"))
+    return images.values()
+
+
+def _date(text: str, permutation: KeyedPermutation) -> str | None:
+    """Days after the 12th stay among themselves, so that one pseudonym reads right in every layout of a date."""
+    fields = _date_fields(text)
+    written, day = fields["month"], int(fields["day"].rstrip(ascii_letters))
+    month = int(written) if written.isdigit() else 1 + [name[:3] for name in _MONTHS].index(written[:3].title())
     try:
-        index = _DAYS.index(date(int(fields["year"]), month, int(fields["day"])).toordinal())
+        index = _DAYS.index(date(int(fields["year"]), month, day).toordinal())
     except ValueError:
         return None
     while True:
         index = permutation.of_index(index, len(_DAYS), "date")
         image = date.fromordinal(_DAYS[index])
-        if image.day > 12 or not day_must_lead:
-            break
-
-    padded = any(part.startswith("0") for part in parts) or all(part.isdigit() and len(part) > 1 for part in parts)
-    images = {name: str(getattr(image, name)).zfill(2 if padded else 1) for name in fields}
-    if written.isalpha():
-        images["month"] = _MONTHS[image.month - 1][: None if written in _MONTHS else 3]
-    source = iter(images.values())
-    return re.sub(r"\w+", lambda _: next(source), text)
+        if (image.day > 12) == (day > 12):
+            source = iter(_written_like(fields, image))
+            return re.sub(r"\w+", lambda _: next(source), text)
 
 
 def _number(*shapes: str) -> str:
@@ -138,12 +154,11 @@ KINDS: dict[str, tuple[str, Callable[[str, KeyedPermutation], str | None]]] = {
     "ipv4": (_number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
     "date": (
         _number(
-            r"\d{4}-\d\d-\d\d",
-            r"\d{4}/\d\d?/\d\d?",
-            r"\d\d?/\d\d?/\d{4}",
-            r"\d\d?\.\d\d?\.\d{4}",
-            rf"\d\d? (?:{_MONTH}) \d{{4}}",
-            rf"(?:{_MONTH}) \d\d?, \d{{4}}",
+            r"\d{4}(?:-\d\d?-\d\d?|/\d\d?/\d\d?|\.\d\d\.\d\d)",
+            r"\d\d?(?:-\d\d?-|/\d\d?/|\.\d\d?\.)\d{4}",
+            rf"\d\d?-{_MONTH}-\d{{4}}",
+            rf"{_DAY} {_MONTH}[.,]? \d{{4}}",
+            rf"{_MONTH}\.? {_DAY},? \d{{4}}",
         ),
         _date,
     ),
@@ -151,7 +166,8 @@ KINDS: dict[str, tuple[str, Callable[[str, KeyedPermutation], str | None]]] = {
         _number(
             r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
             r"\+1 ?\d{10}",
-            r"\+[2-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}",
+            # Its length is open, but it must not take the first digits of a date or another number that follows.
+            r"\+[2-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}(?!-\d|/\d+/\d)",
         ),
         _phone,
     ),

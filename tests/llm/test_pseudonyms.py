@@ -3,6 +3,7 @@
 import re
 from datetime import date, datetime
 from ipaddress import IPv4Address
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -83,6 +84,26 @@ def test_equal_values_stay_linked_however_they_are_written():
     assert len({datetime.strptime(pseudonym(text), form) for text, form in written.items()}) == 1
 
 
+def test_a_date_that_starts_with_its_day_stays_linked_to_its_other_layouts():
+    forms = ("%Y-%m-%d", "%Y.%m.%d", "%d/%m/%Y", "%m/%d/%Y", "%d-%m-%Y", "%d-%b-%Y", "%b. %d, %Y", "%B %d %Y")
+    for day in (date(1990, 3, number) for number in range(13, 32)):
+        assert len({datetime.strptime(pseudonym(day.strftime(form)), form) for form in forms}) == 1
+
+
+def test_spelled_dates_keep_their_case_and_their_ordinals():
+    text = "March 22nd, 2020"
+    for _ in range(40):
+        assert pseudonym(text.upper()) == pseudonym(text).upper() != text.upper()
+        assert pseudonym(text.lower()) == pseudonym(text).lower() and rewrite_text(pseudonym(text), BACKWARD)[0] == text
+        text = pseudonym(text)
+        assert re.fullmatch(r"[A-Z][a-z]+ (?:1\dth|[23]1st|22nd|23rd|[23][04-9]th), \d{4}", text)
+
+
+def test_no_value_takes_digits_of_the_next():
+    for (_, one, _), (_, other, _) in product(VALUES, repeat=2):
+        assert pseudonym(f"{one} {other}") == f"{pseudonym(one)} {pseudonym(other)}"
+
+
 def test_what_is_not_valid_stays():
     text = "4111111111111112, 2021-02-30, 1492-10-12, 256.1.1.1, 1.2.3.4.5, 666-12-3456, DE00370400440532013000"
     assert rewrite_text(f"{text}, 0.4111111111111111, x4111111111111111, 123-456-7890, 3.14, a@b", FORWARD)[1] == []
