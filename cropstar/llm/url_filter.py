@@ -2,12 +2,14 @@
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropstar.llm.batches import broadcast, text_function
+from cropstar.operators.skew import salted_join
 from cropstar.storage import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -80,6 +82,21 @@ def _longest_match(address: Column, rules: DataFrame) -> Column:
     return text_function(lambda addresses: list(map(trie.value.longest_match, addresses)), _MATCH)(address)
 
 
+def _matched_in_parts(pages: DataFrame, address: Column, parts: Iterable[DataFrame]) -> DataFrame:
+    """Add the longest match in any part as ``rule``. Only the distinct addresses are read again for each part."""
+    numbered = pages.select(F.struct("*"), address, F.monotonically_increasing_id()).toDF("page", "address", "row")
+    stored = materialize(numbered, "pages")
+    addresses = materialize(stored.select("address").distinct(), "addresses")
+
+    def matches(rules: DataFrame) -> DataFrame:
+        match = F.explode(F.array_compact(F.array(_longest_match(F.col("address"), rules))))
+        return materialize(addresses.select("address", match.alias("rule")), "matches")
+
+    winners = reduce(DataFrame.union, map(matches, parts)).groupBy("address").agg(F.max("rule").alias("rule"))
+    judged = salted_join(stored, winners, ["address"], ["row"], "left")
+    return judged.select(F.col("page").withField("rule", F.col("rule")).alias("page")).select("page.*")
+
+
 def judge_urls(
     pages: DataFrame, rules: DataFrame, default: str = ALLOW, bare_host: bool = False, trie_bytes: int = 4 << 20
 ) -> DataFrame:
@@ -88,7 +105,7 @@ def judge_urls(
     ``rules`` has (host, path, verdict), with verdicts "allow" and "block". A rule fits its host and all subdomains,
     if the URL's path starts with its own. The longest of host and path together wins; of equals that with the
     longer host, and then the one that blocks. Where none fits, ``rule`` is null and the verdict is ``default``. A trie
-    holds about ``trie_bytes`` of rules; a longer list takes a pass over the pages for each such part.
+    holds about ``trie_bytes`` of rules. A longer list is cut into several, and the pages are then shuffled once.
 
     A null URL is an empty one. A rule with a null path fits every path, one without a host fits nothing, and any
     other verdict raises ``ValueError``. Every row is kept, as are all columns but those of the four names, which are
@@ -101,11 +118,13 @@ def judge_urls(
     if invalid or default not in (ALLOW, BLOCK):
         raise ValueError(f'A verdict must be "{ALLOW}" or "{BLOCK}".')
     parts = max(1, math.ceil((size or 0) / trie_bytes))
-    first, *others = (rules.where(F.pmod(F.xxhash64("host", "path"), F.lit(parts)) == part) for part in range(parts))
 
     host, path = host_and_path(F.col("url"), bare_host)
-    address = F.concat("host", "path")
-    judged = pages.withColumns({"host": host, "path": path}).withColumn("rule", _longest_match(address, first))
-    for part in others:
-        judged = materialize(judged, "judged").withColumn("rule", F.greatest("rule", _longest_match(address, part)))
+    pages, address = pages.withColumns({"host": host, "path": path}), F.concat("host", "path")
+    if parts == 1:
+        judged = pages.withColumn("rule", _longest_match(address, rules))
+    else:
+        part = F.pmod(F.xxhash64("host", "path"), F.lit(parts))
+        rules = materialize(rules, "rules")
+        judged = _matched_in_parts(pages, address, (rules.where(part == number) for number in range(parts)))
     return judged.withColumns({"rule": F.col("rule.rule"), "verdict": F.coalesce("rule.verdict", F.lit(default))})

@@ -1,6 +1,7 @@
 """URL rules against trying every rule. All hosts are made up."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,9 +28,12 @@ JUDGED = [
 ]
 
 
-def test_hand_worked_and_odd_urls(spark):
+@pytest.mark.parametrize("trie_bytes", [1 << 20, 25])
+def test_hand_worked_and_odd_urls(spark, trie_bytes):
     pages = frame(spark, PAGES_DDL, [(n, url) for n, (url, *_) in enumerate(JUDGED)] * 2)
-    judged = judge_urls(with_clashing(pages, "host", "rule", "verdict"), frame(spark, RULES_DDL, queries.URL_RULES))
+    pages = with_clashing(pages, "host", "rule", "verdict", "page", "address", "row", "_salt")
+    judged = judge_urls(pages, frame(spark, RULES_DDL, queries.URL_RULES), trie_bytes=trie_bytes)
+    assert judged.columns == [*pages.columns, "path"]
     found = rows_of(judged, "page_id", "url", "host", "path", "rule", "verdict")
     assert [row[1:] for row in found[::2]] == [row[1:] for row in found[1::2]] == JUDGED
 
@@ -40,9 +44,8 @@ def test_the_longest_rule_wins_however_the_rules_are_split(spark, trie_bytes):
 
     def address() -> tuple[str, str]:
         segments = draw.choices(["a", "ab", "b", ""], k=draw.randrange(4))
-        return ".".join(
-            draw.choices(["a", "b", "ab"], k=draw.randrange(1, 4))
-        ), "".join(f"/{each}" for each in segments)
+        labels = draw.choices(["a", "b", "ab"], k=draw.randrange(1, 4))
+        return ".".join(labels), "".join(f"/{each}" for each in segments)
 
     rules = [(*address(), draw.choice([ALLOW, BLOCK])) for _ in range(70)] + [("b", "/a", ALLOW), ("b", "/a", BLOCK)]
     addresses, expected = [address() for _ in range(500)], []
@@ -56,6 +59,19 @@ def test_the_longest_rule_wins_however_the_rules_are_split(spark, trie_bytes):
     assert rows_of(judged, "page_id", "verdict", "rule") == expected
 
 
+def test_a_long_list_of_rules_stores_the_pages_only_once(spark):
+    def stored_bytes() -> int:
+        return sum(file.stat().st_size for file in Path(spark.conf.get("spark.checkpoint.dir")).rglob("*.parquet"))
+
+    draw, body_bytes = random.Random(2), 20_000
+    rows = [("http://example.net/de/", draw.randbytes(body_bytes)) for _ in range(50)]
+    pages, rules = frame(spark, "url string, body binary", rows), frame(spark, RULES_DDL, queries.URL_RULES)
+    before = stored_bytes()
+    assert rows_of(judge_urls(pages, rules, trie_bytes=12), "verdict") == [(BLOCK,)] * len(rows)
+    assert stored_bytes() - before < 1.5 * len(rows) * body_bytes
+    assert judge_urls(pages.limit(0), rules, trie_bytes=25).isEmpty()
+
+
 def test_odd_rules_bare_hosts_and_empty_tables(spark):
     pages, none = frame(spark, PAGES_DDL, [(None, "http://me@Spam.test.:8080/news/1")]), frame(spark, RULES_DDL, [])
     rules = frame(spark, RULES_DDL, [("SPAM.test", None, BLOCK), (None, "/", ALLOW), ("", "", ALLOW)])
