@@ -45,7 +45,9 @@ def ranges_of(keys: DataFrame) -> Column:
     if not isinstance(keys.schema[-1].dataType, IntegralType):
         return _any([_equal_to(keys.columns, values) for values in keys.distinct().collect()])
     *slices, last = keys.columns
-    counts = keys.agg(*(F.approx_count_distinct(F.xxhash64(*slices, F.shiftright(last, by))) for by in _SHIFTS)).first()
+    # Unlike approx_count_distinct, whose buffer has dozens of columns, a sketch adds little code to compile.
+    sketches = (F.hll_sketch_agg(F.xxhash64(*slices, F.shiftright(last, by))) for by in _SHIFTS)
+    counts = keys.agg(*map(F.hll_sketch_estimate, sketches)).first()
     shift = next((by for by, count in zip(_SHIFTS, counts) if count <= _MOST_RANGES), _SHIFTS[-1])
     bounds = keys.groupBy(*slices, F.shiftright(last, shift)).agg(F.min(last), F.max(last))
     ranges = defaultdict(list)
