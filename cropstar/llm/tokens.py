@@ -137,6 +137,8 @@ def tokenize_to_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 204
         for batch in batches:
             for rows, texts in text_slices(batch["text"], _SLICE_BYTES):
                 yield pieces_of(batch["doc_id"][rows], texts)
+            # Arrow would otherwise keep the freed hash tables of words, about 100 MB for each worker.
+            pa.default_memory_pool().release_unused()
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     return docs.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
