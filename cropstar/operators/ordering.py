@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cropstar.operators.spreading import Spread, cut_into_ranges, tasks_for
 from cropstar.storage import materialize
 
 _SKETCH_ACCURACY = 200
@@ -30,24 +31,28 @@ def running_totals(
     values: dict[str, Column],
     combine: Callable[[Column | str], Column] = F.sum,
     add: Callable[[Column, Column], Column] = operator.add,
+    ranges: int = 0,
 ) -> DataFrame:
     """For each entry of ``values`` add ``running_<name>``, up to the row, and ``total_<name>``.
 
     Rows are range-partitioned by group and order. Each range accumulates on its own, on top of what the
-    earlier ranges of its group add up to. The ranges are stored, so both steps see the same ones.
+    earlier ranges of its group add up to. The ranges are stored, so both steps see the same ones. A caller
+    that knows the size of ``df`` can give the number of ``ranges``.
 
     Rows that tie in ``order`` share a range and a running total; add a tie-break if there can be many.
     Nulls are skipped, and the ``by`` columns must have none. For a running maximum, pass ``F.max`` as the
     aggregate ``combine`` and ``F.greatest`` as its two-argument form ``add``.
     """
-    ranged = df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+    ranged = cut_into_ranges(df, [*by, *order], ranges).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged, "ranges")
-    part = [*by, "_range"]
+    part, tasks = [*by, "_range"], tasks_for(ranged)
+    ranged = Spread(part, tasks).deal(ranged)
     group = Window.partitionBy(*by)
     earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy(*part)
         .agg(*(combine(value).alias(f"_part_{name}") for name, value in values.items()))
+        .transform(Spread(by, tasks).deal)
         .select(
             *part,
             *(combine(f"_part_{name}").over(earlier).alias(f"_before_{name}") for name in values),

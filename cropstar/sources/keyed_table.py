@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from cropstar.operators.spreading import Spread, cut_into_ranges, tasks_for
 from cropstar.sources.key_ranges import ranges_of
 from cropstar.storage import finished_outputs, materialize, remove_own_folder, scratch_scope
 
@@ -104,8 +105,9 @@ class KeyedTable:
         with scratch_scope(self.spark):
             if self.clustered_by:
                 # The rows are stored first, because finding the ranges reads them a second time.
-                order = dict.fromkeys([*self.clustered_by, *self.key])
-                stamped = materialize(stamped, "unsorted").repartitionByRange(*order).sortWithinPartitions(*order)
+                unsorted = materialize(stamped, "unsorted")
+                order = list(dict.fromkeys([*self.clustered_by, *self.key]))
+                stamped = cut_into_ranges(unsorted, order, tasks_for(unsorted)).sortWithinPartitions(*order)
             stamped.write.options(**_WRITE_OPTIONS).parquet(self._path(part), mode="overwrite")
         self._own_parts.add(part)
 
@@ -120,12 +122,19 @@ class KeyedTable:
     def _restrict(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
         if self.clustered_by:
             rows = rows.where(ranges_of(matching.select(*self.clustered_by)))
+        if tasks_for(matching):
+            spread = Spread.of(matching.union(rows.select(*matching.columns)), matching.columns)
+            # Keys compress so well that millions would pass for small enough to broadcast. Hot keys are left to
+            # adaptive execution, which splits only the shuffles that it has sized itself.
+            matching = (matching if spread.hot else spread.deal(matching)).hint("merge")
         return rows.join(matching, matching.columns, "left_semi")
 
     def _merge(self, parts: list[_Part], matching: DataFrame | None = None) -> DataFrame:
         rows = self._scan(parts)
         if parts and matching is not None:
             rows = self._restrict(rows, matching)
+        elif len(parts) > 1 and self.clustered_by:
+            rows = Spread(self.key, tasks_for(rows)).deal(rows)
         if len(parts) > 1:
             values = F.struct(*(name for name in rows.columns if name not in self.key))
             latest = rows.groupBy(*self.key).agg(F.max_by(values, "_version").alias("_latest"))

@@ -7,6 +7,7 @@ from cropstar.functions.arithmetic import ratio, total
 from cropstar.operators.cleaning import first_delivered, usable_records
 from cropstar.operators.ordering import running_totals
 from cropstar.operators.skew import salted_join
+from cropstar.operators.spreading import Spread
 from cropstar.schema import AMOUNT, CELL_KEY, CELL_ORDER, HARVESTED, PLANTED, RECORD_KEY, TONNES, TOTAL
 from cropstar.sources.keyed_table import KeyedTable
 from cropstar.storage import materialize, scratch_folder
@@ -27,11 +28,12 @@ def area_alerts(areas: DataFrame) -> DataFrame:
     """Of distinct typed area records, the harvested ones above the planted area known when they were fetched.
 
     This as-of join is a running maximum along each cell's timeline, so it forms no pairs and copes with a
-    cell of any size.
+    cell of any size. ``areas`` is read several times and should be a stored table.
     """
+    spread = Spread.of(areas, CELL_KEY)
     is_harvest = F.col("campo") == HARVESTED
     plantings = (
-        areas.where(~is_harvest)
+        spread.deal(areas.where(~is_harvest), RECORD_KEY)
         .groupBy(*CELL_KEY, "campo", "fetched_at")
         .agg(first_delivered("valor").alias("first"))
         .select(*CELL_KEY, "campo", "fetched_at", "first.*")
@@ -43,6 +45,7 @@ def area_alerts(areas: DataFrame) -> DataFrame:
         values={"planting": F.when(~is_harvest, F.struct("fetched_at", "valor"))},
         combine=F.max,
         add=F.greatest,
+        ranges=spread.tasks,
     )
     planted = F.col("running_planting.valor")
     return timeline.where(is_harvest & (F.col("valor") > planted)).select(
@@ -58,9 +61,12 @@ def keep_area_alerts(records: DataFrame, folder: str, every: str | None = None)
     table = KeyedTable(spark, f"{folder}/table", _KEY, _AREA_ALERT_DDL, CELL_ORDER)
 
     def apply(version: int, batch: DataFrame) -> None:
-        history.upsert(version, batch.distinct())
-        touched = materialize(history.changes(version).select(*CELL_KEY).distinct(), "touched-cells")
-        now = area_alerts(history.read(matching=touched)).withColumn("raised", F.lit(True))
+        incoming = materialize(batch, "incoming-areas")
+        spread = Spread.of(incoming, CELL_KEY)
+        history.upsert(version, spread.deal(incoming, RECORD_KEY).distinct())
+        touched = materialize(spread.deal(history.changes(version).select(*CELL_KEY)).distinct(), "touched-cells")
+        timelines = materialize(history.read(matching=touched), "timelines")
+        now = area_alerts(timelines).withColumn("raised", F.lit(True))
         before = table.read(before=version, matching=touched).select(*_KEY)
         table.upsert(version, now.join(before, list(_KEY), "full"), delete_where=F.col("raised").isNull())
 
