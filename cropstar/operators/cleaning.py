@@ -9,7 +9,8 @@ from cropstar.errors import NoDataError
 from cropstar.functions.geography import derive_state
 from cropstar.functions.parsing import parse_amount, parse_whole_number
 from cropstar.functions.text import map_by_prefix, strip_if_padded, strip_state_suffix
-from cropstar.schema import FIGURE_KEY, HARVESTED, PLANTED, RECORD_KEY, TONNES, VALUE
+from cropstar.operators.spreading import Spread
+from cropstar.schema import CELL_KEY, FIGURE_KEY, HARVESTED, PLANTED, RECORD_KEY, TONNES, VALUE
 from cropstar.session import once_per_application
 
 # How the source's variable labels begin, and the measure that each stands for.
@@ -81,6 +82,18 @@ def usable_records(records: DataFrame, variables: dict[str, str] = VARIABLES) ->
     return type_records(records, variables).where(is_usable())
 
 
+def usable_by_cell(records: DataFrame, variables: dict[str, str] = VARIABLES, also: Sequence[str] = ()) -> DataFrame:
+    """The ``usable_records``, partitioned so that choosing among duplicates sorts a bounded number in each task.
+
+    They have the ``CLEAN_COLUMNS`` and those named in ``also``. Exact repeats may be gone already.
+    ``records`` is counted first and should be a stored table. A stream cannot be, and keeps its partitions.
+    """
+    usable = usable_records(records, variables).select(*CLEAN_COLUMNS, *also)
+    if records.isStreaming:
+        return usable
+    return Spread.of(records, CELL_KEY, lambda sample: usable_records(sample, variables)).deal(usable, RECORD_KEY)
+
+
 def first_delivered(*columns: str, where: Column | None = None) -> Column:
     """Aggregate: a struct of the record that comes first by file name and position, with ``columns``.
 
@@ -104,7 +117,7 @@ def keep_first(records: DataFrame, key: Sequence[str] = FIGURE_KEY) -> DataFrame
 
 def clean_records(records: DataFrame) -> DataFrame:
     """One typed row per figure: markers are null, unusable records are gone and the first duplicate wins."""
-    return keep_first(usable_records(records).select(*CLEAN_COLUMNS))
+    return keep_first(usable_by_cell(records).select(*CLEAN_COLUMNS))
 
 
 def checked_clean_records(records: DataFrame) -> DataFrame:

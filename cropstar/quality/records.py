@@ -16,9 +16,11 @@ from cropstar.operators.cleaning import (
     keep_first,
     last_fetched,
     type_records,
+    usable_by_cell,
     usable_records,
 )
 from cropstar.operators.ordering import whole_summary
+from cropstar.operators.spreading import Spread
 from cropstar.schema import AREA_FLAG, CELL_KEY, FIGURE_KEY, HARVESTED, MEASURES, RECORD_FIELDS, RECORD_KEY, TONNES
 from cropstar.storage import materialize
 
@@ -166,7 +168,7 @@ def marker_census(records: DataFrame) -> DataFrame:
     """Count the kept figures per year, crop, measure and ``kind``: a number, zero, or why it is unknown."""
     value = F.col("valor")
     kind = F.when(value == 0, "zero").when(value.isNotNull(), "number").otherwise(missing_reason(F.col("v")))
-    figures = keep_first(usable_records(records).select(*FIGURE_KEY, *RECORD_KEY, kind.alias("kind")))
+    figures = keep_first(usable_by_cell(records, also=["v"]).select(*FIGURE_KEY, *RECORD_KEY, kind.alias("kind")))
     return figures.groupBy("ano", "produto", "campo", "kind").agg(F.count("*").alias("n"))
 
 
@@ -176,7 +178,8 @@ def conflicting_duplicates(records: DataFrame) -> DataFrame:
     # Few figures conflict, so a cheap aggregate finds them before the distinct counts are paid for.
     partly_unknown = F.count("valor").between(1, F.count("*") - 1)
     differs = (F.min("valor") < F.max("valor")) | partly_unknown
-    conflicting = typed.groupBy(*FIGURE_KEY).agg(differs.alias("differs")).where("differs")
+    by_figure = Spread.of(typed, FIGURE_KEY).deal(typed, RECORD_KEY)
+    conflicting = by_figure.groupBy(*FIGURE_KEY).agg(differs.alias("differs")).where("differs")
     return (
         typed.join(materialize(conflicting, "conflicting"), list(FIGURE_KEY), "left_semi")
         .distinct()
@@ -198,7 +201,8 @@ def production_vintages(records: DataFrame) -> DataFrame:
     A figure contributes only its changes, month by month. These are summed per crop and year before they
     are carried forward, so no figure is copied into later months.
     """
-    tonnes = usable_records(records).where((F.col("campo") == TONNES) & F.col("uf").isNotNull())
+    usable = usable_by_cell(records, also=["fetched_at"])
+    tonnes = usable.where((F.col("campo") == TONNES) & F.col("uf").isNotNull())
     month_ends = tonnes.groupBy(*CELL_KEY, utc_month(F.col("fetched_at")).alias("month")).agg(
         last_fetched("valor").valor.alias("valor")
     )

@@ -7,6 +7,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from cropstar.operators import queries as operators
 from cropstar.operators.spreading import ROWS_PER_TASK, Spread, tasks_for
 from cropstar.schema import CELL_KEY
 from cropstar.sources.keyed_table import KeyedTable
@@ -90,6 +91,10 @@ def test_a_keyed_table_sorts_many_rows_in_shares_and_does_not_broadcast_many_key
     assert rows_of(whole) == expected and rows_of(found) == expected[::2]
 
 
+def test_cleaning_shares_out_even_a_flooded_figure(spark, flooded):
+    assert_shared_out(spark, operators.clean_observations, flooded)
+
+
 def test_only_a_key_that_would_overload_a_task_is_scattered(spark):
     rows = spark.range(20 * SHARE).select("id", F.when(F.col("id") % 2 == 0, F.col("id") % 2000).alias("key"))
     with small_tasks(spark):
