@@ -137,7 +137,7 @@ def rejected_records(records: DataFrame) -> DataFrame:
         .when(~is_cell(), "empty_cell")
     )
     winners = (
-        draft_cells(usable_records(records))
+        draft_cells(usable_by_cell(records))
         .withColumn("kept", F.explode(F.array(*map(kept_record, MEASURES))))
         .where(kept.isNotNull())
         .select("kept.src_file", "kept.src_pos", F.lit(True).alias("won"), kept_reason.alias("kept_reason"))
@@ -228,7 +228,7 @@ def production_vintages(records: DataFrame) -> DataFrame:
 
 def published_yield_check(records: DataFrame, tolerance_kg_ha: int = 1) -> DataFrame:
     """Compare each cell's yield with the one that the source publishes and ingestion drops."""
-    typed = usable_records(records, VARIABLES | {PUBLISHED_YIELD: "published"})
+    typed = usable_by_cell(records, VARIABLES | {PUBLISHED_YIELD: "published"})
     needed = typed.where(F.col("campo").isin(TONNES, HARVESTED, "published"))
     published, kilograms, area = kept_record("published").valor, F.col(TONNES) * 1000, F.col(HARVESTED)
     return (

@@ -95,6 +95,16 @@ def test_cleaning_shares_out_even_a_flooded_figure(spark, flooded):
     assert_shared_out(spark, operators.clean_observations, flooded)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        operators.build_dim_municipality,
+    ],
+)
+def test_no_task_sorts_a_whole_file_into_cells(spark, even, query):
+    assert_shared_out(spark, query, even)
+
+
 def test_only_a_key_that_would_overload_a_task_is_scattered(spark):
     rows = spark.range(20 * SHARE).select("id", F.when(F.col("id") % 2 == 0, F.col("id") % 2000).alias("key"))
     with small_tasks(spark):
