@@ -99,6 +99,7 @@ def test_cleaning_shares_out_even_a_flooded_figure(spark, flooded):
     "query",
     [
         operators.build_dim_municipality,
+        operators.build_dim_product,
     ],
 )
 def test_no_task_sorts_a_whole_file_into_cells(spark, even, query):
