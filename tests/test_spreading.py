@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cropstar.operators import queries as operators
 from cropstar.operators.spreading import ROWS_PER_TASK, Spread, tasks_for
+from cropstar.quality import queries as quality
 from cropstar.schema import CELL_KEY
 from cropstar.sources.keyed_table import KeyedTable
 from cropstar.sources.tables import SCHEMAS, write_star
@@ -101,6 +102,7 @@ def test_cleaning_shares_out_even_a_flooded_figure(spark, flooded):
         operators.build_dim_municipality,
         operators.build_dim_product,
         operators.build_dim_time,
+        quality.count_inconsistent_area,
     ],
 )
 def test_no_task_sorts_a_whole_file_into_cells(spark, even, query):
