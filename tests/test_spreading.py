@@ -103,6 +103,7 @@ def test_cleaning_shares_out_even_a_flooded_figure(spark, flooded):
         operators.build_dim_product,
         operators.build_dim_time,
         quality.count_inconsistent_area,
+        quality.count_unresolved_keys,
     ],
 )
 def test_no_task_sorts_a_whole_file_into_cells(spark, even, query):
