@@ -46,7 +46,7 @@ def count_inconsistent_area(cells: DataFrame) -> DataFrame:
 
 def ingest_audit(records: DataFrame) -> DataFrame:
     """Counts (``n``) per ``metric`` and ``item`` that account for every record of an ingestion run."""
-    return audit_of_run(records.groupBy("src_file").count(), draft_cells(usable_records(records)))
+    return audit_of_run(records.groupBy("src_file").count(), draft_cells(usable_by_cell(records)))
 
 
 def audit_of_run(file_counts: DataFrame, drafts: DataFrame) -> DataFrame:

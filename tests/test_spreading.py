@@ -104,6 +104,7 @@ def test_cleaning_shares_out_even_a_flooded_figure(spark, flooded):
         operators.build_dim_time,
         quality.count_inconsistent_area,
         quality.count_unresolved_keys,
+        quality.ingest_audit,
     ],
 )
 def test_no_task_sorts_a_whole_file_into_cells(spark, even, query):
