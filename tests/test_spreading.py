@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cropstar.operators import queries as operators
 from cropstar.operators.spreading import ROWS_PER_TASK, Spread, tasks_for
+from cropstar.plans import queries as plans
 from cropstar.quality import queries as quality
 from cropstar.schema import CELL_KEY
 from cropstar.sources.keyed_table import KeyedTable
@@ -105,6 +106,7 @@ def test_cleaning_shares_out_even_a_flooded_figure(spark, flooded):
         quality.count_inconsistent_area,
         quality.count_unresolved_keys,
         quality.ingest_audit,
+        plans.ingest_observations_to_star,
     ],
 )
 def test_no_task_sorts_a_whole_file_into_cells(spark, even, query):
