@@ -107,6 +107,7 @@ def test_cleaning_shares_out_even_a_flooded_figure(spark, flooded):
         quality.count_unresolved_keys,
         quality.ingest_audit,
         plans.ingest_observations_to_star,
+        quality.null_profile,
     ],
 )
 def test_no_task_sorts_a_whole_file_into_cells(spark, even, query):
