@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cropstar.operators import queries as operators
+from cropstar.operators.cells import cells_of
 from cropstar.operators.spreading import ROWS_PER_TASK, Spread, tasks_for
 from cropstar.plans import queries as plans
 from cropstar.quality import queries as quality
 from cropstar.schema import CELL_KEY
 from cropstar.sources.keyed_table import KeyedTable
-from cropstar.sources.tables import SCHEMAS, write_star
+from cropstar.sources.tables import SCHEMAS, read_observations, write_star
 from cropstar.streaming import queries as streaming
 from tests.odd_rows import EARLIER, HARVESTED, NEW_MONTH, PLANTED, TONNES
 from tests.support import assert_same_rows, frame, harvest, plan_of, rows_of, star_of
@@ -114,6 +115,17 @@ def test_no_task_sorts_a_whole_file_into_cells(spark, even, query):
     assert_shared_out(spark, query, even)
 
 
+def test_pivoting_shares_out_even_a_flooded_cell(spark, flooded):
+    assert_shared_out(spark, operators.pivot_measures, flooded)
+
+
+def test_many_records_are_shuffled_once_and_sorted_only_afterwards(spark, even):
+    with small_tasks(spark):
+        plan = plan_of(cells_of(read_observations(spark, even)))
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+    assert plan.index("Sort [") < plan.index("Exchange")
+
+
 def test_only_a_key_that_would_overload_a_task_is_scattered(spark):
     rows = spark.range(20 * SHARE).select("id", F.when(F.col("id") % 2 == 0, F.col("id") % 2000).alias("key"))
     with small_tasks(spark):
