@@ -1,14 +1,17 @@
 """Running a stream into a keyed table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cropstar.sources.keyed_table import KeyedTable
 from cropstar.storage import scratch_scope
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -38,6 +41,20 @@ class LiveTable:
         return self.read()
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, at_least: int) -> Iterator[None]:
+    """Split the state of a stream that first starts inside the block into so many partitions, which it then keeps."""
+    usual = spark.conf.get(_PARTITIONS)
+    if at_least <= int(usual):
+        yield
+        return
+    spark.conf.set(_PARTITIONS, at_least)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, usual)
+
+
 def start(
     stream: DataFrame, folder: str, apply: Callable[[int, DataFrame], None], every: str | None, *tables: KeyedTable
 ) -> StreamingQuery:

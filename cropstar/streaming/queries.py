@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cropstar.schema import TOTAL_NAMES
-from cropstar.sources.tables import read_flat, restore_downloads, stream_observations
+from cropstar.sources.tables import read_flat, read_observations, restore_downloads, stream_observations
 from cropstar.storage import scratch_folder
 from cropstar.streaming import alerts, extracts, records
 
@@ -16,13 +16,15 @@ def stream_extracts_to_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_latest_values(spark: SparkSession, folder: str) -> DataFrame:
     """The most recently fetched value of every figure."""
-    live = records.keep_latest_values(stream_observations(spark, folder), scratch_folder(spark, "stream"))
+    observations, backlog = stream_observations(spark, folder), read_observations(spark, folder)
+    live = records.keep_latest_values(observations, scratch_folder(spark, "stream"), backlog=backlog)
     return live.finish()
 
 
 def stream_state_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Totals per state, crop and year that count every figure once."""
-    live = records.keep_state_totals(stream_observations(spark, folder), scratch_folder(spark, "stream"))
+    observations, backlog = stream_observations(spark, folder), read_observations(spark, folder)
+    live = records.keep_state_totals(observations, scratch_folder(spark, "stream"), backlog=backlog)
     return live.finish().select("uf", "produto", "ano", "n_cells", *TOTAL_NAMES.values(), "rendimento_t_ha")
 
 

@@ -2,8 +2,13 @@
 
 State is kept by Spark's own streaming aggregation. It combines rows on the map side, so a place that is
 fetched over and over costs one state row per figure and no hot task.
+
+A stream cannot be counted. Those whose aggregation sorts the records therefore take a ``backlog``: the same records
+read as a batch table, by which their tasks and their state are sized.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,16 +17,26 @@ from cropstar.functions.bitmaps import count_positions, position_word
 from cropstar.functions.dates import utc_day
 from cropstar.operators.cells import draft_cells
 from cropstar.operators.cleaning import is_usable, last_fetched, type_records, usable_records
+from cropstar.operators.spreading import Spread
 from cropstar.schema import CELL_KEY, CELL_ORDER, FIGURE_KEY, MEASURES, RECORD_KEY, TOTAL_NAMES
-from cropstar.streaming.live_table import LiveTable, keep_rows
+from cropstar.streaming.live_table import LiveTable, keep_rows, state_partitions
 from cropstar.streaming.totals import ROW_COUNT, Sums, keep_totals
 
 
-def keep_latest_values(records: DataFrame, folder: str, every: str | None = None) -> LiveTable:
+def _spread_of(backlog: DataFrame | None, key: Sequence[str]) -> Spread:
+    return Spread(key) if backlog is None else Spread.of(backlog, key, usable_records)
+
+
+def keep_latest_values(
+    records: DataFrame, folder: str, every: str | None = None, backlog: DataFrame | None = None
+) -> LiveTable:
     """The most recently fetched value of every figure, so that revisions replace earlier numbers."""
-    winners = usable_records(records).groupBy(*FIGURE_KEY).agg(last_fetched("valor", "fetched_at").alias("last"))
+    spread = _spread_of(backlog, FIGURE_KEY)
+    usable = spread.deal(usable_records(records), RECORD_KEY, open_ended=bool(every))
+    winners = usable.groupBy(*FIGURE_KEY).agg(last_fetched("valor", "fetched_at").alias("last"))
     latest = winners.select(*FIGURE_KEY, *(f"last.{name}" for name in ("valor", "fetched_at", *RECORD_KEY)))
-    return keep_rows(latest, FIGURE_KEY, folder, every)
+    with state_partitions(records.sparkSession, spread.tasks):
+        return keep_rows(latest, FIGURE_KEY, folder, every)
 
 
 def keep_cell_completion(records: DataFrame, folder: str, every: str | None = None) -> LiveTable:
@@ -39,12 +54,17 @@ def keep_cell_completion(records: DataFrame, folder: str, every: str | None = No
     return keep_rows(completion, CELL_KEY, folder, every)
 
 
-def keep_state_totals(records: DataFrame, folder: str, every: str | None = None) -> LiveTable:
+def keep_state_totals(
+    records: DataFrame, folder: str, every: str | None = None, backlog: DataFrame | None = None
+) -> LiveTable:
     """Totals per state, crop and year over the cells that batch ingestion would make of the records so far."""
-    cells = draft_cells(usable_records(records).where(F.col("uf").isNotNull()))
+    spread = _spread_of(backlog, CELL_KEY)
+    located = usable_records(records).where(F.col("uf").isNotNull())
+    cells = draft_cells(spread.deal(located, RECORD_KEY, open_ended=bool(every)))
     derived = {"n_cells": F.col(ROW_COUNT), "rendimento_t_ha": ratio("producao_t", "colhida_ha")}
     sums = Sums(["uf", "produto", "ano"], list(TOTAL_NAMES.values()), derived)
-    return keep_totals(cells.withColumnsRenamed(TOTAL_NAMES), CELL_KEY, CELL_ORDER, sums, folder, every)
+    with state_partitions(records.sparkSession, spread.tasks):
+        return keep_totals(cells.withColumnsRenamed(TOTAL_NAMES), CELL_KEY, CELL_ORDER, sums, folder, every)
 
 
 def keep_daily_quality(records: DataFrame, folder: str, every: str | None = None) -> LiveTable:

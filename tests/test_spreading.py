@@ -14,8 +14,9 @@ from cropstar.plans import queries as plans
 from cropstar.quality import queries as quality
 from cropstar.schema import CELL_KEY
 from cropstar.sources.keyed_table import KeyedTable
-from cropstar.sources.tables import SCHEMAS, read_observations, write_star
+from cropstar.sources.tables import SCHEMAS, read_observations, stream_observations, write_star
 from cropstar.streaming import queries as streaming
+from cropstar.streaming.records import keep_latest_values, keep_state_totals
 from tests.odd_rows import EARLIER, HARVESTED, NEW_MONTH, PLANTED, TONNES
 from tests.support import assert_same_rows, frame, harvest, plan_of, rows_of, star_of
 
@@ -126,6 +127,32 @@ def test_many_records_are_shuffled_once_and_sorted_only_afterwards(spark, even):
     assert plan.index("Sort [") < plan.index("Exchange")
 
 
+@pytest.mark.parametrize(
+    "keep, delivery, every",
+    [(keep_state_totals, "even", None), (keep_state_totals, "flooded", "1 second"), (keep_latest_values, "even", None)],
+)
+def test_a_backlog_sizes_the_tasks_and_the_state_of_a_stream(spark, request, tmp_path, capsys, keep, delivery, every):
+    folder, partitions = request.getfixturevalue(delivery), spark.conf.get("spark.sql.shuffle.partitions")
+    records, table = read_observations(spark, folder), f"{tmp_path}/observations.parquet"
+    backlog = records.where("src_file <> 'a'")
+    backlog.write.parquet(table)
+    stream = stream_observations(spark, str(tmp_path))
+    with small_tasks(spark):
+        live = keep(stream, f"{tmp_path}/live", every, backlog)
+    try:
+        live.query.processAllAvailable()
+    finally:
+        live.stop()
+    live.query.explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("Sort [") < plan.rindex("Exchange")
+    assert live.query.recentProgress[0].stateOperators[0].numShufflePartitions >= backlog.count() / SHARE
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+    records.where("src_file = 'a'").write.parquet(table, "append")
+    expected = keep(stream_observations(spark, folder), f"{tmp_path}/unsized").finish()
+    assert_same_rows(keep(stream, f"{tmp_path}/live").finish().toArrow(), expected.toArrow())
+
+
 def test_only_a_key_that_would_overload_a_task_is_scattered(spark):
     rows = spark.range(20 * SHARE).select("id", F.when(F.col("id") % 2 == 0, F.col("id") % 2000).alias("key"))
     with small_tasks(spark):
