@@ -110,6 +110,7 @@ def test_cleaning_shares_out_even_a_flooded_figure(spark, flooded):
         quality.ingest_audit,
         plans.ingest_observations_to_star,
         quality.null_profile,
+        plans.upsert_dim_municipality,
     ],
 )
 def test_no_task_sorts_a_whole_file_into_cells(spark, even, query):
