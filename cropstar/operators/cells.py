@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cropstar.errors import NoDataError
 from cropstar.functions.geography import derive_state
-from cropstar.operators.cleaning import NOTHING_USABLE, first_delivered, usable_by_cell
+from cropstar.operators.cleaning import NOTHING_USABLE, contenders_by_cell, first_delivered, usable_by_cell
 from cropstar.schema import AMOUNT, AREA_FLAG, CELL_KEY, FACT_VALUES, HARVESTED, LOST_AREA, MEASURES, PLANTED
 from cropstar.storage import materialize_measured
 
@@ -80,7 +80,7 @@ def checked_cells(records: DataFrame) -> CheckedCells:
     """Clean and pivot the records once. Fails if no clean row or no cell, and so no crop, remains."""
     origins = (kept_record(name).dropFields("src_pos", "valor").alias(f"kept_{name}") for name in MEASURES)
     drafts, (cells, flagged, crops, *figures) = materialize_measured(
-        draft_cells(usable_by_cell(records)).select(*CELL_COLUMNS, *origins),
+        draft_cells(contenders_by_cell(records)).select(*CELL_COLUMNS, *origins),
         "cells",
         F.count_if(is_cell()),
         F.count_if(is_cell() & F.col(AREA_FLAG)),

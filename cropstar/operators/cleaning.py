@@ -9,9 +9,10 @@ from cropstar.errors import NoDataError
 from cropstar.functions.geography import derive_state
 from cropstar.functions.parsing import parse_amount, parse_whole_number
 from cropstar.functions.text import map_by_prefix, strip_if_padded, strip_state_suffix
-from cropstar.operators.spreading import Spread
+from cropstar.operators.spreading import Spread, sample_of
 from cropstar.schema import CELL_KEY, FIGURE_KEY, HARVESTED, PLANTED, RECORD_KEY, TONNES, VALUE
 from cropstar.session import once_per_application
+from cropstar.storage import materialize
 
 # How the source's variable labels begin, and the measure that each stands for.
 VARIABLES = {
@@ -94,6 +95,43 @@ def usable_by_cell(records: DataFrame, variables: dict[str, str] = VARIABLES, al
     return Spread.of(records, CELL_KEY, lambda sample: usable_records(sample, variables)).deal(usable, RECORD_KEY)
 
 
+def contenders_by_cell(
+    records: DataFrame, variables: dict[str, str] = VARIABLES, columns: Sequence[Column | str] = CLEAN_COLUMNS
+) -> DataFrame:
+    """Like ``usable_by_cell``, for callers that keep each figure's first record. Later ones may be gone already.
+
+    No record can be first if it comes after a sampled one of its figure. That leaves few of a flooded cell, however
+    large it is, so no cell is scattered over tasks and has to be gathered by a second shuffle and sort. The sample
+    only decides how many losers go early: the first record always stays.
+
+    ``columns`` must include the figure's and the record's key. As in ``keep_first``, the others break ties in turn.
+    """
+
+    def usable(rows: DataFrame) -> DataFrame:
+        return usable_records(rows, variables).select(*columns)
+
+    contenders = usable(records)
+    if records.isStreaming:
+        return contenders
+    spread = Spread.of(records, CELL_KEY, usable)
+    if spread.hot:
+        sampled = spread.deal(usable(sample_of(records)).where(spread.is_hot()), RECORD_KEY)
+        contenders = _without_beaten(contenders, materialize(keep_first(sampled), "leaders"))
+    return Spread(CELL_KEY, spread.tasks).deal(contenders)
+
+
+def _without_beaten(typed: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Drop the records that follow or repeat their figure's leader. ``leaders`` are records, at most one a figure."""
+    rank = F.struct(*RECORD_KEY, *_carried(typed, FIGURE_KEY))
+    ranked = typed.join(F.broadcast(leaders.select(*FIGURE_KEY, rank.alias("_lead"))), list(FIGURE_KEY), "left")
+    unbeaten = ranked.where(F.isnull("_lead") | (rank < F.col("_lead")))
+    return unbeaten.select(*typed.columns).unionByName(leaders)
+
+
+def _carried(records: DataFrame, key: Sequence[str]) -> list[str]:
+    return [name for name in records.columns if name not in (*key, *RECORD_KEY)]
+
+
 def first_delivered(*columns: str, where: Column | None = None) -> Column:
     """Aggregate: a struct of the record that comes first by file name and position, with ``columns``.
 
@@ -110,14 +148,13 @@ def last_fetched(*columns: str) -> Column:
 
 def keep_first(records: DataFrame, key: Sequence[str] = FIGURE_KEY) -> DataFrame:
     """Per key, the record that comes first by file name and position, even if its value is null."""
-    carried = [name for name in records.columns if name not in (*key, *RECORD_KEY)]
-    kept = records.groupBy(*key).agg(first_delivered(*carried).alias("_first"))
+    kept = records.groupBy(*key).agg(first_delivered(*_carried(records, key)).alias("_first"))
     return kept.select(*key, "_first.*").select(*records.columns)
 
 
 def clean_records(records: DataFrame) -> DataFrame:
     """One typed row per figure: markers are null, unusable records are gone and the first duplicate wins."""
-    return keep_first(usable_by_cell(records).select(*CLEAN_COLUMNS))
+    return keep_first(contenders_by_cell(records))
 
 
 def checked_clean_records(records: DataFrame) -> DataFrame:

@@ -37,6 +37,11 @@ def tasks_for(rows: DataFrame) -> int:
     return max(min(ceil(shares / cores) * cores, _UNBUFFERED_PARTITIONS), ceil(shares / _MOST_STRETCH))
 
 
+def sample_of(rows: DataFrame) -> DataFrame:
+    """A random few of each task's share of the rows, which is enough to meet every key that floods them."""
+    return rows.sample(fraction=min(1.0, _SAMPLED_PER_SHARE / _share(rows.sparkSession)), seed=0)
+
+
 def cut_into_ranges(rows: DataFrame, order: Sequence[Column | str], tasks: int) -> DataFrame:
     """Partition rows into ``tasks`` ranges of a sort order. With 0, Spark chooses their number."""
     return rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
@@ -61,10 +66,14 @@ class Spread:
         tasks = tasks_for(rows)
         if not tasks:
             return cls(key)
-        sample = prepare(rows.sample(min(1.0, _SAMPLED_PER_SHARE / _share(rows.sparkSession)), seed=0))
+        sample = prepare(sample_of(rows))
         hot = sample.groupBy(F.xxhash64(*key)).count().where(F.col("count") > _SAMPLED_PER_SHARE * _HOT_PART_OF_SHARE)
         return cls(key, tasks, sorted(hashed for hashed, _ in hot.collect()))
 
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys."""
+        return F.xxhash64(*self.key).isin(list(self.hot))
+
     def deal(self, rows: DataFrame, spread_by: Sequence[str] = (), open_ended: bool = False) -> DataFrame:
         """Partition the rows, so that grouping by the key, or by more columns, needs no further shuffle.
 
@@ -78,7 +87,7 @@ class Spread:
             return rows
         if not (self.hot or open_ended):
             return rows.repartition(self.tasks, *self.key)
-        origin, is_hot = F.spark_partition_id(), F.xxhash64(*self.key).isin(list(self.hot))
-        salt = F.when(is_hot, F.xxhash64(*spread_by, origin)).otherwise(origin if open_ended else None)
+        origin = F.spark_partition_id()
+        salt = F.when(self.is_hot(), F.xxhash64(*spread_by, origin)).otherwise(origin if open_ended else None)
         dealt = rows.withColumn(SALT, salt).repartition(self.tasks, *self.key, SALT)
         return (dealt if rows.isStreaming else dealt.distinct()).drop(SALT)

@@ -11,6 +11,7 @@ from cropstar.functions.parsing import missing_reason
 from cropstar.operators.cells import draft_cells, is_cell, kept_record
 from cropstar.operators.cleaning import (
     VARIABLES,
+    contenders_by_cell,
     first_delivered,
     has_cell_key,
     keep_first,
@@ -46,7 +47,7 @@ def count_inconsistent_area(cells: DataFrame) -> DataFrame:
 
 def ingest_audit(records: DataFrame) -> DataFrame:
     """Counts (``n``) per ``metric`` and ``item`` that account for every record of an ingestion run."""
-    return audit_of_run(records.groupBy("src_file").count(), draft_cells(usable_by_cell(records)))
+    return audit_of_run(records.groupBy("src_file").count(), draft_cells(contenders_by_cell(records)))
 
 
 def audit_of_run(file_counts: DataFrame, drafts: DataFrame) -> DataFrame:
@@ -137,7 +138,7 @@ def rejected_records(records: DataFrame) -> DataFrame:
         .when(~is_cell(), "empty_cell")
     )
     winners = (
-        draft_cells(usable_by_cell(records))
+        draft_cells(contenders_by_cell(records))
         .withColumn("kept", F.explode(F.array(*map(kept_record, MEASURES))))
         .where(kept.isNotNull())
         .select("kept.src_file", "kept.src_pos", F.lit(True).alias("won"), kept_reason.alias("kept_reason"))
@@ -168,7 +169,7 @@ def marker_census(records: DataFrame) -> DataFrame:
     """Count the kept figures per year, crop, measure and ``kind``: a number, zero, or why it is unknown."""
     value = F.col("valor")
     kind = F.when(value == 0, "zero").when(value.isNotNull(), "number").otherwise(missing_reason(F.col("v")))
-    figures = keep_first(usable_by_cell(records, also=["v"]).select(*FIGURE_KEY, *RECORD_KEY, kind.alias("kind")))
+    figures = keep_first(contenders_by_cell(records, columns=(*FIGURE_KEY, *RECORD_KEY, kind.alias("kind"))))
     return figures.groupBy("ano", "produto", "campo", "kind").agg(F.count("*").alias("n"))
 
 
@@ -228,7 +229,7 @@ def production_vintages(records: DataFrame) -> DataFrame:
 
 def published_yield_check(records: DataFrame, tolerance_kg_ha: int = 1) -> DataFrame:
     """Compare each cell's yield with the one that the source publishes and ingestion drops."""
-    typed = usable_by_cell(records, VARIABLES | {PUBLISHED_YIELD: "published"})
+    typed = contenders_by_cell(records, VARIABLES | {PUBLISHED_YIELD: "published"})
     needed = typed.where(F.col("campo").isin(TONNES, HARVESTED, "published"))
     published, kilograms, area = kept_record("published").valor, F.col(TONNES) * 1000, F.col(HARVESTED)
     return (
