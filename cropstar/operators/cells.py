@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cropstar.errors import NoDataError
 from cropstar.functions.geography import derive_state
-from cropstar.operators.cleaning import NOTHING_USABLE, contenders_by_cell, first_delivered, usable_by_cell
+from cropstar.operators.cleaning import NOTHING_USABLE, contenders_by_cell, first_delivered
 from cropstar.schema import AMOUNT, AREA_FLAG, CELL_KEY, FACT_VALUES, HARVESTED, LOST_AREA, MEASURES, PLANTED
 from cropstar.storage import materialize_measured
 
@@ -57,7 +57,7 @@ def pivot_measures(typed: DataFrame) -> DataFrame:
 
 def cells_of(records: DataFrame) -> DataFrame:
     """Clean and pivot untyped records."""
-    return pivot_measures(usable_by_cell(records))
+    return pivot_measures(contenders_by_cell(records))
 
 
 @dataclass(frozen=True)
